@@ -1,8 +1,8 @@
 """Exact running aggregates over ordered groups of any size.
 
-A window partitioned by repository sorts all rows of the largest repository in one task. Here large groups
-are first cut into chunks of consecutive rows, as in a sample sort. The window runs within each chunk, and
-a small table carries the total of the other chunks across.
+A window partitioned by repository sorts all rows of the largest repository in one task. Here the rows are
+first cut into equal chunks by range, so that a large group spans many. The window runs within each chunk,
+and a small table carries the totals of a group's other chunks across.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 from lockstep.operators.joins import lookup
 from lockstep.storage.scratch import materialize
 
-CHUNK, IS_CUT = "_chunk", "_is_cut"
-CUTS_PER_PARTITION = 8
-
-# Bounds both broadcasts below: at most this many cut points, and at most twice as many carried totals.
-MAX_CUTS = 32_768
+CHUNK = "_chunk"
 
 
 @dataclass(frozen=True)
@@ -56,21 +52,13 @@ class OrderedGroups:
     order: Sequence[str]
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Add the columns `CHUNK`, which rises with the order, and `IS_CUT`, true in groups that have cuts."""
-        rows = materialize(rows)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_cuts = min(CUTS_PER_PARTITION * partitions, MAX_CUTS) - 1
-        rows = lookup(rows, F.broadcast(self._cut_points(rows, n_cuts)), self.keys, "left")
-
-        # A binary search for the number of cuts at or before the row. Unrolled, it stays in generated code.
-        # Never filter on `CHUNK`: Spark would push the filter down by nesting all the steps in one expression.
-        position, chunk = F.struct(*self.order), F.col(CHUNK)
-        rows = rows.withColumns({IS_CUT: F.col("_cuts").isNotNull(), CHUNK: F.lit(0)})
-        for bit in reversed(range(n_cuts.bit_length())):
-            further = chunk + (1 << bit)
-            passed = F.try_element_at("_cuts", further) <= position
-            rows = rows.withColumn(CHUNK, F.when(passed, further).otherwise(chunk))
-        return rows.drop("_cuts")
+        """Add the column `CHUNK`, which rises with keys and order.
+
+        Spark samples the bounds of the ranges anew on every evaluation, so the numbered rows are stored.
+        """
+        ranges = rows.repartitionByRange(*self.keys, *self.order).withColumn(CHUNK, F.spark_partition_id())
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return materialize(ranges).repartitionById(n_tasks, CHUNK)
 
     def before(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add columns that aggregate the rows strictly before each row of its group."""
@@ -80,21 +68,10 @@ class OrderedGroups:
         """Add columns that aggregate the rows strictly after each row of its group."""
         return self._accumulate(rows, F.desc, columns)
 
-    def _cut_points(self, rows: DataFrame, n_cuts: int) -> DataFrame:
-        """Draw one row from each of `n_cuts` hash buckets, so a group gets cuts in proportion to its size.
-
-        The draw depends on the rows alone, so a recomputed task cuts in the same places.
-        """
-        draw = F.xxhash64(*self.keys, *self.order)
-        cut = F.struct(*self.keys, F.struct(*self.order).alias("_cut"))
-        drawn = rows.groupBy(F.pmod(draw, F.lit(n_cuts))).agg(F.min_by(cut, draw).alias("_drawn"))
-        cuts = F.sort_array(F.collect_list("_cut")).alias("_cuts")
-        return drawn.select("_drawn.*").groupBy(*self.keys).agg(cuts)
-
     def _accumulate(
         self, rows: DataFrame, direction: Callable[[str], Column], columns: dict[str, Running]
     ) -> DataFrame:
-        chunk_key = [*self.keys, IS_CUT, CHUNK]
+        chunk_key = [CHUNK, *self.keys]
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
         earlier_rows = earlier.partitionBy(*chunk_key).orderBy(*map(direction, self.order))
         earlier_chunks = earlier.partitionBy(*self.keys).orderBy(direction(CHUNK))
@@ -107,7 +84,16 @@ class OrderedGroups:
             within[name] = running.aggregate(running.value).over(earlier_rows)
             merged[name] = running.merge(F.col(name), F.col(carry))
 
-        carried = rows.where(IS_CUT).groupBy(*chunk_key).agg(*per_chunk).withColumns(across)
+        # Only a chunk's first and last group reach into other chunks: two rows per partition are broadcast.
+        totals = F.struct(*self.keys, *across)
+        carried = (
+            rows.groupBy(*chunk_key)
+            .agg(*per_chunk)
+            .groupBy(CHUNK)
+            .agg(F.array_distinct(F.array(F.min(totals), F.max(totals))).alias("_ends"))
+            .select(CHUNK, F.inline("_ends"))
+            .withColumns(across)
+        )
         rows = lookup(rows.withColumns(within), F.broadcast(carried), chunk_key, "left")
         return rows.withColumns(merged).drop(*across)
 

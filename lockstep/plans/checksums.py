@@ -47,28 +47,22 @@ def estimate_plan_size(deployments: DataFrame, source: DataFrame, listing: DataF
     # Hashing skips nulls; the flags tell which of the fields were null.
     content = F.xxhash64("item_name", *CONTENT, *(F.isnull(name) for name in CONTENT)).alias("content")
 
-    def hashed(side: DataFrame, in_source: bool) -> DataFrame:
-        return side.select(
-            "environment",
-            "item_type",
-            F.lit(in_source).alias("in_source"),
-            F.xxhash64("repo_id", "item_name").alias("key"),
-            F.xxhash64("repo_id", "content").alias("version"),
-        )
+    def marked(side: DataFrame, in_source: bool) -> DataFrame:
+        return side.select(*DEPLOYMENT, *ITEM, "content", F.lit(in_source).alias("in_source"))
 
     def only_on_one_side(value: str, in_source: bool) -> Column:
         here, there = (
-            F.theta_sketch_agg(F.when(F.col("in_source") == side, F.col(value)), _SKETCH_BITS)
+            F.theta_sketch_agg(F.when(F.col("in_source") == side, F.xxhash64("repo_id", value)), _SKETCH_BITS)
             for side in (in_source, not in_source)
         )
         return F.theta_sketch_estimate(F.theta_difference(here, there))
 
-    rows = hashed(source_side(deployments, named(source), content), True).unionByName(
-        hashed(target_side(deployments, named(listing), content), False)
+    rows = marked(source_side(deployments, named(source), content), True).unionByName(
+        marked(target_side(deployments, named(listing), content), False)
     )
     return rows.groupBy("environment", "item_type").agg(
-        only_on_one_side("version", in_source=True).alias("est_publish"),
-        only_on_one_side("key", in_source=False).alias("est_orphans"),
+        only_on_one_side("content", in_source=True).alias("est_publish"),
+        only_on_one_side("item_name", in_source=False).alias("est_orphans"),
     )
 
 

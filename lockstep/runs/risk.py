@@ -77,10 +77,10 @@ def run_failure_risk(
     described = describe_runs(DEPLOY_RUNS.load(spark, data_dir), ITEM_CHANGES.load(spark, data_dir))
     described = materialize(described.dropna(subset=["failed"]))
     is_older = F.col("started_at") < days_before_newest(described, "started_at", holdout_days)
-    model = learn_risk(described.where(is_older))
     with VersionedStore(spark, job_folder(spark, output_dir, "run_failure_risk")).new_version() as version:
-        model.save(version.path("model"))
-    return score_runs(model, described.where(~is_older))
+        learn_risk(described.where(is_older)).save(version.path("model"))
+    # The stored copy does the scoring. The fresh one holds on to the session, which cannot be sent to tasks.
+    return score_runs(PipelineModel.load(version.path("model")), described.where(~is_older))
 
 
 def score_with_stored_model(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:

@@ -43,10 +43,13 @@ class BatchLog:
     def layers(self, before: str | None = None) -> list[Version]:
         """The versions that make up the table, now or as it was before the label `before` was written."""
         live: dict[str | int, Version] = {}
+        folded: set[str | int] = set()
         for version in takewhile(lambda version: version.label != before, self.store.versions()):
             if version.label == _COMPACTED:
-                live.clear()
-            live[version.label or version.number] = version
+                folded.update(live)
+                live = {version.number: version}
+            elif version.label not in folded:
+                live[version.label or version.number] = version
         return list(live.values())
 
     def _scan(self, layers: Sequence[Version]) -> DataFrame:

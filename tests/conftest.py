@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lockstep.session import build_session
+from lockstep.session import build_session, overridden
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -27,6 +27,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Plan small tables like large ones: nothing is broadcast unasked and no partitions are merged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_root():
     return Path(os.environ["TEST_DATA_DIR"])
@@ -37,7 +45,10 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
+@pytest.fixture(params=["sample", "awkward"])
 def data_dir(request, sample_root):
-    """Realistic tables, then small ones that are dense with ties, nulls and repeats."""
-    return str(sample_root / "sf0.01") if request.param == "sample" else request.getfixturevalue("awkward_dir")
+    """Realistic tables; then small ones that are dense with ties, nulls and repeats, planned as if large."""
+    if request.param == "sample":
+        return str(sample_root / "sf0.01")
+    request.getfixturevalue("as_if_large")
+    return request.getfixturevalue("awkward_dir")

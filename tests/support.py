@@ -86,3 +86,48 @@ def assert_table(actual, expected):
     actual = actual.toArrow()
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
     assert_rows(actual, expected)
+
+
+def setting(repo_id=1, environment="prod", **values):
+    """A settings row that deploys reports from the whole repository, with both phases on."""
+    return {
+        "repo_id": repo_id,
+        "environment": environment,
+        "workspace_id": f"{environment}-{repo_id}",
+        "item_types_in_scope": ["Report"],
+        "publish_skip": False,
+        "unpublish_skip": False,
+        **values,
+    }
+
+
+def item(item_name, definition="text", needs=(), **values):
+    """A row of the source or the listing: a report of repository 1, in its production workspace."""
+    return {
+        "repo_id": 1,
+        "workspace_id": "prod-1",
+        "item_type": "Report",
+        "item_name": item_name,
+        "folder": ".",
+        "definition": definition,
+        "depends_on": [{"item_type": "Report", "item_name": name} for name in needs],
+        **values,
+    }
+
+
+def change(change_id, item_name, definition, changed_at, **values):
+    """A change on main in repository 1. One without a definition is a delete."""
+    return {
+        **item(item_name, definition),
+        "change_id": change_id,
+        "push_id": change_id,
+        "branch": "main",
+        "is_delete": definition is None,
+        "changed_at": changed_at,
+        "received_at": changed_at,
+        **values,
+    }
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed midway."""
