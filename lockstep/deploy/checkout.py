@@ -1,15 +1,16 @@
 """Deploying the files of each checkout."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockstep.deploy.workspaces import current_state
 from lockstep.functions.digests import checksum, checksum_terms, row_digest, summed_terms
 from lockstep.model import ITEM, PRODUCTION, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
-from lockstep.operators.sync import WRITES, SyncColumns, SyncPlan, apply_changes
-from lockstep.deploy.workspaces import current_state
+from lockstep.operators.sync import WRITES, SyncPlan, apply_changes
 from lockstep.plans.actions import ITEM_SYNC, PLANNED_ITEM
 from lockstep.plans.scope import source_side, target_side
 from lockstep.plans.settings import exclusive_deployments, with_refusals
@@ -18,7 +19,7 @@ from lockstep.sources.tables import DEPLOY_SETTINGS, ITEM_TYPES, REPO_FILES, WOR
 from lockstep.storage.scratch import job_folder, materialize
 from lockstep.storage.versions import Version, VersionedStore
 
-_FILE_SYNC = SyncColumns(deployment=ITEM_SYNC.deployment, keys=ITEM, compared=("files",))
+_FILE_SYNC = replace(ITEM_SYNC, compared=["files"])
 _SUMMARY = ("files", "n_files", "n_bytes")
 
 

@@ -1,5 +1,6 @@
 """Rolling an environment back to what the main branch held at an earlier time."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from lockstep.model import CHANGE_ORDER, PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
 from lockstep.operators.latest import latest_per_key
 from lockstep.operators.sync import CHANGES, compare_sides
-from lockstep.plans.actions import DEFINITION_SYNC, PLANNED_ITEM
+from lockstep.plans.actions import ITEM_SYNC, PLANNED_ITEM
 from lockstep.plans.scope import named, source_side, target_side
 from lockstep.plans.settings import exclusive_deployments
 from lockstep.sources.tables import DEPLOY_SETTINGS, ITEM_CHANGES, WORKSPACE_ITEMS
@@ -36,7 +37,7 @@ def plan_rollback(deployments: DataFrame, changes: DataFrame, state: DataFrame,
     compared = compare_sides(
         source_side(deployments, wanted, "definition", "change_id").select(*PLANNED_ITEM, "definition", "change_id"),
         target_side(deployments, deployed, "definition").select(*PLANNED_ITEM, "definition"),
-        DEFINITION_SYNC,
+        replace(ITEM_SYNC, compared=["definition"]),
     )
     steps = materialize(
         compared.where(action.isin(*CHANGES)).select(

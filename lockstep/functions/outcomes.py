@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 STATUS_PREFIX = "Deployment status: "
 MESSAGE_PREFIX = "Message: "
 RESPONSES_PREFIX = "Collected responses: "
+TRACEBACK_LINE = "Traceback (most recent call last):"
 
 TOO_MANY_REQUESTS = 429
 
@@ -22,6 +23,13 @@ def last_line_after(prefix: str, log_column: str = "log_text") -> Column:
     return F.when(log.contains(marker), F.substring_index(F.substring_index(log, marker, -1), "\n", 1))
 
 
+def last_exception(log_column: str = "log_text") -> Column:
+    """The line that ends the last Python traceback, which is its first unindented one; null without any."""
+    log, marker = _framed(log_column), f"\n{TRACEBACK_LINE}\n"
+    line = F.regexp_extract(F.substring_index(log, marker, -1), r"(?:^|\n)([^ \t\n][^\n]*)", 1)
+    return F.when(log.contains(marker), F.nullif(line, F.lit("")))
+
+
 def run_succeeded(log_column: str = "log_text") -> Column:
     """Whether a whole line reports a completed deployment. The exit code does not tell: it is 0 either way."""
     return F.coalesce(_framed(log_column).contains(f"\n{STATUS_PREFIX}completed\n"), F.lit(False))

@@ -7,7 +7,7 @@ from lockstep.functions.digests import fingerprint
 from lockstep.model import CHANGE_ORDER, DEPLOYMENT, ITEM, MAIN_BRANCH, PRODUCTION, REPO_ITEM
 from lockstep.operators.joins import lookup
 from lockstep.operators.latest import latest_per_key
-from lockstep.operators.ordered import OrderedGroups, total
+from lockstep.operators.ordered import AFTER, OrderedGroups
 from lockstep.plans.scope import named, target_side
 from lockstep.plans.settings import effective_settings
 from lockstep.sources.tables import DEPLOY_SETTINGS, ITEM_CHANGES, WORKSPACE_ITEMS
@@ -23,7 +23,7 @@ def trace_origins(deployments: DataFrame, listing: DataFrame, changes: DataFrame
     items = OrderedGroups(REPO_ITEM, CHANGE_ORDER)
     events = named(changes).withColumn("on_main", F.col("branch").eqNullSafe(MAIN_BRANCH))
     events = events.select(*REPO_ITEM, *CHANGE_ORDER, "on_main", "is_delete", fingerprint("definition")).distinct()
-    events = items.after(items.split(events), n_behind=total(on_main))
+    events = items.annotate(items.split(events), n_behind=AFTER.total(on_main))
     matches = latest_per_key(events.where(~F.col("is_delete")), content, ["on_main", *CHANGE_ORDER])
     tracked = changes.select(*REPO_ITEM, F.lit(True).alias("tracked")).distinct()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lockstep.functions.digests import fingerprint
 from lockstep.history.changes import main_changes
 from lockstep.model import CHANGE_ORDER, REPO_ITEM
-from lockstep.operators.ordered import OrderedGroups, largest, smallest, total
+from lockstep.operators.ordered import AFTER, BEFORE, OrderedGroups
 from lockstep.sources.tables import ITEM_CHANGES
 from lockstep.storage.scratch import job_folder
 from lockstep.storage.versions import VersionedStore
@@ -17,11 +17,13 @@ def build_history(changes: DataFrame) -> DataFrame:
     items = OrderedGroups(REPO_ITEM, CHANGE_ORDER)
     events = main_changes(changes).select(*REPO_ITEM, *CHANGE_ORDER, "is_delete", fingerprint("definition")).distinct()
     is_write, previous = ~F.col("is_delete"), F.col("previous")
+    change = F.struct(*CHANGE_ORDER, "is_delete")
 
-    events = items.before(items.split(events), previous=largest(F.struct(*CHANGE_ORDER, "is_delete", "definition")))
-    changes_nothing = is_write & previous.is_delete.eqNullSafe(False) & previous.definition.eqNullSafe(F.col("definition"))
-    events = items.before(events.where(~changes_nothing), n_earlier=total(is_write))
-    events = items.after(events, ending=smallest(F.struct(*CHANGE_ORDER, "is_delete")))
+    events = items.split(events)
+    events = items.annotate(events, previous=BEFORE.largest(change.withField("definition", F.col("definition"))))
+    repeats_write = previous.is_delete.eqNullSafe(False) & previous.definition.eqNullSafe(F.col("definition"))
+    events = events.where(~(is_write & repeats_write))
+    events = items.annotate(events, n_earlier=BEFORE.total(is_write), ending=AFTER.smallest(change))
 
     ending = F.col("ending")
     return events.where(is_write).select(

@@ -16,6 +16,7 @@ from lockstep.history.versions import item_version_history
 from lockstep.plans.actions import key_violations, orphans, run_responses, sync_plan
 from lockstep.plans.checksums import approx_plan_size, sync_checksums
 from lockstep.plans.config_changes import config_diff
+from lockstep.plans.deletions import deletion_guard
 from lockstep.plans.dependencies import change_impact, publish_waves, safe_unpublish
 from lockstep.plans.incremental import incremental_plan
 from lockstep.plans.line_diffs import definition_diff
@@ -23,8 +24,9 @@ from lockstep.plans.renames import rename_candidates
 from lockstep.plans.scope import scope_coverage, scope_filter, unmanaged_items
 from lockstep.plans.settings import resolve_targets, settings_check
 from lockstep.runs.calls import approx_latency_quantiles, retry_queue, verify_deployment
+from lockstep.runs.causes import failure_causes, tool_version_report
 from lockstep.runs.logs import run_log_ingest
-from lockstep.runs.overlaps import overlapping_runs
+from lockstep.runs.overlaps import agent_load, overlapping_runs
 from lockstep.runs.reports import daily_run_report, outage_spells, push_lead_time
 from lockstep.runs.responses import response_ingest
 from lockstep.runs.risk import run_failure_risk, score_with_stored_model
@@ -74,6 +76,7 @@ JOBS = {
         publish_waves,
         change_impact,
         safe_unpublish,
+        deletion_guard,
         sync_checksums,
         approx_plan_size,
         # The change log
@@ -92,6 +95,9 @@ JOBS = {
         push_lead_time,
         outage_spells,
         overlapping_runs,
+        agent_load,
+        failure_causes,
+        tool_version_report,
         approx_latency_quantiles,
         run_failure_risk,
         score_with_stored_model,

@@ -19,40 +19,48 @@ CHUNK = "_chunk"
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate whose results for two stretches of rows can be merged."""
+    """An aggregate over the rows on one side of a row, whose results for two stretches can be merged."""
 
+    direction: Callable[[str], Column]
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
 
-def total(value: Column) -> Running:
-    """The sum of whole numbers, or the count of true values; 0 over no rows."""
-    return Running(value.cast("long"), F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
+@dataclass(frozen=True)
+class Side:
+    """The rows of a group that lie strictly on one side of a row: `BEFORE` or `AFTER` it."""
+
+    direction: Callable[[str], Column]
+
+    def total(self, value: Column) -> Running:
+        """The sum of whole numbers, or the count of true values; 0 over no rows."""
+        return Running(self.direction, value.cast("long"), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
+    def smallest(self, value: Column) -> Running:
+        """The least non-null value. For a struct that starts with the order columns, that is the first row."""
+        return Running(self.direction, value, F.min, F.least)
 
-def smallest(value: Column) -> Running:
-    """The least non-null value. For a struct that starts with the order columns, that is the first row."""
-    return Running(value, F.min, F.least)
+    def largest(self, value: Column) -> Running:
+        """The greatest non-null value. For a struct that starts with the order columns, that is the last row."""
+        return Running(self.direction, value, F.max, F.greatest)
 
 
-def largest(value: Column) -> Running:
-    """The greatest non-null value. For a struct that starts with the order columns, that is the last row."""
-    return Running(value, F.max, F.greatest)
+BEFORE, AFTER = Side(F.asc), Side(F.desc)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups named by `keys`, in which `order` tells every two rows apart.
 
-    Pass the rows through `split` once, then through `before` and `after` as often as needed.
+    Pass the rows through `split` once, then through `annotate` as often as needed.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Add the column `CHUNK`, which rises with keys and order.
+        """Add the column `CHUNK`, which rises with keys and order, and give each chunk a task of its own.
 
         Spark samples the bounds of the ranges anew on every evaluation, so the numbered rows are stored.
         """
@@ -60,28 +68,18 @@ class OrderedGroups:
         n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return materialize(ranges).repartitionById(n_tasks, CHUNK)
 
-    def before(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add columns that aggregate the rows strictly before each row of its group."""
-        return self._accumulate(rows, F.asc, columns)
-
-    def after(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add columns that aggregate the rows strictly after each row of its group."""
-        return self._accumulate(rows, F.desc, columns)
-
-    def _accumulate(
-        self, rows: DataFrame, direction: Callable[[str], Column], columns: dict[str, Running]
-    ) -> DataFrame:
+    def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """Add running aggregates as columns."""
         chunk_key = [CHUNK, *self.keys]
-        earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-        earlier_rows = earlier.partitionBy(*chunk_key).orderBy(*map(direction, self.order))
-        earlier_chunks = earlier.partitionBy(*self.keys).orderBy(direction(CHUNK))
-
+        passed = Window.rowsBetween(Window.unboundedPreceding, -1)
         per_chunk, across, within, merged = [], {}, {}, {}
         for name, running in columns.items():
-            carry = f"_carried_{name}"
-            per_chunk.append(running.aggregate(running.value).alias(carry))
-            across[carry] = running.aggregate(F.col(carry)).over(earlier_chunks)
-            within[name] = running.aggregate(running.value).over(earlier_rows)
+            carry, aggregate, direction = f"_carried_{name}", running.aggregate, running.direction
+            passed_rows = passed.partitionBy(*chunk_key).orderBy(*map(direction, self.order))
+            passed_chunks = passed.partitionBy(*self.keys).orderBy(direction(CHUNK))
+            per_chunk.append(aggregate(running.value).alias(carry))
+            across[carry] = aggregate(F.col(carry)).over(passed_chunks)
+            within[name] = aggregate(running.value).over(passed_rows)
             merged[name] = running.merge(F.col(name), F.col(carry))
 
         # Only a chunk's first and last group reach into other chunks: two rows per partition are broadcast.
@@ -100,10 +98,9 @@ class OrderedGroups:
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The `median` of each group's non-null values, without holding a group's values in one task."""
-    groups = OrderedGroups(keys, [value])
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    counts = groups.before(groups.split(counts), _below=total(F.col("_n")))
-    counts = groups.after(counts, _above=total(F.col("_n")))
+    groups, n_equal = OrderedGroups(keys, [value]), F.col("count")
+    counts = groups.split(rows.dropna(subset=[value]).groupBy(*keys, value).count())
+    counts = groups.annotate(counts, n_below=BEFORE.total(n_equal), n_above=AFTER.total(n_equal))
     # One or two values have no more than half of the group on either side of them.
-    middle = counts.where(F.abs(F.col("_below") - F.col("_above")) <= F.col("_n"))
+    middle = counts.where(F.abs(F.col("n_below") - F.col("n_above")) <= n_equal)
     return middle.groupBy(*keys).agg(F.avg(value).cast("double").alias("median"))

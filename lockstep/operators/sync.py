@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, MapType, StringType, StructField
 
@@ -19,6 +19,9 @@ ACTIONS = ("create", "update", "unchanged", "skip_publish", "delete", "keep")
 WRITES = ("create", "update")
 CHANGES = (*WRITES, "delete")
 
+# Up to this many faulty keys, the deployments that they reject are broadcast. Beyond it they are shuffled.
+MAX_BROADCAST_FAULTS = 200_000
+
 
 @dataclass(frozen=True)
 class SyncColumns:
@@ -98,9 +101,12 @@ class SyncPlan:
 
     def __init__(self, source: DataFrame, target: DataFrame, columns: SyncColumns):
         self.columns = columns
-        self.compared = materialize(compare_sides(source, target, columns))
         self._null_key = reduce(operator.or_, (F.col(key).isNull() for key in columns.keys))
         self._faulty = self._null_key | (F.col("n_source") > 1) | (F.col("n_target") > 1)
+        seen = Observation()
+        compared = compare_sides(source, target, columns).observe(seen, F.count_if(self._faulty).alias("n_faulty"))
+        self.compared = materialize(compared)
+        self._n_faulty = seen.get["n_faulty"]
 
     def violations(self) -> DataFrame:
         """One row per deployment, side and key that is null or repeated."""
@@ -162,7 +168,8 @@ class SyncPlan:
         )
 
     def _rejected(self) -> DataFrame:
-        return self.compared.where(self._faulty).select(*self.columns.deployment).distinct()
+        rejected = self.compared.where(self._faulty).select(*self.columns.deployment).distinct()
+        return F.broadcast(rejected) if self._n_faulty <= MAX_BROADCAST_FAULTS else rejected
 
 
 def apply_changes(state: DataFrame, changes: DataFrame, written: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.digests import fingerprint
-from lockstep.model import (
-    CONTENT,
-    DEPLOYMENT,
-    DEPLOYMENT_ITEM,
-    ITEM,
-    PRODUCTION,
-    SKIP_FLAGS,
-    WORKSPACE_ITEM,
-)
+from lockstep.model import CONTENT, DEPLOYMENT, DEPLOYMENT_ITEM, ITEM, PRODUCTION, SKIP_FLAGS, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
 from lockstep.operators.sync import SyncColumns, SyncPlan
 from lockstep.plans.scope import load_sides, named, source_side, target_side
@@ -24,7 +16,6 @@ from lockstep.storage.scratch import job_folder
 from lockstep.storage.versions import VersionedStore
 
 ITEM_SYNC = SyncColumns(deployment=(*DEPLOYMENT, "workspace_id"), keys=ITEM, compared=CONTENT)
-DEFINITION_SYNC = SyncColumns(deployment=ITEM_SYNC.deployment, keys=ITEM, compared=("definition",))
 
 # What every row of either side brings to a comparison, besides its content.
 PLANNED_ITEM = (*ITEM_SYNC.deployment, *SKIP_FLAGS, *ITEM)

@@ -1,14 +1,14 @@
 """The size of each pending update, in lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.digests import fingerprint
 from lockstep.model import DEPLOYMENT_ITEM, PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
-from lockstep.operators.sync import compare_sides
-from lockstep.plans.actions import DEFINITION_SYNC, PLANNED_ITEM
-from lockstep.plans.scope import load_sides, named, source_side, target_side
+from lockstep.plans.scope import load_sides, named, source_side
 from lockstep.storage.scratch import materialize
 
 
@@ -44,14 +44,17 @@ def diff_definitions(deployments: DataFrame, source: DataFrame, listing: DataFra
 
     The differing keys are found by digest. Texts are fetched, and split, for those keys only.
     """
-    publishing = deployments.withColumn("publish_skip", F.lit(False))
-    compared = compare_sides(
-        source_side(publishing, named(source), fingerprint("definition")).select(*PLANNED_ITEM, "definition", "folder"),
-        target_side(publishing, named(listing), fingerprint("definition")).select(*PLANNED_ITEM, "definition"),
-        DEFINITION_SYNC,
-    )
-    updates = compared.where((F.col("action") == "update") & (F.col("n_source") == 1) & (F.col("n_target") == 1))
-    updates = materialize(updates.select(*DEPLOYMENT_ITEM, "workspace_id", F.col("source_folder").alias("folder")))
+
+    def unrepeated(items: DataFrame, key: Sequence[str], *values: str) -> DataFrame:
+        keys = items.groupBy(*key).agg(F.count("*").alias("n_rows"), *(F.max(name).alias(name) for name in values))
+        return keys.where(F.col("n_rows") == 1).drop("n_rows")
+
+    wanted = source_side(deployments, named(source), fingerprint("definition").alias("new"))
+    wanted = unrepeated(wanted, [*DEPLOYMENT_ITEM, "workspace_id"], "folder", "new")
+    held = unrepeated(listing.withColumn("old", fingerprint("definition")), WORKSPACE_ITEM, "old")
+    updates = lookup(wanted, held, WORKSPACE_ITEM).where(~F.col("new").eqNullSafe(F.col("old")))
+    updates = materialize(updates.drop("new", "old"))
+
     new = source.select(*REPO_ITEM, "folder", F.col("definition").alias("new"))
     old = listing.select(*WORKSPACE_ITEM, F.col("definition").alias("old"))
     new = lookup(new, updates, [*REPO_ITEM, "folder"]).select(*DEPLOYMENT_ITEM, "new")

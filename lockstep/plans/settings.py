@@ -43,24 +43,23 @@ def require_environments(settings: DataFrame, environments: Sequence[str]) -> No
         raise InputError(f"no settings for environment: {', '.join(unknown)}")
 
 
-def shared_workspaces(settings: DataFrame) -> DataFrame:
-    """The workspaces that several settings rows name. Their deployments would undo each other's work."""
-    claims = settings.where(F.col("workspace_id").isNotNull()).groupBy("workspace_id").count()
-    return claims.where(F.col("count") > 1).select("workspace_id")
+def unusable_workspaces(settings: DataFrame) -> DataFrame:
+    """The null workspace, and those that several settings rows name and would undo each other's work in."""
+    unset = F.col("workspace_id").isNull()
+    refusal = F.when(unset, "no workspace is set").otherwise("other settings name the same workspace")
+    claims = settings.groupBy("workspace_id").count()
+    return claims.where(unset | (F.col("count") > 1)).select("workspace_id", refusal.alias("refusal"))
 
 
 def exclusive_deployments(settings: DataFrame, environments: Sequence[str] | None = None) -> DataFrame:
     """The effective settings of those deployments that have a workspace to themselves."""
-    targeted = effective_settings(settings, environments).where(F.col("workspace_id").isNotNull())
-    return lookup(targeted, shared_workspaces(settings), ["workspace_id"], "left_anti")
+    deployments = effective_settings(settings, environments)
+    return lookup(deployments, unusable_workspaces(settings), ["workspace_id"], "left_anti")
 
 
 def with_refusals(settings: DataFrame, environments: Sequence[str] | None = None) -> DataFrame:
     """The chosen settings as written, with the reason in `refusal` where the workspace must not be written to."""
-    shared = shared_workspaces(settings).withColumn("refusal", F.lit("other settings name the same workspace"))
-    deployments = lookup(choose_environments(settings, environments), shared, ["workspace_id"], "left")
-    refusal = F.when(F.col("workspace_id").isNull(), "no workspace is set").otherwise(F.col("refusal"))
-    return deployments.withColumn("refusal", refusal)
+    return lookup(choose_environments(settings, environments), unusable_workspaces(settings), ["workspace_id"], "left")
 
 
 def find_settings_problems(
@@ -75,9 +74,10 @@ def find_settings_problems(
         settings.select("repo_id", (F.col("environment") == environment).alias("has_settings"))
     )
     unset = repositories.groupBy("repo_id").agg(F.max("has_settings").alias("found")).where(~F.col("found"))
+    targeted = settings.dropna(subset=["workspace_id"])
     problems = {
         "no_workspace": settings.where(F.col("workspace_id").isNull()),
-        "shared_workspace": lookup(settings, shared_workspaces(settings), ["workspace_id"], "left_semi"),
+        "shared_workspace": lookup(targeted, unusable_workspaces(settings), ["workspace_id"], "left_semi"),
         "empty_scope": settings.where(F.zeroifnull(F.array_size("item_types_in_scope")) == 0),
         "bad_type": lookup(members, deployable, ["item_type"], "left_anti").select(*DEPLOYMENT).distinct(),
         "empty_directory": settings.join(stocked, list(DEPLOYMENT), "left_anti"),

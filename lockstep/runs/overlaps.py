@@ -1,11 +1,12 @@
 """Runs that were under way at the same time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockstep.functions.times import seconds_between
 from lockstep.model import DEPLOYMENT
 from lockstep.operators.joins import lookup
-from lockstep.operators.ordered import OrderedGroups, smallest, total
+from lockstep.operators.ordered import AFTER, BEFORE, OrderedGroups
 from lockstep.sources.tables import DEPLOY_RUNS, DEPLOY_SETTINGS
 
 # At one moment finishes come before starts, so runs that only touch do not overlap. Of runs that start
@@ -29,9 +30,12 @@ def count_overlaps(runs: DataFrame) -> DataFrame:
     They are the other runs that started before it finished, less those that had finished when it started.
     """
     sweep, is_start = OrderedGroups(["workspace_id"], _SWEEP_ORDER), F.col("is_start")
-    events = sweep.split(_starts_and_finishes(runs, "workspace_id"))
-    events = sweep.before(events, n_started=total(is_start), n_finished=total(~is_start))
-    events = sweep.after(events, next_finish=smallest(F.when(is_start, F.col("finished_at"))))
+    events = sweep.annotate(
+        sweep.split(_starts_and_finishes(runs, "workspace_id")),
+        n_started=BEFORE.total(is_start),
+        n_finished=BEFORE.total(~is_start),
+        next_finish=AFTER.smallest(F.when(is_start, F.col("finished_at"))),
+    )
     return (
         events.groupBy("run_id", "workspace_id")
         .agg(
@@ -42,6 +46,33 @@ def count_overlaps(runs: DataFrame) -> DataFrame:
     )
 
 
+def measure_agent_load(runs: DataFrame) -> DataFrame:
+    """Per agent, the most runs that it had at once, and for how long it had any and had several."""
+    sweep, is_start, n_running = OrderedGroups(["agent"], _SWEEP_ORDER), F.col("is_start"), F.col("n_running")
+    step = F.when(is_start, 1).otherwise(-1)
+    events = sweep.split(_starts_and_finishes(runs.dropna(subset=["agent"]), "agent"))
+    events = sweep.annotate(events, n_running=BEFORE.total(step), until=AFTER.smallest(F.col("at")))
+
+    def seconds_while(condition: Column) -> Column:
+        return F.sum(F.when(condition, seconds_between(F.col("at"), F.col("until"))).otherwise(0)).cast("double")
+
+    return (
+        events.withColumn("n_running", n_running + step)
+        .groupBy("agent")
+        .agg(
+            F.count_if(is_start).alias("n_runs"),
+            F.max(n_running).alias("peak_runs"),
+            seconds_while(n_running > 0).alias("busy_seconds"),
+            seconds_while(n_running > 1).alias("crowded_seconds"),
+        )
+    )
+
+
+def agent_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how busy each build machine is and how often runs crowd it, to size the pool."""
+    return measure_agent_load(DEPLOY_RUNS.load(spark, data_dir))
+
+
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs that wrote to one workspace at once, where an older run may have overwritten a newer one."""
     runs = DEPLOY_RUNS.load(spark, data_dir).select("run_id", *DEPLOYMENT, "started_at", "finished_at")

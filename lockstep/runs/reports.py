@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lockstep.functions.outcomes import run_succeeded
 from lockstep.functions.times import seconds_between
 from lockstep.model import DEPLOYMENT, MAIN_BRANCH, PRODUCTION, RUN_ORDER
-from lockstep.operators.ordered import OrderedGroups, exact_median, smallest
+from lockstep.operators.ordered import AFTER, OrderedGroups, exact_median
 from lockstep.sources.tables import DEPLOY_RUNS, PUSHES
 
 
@@ -50,7 +50,7 @@ def measure_lead_times(pushes: DataFrame, runs: DataFrame) -> DataFrame:
     events = timeline.split(pushed.unionByName(started, allowMissingColumns=True))
     carrier = F.col("carrier")
     return (
-        timeline.after(events, carrier=smallest(F.col("run")))
+        timeline.annotate(events, carrier=AFTER.smallest(F.col("run")))
         .where(~F.col("is_run"))
         .select(
             F.col("id").alias("push_id"),
@@ -68,7 +68,8 @@ def find_outages(runs: DataFrame) -> DataFrame:
     history, succeeded, run = OrderedGroups(DEPLOYMENT, RUN_ORDER), F.col("succeeded"), F.struct(*RUN_ORDER)
     logged = runs.dropna(subset=["log_text"]).select(*DEPLOYMENT, *RUN_ORDER, run_succeeded().alias("succeeded"))
     # Failures belong to one stretch exactly when the same success comes next.
-    failures = history.after(history.split(logged), recovery=smallest(F.when(succeeded, run))).where(~succeeded)
+    logged = history.annotate(history.split(logged), recovery=AFTER.smallest(F.when(succeeded, run)))
+    failures = logged.where(~succeeded)
     spells = failures.groupBy(*DEPLOYMENT, "recovery").agg(F.min(run).alias("onset"), F.count("*").alias("n_runs"))
     onset, recovery = F.col("onset"), F.col("recovery")
     return spells.select(

@@ -11,7 +11,7 @@ from lockstep.errors import InputError
 from lockstep.functions.outcomes import run_succeeded
 from lockstep.functions.times import days_before_newest
 from lockstep.operators.joins import lookup
-from lockstep.operators.ordered import OrderedGroups, total
+from lockstep.operators.ordered import BEFORE, OrderedGroups
 from lockstep.sources.tables import DEPLOY_RUNS, ITEM_CHANGES
 from lockstep.storage.scratch import job_folder, materialize
 from lockstep.storage.versions import VersionedStore
@@ -39,7 +39,9 @@ def describe_runs(runs: DataFrame, changes: DataFrame) -> DataFrame:
     )
     timeline = OrderedGroups(["repo_id"], ["at", "is_outcome", "run_id"])
     events = timeline.split(starts.unionByName(outcomes, allowMissingColumns=True))
-    events = timeline.before(events, n_failed=total(is_outcome & failed), n_succeeded=total(is_outcome & ~failed))
+    events = timeline.annotate(
+        events, n_failed=BEFORE.total(is_outcome & failed), n_succeeded=BEFORE.total(is_outcome & ~failed)
+    )
 
     pushes = changes.groupBy("push_id").agg(
         F.count_distinct("change_id").alias("n_changes"), F.max(F.col("is_delete").cast("int")).alias("has_delete")

@@ -1,12 +1,27 @@
 """The input tables and their declared schemas."""
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lockstep.errors import InputError
+from lockstep.storage import folders
+
+
+def _columns_at(spark: SparkSession, path: str, file_format: str) -> list[str]:
+    try:
+        return spark.read.format(file_format).load(path).columns
+    except AnalysisException as error:
+        raise InputError(f"cannot read a table at {path}: {error.getCondition()}") from error
+
+
+@lru_cache
+def _columns_of_file(spark: SparkSession, path: str, file_format: str, stamp: str) -> list[str]:
+    """Finding out the columns takes a Spark job, so a file is asked once for as long as its `stamp` holds."""
+    return _columns_at(spark, path, file_format)
 
 
 def read_declared(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
@@ -15,11 +30,10 @@ def read_declared(spark: SparkSession, path: str, schema: str, file_format: str
     Spark fills a declared column that the files lack with nulls. Here that is an error: a source read
     without its folders would look empty, and a deployment would then unpublish everything.
     """
-    declared = StructType.fromDDL(schema)
-    try:
-        present = set(spark.read.format(file_format).load(path).columns)
-    except AnalysisException as error:
-        raise InputError(f"cannot read a table at {path}: {error.getCondition()}") from error
+    if not folders.exists(spark, path):
+        raise InputError(f"cannot read a table at {path}: nothing is there")
+    declared, stamp = StructType.fromDDL(schema), folders.file_stamp(spark, path)
+    present = _columns_of_file(spark, path, file_format, stamp) if stamp else _columns_at(spark, path, file_format)
     missing = [name for name in declared.fieldNames() if name not in present]
     if missing:
         raise InputError(f"{path} lacks the columns: {', '.join(missing)}")

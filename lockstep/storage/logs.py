@@ -15,6 +15,9 @@ _LAYER = "_layer"
 _ROWS = "rows"
 _COMPACTED = "compacted"
 
+# A table with more layers than this is rewritten as one, which bounds the folders that a read opens.
+MAX_LAYERS = 256
+
 
 class BatchLog:
     """An append-only table. Every write is one layer; writing a label again replaces that label's layer."""
@@ -31,6 +34,8 @@ class BatchLog:
         with self.store.new_version(label) as version:
             layer = F.lit(version.number).cast("long")
             version.write(**{_ROWS: rows.select(*self.columns, removed.alias(REMOVED), layer.alias(_LAYER))})
+        if version.number > MAX_LAYERS and len(self.layers()) > MAX_LAYERS:
+            self.compact()
 
     def read(self) -> DataFrame:
         """All rows."""

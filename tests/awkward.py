@@ -30,6 +30,10 @@ LOGS = ["Deployment status: completed\nMessage: ok\n"] * 6 + [
     "Deployment status: completed\nMessage: one\nDeployment status: failed\nMessage: ",
     "Deployment status: failed\nMessage: no Deployment status: completed\n",
     "Deployment status: \n",
+    "Python 3.1\r\nInstalled deploy-client 2\r\nDeployment status: completed",
+    "Python 3.1\nPython 3.2\nInstalled deploy-client 2\nMessage: 12 of 345 calls failed",
+    "Message: x\r\nTraceback (most recent call last):\r\n  in main\r\n\r\nKeyError: 'A1'\r\ncleaning up",
+    "Traceback (most recent call last):\nKeyError\nTraceback (most recent call last):\n  in ma",
     "",
     None,
 ]

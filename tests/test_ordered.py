@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lockstep.operators.ordered import CHUNK, OrderedGroups, exact_median, largest, smallest, total
+from lockstep.operators.ordered import AFTER, BEFORE, CHUNK, OrderedGroups, exact_median
 from lockstep.session import overridden
 from tests.support import assert_rows
 
@@ -29,8 +29,8 @@ def test_running_aggregates_equal_a_loop_over_each_group(spark):
     rows = _rows(seed=1)
     value = F.col("value")
     result = GROUPS.split(spark.createDataFrame(rows, "key string, time int, id int, value int"))
-    result = GROUPS.before(result, sum_before=total(value), max_before=largest(value))
-    result = GROUPS.after(result, sum_after=total(value), min_after=smallest(value))
+    result = GROUPS.annotate(result, sum_before=BEFORE.total(value), min_after=AFTER.smallest(value))
+    result = GROUPS.annotate(result, sum_after=AFTER.total(value), max_before=BEFORE.largest(value))
 
     expected = []
     for key in {row[0] for row in rows}:
@@ -52,7 +52,7 @@ def test_many_small_chunks_give_the_same_ranks(spark):
     rows = spark.range(300).select(F.lit("only").alias("key"), F.lit(0).alias("time"), "id")
     with overridden(spark, {"spark.sql.shuffle.partitions": "200"}):
         rows = GROUPS.split(rows)
-    assert GROUPS.before(rows, rank=total(F.lit(1))).where(F.col("rank") == F.col("id")).count() == 300
+    assert GROUPS.annotate(rows, rank=BEFORE.total(F.lit(1))).where(F.col("rank") == F.col("id")).count() == 300
 
 
 def test_exact_median(spark):
