@@ -1,23 +1,21 @@
 """Deploying the files of each checkout."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.deploy.workspaces import current_state
 from lockstep.functions.digests import checksum, checksum_terms, row_digest, summed_terms
 from lockstep.model import ITEM, PRODUCTION, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
 from lockstep.operators.sync import WRITES, SyncPlan, apply_changes
 from lockstep.plans.actions import ITEM_SYNC, PLANNED_ITEM
 from lockstep.plans.scope import source_side, target_side
-from lockstep.plans.settings import exclusive_deployments, with_refusals
+from lockstep.plans.settings import accepted, vet_settings
 from lockstep.sources.checkout import ITEM_FOLDER, item_files, known_types
 from lockstep.sources.tables import DEPLOY_SETTINGS, ITEM_TYPES, REPO_FILES, WORKSPACE_FILES
-from lockstep.storage.scratch import job_folder, materialize
-from lockstep.storage.versions import Version, VersionedStore
+from lockstep.storage.scratch import materialize
+from lockstep.storage.versions import Version, VersionedStore, job_store
 
 _FILE_SYNC = replace(ITEM_SYNC, compared=["files"])
 _SUMMARY = ("files", "n_files", "n_bytes")
@@ -25,24 +23,22 @@ _SUMMARY = ("files", "n_files", "n_bytes")
 
 def _summarize(files: DataFrame, *item: str) -> DataFrame:
     """One row per item, with a checksum of its set of `files` that needs neither a sort nor a list."""
-    digests = files.select(*item, F.octet_length("content").alias("n_bytes"), row_digest("file_path", "content").alias("digest"))
     return (
-        digests.withColumns(checksum_terms("digest"))
+        files.withColumns({"n_bytes": F.octet_length("content"), "digest": row_digest("file_path", "content")})
+        .withColumns(checksum_terms("digest"))
         .groupBy(*item)
         .agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"), *summed_terms())
         .withColumn("files", checksum())
     )
 
 
-def deploy_files(
-    store: VersionedStore, settings: DataFrame, files: DataFrame, state: DataFrame, environments: Sequence[str]
-) -> Version:
-    """Deploy the `item_files` of the checkouts onto the workspace files in `state`.
+def deploy_files(store: VersionedStore, vetted: DataFrame, files: DataFrame, state: DataFrame) -> Version:
+    """Deploy the `item_files` of the checkouts onto the workspace files in `state`, by `vet_settings`.
 
     Items are compared and replaced whole, so no item ends up with files of two versions. The new version
     holds `items` (the action and size of each), `violations`, `report` and `state`.
     """
-    deployments = exclusive_deployments(settings, environments)
+    deployments = accepted(vetted)
     source = source_side(deployments, _summarize(files, *ITEM_FOLDER, *ITEM, "folder"), *_SUMMARY, "item_path")
     target = target_side(deployments, _summarize(state, *WORKSPACE_ITEM), *_SUMMARY)
     plan = SyncPlan(
@@ -56,16 +52,14 @@ def deploy_files(
         ).alias(size)
         for size in ("n_files", "n_bytes")
     )
-    with store.new_version() as version:
-        version.write(
-            violations=plan.violations(),
-            report=plan.report(with_refusals(settings, environments)),
-            items=plan.decisions().select(*_FILE_SYNC.deployment, *ITEM, "action", *sizes_afterwards),
-        )
-        changes = materialize(plan.changes().withColumnRenamed("source_item_path", "item_path"))
-        written = lookup(files, changes.where(action.isin(*WRITES)).select(*ITEM_FOLDER, "workspace_id"), ITEM_FOLDER)
-        version.write(state=apply_changes(state, changes, written, WORKSPACE_ITEM))
-    return version
+    changes = materialize(plan.changes().withColumnRenamed("source_item_path", "item_path"))
+    written = lookup(files, changes.where(action.isin(*WRITES)).select(*ITEM_FOLDER, "workspace_id"), ITEM_FOLDER)
+    return store.commit(
+        violations=plan.violations(),
+        report=plan.report(vetted),
+        items=plan.decisions().select(*_FILE_SYNC.deployment, *ITEM, "action", *sizes_afterwards),
+        state=apply_changes(state, changes, written, WORKSPACE_ITEM),
+    )
 
 
 def deploy_checkout(
@@ -78,13 +72,12 @@ def deploy_checkout(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Deploy the item folders of each checkout, and return what became of every item."""
-    store = VersionedStore(spark, job_folder(spark, output_dir, "deploy_checkout"))
+    store = job_store(spark, output_dir, "deploy_checkout")
     checkout = REPO_FILES.read(spark, checkout_path or REPO_FILES.path(data_dir))
     version = deploy_files(
         store,
-        DEPLOY_SETTINGS.read(spark, settings_path or DEPLOY_SETTINGS.path(data_dir)),
+        vet_settings(DEPLOY_SETTINGS.read(spark, settings_path or DEPLOY_SETTINGS.path(data_dir)), [environment]),
         item_files(checkout, known_types(ITEM_TYPES.load(spark, data_dir))),
-        current_state(store, WORKSPACE_FILES.load(spark, data_dir)),
-        [environment],
+        store.current_state(WORKSPACE_FILES.load(spark, data_dir)),
     )
     return version.read("items").drop("environment")

@@ -57,8 +57,8 @@ def send_over_http(request: Request) -> Answer:
         except HTTPError as refusal:
             response = refusal
         with response:
-            wait = response.headers.get("Retry-After", "")
-            return Answer(response.status, response.read().decode(errors="replace"), int(wait) if wait.isdigit() else None)
+            body, wait = response.read().decode(errors="replace"), response.headers.get("Retry-After", "")
+            return Answer(response.status, body, int(wait) if wait.isdigit() else None)
     except (OSError, HTTPException):
         return Answer(None)
 

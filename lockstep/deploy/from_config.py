@@ -9,17 +9,18 @@ from lockstep.model import PRODUCTION, REPO_ITEM
 from lockstep.operators.joins import lookup
 from lockstep.operators.sync import apply_changes
 from lockstep.plans.actions import plan_items
-from lockstep.plans.settings import SETTING_COLUMNS, effective_settings
+from lockstep.plans.settings import SETTING_COLUMNS, accepted
 from lockstep.sources.configs import newest_revisions, parse_revisions
 from lockstep.sources.tables import CONFIG_REVISIONS, SOURCE_ITEMS, WORKSPACE_ITEMS
-from lockstep.storage.scratch import job_folder, materialize
-from lockstep.storage.versions import Version, VersionedStore
+from lockstep.storage.scratch import materialize
+from lockstep.storage.versions import Version, VersionedStore, job_store
 
 
-def settings_from_configs(revisions: DataFrame, environment: str) -> DataFrame:
-    """One row per repository with the settings that its newest config gives `environment`.
+def settings_from_configs(configs: DataFrame, environment: str) -> DataFrame:
+    """Add to each row the settings that its `config_text` gives `environment`.
 
-    `refusal` says why they cannot be used, if so. A fault elsewhere in the file is only noted in `detail`.
+    `refusal` says why they cannot be used, if so, and only then is the text kept. A fault elsewhere in the
+    file is just noted in `detail`.
     """
     entry = F.get(F.filter("entries", lambda entry: entry.environment == environment), 0)
     refusal = F.coalesce(
@@ -28,11 +29,10 @@ def settings_from_configs(revisions: DataFrame, environment: str) -> DataFrame:
         F.when(F.col("entry.workspace_id").isNull(), f"the config gives no workspace for {environment}"),
     )
     return (
-        parse_revisions(newest_revisions(revisions))
+        parse_revisions(configs)
         .withColumn("entry", entry)
         .select(
-            "repo_id",
-            "revision_id",
+            *(name for name in configs.columns if name != "config_text"),
             F.lit(environment).alias("environment"),
             *(f"entry.{name}" for name in SETTING_COLUMNS),
             refusal.alias("refusal"),
@@ -50,15 +50,16 @@ def deploy_configs(
     The new version holds `report`, the `invalid` configs with their reasons, and the `state` of each
     completed repository's workspace.
     """
-    configs = materialize(settings_from_configs(revisions, environment))
+    configs = materialize(settings_from_configs(newest_revisions(revisions), environment))
     invalid = F.col("refusal").isNotNull()
-    plan = plan_items(effective_settings(configs.where(~invalid)), source, listing)
+    plan = plan_items(accepted(configs), source, listing)
     notes = configs.select("repo_id", "revision_id", "refusal", "detail")
     report = plan.report(configs).join(notes, "repo_id")
+    reason = F.col("refusal").alias("reason")
 
     with store.new_version() as version:
         version.write(
-            invalid=configs.where(invalid).select("repo_id", "revision_id", F.col("refusal").alias("reason"), "config_text"),
+            invalid=configs.where(invalid).select("repo_id", "revision_id", reason, "config_text"),
             report=report.select(
                 "repo_id",
                 "revision_id",
@@ -86,7 +87,7 @@ def deploy_from_config(
     """Run each repository's deployment straight from its newest config file, and return the report."""
     require_arguments(data_dir=data_dir, environment=environment)
     version = deploy_configs(
-        VersionedStore(spark, job_folder(spark, output_dir, "deploy_from_config")),
+        job_store(spark, output_dir, "deploy_from_config"),
         CONFIG_REVISIONS.read(spark, config_path or CONFIG_REVISIONS.path(data_dir)),
         SOURCE_ITEMS.load(spark, data_dir),
         WORKSPACE_ITEMS.load(spark, data_dir),

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.deploy.workspaces import current_state
 from lockstep.functions.digests import fingerprint
 from lockstep.model import CONTENT, ITEM, PRODUCTION, REPO_ITEM, TESTING, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
 from lockstep.operators.sync import WRITES, SyncPlan, apply_changes
 from lockstep.plans.actions import ITEM_SYNC, PLANNED_ITEM
 from lockstep.plans.scope import target_side
-from lockstep.plans.settings import exclusive_deployments
+from lockstep.plans.settings import choose_environments, exclusive_deployments
 from lockstep.sources.tables import DEPLOY_SETTINGS, WORKSPACE_ITEMS
-from lockstep.storage.scratch import job_folder, materialize
-from lockstep.storage.versions import Version, VersionedStore
+from lockstep.storage.scratch import materialize
+from lockstep.storage.versions import Version, VersionedStore, job_store
 
 
 def promote(store: VersionedStore, settings: DataFrame, state: DataFrame, origin: str, destination: str) -> Version:
@@ -21,8 +20,9 @@ def promote(store: VersionedStore, settings: DataFrame, state: DataFrame, origin
 
     The new version holds `actions`, `violations` and the `state` of all workspaces.
     """
-    origins = exclusive_deployments(settings, [origin]).select("repo_id", F.col("workspace_id").alias("origin_id"))
-    routes = materialize(exclusive_deployments(settings, [destination]).join(origins, "repo_id"))
+    deployments = exclusive_deployments(settings, [origin, destination])
+    origins = choose_environments(deployments, [origin]).select("repo_id", F.col("workspace_id").alias("origin_id"))
+    routes = choose_environments(deployments, [destination]).join(origins, "repo_id")
     swapped = {"workspace_id": F.col("origin_id"), "origin_id": F.col("workspace_id")}
     content = [fingerprint(name) for name in CONTENT]
     tested = target_side(routes.withColumns(swapped), state, *content).withColumns(swapped)
@@ -32,12 +32,14 @@ def promote(store: VersionedStore, settings: DataFrame, state: DataFrame, origin
         ITEM_SYNC,
     )
 
+    action = F.col("action")
     changes = materialize(plan.changes().withColumnRenamed("target_item_id", "item_id"))
     originals = state.drop("item_id").withColumnRenamed("workspace_id", "source_origin_id")
-    written = lookup(originals, changes.where(F.col("action").isin(*WRITES)), ["source_origin_id", *ITEM])
+    written = lookup(originals, changes.where(action.isin(*WRITES)), ["source_origin_id", *ITEM])
+    is_stored = action.isin(*WRITES) | ((F.col("n_target") > 0) & (action != "delete"))
     return store.commit(
         violations=plan.violations(),
-        actions=plan.actions().select(*ITEM_SYNC.deployment, *ITEM, "action"),
+        actions=plan.actions().select(*ITEM_SYNC.deployment, *ITEM, "action", is_stored.alias("is_stored")),
         state=apply_changes(state, changes, written, WORKSPACE_ITEM),
     )
 
@@ -51,9 +53,12 @@ def promote_test_to_prod(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Promote what was tested, and return each item's action and its definition afterwards."""
-    store = VersionedStore(spark, job_folder(spark, output_dir, "promote_test_to_prod"))
-    state = current_state(store, WORKSPACE_ITEMS.load(spark, data_dir))
+    store = job_store(spark, output_dir, "promote_test_to_prod")
+    state = store.current_state(WORKSPACE_ITEMS.load(spark, data_dir))
     version = promote(store, DEPLOY_SETTINGS.load(spark, data_dir), state, origin, destination)
+
+    actions, is_stored = version.read("actions"), F.col("is_stored")
     stored = version.read("state").select(*WORKSPACE_ITEM, F.col("definition").alias("definition_after"))
-    outcome = version.read("actions").join(stored.dropDuplicates(WORKSPACE_ITEM), list(WORKSPACE_ITEM), "left")
+    present = lookup(stored, actions.where(is_stored), WORKSPACE_ITEM)
+    outcome = present.unionByName(actions.where(~is_stored), allowMissingColumns=True)
     return outcome.select(*REPO_ITEM, "action", "definition_after")

@@ -19,12 +19,13 @@ from lockstep.operators.joins import lookup
 from lockstep.operators.sync import raise_on_rejected
 from lockstep.plans.actions import plan_items
 from lockstep.plans.dependencies import dependency_entries
-from lockstep.plans.settings import exclusive_deployments, require_environments, with_refusals
+from lockstep.plans.settings import accepted, require_environments, vet_settings
 from lockstep.sources.tables import DEPLOY_SETTINGS, SOURCE_ITEMS, WORKSPACE_ITEMS
-from lockstep.storage.scratch import job_folder, materialize
-from lockstep.storage.versions import Version, VersionedStore
+from lockstep.storage.scratch import materialize, materialize_and_measure
+from lockstep.storage.versions import Version, VersionedStore, job_store
 
 _CALL = (*DEPLOYMENT, "workspace_id", *ITEM, "action")
+_LAST_WAVE = 2**31 - 1
 _RESPONSE = pa.schema(
     {
         "repo_id": pa.int64(),
@@ -61,18 +62,15 @@ def send_calls(calls: DataFrame, service: Service) -> DataFrame:
     return materialize(responses.withColumn("succeeded", call_succeeded() | already_gone))
 
 
-def in_waves(writes: DataFrame) -> Iterator[DataFrame]:
+def in_waves(writes: DataFrame) -> list[DataFrame]:
     """Split writes so that each comes after the creation of what it needs. Those behind a cycle come last."""
     node = F.struct(*WORKSPACE_ITEM)
     new_items = writes.where(F.col("action") == "create").select(node.alias("next"))
     waits = lookup(dependency_entries(writes, "workspace_id"), new_items, ["next"], "left_semi")
-    later = materialize(longest_paths(waits).where(~F.col("hops").eqNullSafe(0)).select("node.*", "hops"))
-    n_waves, has_cycle = later.agg(F.zeroifnull(F.max("hops")), F.bool_or(F.col("hops").isNull())).first()
-
-    calls = writes.select(*_CALL, *CONTENT)
-    yield lookup(calls, later, WORKSPACE_ITEM, "left_anti")
-    for hops in [*range(1, n_waves + 1), *([None] if has_cycle else [])]:
-        yield lookup(calls, later.where(F.col("hops").eqNullSafe(hops)), WORKSPACE_ITEM, "left_semi")
+    waiting = longest_paths(waits).select("node.*", F.coalesce("hops", F.lit(_LAST_WAVE)).alias("wave"))
+    calls = lookup(writes.select(*_CALL, *CONTENT), waiting, WORKSPACE_ITEM, "left").fillna(0, ["wave"])
+    calls, waves = materialize_and_measure(calls, F.collect_set("wave"), partition_by=["wave"])
+    return [calls.where(F.col("wave") == wave) for wave in sorted({0, *waves})]
 
 
 def publish_items(
@@ -89,8 +87,9 @@ def publish_items(
     successor is there. A deployment with a failed call gets the status 'failed'.
     """
     require_environments(settings, environments)
-    plan = plan_items(exclusive_deployments(settings, environments), source, listing)
-    changes = materialize(plan.changes())
+    vetted = vet_settings(settings, environments)
+    plan = plan_items(accepted(vetted), source, listing)
+    changes, n_changes = materialize_and_measure(plan.changes(), F.count("*"))
     waves = in_waves(materialize(written_items(source, changes)))
     published = reduce(DataFrame.unionByName, [send_calls(wave, service) for wave in waves])
 
@@ -104,13 +103,13 @@ def publish_items(
     failed = F.col("n_failed") > 0
     failure = F.format_string("%d of %d calls failed", "n_failed", "n_calls")
     report = (
-        plan.report(with_refusals(settings, environments))
+        plan.report(vetted)
         .join(tally, list(DEPLOYMENT), "left")
         .fillna(0, ["n_calls", "n_failed"])
         .withColumn("status", F.when(failed, "failed").otherwise(F.col("status")))
         .withColumn("message", F.when(failed, failure).otherwise(F.col("message")))
     )
-    return store.commit(report=report) if changes.isEmpty() else store.commit(report=report, responses=responses)
+    return store.commit(report=report, responses=responses) if n_changes else store.commit(report=report)
 
 
 def publish_to_service(
@@ -129,7 +128,7 @@ def publish_to_service(
     The credential comes from LOCKSTEP_TENANT_ID, LOCKSTEP_CLIENT_ID and LOCKSTEP_CLIENT_SECRET.
     """
     version = publish_items(
-        VersionedStore(spark, job_folder(spark, output_dir, "publish_to_service")),
+        job_store(spark, output_dir, "publish_to_service"),
         Service(api_url, token_url, Credential.from_environment(), connections),
         DEPLOY_SETTINGS.load(spark, data_dir),
         SOURCE_ITEMS.load(spark, data_dir),

@@ -10,8 +10,8 @@ from lockstep.operators.latest import latest_per_key
 from lockstep.plans.scope import named, source_side
 from lockstep.plans.settings import effective_settings
 from lockstep.sources.tables import DEPLOY_RUNS, DEPLOY_SETTINGS, SERVICE_RESPONSES, SOURCE_ITEMS
-from lockstep.storage.scratch import job_folder, materialize
-from lockstep.storage.versions import VersionedStore
+from lockstep.storage.scratch import materialize
+from lockstep.storage.versions import job_store
 
 
 def remaining_work(deployments: DataFrame, runs: DataFrame, responses: DataFrame, source: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def remaining_work(deployments: DataFrame, runs: DataFrame, responses: DataFrame
     return (
         work.join(attempts, run_item, "left")
         .where(~call_succeeded())
-        .select(*work.columns, F.zeroifnull("n_attempts").alias("n_attempts"), F.col("http_status").alias("last_status"))
+        .fillna(0, ["n_attempts"])
+        .select(*work.columns, "n_attempts", F.col("http_status").alias("last_status"))
     )
 
 
@@ -43,4 +44,4 @@ def deploy_resume(spark: SparkSession, data_dir: str, *, output_dir: str | None
         SERVICE_RESPONSES.load(spark, data_dir),
         SOURCE_ITEMS.load(spark, data_dir),
     )
-    return VersionedStore(spark, job_folder(spark, output_dir, "deploy_resume")).commit(queue=queue).read("queue")
+    return job_store(spark, output_dir, "deploy_resume").commit(queue=queue).read("queue")

@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.deploy.workspaces import current_state
 from lockstep.functions.digests import fingerprint
 from lockstep.functions.times import days_before_newest, moment_literal
 from lockstep.history.changes import main_changes
@@ -18,8 +17,8 @@ from lockstep.plans.actions import ITEM_SYNC, PLANNED_ITEM
 from lockstep.plans.scope import named, source_side, target_side
 from lockstep.plans.settings import exclusive_deployments
 from lockstep.sources.tables import DEPLOY_SETTINGS, ITEM_CHANGES, WORKSPACE_ITEMS
-from lockstep.storage.scratch import job_folder, materialize
-from lockstep.storage.versions import VersionedStore
+from lockstep.storage.scratch import materialize
+from lockstep.storage.versions import job_store
 
 DEFAULT_DAYS_BACK = 30
 
@@ -47,7 +46,7 @@ def plan_rollback(deployments: DataFrame, changes: DataFrame, state: DataFrame,
             F.col("source_change_id").alias("change_id"),
         )
     )
-    writes = lookup(changes.select("change_id", "definition"), steps.where(action != "delete"), ["change_id"])
+    writes = lookup(past.select("change_id", "definition"), steps.where(action != "delete"), ["change_id"])
     writes = writes.dropDuplicates(WORKSPACE_ITEM)
     return steps.where(action == "delete").unionByName(writes, allowMissingColumns=True)
 
@@ -77,8 +76,8 @@ def deploy_rollback(
 
     The restored state is stored as a new version, so the rollback itself can be undone. Returns its steps.
     """
-    store = VersionedStore(spark, job_folder(spark, output_dir, "deploy_rollback"))
-    changes, state = ITEM_CHANGES.load(spark, data_dir), current_state(store, WORKSPACE_ITEMS.load(spark, data_dir))
+    store = job_store(spark, output_dir, "deploy_rollback")
+    changes, state = ITEM_CHANGES.load(spark, data_dir), store.current_state(WORKSPACE_ITEMS.load(spark, data_dir))
     deployments = exclusive_deployments(DEPLOY_SETTINGS.load(spark, data_dir), [environment])
     if restore_point is None:
         point = days_before_newest(changes, "changed_at", DEFAULT_DAYS_BACK)

@@ -4,18 +4,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.deploy.workspaces import current_state
 from lockstep.errors import InputError, require_arguments
 from lockstep.model import SKIP_FLAGS
 from lockstep.operators.joins import lookup
 from lockstep.operators.sync import WRITES, SyncColumns, SyncPlan, apply_changes, comparable, in_scope
 from lockstep.session import side_by_side
+from lockstep.storage.scratch import materialize
 from lockstep.storage.versions import Version, VersionedStore
 
-_RESERVED = ("environment", *SKIP_FLAGS, "action", "changed_fields", "n_source", "n_target", "side", "n_rows", "problem")
+_PLAN_COLUMNS = ("environment", *SKIP_FLAGS, "action", "changed_fields", "n_source", "n_target")
+_VIOLATION_COLUMNS = ("side", "n_rows", "problem")
 
 
 @dataclass(frozen=True)
@@ -64,13 +65,13 @@ def sync_table(
     """
     require_arguments(keys=keys, compared=compared, environments=environments, output_dir=output_dir)
     row_key = [type_column, *keys]
-    if clashes := [name for name in (*row_key, *compared) if name in _RESERVED]:
+    if clashes := [name for name in (*row_key, *compared) if name in (*_PLAN_COLUMNS, *_VIOLATION_COLUMNS)]:
         raise InputError(f"rename these columns, as the plan has its own: {', '.join(clashes)}")
     spark = source.sparkSession
-    stores = {environment.name: VersionedStore(spark, f"{output_dir}/{environment.name}") for environment in environments}
+    stores = {each.name: VersionedStore(spark, f"{output_dir}/{each.name}") for each in environments}
     if len(stores) < len(environments):
         raise InputError("two environments have the same name")
-    states = {name: current_state(store, initial) for name, store in stores.items()}
+    states = {name: store.current_state(initial) for name, store in stores.items()}
 
     def side(rows: DataFrame, receivers: Sequence[Environment]) -> DataFrame:
         rows = in_scope(rows, type_column, [member for environment in receivers for member in environment.scope])
@@ -80,17 +81,48 @@ def sync_table(
 
     targets = reduce(DataFrame.unionByName, (side(states[each.name], [each]) for each in environments))
     plan = SyncPlan(side(source, environments), targets, SyncColumns(["environment"], row_key, compared))
+    settings = F.inline(F.array(*(each.settings() for each in environments)))
+    report = materialize(plan.report(spark.range(1, numPartitions=1).select(settings, F.lit(None).alias("refusal"))))
 
     def store_next_state(environment: Environment) -> Version:
         own = F.col("environment") == environment.name
-        deployment = spark.range(1).select(F.inline(F.array(environment.settings())), F.lit(None).alias("refusal"))
         with stores[environment.name].new_version() as version:
-            version.write(
-                violations=plan.violations().where(own), report=plan.report(deployment), changes=plan.changes().where(own)
-            )
+            version.write(violations=plan.violations().where(own), changes=plan.changes().where(own))
             changes = version.read("changes")
             written = lookup(source, changes.where(F.col("action").isin(*WRITES)), row_key, "left_semi")
-            version.write(state=apply_changes(states[environment.name], changes, written, row_key))
+            state = apply_changes(states[environment.name], changes, written, row_key)
+            version.write(state=state, report=report.where(own))
         return version
 
     return TableSync(plan, dict(zip(stores, side_by_side(spark, store_next_state, environments))))
+
+
+def table_sync(
+    spark: SparkSession,
+    *,
+    source_path: str,
+    type_column: str,
+    keys: Sequence[str],
+    scope: Sequence[str],
+    environment: str,
+    output_dir: str,
+    compared: Sequence[str] | None = None,
+    target_path: str | None = None,
+    skip_publish: bool = False,
+    unpublish: bool = False,
+) -> DataFrame:
+    """Sync any Parquet table to one environment's stored copy, and return the report.
+
+    The copy starts from `target_path`, or else empty. By default all columns but type and keys are compared.
+    """
+    source = spark.read.parquet(source_path)
+    sync = sync_table(
+        source,
+        spark.read.parquet(target_path) if target_path else source.where(F.lit(False)),
+        type_column=type_column,
+        keys=keys,
+        compared=compared or source.drop(type_column, *keys).columns,
+        environments=[Environment(environment, scope, publish_skip=skip_publish, unpublish_skip=not unpublish)],
+        output_dir=output_dir,
+    )
+    return sync.read("report")

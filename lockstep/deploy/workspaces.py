@@ -14,16 +14,10 @@ from lockstep.model import ITEM, PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
 from lockstep.operators.sync import WRITES, apply_changes, raise_on_rejected
 from lockstep.plans.actions import describe_changes, plan_items
-from lockstep.plans.settings import exclusive_deployments, require_environments, with_refusals
+from lockstep.plans.settings import accepted, require_environments, vet_settings
 from lockstep.sources.tables import DEPLOY_SETTINGS, SOURCE_ITEMS, WORKSPACE_ITEMS
-from lockstep.storage.scratch import job_folder, materialize
-from lockstep.storage.versions import Version, VersionedStore
-
-
-def current_state(store: VersionedStore, initial: DataFrame) -> DataFrame:
-    """The state that the last finished run left in the store, or `initial` if there was none."""
-    latest = store.latest()
-    return latest.read("state") if latest else initial
+from lockstep.storage.scratch import materialize_and_measure
+from lockstep.storage.versions import Version, VersionedStore, job_store
 
 
 def written_items(source: DataFrame, changes: DataFrame) -> DataFrame:
@@ -49,14 +43,17 @@ def deploy_items(
     """
     if environments is not None:
         require_environments(settings, environments)
-    plan = plan_items(exclusive_deployments(settings, environments), source, state)
-    with store.new_version() as version:
-        version.write(violations=plan.violations(), report=plan.report(with_refusals(settings, environments)))
-        changes = materialize(plan.changes())
-        tables = {"state": apply_changes(state, changes, written_items(source, changes), WORKSPACE_ITEM)}
-        if collect_responses and not changes.isEmpty():
-            tables["responses"] = describe_changes(changes)
-        version.write(**tables)
+    vetted = vet_settings(settings, environments)
+    plan = plan_items(accepted(vetted), source, state)
+    changes, n_changes = materialize_and_measure(plan.changes(), F.count("*"))
+    tables = {
+        "violations": plan.violations(),
+        "report": plan.report(vetted),
+        "state": apply_changes(state, changes, written_items(source, changes), WORKSPACE_ITEM),
+    }
+    if collect_responses and n_changes:
+        tables["responses"] = describe_changes(changes)
+    version = store.commit(**tables)
     if fail_on_rejection:
         raise_on_rejected(version.read("report"))
     return version
@@ -91,7 +88,7 @@ def deploy(
         store,
         DEPLOY_SETTINGS.read(spark, settings_path),
         SOURCE_ITEMS.read(spark, source_path),
-        listing if from_listing else current_state(store, listing),
+        listing if from_listing else store.current_state(listing),
         environments,
         collect_responses,
         fail_on_rejection,
@@ -109,12 +106,12 @@ def deploy_environment(
 ) -> DataFrame:
     """Deploy one environment, and return the stored state of all workspaces afterwards."""
     require_arguments(data_dir=data_dir, environment=environment)
-    store = VersionedStore(spark, job_folder(spark, output_dir, "deploy_environment"))
+    store = job_store(spark, output_dir, "deploy_environment")
     version = deploy_items(
         store,
         DEPLOY_SETTINGS.read(spark, settings_path or DEPLOY_SETTINGS.path(data_dir)),
         SOURCE_ITEMS.load(spark, data_dir),
-        current_state(store, WORKSPACE_ITEMS.load(spark, data_dir)),
+        store.current_state(WORKSPACE_ITEMS.load(spark, data_dir)),
         [environment],
         collect_responses=True,
     )
@@ -130,12 +127,12 @@ def deploy_all_environments(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Deploy every environment, or the given ones, in one run, and return each deployment's report."""
-    store = VersionedStore(spark, job_folder(spark, output_dir, "deploy_all_environments"))
+    store = job_store(spark, output_dir, "deploy_all_environments")
     version = deploy_items(
         store,
         DEPLOY_SETTINGS.load(spark, data_dir),
         SOURCE_ITEMS.load(spark, data_dir),
-        current_state(store, WORKSPACE_ITEMS.load(spark, data_dir)),
+        store.current_state(WORKSPACE_ITEMS.load(spark, data_dir)),
         environments,
         fail_on_rejection=fail_on_rejection,
     )

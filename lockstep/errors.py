@@ -13,6 +13,10 @@ class DeploymentFailed(JobError):
     """Some deployments did not go through, and the caller asked for that to fail the job."""
 
 
+class Overtaken(JobError):
+    """Another run changed the stored state after this one had read it. Running again starts from the new state."""
+
+
 def require_arguments(**arguments: object) -> None:
     """Fail, naming them, if any of the arguments is None or empty."""
     missing = [name for name, value in arguments.items() if not value]

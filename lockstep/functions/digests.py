@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGEST_LENGTH = 64
+_DIGEST_BYTES = 32
 _TERM_LENGTH = 15
 
 # A multiset checksum adds up three 60-bit slices of each member's SHA-256.
@@ -16,12 +16,12 @@ def sha256(value: Column | str) -> Column:
 
 
 def fingerprint(column: str) -> Column:
-    """At most 64 bytes of text that are equal exactly when the values are; keeps the column's name.
+    """At most 32 bytes that are equal exactly when the texts or binary values are; keeps the column's name.
 
     A value shorter than a digest stands for itself, and so cannot be mistaken for one.
     """
-    short = F.octet_length(column) < _DIGEST_LENGTH
-    return F.when(short, F.col(column).cast("string")).otherwise(sha256(column)).alias(column)
+    short = F.octet_length(column) < _DIGEST_BYTES
+    return F.when(short, F.col(column).cast("binary")).otherwise(F.unhex(sha256(column))).alias(column)
 
 
 def row_digest(*columns: str) -> Column:

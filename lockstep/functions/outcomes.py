@@ -35,6 +35,11 @@ def run_succeeded(log_column: str = "log_text") -> Column:
     return F.coalesce(_framed(log_column).contains(f"\n{STATUS_PREFIX}completed\n"), F.lit(False))
 
 
+def run_failed(log_column: str = "log_text") -> Column:
+    """Whether a run left a log that reports no completed deployment; null if it left none."""
+    return F.when(F.col(log_column).isNotNull(), ~run_succeeded(log_column))
+
+
 def call_succeeded(status_column: str = "http_status") -> Column:
     """Whether the service answered 2xx. A timeout (null) is a failure."""
     return F.coalesce(F.col(status_column).between(200, 299), F.lit(False))

@@ -11,6 +11,11 @@ def type_in_scope(type_column: str = "item_type", scope_column: str = "item_type
     return F.coalesce(F.array_contains(scope_column, F.col(type_column)), F.lit(False))
 
 
+def phase_is_on(delete_column: str = "is_delete") -> Column:
+    """Whether effective settings let a change through: a delete needs unpublishing, a write publishing."""
+    return ~F.when(F.col(delete_column), F.col("unpublish_skip")).otherwise(F.col("publish_skip"))
+
+
 def in_directory(folder_column: str = "folder", directory_column: str = "repository_directory") -> Column:
     """Whether the folder is the directory or lies below it. '.' and null take every folder, null too."""
     directory = F.coalesce(directory_column, F.lit(WHOLE_REPOSITORY))

@@ -19,8 +19,9 @@ def moment_literal(moment: datetime) -> Column:
 
 
 def days_before_newest(rows: DataFrame, time_column: str, days: int) -> Column:
-    """The moment `days` before the greatest time in `rows`, as a subquery."""
-    return rows.agg(F.max(time_column) - F.make_dt_interval(F.lit(days))).scalar()
+    """The moment `days` before the greatest time in `rows`. It is fixed now, so filters on it reach file scans."""
+    newest = rows.agg(F.max(time_column).cast("string")).first()[0]
+    return F.lit(newest).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lockstep.functions.digests import fingerprint
 from lockstep.model import CHANGE_ORDER, MAIN_BRANCH, REPO_ITEM
 from lockstep.operators.joins import lookup
+from lockstep.operators.latest import aggregate_rows
 from lockstep.operators.sync import in_scope
 from lockstep.plans.scope import named
 from lockstep.sources.tables import ITEM_CHANGES
@@ -15,17 +16,17 @@ from lockstep.sources.tables import ITEM_CHANGES
 # The item types that production takes unless a repository says otherwise.
 USUAL_SCOPE = ("Report", "SemanticModel")
 
+_EFFECTS = ("create", "update", "delete", "same")
+
 
 def preview_merges(changes: DataFrame, item_types: Sequence[str]) -> DataFrame:
     """Per repository and branch, count the items that a merge would create, update, delete or leave."""
     change = F.struct(*CHANGE_ORDER, (~F.col("is_delete")).alias("exists"), fingerprint("definition"))
     changes = in_scope(named(changes), "item_type", item_types).select(*REPO_ITEM, "branch", change.alias("change"))
     on_main = F.col("branch") == MAIN_BRANCH
-    main_items = changes.where(on_main).groupBy(*REPO_ITEM).agg(F.max("change").alias("main"))
-    branch_items = (
-        changes.where(~on_main)
-        .groupBy(*REPO_ITEM, "branch")
-        .agg(F.min("change").alias("fork"), F.max("change").alias("tip"))
+    main_items = aggregate_rows(changes.where(on_main), REPO_ITEM, F.max("change").alias("main"))
+    branch_items = aggregate_rows(
+        changes.where(~on_main), [*REPO_ITEM, "branch"], F.min("change").alias("fork"), F.max("change").alias("tip")
     )
 
     main, tip = F.col("main"), F.col("tip")
@@ -41,7 +42,7 @@ def preview_merges(changes: DataFrame, item_types: Sequence[str]) -> DataFrame:
         .withColumn("effect", effect)
         .groupBy("repo_id", "branch")
         .agg(
-            *(F.count_if(F.col("effect") == name).alias(f"n_{name}") for name in ("create", "update", "delete", "same")),
+            *(F.count_if(F.col("effect") == name).alias(f"n_{name}") for name in _EFFECTS),
             F.count_if((F.col("effect") != "same") & (main > F.col("fork"))).alias("n_conflicts"),
         )
     )

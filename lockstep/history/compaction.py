@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from lockstep.functions.times import days_before_newest
 from lockstep.model import CHANGE_ORDER, ITEM
 from lockstep.sources.tables import ITEM_CHANGES
-from lockstep.storage.scratch import job_folder
-from lockstep.storage.versions import VersionedStore
+from lockstep.storage.versions import job_store
 
 _BRANCH_ITEM = ("repo_id", "branch", *ITEM)
 
@@ -38,5 +37,5 @@ def compact_change_log(
     """Store a compacted change log as a new version: recent changes whole, of older ones each item's last."""
     changes = ITEM_CHANGES.load(spark, data_dir)
     compacted = fold_old_changes(changes, days_before_newest(changes, "changed_at", keep_days))
-    version = VersionedStore(spark, job_folder(spark, output_dir, "compact_change_log")).commit(log=compacted)
+    version = job_store(spark, output_dir, "compact_change_log").commit(log=compacted)
     return version.read("log").select("change_id", *_BRANCH_ITEM, "is_delete", "changed_at", "n_folded")

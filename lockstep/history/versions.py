@@ -8,8 +8,7 @@ from lockstep.history.changes import main_changes
 from lockstep.model import CHANGE_ORDER, REPO_ITEM
 from lockstep.operators.ordered import AFTER, BEFORE, OrderedGroups
 from lockstep.sources.tables import ITEM_CHANGES
-from lockstep.storage.scratch import job_folder
-from lockstep.storage.versions import VersionedStore
+from lockstep.storage.versions import job_store
 
 
 def build_history(changes: DataFrame) -> DataFrame:
@@ -39,5 +38,5 @@ def build_history(changes: DataFrame) -> DataFrame:
 def item_version_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the history of every item's versions on the main branch."""
     history = build_history(ITEM_CHANGES.load(spark, data_dir))
-    store = VersionedStore(spark, job_folder(spark, output_dir, "item_version_history"))
+    store = job_store(spark, output_dir, "item_version_history")
     return store.commit(history=history).read("history")

@@ -1,11 +1,13 @@
 """Every job that can be run from the command line, by name."""
 
 from lockstep.deploy.checkout import deploy_checkout
+from lockstep.deploy.directory import deploy_directory
 from lockstep.deploy.from_config import deploy_from_config
 from lockstep.deploy.promote import promote_test_to_prod
 from lockstep.deploy.publish import publish_to_service
 from lockstep.deploy.resume import deploy_resume
 from lockstep.deploy.rollback import deploy_rollback
+from lockstep.deploy.tables import table_sync
 from lockstep.deploy.workspaces import deploy, deploy_all_environments, deploy_environment
 from lockstep.history.audit import change_feed_audit
 from lockstep.history.branches import branch_preview
@@ -17,7 +19,7 @@ from lockstep.plans.actions import key_violations, orphans, run_responses, sync_
 from lockstep.plans.checksums import approx_plan_size, sync_checksums
 from lockstep.plans.config_changes import config_diff
 from lockstep.plans.deletions import deletion_guard
-from lockstep.plans.dependencies import change_impact, publish_waves, safe_unpublish
+from lockstep.plans.dependencies import change_impact, publish_waves, safe_unpublish, unmet_dependencies
 from lockstep.plans.incremental import incremental_plan
 from lockstep.plans.line_diffs import definition_diff
 from lockstep.plans.renames import rename_candidates
@@ -26,6 +28,7 @@ from lockstep.plans.settings import resolve_targets, settings_check
 from lockstep.runs.calls import approx_latency_quantiles, retry_queue, verify_deployment
 from lockstep.runs.causes import failure_causes, tool_version_report
 from lockstep.runs.logs import run_log_ingest
+from lockstep.runs.needless import needless_runs
 from lockstep.runs.overlaps import agent_load, overlapping_runs
 from lockstep.runs.reports import daily_run_report, outage_spells, push_lead_time
 from lockstep.runs.responses import response_ingest
@@ -50,10 +53,12 @@ JOBS = {
         deploy_all_environments,
         deploy_checkout,
         deploy_from_config,
+        deploy_directory,
         promote_test_to_prod,
         deploy_rollback,
         deploy_resume,
         publish_to_service,
+        table_sync,
         # Reading sources
         snapshot_fingerprint,
         scan_files,
@@ -76,6 +81,7 @@ JOBS = {
         publish_waves,
         change_impact,
         safe_unpublish,
+        unmet_dependencies,
         deletion_guard,
         sync_checksums,
         approx_plan_size,
@@ -95,6 +101,7 @@ JOBS = {
         push_lead_time,
         outage_spells,
         overlapping_runs,
+        needless_runs,
         agent_load,
         failure_causes,
         tool_version_report,

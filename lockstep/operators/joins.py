@@ -14,7 +14,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     Spark broadcasts `table` if it measures it as small. Otherwise it shuffles both sides and splits
     oversized partitions, but only if the join reads straight from two shuffles and nothing after it leans
     on their partitioning. A plain equi-join next to an aggregation on the same key fails that test and
-    leaves the hot key in one task. A null-safe join partitions by expressions of its own, so it passes.
+    leaves the hot key in one task. A null-safe join partitions by expressions of its own, so it passes,
+    unless a side comes straight from another lookup on the same keys. Materialize such a side first.
     """
     aliases = {key: f"_lookup_{key}" for key in on}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -1,4 +1,4 @@
-"""The latest row of each key."""
+"""Reducing the rows of each key to one."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def aggregate_rows(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(keys).agg(aggregates)`, for aggregates that pick texts or structs.
+
+    Spark sorts by key for those, which is fast only if the first column tells keys apart. A repository or a
+    workspace does not, least of all a large one, so a hash of the whole key goes in front.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """Keep, per key, the row that sorts last by `order` (nulls first), with any `aggregates` of the key.
 
@@ -14,4 +23,4 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     """
     values = [column for column in rows.columns if column not in keys]
     latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest, *aggregates).select("*", "_latest.*").drop("_latest")
+    return aggregate_rows(rows, keys, latest, *aggregates).select("*", "_latest.*").drop("_latest")

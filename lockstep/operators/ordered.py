@@ -1,8 +1,9 @@
 """Exact running aggregates over ordered groups of any size.
 
-A window partitioned by repository sorts all rows of the largest repository in one task. Here the rows are
-first cut into equal chunks by range, so that a large group spans many. The window runs within each chunk,
-and a small table carries the totals of a group's other chunks across.
+A window partitioned by repository sorts all rows of the largest repository in one task. So the sizes of the
+groups are checked first. If one is too large, the rows are cut into equal chunks by range, and that group
+spans many. The window then runs within each chunk, and a small table carries the totals of a group's other
+chunks across.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +17,12 @@ from lockstep.storage.scratch import materialize
 
 CHUNK = "_chunk"
 
+# A group of up to this many rows is never worth cutting.
+MAX_UNCUT_ROWS = 50_000
+
+# Group sizes are estimated from this share of the rows. They choose the plan and never change the result.
+_SAMPLE_SHARE = 0.001
+
 
 @dataclass(frozen=True)
 class Running:
@@ -26,6 +33,12 @@ class Running:
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
+    def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate of `value` over the rows of the partition that lie on this side of a row."""
+        passed = Window.partitionBy(*partition).orderBy(*map(self.direction, order))
+        so_far = self.aggregate(value).over(passed.rowsBetween(Window.unboundedPreceding, -1))
+        return self.merge(so_far, F.lit(None))
+
 
 @dataclass(frozen=True)
 class Side:
@@ -59,41 +72,54 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
 
+    def has_hot_group(self, rows: DataFrame) -> bool:
+        """Whether some group is large, and larger than a task's even share of the rows."""
+        # Unlike `sample`, a filter on a hash moves below a `distinct`, so only keys and order are read.
+        sampled = F.xxhash64(*self.keys, *self.order).between(0, int(2**64 * _SAMPLE_SHARE))
+        sizes = rows.where(sampled).groupBy(*self.keys).agg((F.count("*") / _SAMPLE_SHARE).alias("size"))
+        too_large = F.greatest(F.lit(MAX_UNCUT_ROWS), F.sum("size") / _n_tasks(rows))
+        return bool(sizes.agg(F.max("size") > too_large).first()[0])
+
     def split(self, rows: DataFrame) -> DataFrame:
-        """Add the column `CHUNK`, which rises with keys and order, and give each chunk a task of its own.
+        """If a group is hot, add the column `CHUNK`, which rises with keys and order, with a task for each chunk.
 
         Spark samples the bounds of the ranges anew on every evaluation, so the numbered rows are stored.
         """
+        if not self.has_hot_group(rows):
+            return rows
         ranges = rows.repartitionByRange(*self.keys, *self.order).withColumn(CHUNK, F.spark_partition_id())
-        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return materialize(ranges).repartitionById(n_tasks, CHUNK)
+        return materialize(ranges).repartitionById(_n_tasks(rows), CHUNK)
 
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates as columns."""
-        chunk_key = [CHUNK, *self.keys]
-        passed = Window.rowsBetween(Window.unboundedPreceding, -1)
-        per_chunk, across, within, merged = [], {}, {}, {}
-        for name, running in columns.items():
-            carry, aggregate, direction = f"_carried_{name}", running.aggregate, running.direction
-            passed_rows = passed.partitionBy(*chunk_key).orderBy(*map(direction, self.order))
-            passed_chunks = passed.partitionBy(*self.keys).orderBy(direction(CHUNK))
-            per_chunk.append(aggregate(running.value).alias(carry))
-            across[carry] = aggregate(F.col(carry)).over(passed_chunks)
-            within[name] = aggregate(running.value).over(passed_rows)
-            merged[name] = running.merge(F.col(name), F.col(carry))
-
-        # Only a chunk's first and last group reach into other chunks: two rows per partition are broadcast.
-        totals = F.struct(*self.keys, *across)
-        carried = (
-            rows.groupBy(*chunk_key)
-            .agg(*per_chunk)
+        partition = [CHUNK, *self.keys] if CHUNK in rows.columns else self.keys
+        within = {name: running.over(running.value, partition, self.order) for name, running in columns.items()}
+        if CHUNK not in rows.columns:
+            return rows.withColumns(within)
+
+        carried = {f"_carried_{name}": running for name, running in columns.items()}
+        merged = {name: running.merge(F.col(name), F.col(f"_carried_{name}")) for name, running in columns.items()}
+        rows = lookup(rows.withColumns(within), F.broadcast(self._across_chunks(rows, carried)), partition, "left")
+        return rows.withColumns(merged).drop(*carried)
+
+    def _across_chunks(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """The aggregates over a group's other chunks.
+
+        Only the first and the last group of a chunk can have others, so this is at most two rows per task.
+        """
+        totals = F.struct(*self.keys, *columns)
+        return (
+            rows.groupBy(CHUNK, *self.keys)
+            .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
             .groupBy(CHUNK)
             .agg(F.array_distinct(F.array(F.min(totals), F.max(totals))).alias("_ends"))
             .select(CHUNK, F.inline("_ends"))
-            .withColumns(across)
+            .withColumns({name: running.over(F.col(name), self.keys, [CHUNK]) for name, running in columns.items()})
         )
-        rows = lookup(rows.withColumns(within), F.broadcast(carried), chunk_key, "left")
-        return rows.withColumns(merged).drop(*across)
+
+
+def _n_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, MapType, StringType, StructField
 
@@ -13,7 +13,8 @@ from lockstep.errors import DeploymentFailed
 from lockstep.functions.digests import fingerprint
 from lockstep.model import SKIP_FLAGS
 from lockstep.operators.joins import lookup
-from lockstep.storage.scratch import materialize
+from lockstep.operators.latest import aggregate_rows
+from lockstep.storage.scratch import materialize_and_measure
 
 ACTIONS = ("create", "update", "unchanged", "skip_publish", "delete", "keep")
 WRITES = ("create", "update")
@@ -57,16 +58,13 @@ def compare_sides(source: DataFrame, target: DataFrame, columns: SyncColumns) ->
         sides.append(rows.select(*group, values.alias(f"_{side}")))
         carried += [F.col(f"_{side}")[name].alias(f"{side}_{name}") for name in others]
 
-    matched = (
-        sides[0]
-        .unionByName(sides[1], allowMissingColumns=True)
-        .groupBy(*group)
-        .agg(
-            F.count("_source").alias("n_source"),
-            F.count("_target").alias("n_target"),
-            F.max("_source").alias("_source"),
-            F.max("_target").alias("_target"),
-        )
+    matched = aggregate_rows(
+        sides[0].unionByName(sides[1], allowMissingColumns=True),
+        group,
+        F.count("_source").alias("n_source"),
+        F.count("_target").alias("n_target"),
+        F.max("_source").alias("_source"),
+        F.max("_target").alias("_target"),
     )
     differing = [F.when(~F.col("_source")[name].eqNullSafe(F.col("_target")[name]), name) for name in columns.compared]
     action = (
@@ -103,10 +101,8 @@ class SyncPlan:
         self.columns = columns
         self._null_key = reduce(operator.or_, (F.col(key).isNull() for key in columns.keys))
         self._faulty = self._null_key | (F.col("n_source") > 1) | (F.col("n_target") > 1)
-        seen = Observation()
-        compared = compare_sides(source, target, columns).observe(seen, F.count_if(self._faulty).alias("n_faulty"))
-        self.compared = materialize(compared)
-        self._n_faulty = seen.get["n_faulty"]
+        compared = compare_sides(source, target, columns)
+        self.compared, self._n_faulty = materialize_and_measure(compared, F.count_if(self._faulty))
 
     def violations(self) -> DataFrame:
         """One row per deployment, side and key that is null or repeated."""

@@ -12,8 +12,7 @@ from lockstep.operators.sync import SyncColumns, SyncPlan
 from lockstep.plans.scope import load_sides, named, source_side, target_side
 from lockstep.plans.settings import exclusive_deployments
 from lockstep.sources.tables import DEPLOY_SETTINGS, SOURCE_ITEMS, WORKSPACE_ITEMS
-from lockstep.storage.scratch import job_folder
-from lockstep.storage.versions import VersionedStore
+from lockstep.storage.versions import job_store
 
 ITEM_SYNC = SyncColumns(deployment=(*DEPLOYMENT, "workspace_id"), keys=ITEM, compared=CONTENT)
 
@@ -75,7 +74,7 @@ def sync_plan(
     deployments = exclusive_deployments(DEPLOY_SETTINGS.load(spark, data_dir), environments)
     plan = plan_items(deployments, SOURCE_ITEMS.load(spark, data_dir), WORKSPACE_ITEMS.load(spark, data_dir))
     actions = plan.actions().select(*DEPLOYMENT_ITEM, "action", F.col("target_item_id").alias("item_id"))
-    return VersionedStore(spark, job_folder(spark, output_dir, "sync_plan")).commit(actions=actions).read("actions")
+    return job_store(spark, output_dir, "sync_plan").commit(actions=actions).read("actions")
 
 
 def run_responses(
@@ -87,7 +86,7 @@ def run_responses(
     responses = describe_changes(plan.changes()).drop("environment")
     if responses.isEmpty():
         return responses
-    store = VersionedStore(spark, job_folder(spark, output_dir, "run_responses"))
+    store = job_store(spark, output_dir, "run_responses")
     return store.commit(responses=responses).read("responses")
 
 

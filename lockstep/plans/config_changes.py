@@ -29,8 +29,9 @@ def diff_settings(revisions: DataFrame, settings: DataFrame) -> DataFrame:
     paired = in_force.select(*key, _as_texts().alias("old")).join(
         proposed.select(*key, _as_texts().alias("new")), key, "full"
     )
+    old, new = F.col("old"), F.col("new")
     edits = [
-        F.struct(F.lit(name).alias("setting"), F.col(f"old.{name}").alias("old_value"), F.col(f"new.{name}").alias("new_value"))
+        F.struct(F.lit(name).alias("setting"), old[name].alias("old_value"), new[name].alias("new_value"))
         for name in SETTING_COLUMNS
     ]
     enables_delete = (F.col("setting") == "unpublish_skip") & F.col("new_value").eqNullSafe("false")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.digests import fingerprint
+from lockstep.functions.scope import in_directory, type_in_scope
 from lockstep.model import DEPLOYMENT, DEPLOYMENT_ITEM, ITEM, PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
 from lockstep.operators.graphs import longest_paths, nearest_goals
 from lockstep.operators.joins import lookup
@@ -36,7 +37,8 @@ def assign_waves(items: DataFrame) -> DataFrame:
         nodes.join(counts, "node", "left")
         .join(longest_paths(entries.where("found")), "node", "left")
         .fillna(0, ["n_needs", "n_missing"])
-        .select("node.*", F.when(F.col("n_needs") == 0, 0).otherwise(F.col("hops")).alias("wave"), "n_needs", "n_missing")
+        .withColumn("wave", F.when(F.col("n_needs") == 0, 0).otherwise(F.col("hops")))
+        .select("node.*", "wave", "n_needs", "n_missing")
     )
 
 
@@ -69,6 +71,44 @@ def find_removable(deployments: DataFrame, source: DataFrame, listing: DataFrame
     )
 
 
+def find_unmet_needs(deployments: DataFrame, source: DataFrame, listing: DataFrame) -> DataFrame:
+    """The needs of each deployment's source items that its workspace will lack after the run.
+
+    `reason` is 'unpublished' if this very run deletes the needed item. Otherwise it says why the run does
+    not bring it: 'not_in_repository', 'out_of_scope' or 'outside_directory'.
+    """
+    publishing = deployments.where(F.col("workspace_id").isNotNull() & ~F.col("publish_skip"))
+    entries = source_side(publishing, named(source), F.explode("depends_on").alias("need"))
+    needs = named(entries.withColumns({"needer": F.struct(*ITEM), **{name: F.col("need")[name] for name in ITEM}}))
+    needs = needs.select(
+        *DEPLOYMENT_ITEM, "needer", "workspace_id", "unpublish_skip", type_in_scope().alias("in_scope")
+    ).distinct()
+
+    offered = lookup(source.select(*REPO_ITEM, "folder"), publishing, ["repo_id"])
+    offered = offered.groupBy(*DEPLOYMENT_ITEM).agg(F.bool_or(in_directory()).alias("in_directory"))
+    listed = listing.select(*WORKSPACE_ITEM, F.lit(True).alias("listed")).distinct()
+    not_brought = lookup(needs, offered, DEPLOYMENT_ITEM, "left").where(
+        ~(F.col("in_scope") & F.col("in_directory").eqNullSafe(True))
+    )
+    reason = (
+        F.when(F.col("listed"), F.when(F.col("in_scope") & ~F.col("unpublish_skip"), "unpublished"))
+        .when(F.col("in_directory").isNull(), "not_in_repository")
+        .when(~F.col("in_scope"), "out_of_scope")
+        .otherwise("outside_directory")
+    )
+    return (
+        lookup(not_brought, listed, WORKSPACE_ITEM, "left")
+        .withColumnsRenamed({"item_type": "needed_type", "item_name": "needed_name"})
+        .select(*DEPLOYMENT, "needer.*", "needed_type", "needed_name", reason.alias("reason"))
+        .dropna(subset=["reason"])
+    )
+
+
+def unmet_dependencies(spark: SparkSession, data_dir: str, *, environments: Sequence[str] | None = None) -> DataFrame:
+    """Find items that would be deployed without something they need, such as a report without its model."""
+    return find_unmet_needs(*load_sides(spark, data_dir, environments))
+
+
 def publish_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order items into waves so that each is published after what it needs; show cycles and missing items."""
     return assign_waves(SOURCE_ITEMS.load(spark, data_dir))

@@ -41,7 +41,8 @@ def find_renames(deployments: DataFrame, source: DataFrame, listing: DataFrame)
         .groupBy(*DEPLOYMENT_ITEM)
         .agg(F.count("*").alias("n_rows"), F.max("definition").alias("definition"), F.max(is_new).alias("is_new"))
         .where(F.col("n_rows") == 1)
-        .withColumns({"same_definition": F.nullif("definition", F.lit("")), "spelling": plain_spelling("item_name")})
+        .withColumn("same_definition", F.nullif("definition", F.lit(b"")))
+        .withColumn("spelling", plain_spelling("item_name").cast("binary"))
     )
     clues = one_sided.unpivot([*DEPLOYMENT_ITEM, "is_new"], ["same_definition", "spelling"], "reason", "value")
     return (

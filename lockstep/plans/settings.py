@@ -11,6 +11,7 @@ from lockstep.functions.scope import WHOLE_REPOSITORY, in_directory
 from lockstep.model import DEPLOYMENT, DEPLOYMENT_ITEM, PRODUCTION, REPO_ITEM, SKIP_FLAGS, TESTING
 from lockstep.operators.joins import lookup
 from lockstep.sources.tables import DEPLOY_SETTINGS, ITEM_TYPES, SOURCE_ITEMS
+from lockstep.storage.scratch import materialize
 
 SETTING_COLUMNS = ("workspace_id", "repository_directory", "item_types_in_scope", *SKIP_FLAGS)
 
@@ -51,15 +52,24 @@ def unusable_workspaces(settings: DataFrame) -> DataFrame:
     return claims.where(unset | (F.col("count") > 1)).select("workspace_id", refusal.alias("refusal"))
 
 
-def exclusive_deployments(settings: DataFrame, environments: Sequence[str] | None = None) -> DataFrame:
-    """The effective settings of those deployments that have a workspace to themselves."""
-    deployments = effective_settings(settings, environments)
-    return lookup(deployments, unusable_workspaces(settings), ["workspace_id"], "left_anti")
+def vet_settings(settings: DataFrame, environments: Sequence[str] | None = None) -> DataFrame:
+    """The chosen settings as written, with the reason in `refusal` where the workspace must not be written to.
+
+    They are stored, because both sides and the report read them, and so that the join to the items of a
+    very large workspace can be split.
+    """
+    chosen = choose_environments(settings, environments)
+    return materialize(lookup(chosen, unusable_workspaces(settings), ["workspace_id"], "left"))
 
 
-def with_refusals(settings: DataFrame, environments: Sequence[str] | None = None) -> DataFrame:
-    """The chosen settings as written, with the reason in `refusal` where the workspace must not be written to."""
-    return lookup(choose_environments(settings, environments), unusable_workspaces(settings), ["workspace_id"], "left")
+def accepted(vetted: DataFrame) -> DataFrame:
+    """The effective settings of the deployments that have no `refusal`."""
+    return effective_settings(vetted.where(F.col("refusal").isNull())).select(*DEPLOYMENT, *SETTING_COLUMNS)
+
+
+def exclusive_deployments(settings: DataFrame, environments: Sequence[str] | None = None) -> DataFrame:
+    """The effective settings of those deployments that have a workspace to themselves."""
+    return accepted(vet_settings(settings, environments))
 
 
 def find_settings_problems(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.functions.outcomes import MESSAGE_PREFIX, last_exception, last_line_after, run_succeeded
+from lockstep.functions.outcomes import MESSAGE_PREFIX, last_exception, last_line_after, run_failed, run_succeeded
 from lockstep.sources.tables import DEPLOY_RUNS
 
 # While setting up, a run prints these words before the version of each tool.
@@ -21,7 +21,7 @@ def group_failures(runs: DataFrame) -> DataFrame:
     kind = F.when(exception.isNotNull(), "exception").when(message.isNotNull(), "reported").otherwise("unexplained")
     cause = F.regexp_replace(F.coalesce(exception, message), "[0-9]+", "#")
     return (
-        runs.where(F.col("log_text").isNotNull() & ~run_succeeded())
+        runs.where(run_failed())
         .withColumns({"exception": last_exception(), "message": F.nullif(last_line_after(MESSAGE_PREFIX), F.lit(""))})
         .groupBy("environment", kind.alias("kind"), cause.alias("cause"))
         .agg(

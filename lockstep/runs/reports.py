@@ -3,29 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.functions.outcomes import run_succeeded
+from lockstep.functions.outcomes import run_failed, run_succeeded
 from lockstep.functions.times import seconds_between
 from lockstep.model import DEPLOYMENT, MAIN_BRANCH, PRODUCTION, RUN_ORDER
 from lockstep.operators.ordered import AFTER, OrderedGroups, exact_median
 from lockstep.sources.tables import DEPLOY_RUNS, PUSHES
+from lockstep.storage.scratch import materialize
 
 
 def summarize_days(runs: DataFrame) -> DataFrame:
     """Count runs by outcome per day and environment, with the exact median duration of the successes."""
     day, succeeded = ["run_date", "environment"], F.col("succeeded")
-    runs = runs.withColumns(
-        {
-            "run_date": F.col("started_at").cast("date"),
-            "succeeded": run_succeeded(),
-            "seconds": seconds_between(F.col("started_at"), F.col("finished_at")),
-        }
+    # The logs are most of the table, and are read only once.
+    runs = materialize(
+        runs.select(
+            *DEPLOYMENT,
+            "exit_code",
+            F.col("started_at").cast("date").alias("run_date"),
+            run_succeeded().alias("succeeded"),
+            seconds_between(F.col("started_at"), F.col("finished_at")).alias("seconds"),
+        )
     )
     counts = runs.groupBy(*day).agg(
         F.count("*").alias("n_runs"),
         F.count_distinct("repo_id").alias("n_repos"),
         F.count_if(succeeded).alias("n_succeeded"),
         F.count_if((F.col("exit_code") == 0) & ~succeeded).alias("n_silent"),
-        F.count_if(F.col("finished_at").isNull()).alias("n_stopped"),
+        F.count_if(F.col("seconds").isNull()).alias("n_stopped"),
     )
     medians = exact_median(runs.where(succeeded & (F.col("seconds") >= 0)), day, "seconds")
     return counts.join(medians.withColumnRenamed("median", "median_seconds"), day, "left")
@@ -39,12 +43,13 @@ def measure_lead_times(pushes: DataFrame, runs: DataFrame) -> DataFrame:
     pushed = pushes.select(
         "repo_id", F.col("pushed_at").alias("at"), F.lit(False).alias("is_run"), F.col("push_id").alias("id")
     ).distinct()
-    started = runs.where(run_succeeded() & F.col("finished_at").isNotNull()).select(
+    carries = run_succeeded() & F.col("finished_at").isNotNull()
+    started = runs.select(
         "repo_id",
         F.col("started_at").alias("at"),
         F.lit(True).alias("is_run"),
         F.col("run_id").alias("id"),
-        F.struct(*RUN_ORDER, "finished_at", "push_id").alias("run"),
+        F.when(carries, F.struct(*RUN_ORDER, "finished_at", "push_id")).alias("run"),
     )
     timeline = OrderedGroups(["repo_id"], ["at", "is_run", "id"])
     events = timeline.split(pushed.unionByName(started, allowMissingColumns=True))
@@ -65,11 +70,10 @@ def measure_lead_times(pushes: DataFrame, runs: DataFrame) -> DataFrame:
 
 def find_outages(runs: DataFrame) -> DataFrame:
     """One row per stretch of consecutive failed runs of a deployment. Runs without a log are passed over."""
-    history, succeeded, run = OrderedGroups(DEPLOYMENT, RUN_ORDER), F.col("succeeded"), F.struct(*RUN_ORDER)
-    logged = runs.dropna(subset=["log_text"]).select(*DEPLOYMENT, *RUN_ORDER, run_succeeded().alias("succeeded"))
+    history, failed, run = OrderedGroups(DEPLOYMENT, RUN_ORDER), F.col("failed"), F.struct(*RUN_ORDER)
+    outcomes = history.split(runs.select(*DEPLOYMENT, *RUN_ORDER, run_failed().alias("failed")))
     # Failures belong to one stretch exactly when the same success comes next.
-    logged = history.annotate(history.split(logged), recovery=AFTER.smallest(F.when(succeeded, run)))
-    failures = logged.where(~succeeded)
+    failures = history.annotate(outcomes, recovery=AFTER.smallest(F.when(~failed, run))).where(failed)
     spells = failures.groupBy(*DEPLOYMENT, "recovery").agg(F.min(run).alias("onset"), F.count("*").alias("n_runs"))
     onset, recovery = F.col("onset"), F.col("recovery")
     return spells.select(

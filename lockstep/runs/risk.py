@@ -1,20 +1,19 @@
 """How likely a run is to fail, judged by what is known when it starts."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.errors import InputError
-from lockstep.functions.outcomes import run_succeeded
+from lockstep.functions.outcomes import run_failed
 from lockstep.functions.times import days_before_newest
 from lockstep.operators.joins import lookup
 from lockstep.operators.ordered import BEFORE, OrderedGroups
 from lockstep.sources.tables import DEPLOY_RUNS, ITEM_CHANGES
-from lockstep.storage.scratch import job_folder, materialize
-from lockstep.storage.versions import VersionedStore
+from lockstep.storage.scratch import materialize
+from lockstep.storage.versions import VersionedStore, job_store
 
 FEATURES = ("agent", "environment", "push_size", "has_delete", "track_record")
 
@@ -24,11 +23,14 @@ _PRIOR_FAILURES, _PRIOR_SUCCESSES = 2, 10
 # The ridge penalty weighs as much as this many runs, so it matters for short histories only.
 _PENALTY_IN_RUNS = 2.0
 
+# Agents and environments are hashed to this many weights, so the model's size does not grow with the data.
+_N_WEIGHTS = 1 << 14
+
 
 def describe_runs(runs: DataFrame, changes: DataFrame) -> DataFrame:
     """Each run with its `FEATURES`, `n_changes` and whether it `failed` (null without a log)."""
     failed, is_outcome = F.col("failed"), F.col("is_outcome")
-    runs = runs.withColumn("failed", F.when(F.col("log_text").isNotNull(), ~run_succeeded()))
+    runs = runs.withColumn("failed", run_failed())
     common = ["repo_id", "run_id", "failed"]
     starts = runs.select(
         *common, F.col("started_at").alias("at"), F.lit(False).alias("is_outcome"), "agent", "environment", "push_id"
@@ -55,21 +57,24 @@ def describe_runs(runs: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def learn_risk(described: DataFrame) -> PipelineModel:
+def _with_vectors(described: DataFrame, n_weights: int) -> DataFrame:
+    return FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=n_weights).transform(described)
+
+
+def learn_risk(described: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to described runs whose outcome is known."""
     examples = described.select(F.col("failed").cast("double").alias("label"), *FEATURES)
     # One blank example of each outcome keeps the fit defined when the history is empty or all one way.
     blanks = described.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     examples = examples.unionByName(blanks, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << 14)
     regression = LogisticRegression(regParam=_PENALTY_IN_RUNS / examples.count(), standardization=False, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    return regression.fit(_with_vectors(examples, _N_WEIGHTS))
 
 
-def score_runs(model: PipelineModel, described: DataFrame) -> DataFrame:
+def score_runs(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:
     """The probability of failure, `risk`, of each described run."""
     risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return model.transform(described).select("run_id", "n_changes", "failed", risk)
+    return model.transform(_with_vectors(described, model.numFeatures)).select("run_id", "n_changes", "failed", risk)
 
 
 def run_failure_risk(
@@ -79,10 +84,10 @@ def run_failure_risk(
     described = describe_runs(DEPLOY_RUNS.load(spark, data_dir), ITEM_CHANGES.load(spark, data_dir))
     described = materialize(described.dropna(subset=["failed"]))
     is_older = F.col("started_at") < days_before_newest(described, "started_at", holdout_days)
-    with VersionedStore(spark, job_folder(spark, output_dir, "run_failure_risk")).new_version() as version:
+    with job_store(spark, output_dir, "run_failure_risk").new_version() as version:
         learn_risk(described.where(is_older)).save(version.path("model"))
     # The stored copy does the scoring. The fresh one holds on to the session, which cannot be sent to tasks.
-    return score_runs(PipelineModel.load(version.path("model")), described.where(~is_older))
+    return score_runs(LogisticRegressionModel.load(version.path("model")), described.where(~is_older))
 
 
 def score_with_stored_model(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
@@ -91,4 +96,4 @@ def score_with_stored_model(spark: SparkSession, data_dir: str, *, model_dir: st
     if version is None:
         raise InputError(f"no model is stored in {model_dir}")
     described = describe_runs(DEPLOY_RUNS.load(spark, data_dir), ITEM_CHANGES.load(spark, data_dir))
-    return score_runs(PipelineModel.load(version.path("model")), described)
+    return score_runs(LogisticRegressionModel.load(version.path("model")), described)

@@ -4,10 +4,12 @@ import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lockstep.errors import InputError
 from lockstep.functions.digests import sha256
@@ -15,7 +17,7 @@ from lockstep.functions.scope import WHOLE_REPOSITORY
 from lockstep.model import ITEM
 from lockstep.operators.joins import lookup
 from lockstep.sources.tables import ITEM_TYPES, REPO_FILES
-from lockstep.storage.scratch import materialize
+from lockstep.storage.scratch import materialize_and_measure
 
 ITEM_FOLDER = ("repo_id", "item_path")
 
@@ -25,6 +27,8 @@ MAX_ITEM_TYPES = 1_000
 # The lines of an item with more files than this are not gathered into one value.
 MAX_GATHERED_FILES = 10_000
 
+_DIGEST = pa.schema({"repo_id": pa.int64(), "item_path": pa.string(), "digest": pa.string()})
+
 
 def known_types(item_types: DataFrame) -> list[str]:
     """The names of all item types."""
@@ -60,42 +64,58 @@ def assemble_items(files: DataFrame, max_gathered_files: int = MAX_GATHERED_FILE
     """One row per item folder of `item_files`, with its sizes and a digest over all its files.
 
     The digest covers one line per file, `PATH:HASH`, in path order. Contents are hashed where they are
-    read, so only these lines are shuffled. An item with very many files has its lines sorted on disk and
-    fed to the hash batch by batch, since SHA-256 cannot be computed in parts.
+    read, so only these lines are shuffled.
     """
     key = [*ITEM_FOLDER, *ITEM]
     line = F.concat_ws("", "file_path", F.lit(":"), sha256("content"), F.lit("\n")).alias("line")
     lines = files.select(*key, "file_path", "modified_at", F.octet_length("content").alias("n_bytes"), line)
+    digest = sha256(_joined_lines()).alias("digest")
     sizes = [
         F.count("*").alias("n_files"),
         F.count_if(F.col("n_bytes").isNull()).alias("n_unreadable"),
         F.sum(F.zeroifnull("n_bytes")).alias("n_bytes"),
         F.max("modified_at").alias("modified_at"),
     ]
-    oversized = materialize(files.groupBy(*ITEM_FOLDER).count().where(F.col("count") > max_gathered_files))
-
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("file_path", "line"))).line, "")
-    ordinary = lookup(lines, oversized, ITEM_FOLDER, "left_anti").groupBy(*key).agg(*sizes, sha256(text).alias("digest"))
-    if oversized.isEmpty():
-        return ordinary
+    oversized = files.groupBy(*ITEM_FOLDER).count().where(F.col("count") > max_gathered_files)
+    oversized, n_oversized = materialize_and_measure(oversized, F.count("*"))
+    if not n_oversized:
+        return lines.groupBy(*key).agg(*sizes, digest)
 
+    ordinary = lookup(lines, oversized, ITEM_FOLDER, "left_anti").groupBy(*key).agg(*sizes, digest)
     long_lists = lookup(lines, oversized, ITEM_FOLDER, "left_semi")
-    digests = (
-        long_lists.repartition(*ITEM_FOLDER)
-        .sortWithinPartitions(*ITEM_FOLDER, "file_path")
-        .select(*ITEM_FOLDER, "line")
-        .mapInPandas(_digest_sorted_lines, "repo_id bigint, item_path string, digest string")
-    )
+    digests = _digest_in_blocks(long_lists, max_gathered_files)
     return ordinary.unionByName(long_lists.groupBy(*key).agg(*sizes).join(digests, list(ITEM_FOLDER)))
 
 
-def _digest_sorted_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    pieces = (piece for batch in batches for piece in batch.groupby(list(ITEM_FOLDER), sort=False)["line"])
-    for item, own_pieces in groupby(pieces, key=lambda piece: piece[0]):
+def _joined_lines() -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct("file_path", "line"))).line, "")
+
+
+def _digest_in_blocks(lines: DataFrame, lines_per_block: int) -> DataFrame:
+    """The digests of items with any number of files.
+
+    The whole cluster sorts the lines and joins them into blocks. SHA-256 cannot be computed in parts, so an
+    item's blocks then pass through one task, which hashes them one after the other.
+    """
+    place = F.col("place")
+    return (
+        lines.orderBy(*ITEM_FOLDER, "file_path")
+        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy(*ITEM_FOLDER, (place - place % lines_per_block).alias("block"))
+        .agg(_joined_lines().cast("binary").alias("lines"))
+        .repartition(*ITEM_FOLDER)
+        .sortWithinPartitions(*ITEM_FOLDER, "block")
+        .mapInArrow(_digest_sorted_blocks, from_arrow_schema(_DIGEST))
+    )
+
+
+def _digest_sorted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = (block for batch in batches for block in batch.to_pylist())
+    for item, own_blocks in groupby(blocks, key=itemgetter(*ITEM_FOLDER)):
         digest = hashlib.sha256()
-        for _, lines in own_pieces:
-            digest.update("".join(lines).encode())
-        yield pd.DataFrame([(*item, digest.hexdigest())], columns=[*ITEM_FOLDER, "digest"])
+        for block in own_blocks:
+            digest.update(block["lines"])
+        yield pa.record_batch([[value] for value in (*item, digest.hexdigest())], schema=_DIGEST)
 
 
 def checkout_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from lockstep.operators.latest import latest_per_key
 from lockstep.sources.config_text import SETTINGS, ConfigReader, require_yaml
 from lockstep.sources.tables import CONFIG_REVISIONS
-from lockstep.storage.scratch import job_folder, materialize
-from lockstep.storage.versions import VersionedStore
+from lockstep.storage.scratch import materialize
+from lockstep.storage.versions import job_store
 
 _ENTRY = pa.struct(
     {
@@ -54,7 +54,7 @@ def config_load(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     parsed = parsed.withColumn("error", F.coalesce("error", F.when(F.size("entries") == 0, "no_environment")))
     valid = F.col("error").isNull()
     entries = parsed.where(valid).select("revision_id", "repo_id", F.inline("entries"))
-    version = VersionedStore(spark, job_folder(spark, output_dir, "config_load")).commit(
+    version = job_store(spark, output_dir, "config_load").commit(
         settings=entries.select("revision_id", "repo_id", "environment", *SETTINGS),
         quarantine=parsed.where(~valid).drop("entries"),
     )

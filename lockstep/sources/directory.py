@@ -1,4 +1,4 @@
-"""A directory tree as a snapshot of paths, lengths and digests.
+"""A directory tree as a table of paths, with lengths and digests or with contents.
 
 Spark's `binaryFile` source does not fit this job: it drops empty files and names that start with '.' or
 '_', holds the whole listing in one process and loads each file in one piece. Here tasks list the tree level
@@ -12,36 +12,49 @@ from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lockstep.errors import InputError
 from lockstep.storage import folders
-from lockstep.storage.scratch import materialize
+from lockstep.storage.scratch import materialize_and_measure
 
 _BLOCK_BYTES = 1 << 20
+_BATCH_BYTES = 32 << 20
 _LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
 _SNAPSHOT = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "digest": pa.string()})
 
 
+def list_files(spark: SparkSession, directory: str, pattern: str = "*") -> DataFrame:
+    """The `path`, relative to a directory, of every file below it whose name matches a glob pattern."""
+    if not folders.exists(spark, directory):
+        raise InputError(f"no such directory: {directory}")
+    list_level = partial(_list_folders, folders.qualified(spark, directory), pattern)
+    unlisted, n_unlisted, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 1, []
+    while n_unlisted:
+        entries = unlisted.mapInArrow(list_level, "path string, is_folder boolean")
+        entries, n_unlisted = materialize_and_measure(entries, F.count_if("is_folder"))
+        levels.append(entries)
+        unlisted = _spread(entries.where("is_folder"), "path")
+    return reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).select("path")
+
+
 def scan_files(spark: SparkSession, *, directory: str, pattern: str = "*") -> DataFrame:
     """Snapshot every file below a directory whose name matches a glob pattern.
 
     Returns the `path` relative to the directory, `n_bytes` and the SHA-256 `digest`.
     """
-    if not folders.exists(spark, directory):
-        raise InputError(f"no such directory: {directory}")
-    root, n_tasks = folders.qualified(spark, directory), spark.sparkContext.defaultParallelism
-    unlisted, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
-    while True:
-        seen = Observation()
-        entries = unlisted.mapInArrow(partial(_list_folders, root, pattern), "path string, is_folder boolean")
-        levels.append(materialize(entries.observe(seen, F.count_if("is_folder").alias("n_folders"))))
-        if not seen.get["n_folders"]:
-            break
-        unlisted = levels[-1].where("is_folder").repartition(n_tasks, "path")
-    files = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).repartition(n_tasks, "path")
-    return files.mapInArrow(partial(_digest_files, root), "path string, n_bytes bigint, digest string")
+    files = _spread(list_files(spark, directory, pattern), "path")
+    digest_files = partial(_digest_files, folders.qualified(spark, directory))
+    return files.mapInArrow(digest_files, "path string, n_bytes bigint, digest string")
+
+
+def with_contents(files: DataFrame, directory: str, path_column: str = "path") -> DataFrame:
+    """Add the `content` of the file that each row names, relative to `directory`."""
+    read_files = partial(_read_files, folders.qualified(files.sparkSession, directory), path_column)
+    schema = StructType([*files.schema, StructField("content", BinaryType())])
+    return _spread(files, path_column).mapInArrow(read_files, schema)
 
 
 def with_path_fields(snapshot: DataFrame, path_regex: str, fields: Mapping[str, str]) -> DataFrame:
@@ -55,6 +68,24 @@ def with_path_fields(snapshot: DataFrame, path_regex: str, fields: Mapping[str,
     )
 
 
+def _spread(paths: DataFrame, path_column: str) -> DataFrame:
+    """Share paths among all cores. Spark would size the tasks by the paths, not by what lies behind them."""
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, path_column)
+
+
+def _read_files(root: str, path_column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = fs.FileSystem.from_uri(root)
+    for batch in batches:
+        contents, n_bytes = [], 0
+        for end, path in enumerate(batch[path_column].to_pylist(), start=1):
+            with file_system.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                contents.append(stream.read())
+            n_bytes += len(contents[-1])
+            if n_bytes >= _BATCH_BYTES or end == len(batch):
+                yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                contents, n_bytes = [], 0
+
+
 def _list_folders(root: str, pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List each folder. A folder's path ends in '/', and the top one's is empty."""
     file_system, base = fs.FileSystem.from_uri(root)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from lockstep.functions.digests import sha256
 from lockstep.model import REPO_ITEM
 from lockstep.sources.tables import SOURCE_ITEMS
-from lockstep.storage.scratch import job_folder
-from lockstep.storage.versions import VersionedStore
+from lockstep.storage.versions import job_store
 
 
 def fingerprint_items(items: DataFrame) -> DataFrame:
@@ -19,5 +18,5 @@ def fingerprint_items(items: DataFrame) -> DataFrame:
 def snapshot_fingerprint(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store a snapshot of the source that has a length and a digest in place of each definition."""
     snapshot = fingerprint_items(SOURCE_ITEMS.load(spark, data_dir))
-    store = VersionedStore(spark, job_folder(spark, output_dir, "snapshot_fingerprint"))
+    store = job_store(spark, output_dir, "snapshot_fingerprint")
     return store.commit(snapshot=snapshot).read("snapshot")

@@ -59,6 +59,10 @@ class Table:
         """Read the table from a data folder."""
         return self.read(spark, self.path(data_dir))
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without any rows."""
+        return spark.createDataFrame([], self.schema)
+
 
 _DEPENDS_ON = "depends_on array<struct<item_type: string, item_name: string>>"
 

@@ -1,5 +1,7 @@
 """The few file system calls that jobs need, on whatever storage Spark is set up for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,15 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return file_system.createNewFile(hadoop_path)
 
 
+def create_temporary(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name inside `parent`. That folder, and no other, is removed when Spark exits."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return folder
+
+
 def file_stamp(spark: SparkSession, path: str) -> str | None:
     """Text that changes whenever the file at `path` does; None for a folder."""
     file_system, hadoop_path = _resolve(spark, path)

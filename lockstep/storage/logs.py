@@ -5,7 +5,7 @@ from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from lockstep.operators.latest import latest_per_key
 from lockstep.storage.versions import Version, VersionedStore
@@ -26,7 +26,7 @@ class BatchLog:
         self.spark = spark
         self.store = VersionedStore(spark, root)
         self.columns = schema.fieldNames()
-        self._stored_schema = StructType([*schema, StructField(REMOVED, BooleanType()), StructField(_LAYER, LongType())])
+        self._stored_schema = StructType([*schema]).add(REMOVED, BooleanType()).add(_LAYER, LongType())
 
     def write(self, rows: DataFrame, label: str = "") -> None:
         """Add a layer."""

@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lockstep.errors import InputError
+from lockstep.storage import folders
+
+# The folder that this process made for its working tables, by application and shared folder.
+_working_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,8 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path for intermediate data, filed under this application's id."""
-    return f"{shared_folder(spark)}/lockstep/scratch/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """An unused path for working data, in a folder that this application makes and removes when it ends."""
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _working_folders:
+        _working_folders[owner] = folders.create_temporary(spark, f"{shared}/lockstep/scratch")
+    return f"{_working_folders[owner]}/{uuid.uuid4().hex}"
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -30,16 +40,24 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir or f"{shared_folder(spark)}/lockstep/results/{job}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write `rows` to a path that must not exist yet, and read them back from there."""
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Compute `rows` once, for several readers.
 
     A written table cuts the lineage, survives the loss of executors and has a true size, from which
     Spark decides whether a join may broadcast it.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession))
+    return write_table(rows, scratch_folder(rows.sparkSession), partition_by)
+
+
+def materialize_and_measure(
+    rows: DataFrame, aggregate: Column, partition_by: Sequence[str] | None = None
+) -> tuple[DataFrame, Any]:
+    """`materialize`, and the value of one aggregate over the rows, taken while they are written."""
+    seen = Observation()
+    return materialize(rows.observe(seen, aggregate.alias("value")), partition_by), seen.get["value"]

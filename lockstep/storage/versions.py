@@ -14,9 +14,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lockstep.errors import Overtaken
 from lockstep.session import side_by_side
 from lockstep.storage import folders
-from lockstep.storage.scratch import write_table
+from lockstep.storage.scratch import job_folder, write_table
 
 
 @dataclass
@@ -47,12 +48,13 @@ class Version:
         self._written.update(zip(tables, written))
 
 
-@dataclass(frozen=True)
 class VersionedStore:
-    """All versions under one folder. It expects one writer at a time."""
+    """All versions under one folder."""
 
-    spark: SparkSession = field(repr=False)
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._based_on: int | None = None
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
@@ -65,6 +67,15 @@ class VersionedStore:
         versions = self.versions()
         return versions[-1] if versions else None
 
+    def current_state(self, initial: DataFrame) -> DataFrame:
+        """The table `state` that the last finished run left, or `initial` if there was none.
+
+        The next version is taken to build on it, and is refused if another run has committed in between.
+        """
+        latest = self.latest()
+        self._based_on = latest.number if latest else 0
+        return latest.read("state") if latest else initial
+
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[Version]:
         """Open the next version. It is committed only if the block ends without an error."""
@@ -73,6 +84,10 @@ class VersionedStore:
         while not folders.create_marker(self.spark, f"{claims}/{number:06d}"):
             number += 1
         yield Version(self.spark, self.root, number, label)
+        if self._based_on is not None:
+            if any(version.number > self._based_on for version in self.versions()):
+                raise Overtaken(f"another run stored a version in {self.root} while this one was under way")
+            self._based_on = number
         folders.create_marker(self.spark, f"{self.root}/_commits/{number:06d}" + (f".{label}" if label else ""))
 
     def commit(self, **tables: DataFrame) -> Version:
@@ -80,3 +95,8 @@ class VersionedStore:
         with self.new_version() as version:
             version.write(**tables)
         return version
+
+
+def job_store(spark: SparkSession, output_dir: str | None, job: str) -> VersionedStore:
+    """The store in a job's `job_folder`."""
+    return VersionedStore(spark, job_folder(spark, output_dir, job))

@@ -1,0 +1,20 @@
+"""Letting each row of a stream through once, however often and however late it is repeated."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the batch that first brings it. The query must run in update mode.
+
+    On a stream, `dropDuplicates` shuffles every copy of a row to one task. An aggregation merges copies
+    before the shuffle. Within a query the current time is the batch's own, which a replay gets again, so a
+    row is new as long as it has been seen at one time only.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

@@ -9,6 +9,7 @@ from lockstep.operators.joins import lookup
 from lockstep.sources.tables import PUSHES
 from lockstep.storage.logs import REMOVED, KeyedLog
 from lockstep.storage.scratch import job_folder, materialize
+from lockstep.streaming.arrivals import first_arrivals
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
 _BURST_KEY = ("repo_id", "first_pushed_at")
@@ -67,8 +68,8 @@ def stream_push_batches(
     """Fold pushes to main that are at most a gap apart into one deployment each; late pushes count too."""
     job = StreamJob(spark, job_folder(spark, output_dir, "stream_push_batches"), batches)
     pushes = job.feed(PUSHES, data_dir).where(F.col("branch") == MAIN_BRANCH)
-    first_notices = pushes.select("push_id", "repo_id", "pushed_at").dropDuplicates(["push_id"])
-    bursts = KeyedLog(spark, f"{job.folder}/bursts", fold_slots(first_notices, gap_seconds).schema, _BURST_KEY)
+    new_pushes = first_arrivals(pushes.select("push_id", "repo_id", "pushed_at"))
+    bursts = KeyedLog(spark, f"{job.folder}/bursts", fold_slots(new_pushes, gap_seconds).schema, _BURST_KEY)
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
 
     def update(batch: DataFrame, label: str) -> None:
@@ -79,5 +80,5 @@ def stream_push_batches(
         stored = lookup(stored, arrivals.select("repo_id").distinct(), ["repo_id"], "left_semi")
         bursts.write(merge_bursts(stored, arrivals, gap), label)
 
-    job.run(first_notices, update)
+    job.run(new_pushes, update)
     return bursts.read()

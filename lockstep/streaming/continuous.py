@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lockstep.functions.scope import phase_is_on
 from lockstep.history.changes import main_changes
 from lockstep.model import CHANGE_ORDER, PRODUCTION, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
@@ -24,8 +25,7 @@ _STATE = """workspace_id string, item_type string, item_name string, definition
 def applying_changes(deployments: DataFrame, changes: DataFrame) -> DataFrame:
     """Per workspace item, the latest of `changes` that its deployment's scope and flags let through."""
     scoped = source_side(deployments, main_changes(changes), "definition", "is_delete", *CHANGE_ORDER)
-    switched_off = F.when(F.col("is_delete"), F.col("unpublish_skip")).otherwise(F.col("publish_skip"))
-    applying = scoped.where(~switched_off).select(*WORKSPACE_ITEM, "definition", "is_delete", *CHANGE_ORDER)
+    applying = scoped.where(phase_is_on()).select(*WORKSPACE_ITEM, "definition", "is_delete", *CHANGE_ORDER)
     return latest_per_key(applying, WORKSPACE_ITEM, CHANGE_ORDER)
 
 
@@ -54,7 +54,7 @@ def deploy_on_push(
     """
     job = StreamJob(spark, job_folder(spark, output_dir, "deploy_on_push"), batches)
     changes = job.feed(ITEM_CHANGES, data_dir)
-    deployments = materialize(exclusive_deployments(DEPLOY_SETTINGS.load(spark, data_dir), [environment]))
+    deployments = exclusive_deployments(DEPLOY_SETTINGS.load(spark, data_dir), [environment])
     state = KeyedLog(spark, f"{job.folder}/state", StructType.fromDDL(_STATE), WORKSPACE_ITEM, CHANGE_ORDER)
     quarantine = KeyedLog(spark, f"{job.folder}/quarantine", changes.schema, ["change_id"])
     nameless = F.col("item_type").isNull() | F.col("item_name").isNull()

@@ -8,26 +8,34 @@ from lockstep.functions.times import slot_start
 from lockstep.sources.tables import SERVICE_RESPONSES
 from lockstep.storage.logs import KeyedLog
 from lockstep.storage.scratch import job_folder
+from lockstep.streaming.arrivals import first_arrivals
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
 _HOUR_KEY = ("hour_start", "phase")
+_COUNTS = ("n_responses", "n_ok", "n_throttled", "n_timeouts", "n_errors")
+_SECONDS_PER_HOUR = 3600
 
 
 def count_hourly(responses: DataFrame) -> DataFrame:
-    """Count distinct responses by kind, per hour and phase. Works on streams too."""
-    status = F.col("http_status")
+    """Count responses by kind, per hour and phase."""
+    status, hour_start = F.col("http_status"), slot_start(F.col("responded_at"), _SECONDS_PER_HOUR)
+    return responses.groupBy(hour_start.alias("hour_start"), "phase").agg(
+        F.count("*").alias("n_responses"),
+        F.count_if(call_succeeded()).alias("n_ok"),
+        F.count_if(status == TOO_MANY_REQUESTS).alias("n_throttled"),
+        F.count_if(status.isNull()).alias("n_timeouts"),
+        F.count_if(~call_succeeded() & (status != TOO_MANY_REQUESTS)).alias("n_errors"),
+    )
+
+
+def add_counts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The new totals of those hours for which counts have `arrived`."""
     return (
-        responses.select("response_id", slot_start(F.col("responded_at"), 3600).alias("hour_start"), "phase", status)
-        .dropDuplicates(["response_id"])
+        arrived.withColumn("touched", F.lit(True))
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy(*_HOUR_KEY)
-        .agg(
-            F.count("*").alias("n_responses"),
-            F.count_if(call_succeeded()).alias("n_ok"),
-            F.count_if(status == TOO_MANY_REQUESTS).alias("n_throttled"),
-            F.count_if(status.isNull()).alias("n_timeouts"),
-            F.count_if(~call_succeeded() & (status != TOO_MANY_REQUESTS)).alias("n_errors"),
-        )
-        .withColumn("failure_share", (F.col("n_responses") - F.col("n_ok")) / F.col("n_responses"))
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.bool_or("touched").alias("touched"))
+        .where("touched")
     )
 
 
@@ -36,7 +44,11 @@ def stream_response_errors(
 ) -> DataFrame:
     """Keep hourly counts of the service's throttling and failures. Late responses count in their own hour."""
     job = StreamJob(spark, job_folder(spark, output_dir, "stream_response_errors"), batches)
-    counts = count_hourly(job.feed(SERVICE_RESPONSES, data_dir))
-    hours = KeyedLog(spark, f"{job.folder}/hours", counts.schema, _HOUR_KEY)
-    job.run(counts, hours.write, "update")
-    return hours.read()
+    responses = job.feed(SERVICE_RESPONSES, data_dir).select("response_id", "responded_at", "phase", "http_status")
+    hours = KeyedLog(spark, f"{job.folder}/hours", count_hourly(responses).schema, _HOUR_KEY)
+
+    def update(batch: DataFrame, label: str) -> None:
+        hours.write(add_counts(hours.read(before=label), count_hourly(batch)), label)
+
+    job.run(first_arrivals(responses), update)
+    return hours.read().withColumn("failure_share", (F.col("n_responses") - F.col("n_ok")) / F.col("n_responses"))

@@ -37,8 +37,11 @@ class StreamJob:
         """One of the input tables, as a stream."""
         return open_feed(self.spark, table, table.path(data_dir), f"{self.folder}/feeds/{table.name}", self.batches)
 
-    def run(self, stream: DataFrame, store: Callable[[DataFrame, str], None], output_mode: str = "append") -> None:
-        """Hand every batch that has arrived to `store`, with a label that a replayed batch gets again."""
+    def run(self, stream: DataFrame, store: Callable[[DataFrame, str], None]) -> None:
+        """Hand every batch that has arrived to `store`, with a label that a replayed batch gets again.
+
+        Of an aggregation, a batch holds the groups that it touched.
+        """
 
         def store_batch(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off around stateful operators. Those are planned by now, and
@@ -46,7 +49,7 @@ class StreamJob:
             with overridden(batch.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
                 store(batch, f"batch-{batch_id}")
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_batch).trigger(availableNow=True)
+        writer = stream.writeStream.outputMode("update").foreachBatch(store_batch).trigger(availableNow=True)
         unset = {name: value for name, value in _STATE_ON_DISK.items() if self.spark.conf.get(name, None) is None}
         with overridden(self.spark, unset):
             query = writer.start(checkpointLocation=f"{self.folder}/progress")

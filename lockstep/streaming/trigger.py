@@ -11,6 +11,7 @@ from lockstep.operators.joins import lookup
 from lockstep.sources.tables import DEPLOY_SETTINGS, PUSHES
 from lockstep.storage.logs import BatchLog
 from lockstep.storage.scratch import job_folder
+from lockstep.streaming.arrivals import first_arrivals
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
 
@@ -37,7 +38,7 @@ def trigger_runs(
     job = StreamJob(spark, job_folder(spark, output_dir, "trigger_runs"), batches)
     settings = DEPLOY_SETTINGS.load(spark, data_dir)
     pushes = job.feed(PUSHES, data_dir).where(F.col("branch").isin(*branches))
-    first_notices = pushes.select("push_id", "repo_id", "pushed_at").dropDuplicates(["push_id"])
-    queue = BatchLog(spark, f"{job.folder}/queue", run_requests(first_notices, settings, environment).schema)
-    job.run(first_notices, lambda batch, label: queue.write(run_requests(batch, settings, environment), label))
+    new_pushes = first_arrivals(pushes.select("push_id", "repo_id", "pushed_at"))
+    queue = BatchLog(spark, f"{job.folder}/queue", run_requests(new_pushes, settings, environment).schema)
+    job.run(new_pushes, lambda batch, label: queue.write(run_requests(batch, settings, environment), label))
     return queue.read()

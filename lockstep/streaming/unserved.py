@@ -60,5 +60,5 @@ def stream_unserved_pushes(
         patience_seconds,
     )
     alerts = KeyedLog(spark, f"{job.folder}/alerts", matched.drop("served").schema, ["push_id"])
-    job.run(matched.withColumnRenamed("served", REMOVED), alerts.write, "update")
+    job.run(matched.withColumnRenamed("served", REMOVED), alerts.write)
     return alerts.read()

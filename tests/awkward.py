@@ -15,7 +15,18 @@ FOLDERS = ["bi"] * 5 + [".", "bi/x", "bi_old", "BI", "b", None]
 DIRECTORIES = [".", ".", None, "bi", "bi", "bi/x", "b_", "b%"]
 BRANCHES = ["main"] * 7 + ["Main", "topic", "topic", None]
 DESCRIPTIONS = ["d"] * 6 + ["", None]
-DEFINITIONS = ["x\ny\n", "x\ny\n", "x \r\n\r\ny\t", "y\nx\nx", "x\n x\nx\ny\ny", "z" * 64, "z" * 900 + "1", "z" * 900 + "2", "", None]
+DEFINITIONS = [
+    "x\ny\n",
+    "x\ny\n",
+    "x \r\n\r\ny\t",
+    "y\nx\nx",
+    "x\n x\nx\ny\ny",
+    "z" * 64,
+    "z" * 900 + "1",
+    "z" * 900 + "2",
+    "",
+    None,
+]
 FILE_PATHS = ["a", "a.b", "a/b", "a:", "in.Report/c", "～", "\U0001f4c8", "line\nbreak"]
 CONTENTS = [b"one"] * 8 + [b"\xff\x00", b"", None]
 STATUSES = [200, 200, 201, 299, 300, 199, 404, 429, 500, None]
@@ -62,7 +73,16 @@ BODIES = [
     "",
     None,
 ]
-BROKEN_CONFIGS = [None, "", "- prod", "core:\n\tworkspace_id: {}", 'core: "cut', "{}", "core: [1]", "publish: {skip: true}"]
+BROKEN_CONFIGS = [
+    None,
+    "",
+    "- prod",
+    "core:\n\tworkspace_id: {}",
+    'core: "cut',
+    "{}",
+    "core: [1]",
+    "publish: {skip: true}",
+]
 
 # Offsets within a day that fall on, just inside and just outside the limits of 10, 15 and 60 minutes.
 SECONDS = [0, 0, 0.000001, 1, 300, 599.999999, 600, 600.000001, 900, 900.000001, 1200, 1500, 1800, 3599.999999, 3600]
@@ -145,13 +165,17 @@ def awkward_tables(seed):
     repos = [dice.new_id() for _ in range(60)]
     busy_repos = repos[:1] * 10 + repos[:20]
     settings = [
-        _settings(dice, repo, environment) for repo in repos[:-3] for environment in sorted(set(dice.sample(ENVIRONMENTS, 3)))
+        _settings(dice, repo, environment)
+        for repo in repos[:-3]
+        for environment in sorted(set(dice.sample(ENVIRONMENTS, 3)))
     ]
     workspaces = sorted({row["workspace_id"] for row in settings} - {None}) + ["unknown"]
 
     source = [{"repo_id": repo, "folder": dice.choice(FOLDERS), **item} for repo in repos for item in dice.items()]
     source += dice.choices(source, k=3) + [{**row, "item_type": None} for row in dice.choices(source, k=9)]
-    listing = [{"item_id": dice.new_id(), "workspace_id": place, **item} for place in workspaces for item in dice.items()]
+    listing = [
+        {"item_id": dice.new_id(), "workspace_id": place, **item} for place in workspaces for item in dice.items()
+    ]
     listing += dice.choices(listing, k=12)
 
     checkout = {}
@@ -226,11 +250,17 @@ def awkward_tables(seed):
     file_key = ("workspace_id", "item_type", "item_name", "file_path")
     return {
         "item_types": [
-            {"item_type": name, "deployable": name != "Theme"} for name in ("Report", "SemanticModel", "Notebook", "Theme")
+            {"item_type": name, "deployable": name != "Theme"}
+            for name in ("Report", "SemanticModel", "Notebook", "Theme")
         ],
         "deploy_settings": settings,
         "config_revisions": [
-            {"revision_id": dice.new_id(), "repo_id": repo, "committed_at": dice.moment(), "config_text": _config_text(dice, repo)}
+            {
+                "revision_id": dice.new_id(),
+                "repo_id": repo,
+                "committed_at": dice.moment(),
+                "config_text": _config_text(dice, repo),
+            }
             for repo in dice.choices(repos, k=150)
         ],
         "source_items": source,

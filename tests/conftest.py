@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from lockstep.operators.ordered import OrderedGroups
 from lockstep.session import build_session, overridden
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -28,8 +29,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Plan small tables like large ones: nothing is broadcast unasked and no partitions are merged."""
+def as_if_large(spark, monkeypatch):
+    """Plan small tables like large ones: no broadcasts unasked, no merged partitions, and ordered groups cut up."""
+    monkeypatch.setattr(OrderedGroups, "has_hot_group", lambda groups, rows: True)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with overridden(spark, settings):
         yield

@@ -84,7 +84,8 @@ def assert_rows(actual, expected):
 def assert_table(actual, expected):
     """A DataFrame has the columns, types and rows of an Arrow table."""
     actual = actual.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)
 
 

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from lockstep import cli
+from lockstep.storage.versions import VersionedStore
 from tests.support import assert_rows, item, setting, write_tables
 
 
@@ -17,7 +18,8 @@ def main(spark, monkeypatch):
 def test_options_follow_the_parameters_of_the_job():
     parse = cli.build_parser().parse_args
     rollback = parse(["deploy_rollback", "data", "--restore-point", "2025-05-01T12:00"])
-    assert (rollback.data_dir, rollback.restore_point, rollback.environment) == ("data", datetime(2025, 5, 1, 12), "prod")
+    assert (rollback.data_dir, rollback.environment) == ("data", "prod")
+    assert rollback.restore_point == datetime(2025, 5, 1, 12)
     trigger = parse(["trigger_runs", "data", "--branches", "main", "release", "--batches", "7"])
     assert (trigger.branches, trigger.batches) == (["main", "release"], 7)
 
@@ -34,6 +36,19 @@ def test_a_result_can_be_written(spark, main, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "result")).select("item_name", "action"), [("old", "delete")])
 
 
+def test_any_table_can_be_synced(spark, main, tmp_path):
+    options = ["--type-column", "kind", "--keys", "id", "--scope", "A", "--environment", "prod"]
+    options += ["--output-dir", str(tmp_path / "store")]
+    for name, rows, flags, state in [
+        ("first", [("A", 1, "x"), ("A", 2, "x"), ("B", 3, "x")], [], [("A", 1, "x"), ("A", 2, "x")]),
+        ("second", [("A", 1, "y")], [], [("A", 1, "y"), ("A", 2, "x")]),
+        ("third", [("A", 1, "z")], ["--skip-publish", "--unpublish"], [("A", 1, "y")]),
+    ]:
+        spark.createDataFrame(rows, "kind string, id int, text string").write.parquet(str(tmp_path / name))
+        assert main(["table_sync", "--source-path", str(tmp_path / name), *options, *flags]) == 0
+        assert_rows(VersionedStore(spark, str(tmp_path / "store/prod")).latest().read("state"), state)
+
+
 def test_a_failed_deployment_does_not_exit_with_zero(main, tmp_path, capsys):
     data_dir = write_tables(tmp_path, deploy_settings=[setting(workspace_id=None)])
     assert main(["deploy_all_environments", data_dir, "--fail-on-rejection"]) == 1

@@ -4,6 +4,7 @@ The config texts written out here, broken ones included, are made up for the tes
 """
 
 from collections import defaultdict
+from operator import itemgetter
 
 import pytest
 
@@ -31,12 +32,21 @@ PLACES = {
     [
         ("core:\r\n  workspace_id: # where\r\n    prod: 'it''s #1'\r\n", {"workspace_id": "it's #1"}),
         ("﻿---\ncore: {workspace_id: {prod: 2025-01-01}}", {"workspace_id": "2025-01-01"}),
-        ("core: {workspace_id: {prod: !!str 12}, repository_directory: {prod: no}}", {"workspace_id": "12", "repository_directory": "no"}),
+        (
+            "core: {workspace_id: {prod: !!str 12}, repository_directory: {prod: no}}",
+            {"workspace_id": "12", "repository_directory": "no"},
+        ),
         ("core: {workspace_id: {prod: 1_000}, other: [1]}\nowner: 5", {"workspace_id": "1_000"}),
         ("core: {workspace_id: {prod: 'null'}}", {"workspace_id": "null"}),
-        ("core:\n  item_types_in_scope:\n    prod:\n    - B\n    -\n    - \"B\"", {"item_types_in_scope": ["B", None, "B"]}),
+        (
+            "core:\n  item_types_in_scope:\n    prod:\n    - B\n    -\n    - \"B\"",
+            {"item_types_in_scope": ["B", None, "B"]},
+        ),
         ("usual: &usual [A, ~]\ncore: {item_types_in_scope: {prod: *usual}}", {"item_types_in_scope": ["A", None]}),
-        ("publish: {skip: {prod: TRUE}}\nunpublish: {skip: {prod: false}}", {"publish_skip": True, "unpublish_skip": False}),
+        (
+            "publish: {skip: {prod: TRUE}}\nunpublish: {skip: {prod: false}}",
+            {"publish_skip": True, "unpublish_skip": False},
+        ),
         ("core:\npublish:\n  skip:\n    prod:\n", {}),
     ],
 )
@@ -46,7 +56,19 @@ def test_styles_of_writing_a_setting(text, entry):
 
 @pytest.mark.parametrize(
     "text",
-    [None, "", "# only a comment", "words", "- a", "a:\n\tb: c", 'a: "cut', "a: 1\n---\nb: 2", "a: {b: 1, b: 2}", "a: \x00", "a: *nowhere"],
+    [
+        None,
+        "",
+        "# only a comment",
+        "words",
+        "- a",
+        "a:\n\tb: c",
+        'a: "cut',
+        "a: 1\n---\nb: 2",
+        "a: {b: 1, b: 2}",
+        "a: \x00",
+        "a: *nowhere",
+    ],
 )
 def test_unreadable_texts(text):
     assert ConfigReader().read(text)["error"] == "unreadable"
@@ -98,7 +120,7 @@ def _plainly_read(text):
 
 
 def _newest(data_dir):
-    revisions = sorted(read_rows(data_dir, "config_revisions"), key=lambda row: (row["committed_at"], row["revision_id"]))
+    revisions = sorted(read_rows(data_dir, "config_revisions"), key=itemgetter("committed_at", "revision_id"))
     return {row["repo_id"]: row for row in revisions}
 
 
@@ -176,7 +198,8 @@ def test_deploy_from_config(spark, data_dir, tmp_path):
     version = VersionedStore(spark, str(tmp_path)).latest()
     assert_rows(version.read("state").select("repo_id", "item_type", "item_name", "definition", "description"), states)
     assert_rows(
-        version.read("invalid").where("reason <> ''").select("repo_id"), [row[:1] for row in expected if row[2] == "invalid"]
+        version.read("invalid").where("reason <> ''").select("repo_id"),
+        [row[:1] for row in expected if row[2] == "invalid"],
     )
 
 

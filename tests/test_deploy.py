@@ -15,9 +15,15 @@ from lockstep.storage.versions import Version, VersionedStore
 from tests.support import Stopped, assert_rows, at, change, item, setting, write_tables
 
 STATE = ("workspace_id", "item_id", "item_name", "definition")
+TYPES = {"notes": "Notebook"}
 UNTOUCHED = [("prod-2", 4, "old", "text"), ("test-1", 5, "edited", "tested"), ("prod-1", 6, "notes", "text")]
 LISTED = [("prod-1", 1, "same", "text"), ("prod-1", 2, "edited", "before"), ("prod-1", 3, "gone", "text"), *UNTOUCHED]
-DEPLOYED = [("prod-1", 1, "same", "text"), ("prod-1", 2, "edited", "after"), ("prod-1", None, "new", "text"), *UNTOUCHED]
+DEPLOYED = [
+    ("prod-1", 1, "same", "text"),
+    ("prod-1", 2, "edited", "after"),
+    ("prod-1", None, "new", "text"),
+    *UNTOUCHED,
+]
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +34,7 @@ def estate(tmp_path_factory):
         deploy_settings=[setting(1), setting(1, "test", publish_skip=True, unpublish_skip=True), setting(2)],
         source_items=[item("same"), item("edited", "after"), item("new"), *[item("twice", repo_id=2)] * 2],
         workspace_items=[
-            item(name, definition, workspace_id=workspace, item_id=item_id, item_type="Notebook" if name == "notes" else "Report")
+            item(name, definition, workspace_id=workspace, item_id=item_id, item_type=TYPES.get(name, "Report"))
             for workspace, item_id, name, definition in LISTED
         ],
         item_changes=[
@@ -52,7 +58,8 @@ def test_a_deployment_stores_state_report_violations_and_responses(spark, estate
     assert_rows(version.read("report").select("repo_id", "status"), [(1, "completed"), (2, "rejected")])
     assert_rows(version.read("violations").select("repo_id", "side", "item_name"), [(2, "source", "twice")])
     assert_rows(
-        version.read("responses").select("item_name", "action"), [("new", "create"), ("edited", "update"), ("gone", "delete")]
+        version.read("responses").select("item_name", "action"),
+        [("new", "create"), ("edited", "update"), ("gone", "delete")],
     )
 
     assert_rows(deploy_environment(spark, estate, output_dir=store.root).select(*STATE), DEPLOYED)
@@ -138,7 +145,10 @@ def test_a_rollback_goes_on_from_a_deployment_and_keeps_it_readable(spark, estat
     )
     before, after = (version.read("state").select(*STATE) for version in store.versions())
     assert_rows(before, DEPLOYED)
-    assert_rows(after, [LISTED[0], ("prod-1", 2, "edited", "at first"), ("prod-1", None, "dropped", "text"), *UNTOUCHED[1:]])
+    assert_rows(
+        after,
+        [LISTED[0], ("prod-1", 2, "edited", "at first"), ("prod-1", None, "dropped", "text"), *UNTOUCHED[1:]],
+    )
 
 
 def test_a_checkout_replaces_the_files_of_an_item_together(spark, tmp_path, store):
@@ -159,7 +169,10 @@ def test_a_checkout_replaces_the_files_of_an_item_together(spark, tmp_path, stor
     )
     for actions in ([("a", "update"), ("gone", "delete")], [("a", "unchanged")]):
         assert_rows(deploy_checkout(spark, data_dir, output_dir=store.root).select("item_name", "action"), actions)
-        assert_rows(store.latest().read("state"), [deployed[0], ("prod-1", "Report", "a", "pages/added", None), deployed[3]])
+        assert_rows(
+            store.latest().read("state"),
+            [deployed[0], ("prod-1", "Report", "a", "pages/added", None), deployed[3]],
+        )
 
 
 def test_resuming_twice_queues_nothing_twice(spark, awkward_dir, store):

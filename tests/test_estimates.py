@@ -37,7 +37,8 @@ def test_checksums_are_equal_exactly_when_contents_are(spark, data_dir):
            list(member ORDER BY member) FILTER (in_source) AS source,
            list(member ORDER BY member) FILTER (NOT in_source) AS target
     FROM deploy_settings
-    LEFT JOIN (SELECT *, [item_type, item_name, description, definition] AS member FROM side) USING (repo_id, environment)
+    LEFT JOIN (SELECT *, [item_type, item_name, description, definition] AS member FROM side)
+        USING (repo_id, environment)
     GROUP BY ALL"""
     exact = _by_key(query(data_dir, SIDES + contents), "repo_id", "environment")
     found = _by_key(sync_checksums(spark, data_dir), "repo_id", "environment")
@@ -80,7 +81,8 @@ def test_plan_sizes_are_within_three_percent(spark, data_dir):
            count(DISTINCT (repo_id, item_name)) FILTER (NOT key_in_source) AS est_orphans
     FROM (
         SELECT environment, item_type, repo_id, item_name, bool_and(in_source) AS only_in_source,
-               bool_or(bool_or(in_source)) OVER (PARTITION BY environment, item_type, repo_id, item_name) AS key_in_source
+               bool_or(bool_or(in_source))
+                   OVER (PARTITION BY environment, item_type, repo_id, item_name) AS key_in_source
         FROM side WHERE item_name IS NOT NULL
         GROUP BY environment, item_type, repo_id, item_name, description, definition
     )
@@ -99,7 +101,8 @@ def test_churn_is_within_five_percent(spark, data_dir):
         SELECT DISTINCT changed_at::DATE AS touched_on, (repo_id, item_type, item_name) AS item FROM item_changes
         WHERE branch = 'main' AND item_type IS NOT NULL AND item_name IS NOT NULL
     )
-    SELECT change_date, count(*) FILTER (touched_on = change_date) AS est_items_day, count(DISTINCT item) AS est_items_week
+    SELECT change_date, count(*) FILTER (touched_on = change_date) AS est_items_day,
+           count(DISTINCT item) AS est_items_week
     FROM (SELECT DISTINCT touched_on AS change_date FROM touch) JOIN touch ON change_date - touched_on BETWEEN 0 AND 6
     GROUP BY ALL"""
     exact = _by_key(query(data_dir, churn), "change_date")
@@ -120,7 +123,8 @@ def test_sketches_hold_their_bounds_beyond_the_size_at_which_they_are_exact(spar
     size = estimate_plan_size(deployments, items(0, 700_000), items(200_000, 1_000_000)).first()
     assert abs(size.est_publish - 200_000) < 30_000 and abs(size.est_orphans - 300_000) < 30_000
 
-    churn = estimate_churn(items(0, 700_000).withColumn("changed_at", F.lit("2025-01-01").cast("timestamp_ntz"))).first()
+    one_day = F.lit("2025-01-01").cast("timestamp_ntz")
+    churn = estimate_churn(items(0, 700_000).withColumn("changed_at", one_day)).first()
     assert abs(churn.est_items_day - 700_000) < 35_000 and abs(churn.est_items_week - 700_000) < 35_000
 
 

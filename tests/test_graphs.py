@@ -17,8 +17,10 @@ def _tangle(seed):
         size, acyclic = dice.randrange(2, 30), dice.random() < 0.5
         for _ in range(dice.randrange(1, 2 * size)):
             node, needed = dice.randrange(size), dice.randrange(size)
-            if not acyclic or node != needed:
-                edges.append((base + max(node, needed), base + min(node, needed)) if acyclic else (base + node, base + needed))
+            if not acyclic:
+                edges.append((base + node, base + needed))
+            elif node != needed:
+                edges.append((base + max(node, needed), base + min(node, needed)))
     return edges
 
 

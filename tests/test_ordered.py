@@ -11,11 +11,15 @@ from lockstep.operators.ordered import AFTER, BEFORE, CHUNK, OrderedGroups, exac
 from lockstep.session import overridden
 from tests.support import assert_rows
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
-
 GROUPS = OrderedGroups(["key"], ["time", "id"])
 
 
+@pytest.fixture(params=["whole", "cut"])
+def whole_or_cut(request):
+    if request.param == "cut":
+        request.getfixturevalue("as_if_large")
+
+
 def _rows(seed, count=600):
     dice = random.Random(seed)
     keys = ["hot"] * 20 + [None] * 5 + [f"cold{i}" for i in range(35)]
@@ -25,7 +29,7 @@ def _rows(seed, count=600):
     ]
 
 
-def test_running_aggregates_equal_a_loop_over_each_group(spark):
+def test_running_aggregates_equal_a_loop_over_each_group(spark, whole_or_cut):
     rows = _rows(seed=1)
     value = F.col("value")
     result = GROUPS.split(spark.createDataFrame(rows, "key string, time int, id int, value int"))
@@ -42,20 +46,30 @@ def test_running_aggregates_equal_a_loop_over_each_group(spark):
     assert_rows(result.select("id", "sum_before", "max_before", "sum_after", "min_after"), expected)
 
 
-def test_a_hot_group_is_cut_up_even_if_all_its_times_are_equal(spark):
+def test_a_hot_group_is_cut_up_even_if_all_its_times_are_equal(spark, as_if_large):
     rows = spark.range(30_000).select(F.least(F.col("id"), F.lit(20_000)).alias("key"), F.lit(0).alias("time"), "id")
     largest_chunk = GROUPS.split(rows).groupBy("key", CHUNK).count().agg(F.max("count")).first()[0]
     assert largest_chunk < 1.5 * 30_000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def test_many_small_chunks_give_the_same_ranks(spark):
+@pytest.mark.parametrize(
+    ("n_rows", "n_in_one_group", "is_cut"),
+    [(900_000, 300_000, True), (900_000, 1, False), (9_000, 9_000, False), (0, 0, False)],
+)
+def test_rows_are_cut_up_only_for_a_hot_group(spark, n_rows, n_in_one_group, is_cut):
+    key = F.greatest(F.col("id"), F.lit(n_in_one_group - 1))
+    rows = spark.range(n_rows).select(key.alias("key"), F.lit(0).alias("time"), "id")
+    assert (CHUNK in GROUPS.split(rows).columns) == is_cut
+
+
+def test_many_small_chunks_give_the_same_ranks(spark, as_if_large):
     rows = spark.range(300).select(F.lit("only").alias("key"), F.lit(0).alias("time"), "id")
     with overridden(spark, {"spark.sql.shuffle.partitions": "200"}):
         rows = GROUPS.split(rows)
     assert GROUPS.annotate(rows, rank=BEFORE.total(F.lit(1))).where(F.col("rank") == F.col("id")).count() == 300
 
 
-def test_exact_median(spark):
+def test_exact_median(spark, whole_or_cut):
     rows = _rows(seed=2) + [("single", 0, 0, 7), ("pair", 0, 0, 1), ("pair", 0, 0, 2), ("no values", 0, 0, None)]
     values = defaultdict(list)
     for key, _, _, value in rows:

@@ -52,8 +52,9 @@ def test_the_client_signs_in_once_and_escapes_names():
     sign_in, put, delete = requests
     assert sign_in[1] == "https://login.invalid/tenant"
     assert parse_qs(sign_in[3].decode())["client_secret"] == ["made-up secret"]
-    assert put == ("PUT", "https://api.invalid/workspaces/w/items/Report/5%25%20a%2Fb", "Bearer t", b'{"definition": "x"}')
-    assert delete == ("DELETE", "https://api.invalid/workspaces/w/items/Report/b", "Bearer t", None)
+    reports = "https://api.invalid/workspaces/w/items/Report"
+    assert put == ("PUT", f"{reports}/5%25%20a%2Fb", "Bearer t", b'{"definition": "x"}')
+    assert delete == ("DELETE", f"{reports}/b", "Bearer t", None)
 
 
 @pytest.mark.parametrize("statuses", [[429, None, 200], [503, 500, 502], [409]])
@@ -134,7 +135,10 @@ def test_items_follow_their_needs_and_deletes_wait_for_publishes(spark, tmp_path
     calls = journal.read_text().split()
     assert sorted(calls[:2]) == ["base", "refused"]
     assert calls[2:] == ["middle", "top", "loop", "vanished"]
-    assert_rows(version.read("responses").select("item_name", "succeeded"), [(name, name != "refused") for name in calls])
+    assert_rows(
+        version.read("responses").select("item_name", "succeeded"),
+        [(name, name != "refused") for name in calls],
+    )
     assert_rows(
         version.read("report").select("repo_id", "status", "n_calls", "n_failed"),
         [(1, "completed", 5, 0), (2, "failed", 1, 1), (3, "rejected", 0, 0)],

@@ -46,7 +46,13 @@ def test_the_stored_model_scores_runs_without_learning_again(spark, awkward_dir,
 
 
 def test_a_run_knows_only_of_runs_that_finished_before_it_started(spark, tmp_path):
-    runs = [_run(1, at(10), at(5)), _run(2, at(10), at(30)), _run(3, at(20), None), _run(4, at(30), None), _run(5, at(31), None)]
+    runs = [
+        _run(1, at(10), at(5)),
+        _run(2, at(10), at(30)),
+        _run(3, at(20), None),
+        _run(4, at(30), None),
+        _run(5, at(31), None),
+    ]
     data_dir = write_tables(tmp_path, deploy_runs=runs)
     described = describe_runs(DEPLOY_RUNS.load(spark, data_dir), ITEM_CHANGES.load(spark, data_dir))
     record = dict(described.select("run_id", "track_record").collect())

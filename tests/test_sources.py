@@ -6,8 +6,9 @@ import pytest
 
 from lockstep.errors import InputError
 from lockstep.session import overridden
+from lockstep.sources import directory
 from lockstep.sources.checkout import assemble_items, checkout_items, item_files, known_types
-from lockstep.sources.directory import scan_files, with_path_fields
+from lockstep.sources.directory import list_files, scan_files, with_contents, with_path_fields
 from lockstep.sources.snapshot import snapshot_fingerprint
 from lockstep.sources.tables import ITEM_TYPES, REPO_FILES, SOURCE_ITEMS, read_declared
 from lockstep.sql import sql_for
@@ -52,6 +53,14 @@ def test_a_scan_finds_every_matching_file(spark, tmp_path):
     )
 
 
+def test_contents_stay_with_their_rows_across_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(directory, "_BATCH_BYTES", 100)
+    files = [(f"{number}.gz", bytes([number]) * number) for number in range(120)]
+    for name, content in files:
+        (tmp_path / name).write_bytes(content)
+    assert_rows(with_contents(list_files(spark, str(tmp_path)), str(tmp_path)), files)
+
+
 def test_an_empty_directory_has_no_files_and_a_missing_one_is_an_error(spark, tmp_path):
     assert scan_files(spark, directory=str(tmp_path)).isEmpty()
     with pytest.raises(InputError, match="no such directory"):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lockstep.errors import InputError
+from lockstep.errors import InputError, Overtaken
 from lockstep.storage.logs import REMOVED, BatchLog, KeyedLog
 from lockstep.storage.scratch import job_folder, materialize, shared_folder
 from lockstep.storage.versions import VersionedStore
@@ -43,6 +43,18 @@ def test_a_version_is_not_committed_if_one_of_its_tables_fails(spark, tmp_path):
     assert store.versions() == []
 
 
+def test_a_run_that_was_overtaken_does_not_undo_the_newer_one(spark, tmp_path):
+    slow, fast = VersionedStore(spark, str(tmp_path)), VersionedStore(spark, str(tmp_path))
+    read_early = slow.current_state(spark.range(1))
+    fast.commit(state=fast.current_state(spark.range(1)).union(spark.range(1, 2)))
+    with pytest.raises(Overtaken):
+        slow.commit(state=read_early.union(spark.range(2, 3)))
+    assert_rows(slow.latest().read("state"), [(0,), (1,)])
+
+    slow.commit(state=slow.current_state(spark.range(1)).union(spark.range(2, 3)))
+    assert_rows(slow.latest().read("state"), [(0,), (1,), (2,)])
+
+
 def test_a_replayed_batch_replaces_its_own_rows(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), StructType.fromDDL(PAIR))
     for label, rows in [("one", [("a", 1)]), ("two", [("b", 2)]), ("two", [("c", 3)])]:

@@ -47,7 +47,14 @@ def _push(push_id, seconds):
 
 @pytest.mark.parametrize(
     "job",
-    [trigger_runs, deploy_on_push, stream_latest_change, stream_push_batches, stream_unserved_pushes, stream_response_errors],
+    [
+        trigger_runs,
+        deploy_on_push,
+        stream_latest_change,
+        stream_push_batches,
+        stream_unserved_pushes,
+        stream_response_errors,
+    ],
 )
 def test_a_stop_between_writing_a_batch_and_saving_progress_changes_nothing(spark, tmp_path, monkeypatch, job):
     tables = awkward_tables(seed=2)
@@ -86,7 +93,8 @@ def test_a_batch_writes_only_the_keys_it_touched(spark, tmp_path):
     landing.arrive("item_changes", [change(3, "a", "late and older", at(4))])
     latest = landing.run(spark, stream_latest_change)
     assert_rows(latest.select("item_name", "definition"), [("a", "newer"), ("b", "only")])
-    assert_rows(VersionedStore(spark, f"{landing.output_dir}/latest").latest().read("rows").select("item_name"), [("a",)])
+    newest_layer = VersionedStore(spark, f"{landing.output_dir}/latest").latest()
+    assert_rows(newest_layer.read("rows").select("item_name"), [("a",)])
 
 
 def test_a_late_write_does_not_revive_a_deleted_item_and_new_targets_are_taken_on(spark, tmp_path):

@@ -104,7 +104,12 @@ def test_a_null_or_repeated_key_rejects_only_its_own_environment(spark, tmp_path
     sync = _sync(spark, tmp_path, source, target, [Environment(kind, [kind, "E"], False, False) for kind in "ABCDE"])
     assert_rows(
         sync.read("violations").select("environment", "side", "problem", "n_rows"),
-        [("A", "source", "null_key", 1), ("B", "source", "repeated", 2), ("C", "target", "null_key", 1), ("D", "target", "repeated", 2)],
+        [
+            ("A", "source", "null_key", 1),
+            ("B", "source", "repeated", 2),
+            ("C", "target", "null_key", 1),
+            ("D", "target", "repeated", 2),
+        ],
     )
     for kind in "ABCD":
         assert_rows(sync.versions[kind].read("state"), target)
