@@ -18,10 +18,16 @@ def moment_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def time_span(rows: DataFrame, moment: Column | str) -> tuple[Column, Column]:
+    """The least and the greatest time in `rows`, or nulls. They are fixed now, so filters on them reach file scans."""
+    first, last = rows.agg(F.min(moment).cast("string"), F.max(moment).cast("string")).first()
+    return F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
+
+
 def days_before_newest(rows: DataFrame, time_column: str, days: int) -> Column:
-    """The moment `days` before the greatest time in `rows`. It is fixed now, so filters on it reach file scans."""
-    newest = rows.agg(F.max(time_column).cast("string")).first()[0]
-    return F.lit(newest).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
+    """The fixed moment `days` before the greatest time in `rows`."""
+    _, newest = time_span(rows, time_column)
+    return newest - F.make_dt_interval(F.lit(days))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -3,27 +3,30 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from lockstep.sources.tables import Table
+from lockstep.errors import InputError
 from lockstep.storage import folders
 
 # A large backlog takes more batches than were asked for, so that a stop loses a bounded amount of work.
 MAX_FILES_PER_BATCH = 10_000
 
 
-def open_feed(spark: SparkSession, table: Table, path: str, staging_dir: str, batches: int) -> DataFrame:
-    """Stream a table, so that what it holds now comes in about `batches` batches.
+def open_feed(spark: SparkSession, path: str, schema: StructType, staging_dir: str, batches: int) -> DataFrame:
+    """Stream a Parquet table, so that what it holds now comes in about `batches` batches.
 
     A folder is streamed where it lies, and files that land in it later are picked up by the next run.
     A batch cannot be less than a file, so a table in a single file is first cut into pieces in
     `staging_dir`, in its own row order. If that file changes, it is cut and delivered again.
     """
-    rows, stamp = table.read(spark, path), folders.file_stamp(spark, path)
-    if stamp is not None:
-        path, marker = staging_dir, f"{staging_dir}/_staged.{stamp}"
+    if batches < 1:
+        raise InputError("batches must be at least 1")
+    if stamp := folders.file_stamp(spark, path):
+        marker = f"{staging_dir}/_staged.{stamp}"
         if not folders.exists(spark, marker):
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).mode("append").parquet(path)
+            rows = spark.read.schema(schema).parquet(path)
+            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).mode("append").parquet(staging_dir)
             folders.create_marker(spark, marker)
-    n_files = folders.count_data_files(spark, path)
-    files_per_batch = min(max(n_files // batches, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        path = staging_dir
+    files_per_batch = min(max(folders.count_data_files(spark, path) // batches, 1), MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from lockstep.functions.times import time_span
 from lockstep.operators.latest import latest_per_key
+from lockstep.storage.scratch import materialize_and_measure
 from lockstep.storage.versions import Version, VersionedStore
 
 REMOVED = "_removed"
@@ -28,18 +30,19 @@ class BatchLog:
         self.columns = schema.fieldNames()
         self._stored_schema = StructType([*schema]).add(REMOVED, BooleanType()).add(_LAYER, LongType())
 
-    def write(self, rows: DataFrame, label: str = "") -> None:
-        """Add a layer."""
+    def write(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add a layer, and return its rows as stored."""
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         with self.store.new_version(label) as version:
             layer = F.lit(version.number).cast("long")
             version.write(**{_ROWS: rows.select(*self.columns, removed.alias(REMOVED), layer.alias(_LAYER))})
         if version.number > MAX_LAYERS and len(self.layers()) > MAX_LAYERS:
             self.compact()
+        return version.read(_ROWS).select(*self.columns)
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan(self.layers()).select(*self.columns)
+    def read(self, before: str | None = None, where: Column | None = None) -> DataFrame:
+        """The rows that meet `where`, now or as the table was before the label `before` was written."""
+        return self._scan(self.layers(before), where).select(*self.columns)
 
     def compact(self) -> None:
         """Rewrite the table as one layer, from which later reads start."""
@@ -57,10 +60,31 @@ class BatchLog:
                 live[version.label or version.number] = version
         return list(live.values())
 
-    def _scan(self, layers: Sequence[Version]) -> DataFrame:
+    def _scan(self, layers: Sequence[Version], where: Column | None) -> DataFrame:
         if not layers:
             return self.spark.createDataFrame([], self._stored_schema).where(F.lit(False))
-        return self.spark.read.schema(self._stored_schema).parquet(*(layer.path(_ROWS) for layer in layers))
+        rows = self.spark.read.schema(self._stored_schema).parquet(*(layer.path(_ROWS) for layer in layers))
+        return rows if where is None else rows.where(where)
+
+
+class EventLog(BatchLog):
+    """An append-only table that holds each event once, however often and however late it is delivered."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, id_column: str, time_column: str):
+        super().__init__(spark, root, schema)
+        self.id_column = id_column
+        self.time_column = time_column
+
+    def add(self, events: DataFrame, label: str) -> DataFrame:
+        """Store those events that no earlier batch brought, and return them.
+
+        All copies of an event have the same time, so files outside the batch's span of time are skipped.
+        """
+        news = events.dropDuplicates([self.id_column])
+        if earlier := self.layers(before=label):
+            in_span = F.col(self.time_column).between(*time_span(events, self.time_column))
+            news = news.join(self._scan(earlier, in_span), self.id_column, "left_anti")
+        return self.write(news, label)
 
 
 class KeyedLog(BatchLog):
@@ -84,9 +108,7 @@ class KeyedLog(BatchLog):
         for a key, stay true for all its later rows.
         """
         layers = self.layers(before)
-        rows = self._scan(layers)
-        if where is not None:
-            rows = rows.where(where)
+        rows = self._scan(layers, where)
         if len(layers) > 1:
             rows = latest_per_key(rows, self.keys, [*self.order, _LAYER])
         return rows.where(~F.col(REMOVED)).select(*self.columns)
@@ -96,9 +118,6 @@ class KeyedLog(BatchLog):
         if not self.layers():
             self.write(rows)
             return
-        news = rows.select(*self.columns).subtract(self.read()).persist()
-        try:
-            if not news.isEmpty():
-                self.write(news)
-        finally:
-            news.unpersist()
+        news, n_news = materialize_and_measure(rows.select(*self.columns).subtract(self.read()), F.count("*"))
+        if n_news:
+            self.write(news)

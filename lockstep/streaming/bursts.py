@@ -7,9 +7,8 @@ from lockstep.functions.times import slot_start
 from lockstep.model import MAIN_BRANCH
 from lockstep.operators.joins import lookup
 from lockstep.sources.tables import PUSHES
-from lockstep.storage.logs import REMOVED, KeyedLog
-from lockstep.storage.scratch import job_folder, materialize
-from lockstep.streaming.arrivals import first_arrivals
+from lockstep.storage.logs import REMOVED, EventLog, KeyedLog
+from lockstep.storage.scratch import job_folder
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
 _BURST_KEY = ("repo_id", "first_pushed_at")
@@ -67,18 +66,19 @@ def stream_push_batches(
 ) -> DataFrame:
     """Fold pushes to main that are at most a gap apart into one deployment each; late pushes count too."""
     job = StreamJob(spark, job_folder(spark, output_dir, "stream_push_batches"), batches)
-    pushes = job.feed(PUSHES, data_dir).where(F.col("branch") == MAIN_BRANCH)
-    new_pushes = first_arrivals(pushes.select("push_id", "repo_id", "pushed_at"))
-    bursts = KeyedLog(spark, f"{job.folder}/bursts", fold_slots(new_pushes, gap_seconds).schema, _BURST_KEY)
+    pushes = job.feed(PUSHES, data_dir, "push_id", "repo_id", "pushed_at", "branch")
+    pushes = pushes.where(F.col("branch") == MAIN_BRANCH).drop("branch")
+    counted = EventLog(spark, f"{job.folder}/counted", pushes.schema, "push_id", "pushed_at")
+    bursts = KeyedLog(spark, f"{job.folder}/bursts", fold_slots(pushes, gap_seconds).schema, _BURST_KEY)
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
 
     def update(batch: DataFrame, label: str) -> None:
-        arrivals = materialize(fold_slots(batch, gap_seconds))
+        arrivals = counted.add(batch, label)
         # Bursts that ended well before the oldest arrival cannot change, and their files are not read.
-        within_reach = F.col("last_pushed_at") >= arrivals.agg(F.min("first_pushed_at") - gap).scalar()
+        within_reach = F.col("last_pushed_at") >= arrivals.agg(F.min("pushed_at") - gap).scalar()
         stored = bursts.read(before=label, where=within_reach)
         stored = lookup(stored, arrivals.select("repo_id").distinct(), ["repo_id"], "left_semi")
-        bursts.write(merge_bursts(stored, arrivals, gap), label)
+        bursts.write(merge_bursts(stored, fold_slots(arrivals, gap_seconds), gap), label)
 
-    job.run(new_pushes, update)
+    job.run(pushes, update)
     return bursts.read()

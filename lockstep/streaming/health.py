@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from lockstep.functions.outcomes import TOO_MANY_REQUESTS, call_succeeded
 from lockstep.functions.times import slot_start
 from lockstep.sources.tables import SERVICE_RESPONSES
-from lockstep.storage.logs import KeyedLog
+from lockstep.storage.logs import EventLog, KeyedLog
 from lockstep.storage.scratch import job_folder
-from lockstep.streaming.arrivals import first_arrivals
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
 _HOUR_KEY = ("hour_start", "phase")
@@ -44,11 +43,13 @@ def stream_response_errors(
 ) -> DataFrame:
     """Keep hourly counts of the service's throttling and failures. Late responses count in their own hour."""
     job = StreamJob(spark, job_folder(spark, output_dir, "stream_response_errors"), batches)
-    responses = job.feed(SERVICE_RESPONSES, data_dir).select("response_id", "responded_at", "phase", "http_status")
+    responses = job.feed(SERVICE_RESPONSES, data_dir, "response_id", "responded_at", "phase", "http_status")
+    counted = EventLog(spark, f"{job.folder}/counted", responses.schema, "response_id", "responded_at")
     hours = KeyedLog(spark, f"{job.folder}/hours", count_hourly(responses).schema, _HOUR_KEY)
 
     def update(batch: DataFrame, label: str) -> None:
-        hours.write(add_counts(hours.read(before=label), count_hourly(batch)), label)
+        arrived = count_hourly(counted.add(batch, label))
+        hours.write(add_counts(hours.read(before=label), arrived), label)
 
-    job.run(first_arrivals(responses), update)
+    job.run(responses, update)
     return hours.read().withColumn("failure_share", (F.col("n_responses") - F.col("n_ok")) / F.col("n_responses"))

@@ -1,26 +1,20 @@
-"""What all streaming jobs have in common."""
+"""What all streaming jobs have in common.
+
+No row is ever dropped for being late, so a watermark could never expire Spark's own state, and each run
+would begin by loading all of it. The queries are therefore stateless. What a job has to remember goes into
+Parquet logs, of which a batch reads only the stretch of event time that it covers.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lockstep.session import overridden
 from lockstep.sources.feeds import open_feed
 from lockstep.sources.tables import Table
 
 DEFAULT_BATCHES = 3
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
-# No row is dropped for being late, so state never expires. It has to live on disk, not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -33,24 +27,12 @@ class StreamJob:
     folder: str
     batches: int = DEFAULT_BATCHES
 
-    def feed(self, table: Table, data_dir: str) -> DataFrame:
-        """One of the input tables, as a stream."""
-        return open_feed(self.spark, table, table.path(data_dir), f"{self.folder}/feeds/{table.name}", self.batches)
-
-    def run(self, stream: DataFrame, store: Callable[[DataFrame, str], None]) -> None:
-        """Hand every batch that has arrived to `store`, with a label that a replayed batch gets again.
-
-        Of an aggregation, a batch holds the groups that it touched.
-        """
-
-        def store_batch(batch: DataFrame, batch_id: int) -> None:
-            # Spark turns adaptive execution off around stateful operators. Those are planned by now, and
-            # joins on the batch need it to split hot keys.
-            with overridden(batch.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
-                store(batch, f"batch-{batch_id}")
+    def feed(self, table: Table, data_dir: str, *columns: str) -> DataFrame:
+        """One of the input tables as a stream, with the given columns or else all."""
+        schema = table.load(self.spark, data_dir).select(*(columns or ["*"])).schema
+        return open_feed(self.spark, table.path(data_dir), schema, f"{self.folder}/feeds/{table.name}", self.batches)
 
-        writer = stream.writeStream.outputMode("update").foreachBatch(store_batch).trigger(availableNow=True)
-        unset = {name: value for name, value in _STATE_ON_DISK.items() if self.spark.conf.get(name, None) is None}
-        with overridden(self.spark, unset):
-            query = writer.start(checkpointLocation=f"{self.folder}/progress")
-        query.awaitTermination()
+    def run(self, stream: DataFrame, store: Callable[[DataFrame, str], object]) -> None:
+        """Hand every batch that has arrived to `store`, with a label that a replayed batch gets again."""
+        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: store(batch, f"batch-{batch_id}"))
+        writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/progress").awaitTermination()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockstep.errors import require_arguments
 from lockstep.model import CHANGE_ORDER, MAIN_BRANCH, REPO_ITEM
 from lockstep.operators.latest import latest_per_key
 from lockstep.sources.tables import ITEM_CHANGES
@@ -32,11 +33,14 @@ def stream_latest_change(
     data_dir: str,
     *,
     branches: Sequence[str] = (MAIN_BRANCH,),
+    keys: Sequence[str] = REPO_ITEM,
+    order: Sequence[str] = CHANGE_ORDER,
     batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the latest accepted change per item, writing only the items that each batch touched."""
+    """Keep the latest change per item on the allowed branches, writing only the items that each batch touched."""
+    require_arguments(branches=branches, keys=keys, order=order)
     job = StreamJob(spark, job_folder(spark, output_dir, "stream_latest_change"), batches)
-    columns = [*REPO_ITEM, "change_id", "changed_at", "is_delete", "definition"]
-    changes = job.feed(ITEM_CHANGES, data_dir).select("branch", *columns)
-    return keep_latest(job, changes, "branch", branches, REPO_ITEM, CHANGE_ORDER).read().select(*columns)
+    columns = dict.fromkeys([*keys, "change_id", "changed_at", *order, "is_delete", "definition"])
+    changes = job.feed(ITEM_CHANGES, data_dir, *dict.fromkeys([*columns, "branch"]))
+    return keep_latest(job, changes, "branch", branches, keys, order).read().select(*columns)

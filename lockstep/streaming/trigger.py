@@ -9,9 +9,8 @@ from lockstep.errors import require_arguments
 from lockstep.model import MAIN_BRANCH, PRODUCTION
 from lockstep.operators.joins import lookup
 from lockstep.sources.tables import DEPLOY_SETTINGS, PUSHES
-from lockstep.storage.logs import BatchLog
+from lockstep.storage.logs import EventLog
 from lockstep.storage.scratch import job_folder
-from lockstep.streaming.arrivals import first_arrivals
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
 
@@ -37,8 +36,9 @@ def trigger_runs(
     require_arguments(branches=branches, environment=environment)
     job = StreamJob(spark, job_folder(spark, output_dir, "trigger_runs"), batches)
     settings = DEPLOY_SETTINGS.load(spark, data_dir)
-    pushes = job.feed(PUSHES, data_dir).where(F.col("branch").isin(*branches))
-    new_pushes = first_arrivals(pushes.select("push_id", "repo_id", "pushed_at"))
-    queue = BatchLog(spark, f"{job.folder}/queue", run_requests(new_pushes, settings, environment).schema)
-    job.run(new_pushes, lambda batch, label: queue.write(run_requests(batch, settings, environment), label))
+    pushes = job.feed(PUSHES, data_dir, "push_id", "repo_id", "pushed_at", "branch")
+    pushes = pushes.where(F.col("branch").isin(*branches)).drop("branch")
+    schema = run_requests(pushes, settings, environment).schema
+    queue = EventLog(spark, f"{job.folder}/queue", schema, "push_id", "pushed_at")
+    job.run(pushes, lambda batch, label: queue.add(run_requests(batch, settings, environment), label))
     return queue.read()

@@ -1,46 +1,32 @@
 """Pushes for which the trigger did not start a run in time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.functions.times import slot_start
+from lockstep.functions.times import time_span
 from lockstep.model import MAIN_BRANCH, PRODUCTION
+from lockstep.operators.joins import lookup
 from lockstep.sources.tables import DEPLOY_RUNS, PUSHES
-from lockstep.storage.logs import REMOVED, KeyedLog
+from lockstep.storage.logs import REMOVED, BatchLog, KeyedLog
 from lockstep.storage.scratch import job_folder
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
+_PUSH = ("push_id", "repo_id", "pusher", "pushed_at")
+_START = ("push_id", "started_at")
 
-def match_runs(pushes: DataFrame, runs: DataFrame, patience_seconds: int) -> DataFrame:
-    """Each distinct push, and whether one of its runs started in time (`served`). Works on streams too.
 
-    Time is cut into slots as long as the patience. A timely run starts in the push's slot or the next, so
-    the last start in the one and the first in the other decide. That is constant state per push and slot,
-    whichever side arrives first and however many runs there are, and it needs no watermark.
-    """
-    patience = F.make_dt_interval(secs=F.lit(patience_seconds))
-    pushed = pushes.select(
-        "push_id",
-        slot_start(F.col("pushed_at"), patience_seconds).alias("slot"),
-        F.struct("repo_id", "pusher", "pushed_at").alias("push"),
-    )
-    started = (
-        runs.dropna(subset=["push_id"])
-        .select("push_id", "started_at", F.explode(F.lit([0, 1])).alias("slots_later"))
-        .withColumn("slot", slot_start(F.col("started_at"), patience_seconds) - patience * F.col("slots_later"))
+def revise_alerts(alerts: DataFrame, pushes: DataFrame, starts: DataFrame, patience: Column) -> DataFrame:
+    """An alert for each of `pushes` without a timely start, and a `REMOVED` row for each of `alerts` with one."""
+    alerted, pushed_at = F.col("alerted"), F.col("pushed_at")
+    waiting = (
+        alerts.select(*_PUSH, F.lit(True).alias("alerted"))
+        .union(pushes.select(*_PUSH, F.lit(False)))
+        .groupBy(*_PUSH)
+        .agg(F.bool_or(alerted).alias("alerted"))
     )
-    slots = (
-        pushed.unionByName(started, allowMissingColumns=True)
-        .groupBy("push_id", "slot")
-        .agg(
-            F.max("push").alias("push"),
-            F.max(F.when(F.col("slots_later") == 0, F.col("started_at"))).alias("last_in_slot"),
-            F.min(F.when(F.col("slots_later") == 1, F.col("started_at"))).alias("first_in_next"),
-        )
-    )
-    pushed_at = F.col("push.pushed_at")
-    served = (F.col("last_in_slot") >= pushed_at) | (F.col("first_in_next") <= pushed_at + patience)
-    return slots.where(F.col("push").isNotNull()).select("push_id", "push.*", served.eqNullSafe(True).alias("served"))
+    timely = lookup(starts, waiting, ["push_id"]).where(F.col("started_at").between(pushed_at, pushed_at + patience))
+    served = timely.select("push_id", F.lit(True).alias(REMOVED)).distinct()
+    return waiting.join(served, "push_id", "left").fillna(False, [REMOVED]).where(F.col(REMOVED) == alerted)
 
 
 def stream_unserved_pushes(
@@ -54,11 +40,20 @@ def stream_unserved_pushes(
 ) -> DataFrame:
     """Keep an alert for each push to main without a timely run. A run that is reported late withdraws it."""
     job = StreamJob(spark, job_folder(spark, output_dir, "stream_unserved_pushes"), batches)
-    matched = match_runs(
-        job.feed(PUSHES, data_dir).where(F.col("branch") == MAIN_BRANCH),
-        job.feed(DEPLOY_RUNS, data_dir).where(F.col("environment") == environment),
-        patience_seconds,
-    )
-    alerts = KeyedLog(spark, f"{job.folder}/alerts", matched.drop("served").schema, ["push_id"])
-    job.run(matched.withColumnRenamed("served", REMOVED), alerts.write)
+    pushes = job.feed(PUSHES, data_dir, *_PUSH, "branch").where(F.col("branch") == MAIN_BRANCH).select(*_PUSH)
+    runs = job.feed(DEPLOY_RUNS, data_dir, *_START, "environment").where(F.col("environment") == environment)
+    runs = runs.select(*_START).dropna()
+    starts = BatchLog(spark, f"{job.folder}/starts", runs.schema)
+    alerts = KeyedLog(spark, f"{job.folder}/alerts", pushes.schema, ["push_id"])
+    pushed_at, started_at = F.col("pushed_at"), F.col("started_at")
+    patience = F.make_dt_interval(secs=F.lit(patience_seconds))
+
+    def update(batch: DataFrame, label: str) -> None:
+        starts.write(batch.where(started_at.isNotNull()), label)
+        first, last = time_span(batch, F.coalesce(pushed_at, started_at))
+        open_alerts = alerts.read(before=label, where=pushed_at.between(first - patience, last))
+        nearby_starts = starts.read(where=started_at.between(first, last + patience))
+        alerts.write(revise_alerts(open_alerts, batch.where(started_at.isNull()), nearby_starts, patience), label)
+
+    job.run(pushes.unionByName(runs, allowMissingColumns=True), update)
     return alerts.read()

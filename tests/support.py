@@ -31,7 +31,7 @@ def arrow_schema(name):
     for spark_type, duckdb_type in _TYPES.items():
         columns = columns.replace(spark_type, duckdb_type)
     with duckdb.connect() as connection:
-        return connection.execute(f"CREATE TABLE shape ({columns}); FROM shape").to_arrow_table().schema
+        return connection.execute(f"CREATE TABLE shape ({columns})").table("shape").to_arrow_table().schema
 
 
 def write_file(path, name, rows):
@@ -56,7 +56,7 @@ def query(data_dir, sql):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _frozen(value):

@@ -37,8 +37,8 @@ class Landing:
         self._n_files += 1
         write_file(Path(self.data_dir, f"{name}.parquet", f"{self._n_files}.parquet"), name, rows)
 
-    def run(self, spark, job, batches=1):
-        return job(spark, self.data_dir, batches=batches, output_dir=self.output_dir)
+    def run(self, spark, job, batches=1, **options):
+        return job(spark, self.data_dir, batches=batches, output_dir=self.output_dir, **options)
 
 
 def _push(push_id, seconds):
@@ -46,17 +46,20 @@ def _push(push_id, seconds):
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "last_log"),
     [
-        trigger_runs,
-        deploy_on_push,
-        stream_latest_change,
-        stream_push_batches,
-        stream_unserved_pushes,
-        stream_response_errors,
+        (trigger_runs, "queue"),
+        (deploy_on_push, "state"),
+        (stream_latest_change, "latest"),
+        (stream_push_batches, "counted"),
+        (stream_push_batches, "bursts"),
+        (stream_unserved_pushes, "starts"),
+        (stream_unserved_pushes, "alerts"),
+        (stream_response_errors, "counted"),
+        (stream_response_errors, "hours"),
     ],
 )
-def test_a_stop_between_writing_a_batch_and_saving_progress_changes_nothing(spark, tmp_path, monkeypatch, job):
+def test_a_stop_between_writing_a_log_and_saving_progress_changes_nothing(spark, tmp_path, monkeypatch, job, last_log):
     tables = awkward_tables(seed=2)
     landing = Landing(tmp_path, **{name: rows for name, rows in tables.items() if name not in STREAMED})
     for name in STREAMED:
@@ -66,9 +69,10 @@ def test_a_stop_between_writing_a_batch_and_saving_progress_changes_nothing(spar
     write = BatchLog.write
 
     def write_then_stop(log, rows, label=""):
-        write(log, rows, label)
-        if label == "batch-1" and not log.store.root.endswith("quarantine"):
+        written = write(log, rows, label)
+        if label == "batch-1" and log.store.root.endswith(last_log):
             raise Stopped
+        return written
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(BatchLog, "write", write_then_stop)
@@ -97,6 +101,25 @@ def test_a_batch_writes_only_the_keys_it_touched(spark, tmp_path):
     assert_rows(newest_layer.read("rows").select("item_name"), [("a",)])
 
 
+def test_the_caller_chooses_branches_keys_and_order(spark, tmp_path):
+    landing = Landing(tmp_path)
+    on_main = [change(1, "a", "newer", at(5)), change(2, "a", "arrived last", at(4), received_at=at(9))]
+    elsewhere = [change(3, "a", "draft", at(1), branch="topic"), change(4, "a", "ignored", at(1), branch="other")]
+    landing.arrive("item_changes", on_main + elsewhere)
+    options = {"branches": ["main", "topic"], "keys": ["branch", "item_name"], "order": ["received_at"]}
+    latest = landing.run(spark, stream_latest_change, **options)
+    assert_rows(latest.select("branch", "definition"), [("main", "arrived last"), ("topic", "draft")])
+
+
+def test_a_request_is_not_repeated_when_its_target_changes(spark, tmp_path):
+    landing = Landing(tmp_path, deploy_settings=[setting(workspace_id="old")])
+    landing.arrive("pushes", [_push(1, 0)])
+    landing.run(spark, trigger_runs)
+    landing.replace("deploy_settings", [setting(workspace_id="new")])
+    landing.arrive("pushes", [_push(2, 10**7), _push(1, 0)])
+    assert_rows(landing.run(spark, trigger_runs).select("push_id", "workspace_id"), [(1, "old"), (2, "new")])
+
+
 def test_a_late_write_does_not_revive_a_deleted_item_and_new_targets_are_taken_on(spark, tmp_path):
     listing = [item("a", item_id=1), item("b", item_id=2, workspace_id="prod-2")]
     landing = Landing(tmp_path, deploy_settings=[setting(1)], workspace_items=listing)
