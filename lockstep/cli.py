@@ -10,7 +10,8 @@ from typing import get_args, get_origin
 
 from lockstep.errors import JobError
 from lockstep.jobs import JOBS
-from lockstep.session import build_session
+from lockstep.session import build_session, size_shuffles
+from lockstep.storage import folders
 
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -21,7 +22,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     if isinstance(kind, UnionType):
         (kind,) = (member for member in get_args(kind) if member is not NoneType)
     if kind is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         return
     required = parameter.default is inspect.Parameter.empty
     default = None if required else parameter.default
@@ -52,8 +53,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit code, which is 1 if the job reports a failure."""
     arguments = vars(build_parser().parse_args(argv))
     job, result_path = JOBS[arguments.pop("job")], arguments.pop("result_path")
+    spark = build_session()
+    if tables := arguments.get("data_dir") or arguments.get("source_path"):
+        size_shuffles(spark, folders.size_in_bytes(spark, tables))
     try:
-        result = job(build_session(), **arguments)
+        result = job(spark, **arguments)
     except JobError as error:
         print(f"lockstep: {error}", file=sys.stderr)
         return 1

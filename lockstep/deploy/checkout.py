@@ -1,5 +1,6 @@
 """Deploying the files of each checkout."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from lockstep.operators.sync import WRITES, SyncPlan, apply_changes
 from lockstep.plans.actions import ITEM_SYNC, PLANNED_ITEM
 from lockstep.plans.scope import source_side, target_side
 from lockstep.plans.settings import accepted, vet_settings
-from lockstep.sources.checkout import ITEM_FOLDER, item_files, known_types
+from lockstep.sources.checkout import ITEM_FOLDER, item_files, known_types, name_items
 from lockstep.sources.tables import DEPLOY_SETTINGS, ITEM_TYPES, REPO_FILES, WORKSPACE_FILES
 from lockstep.storage.scratch import materialize
 from lockstep.storage.versions import Version, VersionedStore, job_store
@@ -32,14 +33,16 @@ def _summarize(files: DataFrame, *item: str) -> DataFrame:
     )
 
 
-def deploy_files(store: VersionedStore, vetted: DataFrame, files: DataFrame, state: DataFrame) -> Version:
-    """Deploy the `item_files` of the checkouts onto the workspace files in `state`, by `vet_settings`.
+def deploy_files(
+    store: VersionedStore, vetted: DataFrame, files: DataFrame, types: Sequence[str], state: DataFrame
+) -> Version:
+    """Deploy the `item_files` of the given types onto the workspace files in `state`, by `vet_settings`.
 
     Items are compared and replaced whole, so no item ends up with files of two versions. The new version
     holds `items` (the action and size of each), `violations`, `report` and `state`.
     """
     deployments = accepted(vetted)
-    source = source_side(deployments, _summarize(files, *ITEM_FOLDER, *ITEM, "folder"), *_SUMMARY, "item_path")
+    source = source_side(deployments, name_items(_summarize(files, *ITEM_FOLDER), types), *_SUMMARY, "item_path")
     target = target_side(deployments, _summarize(state, *WORKSPACE_ITEM), *_SUMMARY)
     plan = SyncPlan(
         source.select(*PLANNED_ITEM, *_SUMMARY, "item_path"), target.select(*PLANNED_ITEM, *_SUMMARY), _FILE_SYNC
@@ -53,7 +56,7 @@ def deploy_files(store: VersionedStore, vetted: DataFrame, files: DataFrame, sta
         for size in ("n_files", "n_bytes")
     )
     changes = materialize(plan.changes().withColumnRenamed("source_item_path", "item_path"))
-    written = lookup(files, changes.where(action.isin(*WRITES)).select(*ITEM_FOLDER, "workspace_id"), ITEM_FOLDER)
+    written = lookup(files, changes.where(action.isin(*WRITES)).select(*ITEM_FOLDER, *WORKSPACE_ITEM), ITEM_FOLDER)
     return store.commit(
         violations=plan.violations(),
         report=plan.report(vetted),
@@ -74,10 +77,12 @@ def deploy_checkout(
     """Deploy the item folders of each checkout, and return what became of every item."""
     store = job_store(spark, output_dir, "deploy_checkout")
     checkout = REPO_FILES.read(spark, checkout_path or REPO_FILES.path(data_dir))
+    types = known_types(ITEM_TYPES.load(spark, data_dir))
     version = deploy_files(
         store,
         vet_settings(DEPLOY_SETTINGS.read(spark, settings_path or DEPLOY_SETTINGS.path(data_dir)), [environment]),
-        item_files(checkout, known_types(ITEM_TYPES.load(spark, data_dir))),
+        item_files(checkout, types),
+        types,
         store.current_state(WORKSPACE_FILES.load(spark, data_dir)),
     )
     return version.read("items").drop("environment")

@@ -74,8 +74,9 @@ def deploy_directory(
     files = list_checkouts(spark, directory, depth)
     vetted = read_settings(files, directory, config_name, environment)
     listed_types = vetted.select(F.explode("item_types_in_scope").alias("item_type")).dropna().distinct()
-    files = item_files(files, [*known_types(listed_types), *other_types])
-    report = deploy_files(store, vetted, materialize(with_contents(files, directory, "location")), state).read("report")
+    types = [*known_types(listed_types), *other_types]
+    contents = materialize(with_contents(item_files(files, types), directory, "location"))
+    report = deploy_files(store, vetted, contents, types, state).read("report")
     if fail_on_rejection:
         raise_on_rejected(report)
     return report

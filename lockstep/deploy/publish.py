@@ -1,7 +1,7 @@
 """Sending a plan to the service that hosts the workspaces."""
 
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from http import HTTPStatus
 
@@ -24,6 +24,9 @@ from lockstep.sources.tables import DEPLOY_SETTINGS, SOURCE_ITEMS, WORKSPACE_ITE
 from lockstep.storage.scratch import materialize, materialize_and_measure
 from lockstep.storage.versions import Version, VersionedStore, job_store
 
+# Waves that together have no more calls than this share one Spark job, so a long chain does not take one per link.
+MAX_CALLS_IN_ORDER = 1_000
+
 _CALL = (*DEPLOYMENT, "workspace_id", *ITEM, "action")
 _LAST_WAVE = 2**31 - 1
 _RESPONSE = pa.schema(
@@ -51,26 +54,51 @@ def _make_calls(service: Service, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.RecordBatch.from_pylist(calls, _RESPONSE)
 
 
-def send_calls(calls: DataFrame, service: Service) -> DataFrame:
+def send_calls(calls: DataFrame, service: Service, in_order: bool = False) -> DataFrame:
     """Make the calls now, from `service.connections` tasks, and return their stored responses.
 
-    Calls are spread by item, so a very large workspace is shared among all tasks.
+    Calls are spread by item, so a very large workspace is shared among all tasks. With `in_order`, those of
+    one workspace are instead made one after the other, by `wave`.
     """
-    spread = calls.repartition(service.connections, *WORKSPACE_ITEM)
-    responses = spread.mapInArrow(partial(_make_calls, service), from_arrow_schema(_RESPONSE))
+    if in_order:
+        calls = calls.repartition(service.connections, "workspace_id").sortWithinPartitions("wave")
+    else:
+        calls = calls.repartition(service.connections, *WORKSPACE_ITEM)
+    responses = calls.mapInArrow(partial(_make_calls, service), from_arrow_schema(_RESPONSE))
     already_gone = (F.col("action") == "delete") & F.col("http_status").eqNullSafe(HTTPStatus.NOT_FOUND.value)
     return materialize(responses.withColumn("succeeded", call_succeeded() | already_gone))
 
 
-def in_waves(writes: DataFrame) -> list[DataFrame]:
-    """Split writes so that each comes after the creation of what it needs. Those behind a cycle come last."""
-    node = F.struct(*WORKSPACE_ITEM)
-    new_items = writes.where(F.col("action") == "create").select(node.alias("next"))
+def with_waves(writes: DataFrame) -> DataFrame:
+    """Give each write a `wave` after the creation of what it needs. Those behind a cycle come last."""
+    new_items = writes.where(F.col("action") == "create").select(F.struct(*WORKSPACE_ITEM).alias("next"))
     waits = lookup(dependency_entries(writes, "workspace_id"), new_items, ["next"], "left_semi")
-    waiting = longest_paths(waits).select("node.*", F.coalesce("hops", F.lit(_LAST_WAVE)).alias("wave"))
-    calls = lookup(writes.select(*_CALL, *CONTENT), waiting, WORKSPACE_ITEM, "left").fillna(0, ["wave"])
-    calls, waves = materialize_and_measure(calls, F.collect_set("wave"), partition_by=["wave"])
-    return [calls.where(F.col("wave") == wave) for wave in sorted({0, *waves})]
+    depths = longest_paths(waits, F.col("node.workspace_id"))
+    waiting = depths.select("node.*", F.coalesce("hops", F.lit(_LAST_WAVE)).alias("wave"))
+    return lookup(writes.select(*_CALL, *CONTENT), waiting, WORKSPACE_ITEM, "left").fillna(0, ["wave"])
+
+
+def join_thin_waves(sizes: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Group ascending pairs (wave, calls) into spans (first, last) of one wave or `MAX_CALLS_IN_ORDER` calls."""
+    spans, room = [], 0
+    for wave, n_calls in sizes:
+        if n_calls > room:
+            spans.append((wave, wave))
+            room = MAX_CALLS_IN_ORDER
+        spans[-1] = (spans[-1][0], wave)
+        room -= n_calls
+    return spans
+
+
+def send_writes(writes: DataFrame, service: Service) -> DataFrame:
+    """Send creates and updates, each after what it needs, and return the responses."""
+    wave = F.col("wave")
+    calls = materialize(with_waves(writes).withColumn("waits", wave > 0), partition_by=["waits"])
+    waiting = calls.where("waits")
+    responses = [send_calls(calls.where(~F.col("waits")), service)]
+    for first, last in join_thin_waves(waiting.groupBy(wave).count().orderBy(wave).toLocalIterator()):
+        responses.append(send_calls(waiting.where(wave.between(first, last)), service, in_order=first < last))
+    return reduce(DataFrame.unionByName, responses)
 
 
 def publish_items(
@@ -90,8 +118,7 @@ def publish_items(
     vetted = vet_settings(settings, environments)
     plan = plan_items(accepted(vetted), source, listing)
     changes, n_changes = materialize_and_measure(plan.changes(), F.count("*"))
-    waves = in_waves(materialize(written_items(source, changes)))
-    published = reduce(DataFrame.unionByName, [send_calls(wave, service) for wave in waves])
+    published = send_writes(materialize(written_items(source, changes)), service)
 
     troubled = published.where(~F.col("succeeded")).select(*DEPLOYMENT).distinct()
     deletes = lookup(changes.where(F.col("action") == "delete").select(*_CALL), troubled, DEPLOYMENT, "left_anti")

@@ -77,7 +77,7 @@ def sync_table(
         rows = in_scope(rows, type_column, [member for environment in receivers for member in environment.scope])
         settings = (F.when(F.col(type_column).isin(list(each.scope)), each.settings()) for each in receivers)
         values = (comparable(rows.schema[name]) for name in compared)
-        return rows.select(*row_key, *values).select("*", F.inline(F.array_compact(F.array(*settings))))
+        return rows.select(*row_key, *values).select("*", F.inline(F.array(*settings))).dropna(subset=["environment"])
 
     targets = reduce(DataFrame.unionByName, (side(states[each.name], [each]) for each in environments))
     plan = SyncPlan(side(source, environments), targets, SyncColumns(["environment"], row_key, compared))

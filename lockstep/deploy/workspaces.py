@@ -102,6 +102,8 @@ def deploy_environment(
     *,
     environment: str = PRODUCTION,
     settings_path: str | None = None,
+    collect_responses: bool = True,
+    fail_on_rejection: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Deploy one environment, and return the stored state of all workspaces afterwards."""
@@ -113,7 +115,8 @@ def deploy_environment(
         SOURCE_ITEMS.load(spark, data_dir),
         store.current_state(WORKSPACE_ITEMS.load(spark, data_dir)),
         [environment],
-        collect_responses=True,
+        collect_responses,
+        fail_on_rejection,
     )
     return version.read("state").select("workspace_id", "item_id", *ITEM, "description", "definition")
 
@@ -123,6 +126,7 @@ def deploy_all_environments(
     data_dir: str,
     *,
     environments: Sequence[str] | None = None,
+    collect_responses: bool = False,
     fail_on_rejection: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -134,6 +138,7 @@ def deploy_all_environments(
         SOURCE_ITEMS.load(spark, data_dir),
         store.current_state(WORKSPACE_ITEMS.load(spark, data_dir)),
         environments,
-        fail_on_rejection=fail_on_rejection,
+        collect_responses,
+        fail_on_rejection,
     )
     return version.read("report")

@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DIGEST_BYTES = 32
-_TERM_LENGTH = 15
+_TERM_LENGTH = 21
 
-# A multiset checksum adds up three 60-bit slices of each member's SHA-256.
+# A multiset checksum adds up three 64-bit numbers per member, each drawn from its own third of the SHA-256.
 CHECKSUM_TERMS = ("_term_0", "_term_1", "_term_2")
 
 
@@ -36,7 +36,7 @@ def row_digest(*columns: str) -> Column:
 def checksum_terms(digest_column: str) -> dict[str, Column]:
     """The numbers that one member adds to the checksum of a multiset, by column name."""
     return {
-        name: F.conv(F.substring(digest_column, 1 + i * _TERM_LENGTH, _TERM_LENGTH), 16, 10).cast("decimal(28,0)")
+        name: F.xxhash64(F.substring(digest_column, 1 + i * _TERM_LENGTH, _TERM_LENGTH)).cast("decimal(28,0)")
         for i, name in enumerate(CHECKSUM_TERMS)
     }
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.times import days_before_newest
 from lockstep.model import CHANGE_ORDER, ITEM
+from lockstep.operators.latest import latest_per_key
 from lockstep.sources.tables import ITEM_CHANGES
 from lockstep.storage.versions import job_store
 
@@ -19,16 +20,17 @@ def fold_old_changes(changes: DataFrame, cutoff: Column) -> DataFrame:
     """
     weight = F.coalesce("n_folded", F.lit(1)) if "n_folded" in changes.columns else F.lit(1)
     recent_id = F.when(F.col("changed_at") >= cutoff, F.col("change_id"))
-    kept = (
-        changes.select(*_BRANCH_ITEM, *CHANGE_ORDER, weight.alias("n_folded"))
-        .distinct()
-        .withColumn("recent_id", recent_id)
-        .groupBy(*_BRANCH_ITEM, "recent_id")
-        .agg(F.max(F.struct(*CHANGE_ORDER)).change_id.alias("change_id"), F.sum("n_folded").alias("n_folded"))
-        .select("change_id", "n_folded")
+    # Only narrow rows are made distinct to be counted. Whole ones are reduced before their one shuffle.
+    weights = changes.select(*_BRANCH_ITEM, *CHANGE_ORDER, weight.alias("weight")).distinct()
+    whole = changes.drop("n_folded")
+    stacked = whole.withColumn("is_whole", F.lit(True)).unionByName(weights, allowMissingColumns=True)
+    kept = latest_per_key(
+        stacked.withColumn("recent_id", recent_id),
+        [*_BRANCH_ITEM, "recent_id"],
+        ["is_whole", *CHANGE_ORDER],
+        F.sum("weight").alias("n_folded"),
     )
-    # The definitions stay out of the grouping and are shuffled once, by change id.
-    return changes.drop("n_folded").dropDuplicates(["change_id"]).join(kept, "change_id")
+    return kept.select(*whole.columns, "n_folded")
 
 
 def compact_change_log(

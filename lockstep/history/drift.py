@@ -22,8 +22,8 @@ def trace_origins(deployments: DataFrame, listing: DataFrame, changes: DataFrame
     content, on_main = [*REPO_ITEM, "definition"], F.col("on_main")
     items = OrderedGroups(REPO_ITEM, CHANGE_ORDER)
     events = named(changes).withColumn("on_main", F.col("branch").eqNullSafe(MAIN_BRANCH))
-    events = events.select(*REPO_ITEM, *CHANGE_ORDER, "on_main", "is_delete", fingerprint("definition")).distinct()
-    events = items.annotate(items.split(events), n_behind=AFTER.total(on_main))
+    events = events.select(*REPO_ITEM, *CHANGE_ORDER, "on_main", "is_delete", fingerprint("definition"))
+    events = items.annotate(items.split(events, DataFrame.distinct), n_behind=AFTER.total(on_main))
     matches = latest_per_key(events.where(~F.col("is_delete")), content, ["on_main", *CHANGE_ORDER])
     tracked = changes.select(*REPO_ITEM, F.lit(True).alias("tracked")).distinct()
 

@@ -1,30 +1,44 @@
-"""The versions of each item, with the time for which each was valid."""
+"""The versions of each item: for how long each was valid, and which were taken back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.digests import fingerprint
+from lockstep.functions.times import seconds_between
 from lockstep.history.changes import main_changes
 from lockstep.model import CHANGE_ORDER, REPO_ITEM
 from lockstep.operators.ordered import AFTER, BEFORE, OrderedGroups
 from lockstep.sources.tables import ITEM_CHANGES
 from lockstep.storage.versions import job_store
 
+_ITEMS = OrderedGroups(REPO_ITEM, CHANGE_ORDER)
+
+
+def _change() -> Column:
+    return F.struct(*CHANGE_ORDER, "is_delete", "definition")
+
+
+def _same_outcome(one: Column, other: Column) -> Column:
+    """Whether two changes are both deletes, or both writes of one definition. False if either is missing."""
+    same = (one.is_delete == other.is_delete) & (one.is_delete | one.definition.eqNullSafe(other.definition))
+    return same.eqNullSafe(True)
+
+
+def _effective_changes(changes: DataFrame) -> DataFrame:
+    """The distinct changes on the main branch, without those that leave their item as the one before did."""
+    events = main_changes(changes).select(*REPO_ITEM, *CHANGE_ORDER, "is_delete", fingerprint("definition"))
+    events = _ITEMS.annotate(_ITEMS.split(events, DataFrame.distinct), previous=BEFORE.adjacent(_change()))
+    return events.where(~_same_outcome(_change(), F.col("previous"))).drop("previous")
+
 
 def build_history(changes: DataFrame) -> DataFrame:
     """One row per write on the main branch that changed its item, numbered and with its interval."""
-    items = OrderedGroups(REPO_ITEM, CHANGE_ORDER)
-    events = main_changes(changes).select(*REPO_ITEM, *CHANGE_ORDER, "is_delete", fingerprint("definition")).distinct()
-    is_write, previous = ~F.col("is_delete"), F.col("previous")
-    change = F.struct(*CHANGE_ORDER, "is_delete")
-
-    events = items.split(events)
-    events = items.annotate(events, previous=BEFORE.largest(change.withField("definition", F.col("definition"))))
-    repeats_write = previous.is_delete.eqNullSafe(False) & previous.definition.eqNullSafe(F.col("definition"))
-    events = events.where(~(is_write & repeats_write))
-    events = items.annotate(events, n_earlier=BEFORE.total(is_write), ending=AFTER.smallest(change))
-
-    ending = F.col("ending")
+    is_write, ending = ~F.col("is_delete"), F.col("ending")
+    events = _ITEMS.annotate(
+        _effective_changes(changes),
+        n_earlier=BEFORE.total(is_write),
+        ending=AFTER.adjacent(_change().dropFields("definition")),
+    )
     return events.where(is_write).select(
         *REPO_ITEM,
         (F.col("n_earlier") + 1).alias("version"),
@@ -35,8 +49,29 @@ def build_history(changes: DataFrame) -> DataFrame:
     )
 
 
+def find_reverts(changes: DataFrame) -> DataFrame:
+    """The edits and deletes on the main branch after which the next change restored the earlier definition."""
+    previous, following = F.col("previous"), F.col("following")
+    events = _ITEMS.annotate(
+        _effective_changes(changes), previous=BEFORE.adjacent(_change()), following=AFTER.adjacent(_change())
+    )
+    return events.where(_same_outcome(previous, following) & ~following.is_delete).select(
+        *REPO_ITEM,
+        "change_id",
+        "changed_at",
+        "is_delete",
+        following.change_id.alias("reverted_by"),
+        seconds_between(F.col("changed_at"), following.changed_at).cast("double").alias("seconds_to_revert"),
+    )
+
+
 def item_version_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the history of every item's versions on the main branch."""
     history = build_history(ITEM_CHANGES.load(spark, data_dir))
     store = job_store(spark, output_dir, "item_version_history")
     return store.commit(history=history).read("history")
+
+
+def reverted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the changes that were pushed to main, and so sent to production, only to be taken back."""
+    return find_reverts(ITEM_CHANGES.load(spark, data_dir))

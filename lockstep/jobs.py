@@ -14,12 +14,13 @@ from lockstep.history.branches import branch_preview
 from lockstep.history.churn import approx_item_churn
 from lockstep.history.compaction import compact_change_log
 from lockstep.history.drift import workspace_drift
-from lockstep.history.versions import item_version_history
+from lockstep.history.versions import item_version_history, reverted_changes
 from lockstep.plans.actions import key_violations, orphans, run_responses, sync_plan
 from lockstep.plans.checksums import approx_plan_size, sync_checksums
-from lockstep.plans.config_changes import config_diff
+from lockstep.plans.config_changes import config_diff, config_history
 from lockstep.plans.deletions import deletion_guard
 from lockstep.plans.dependencies import change_impact, publish_waves, safe_unpublish, unmet_dependencies
+from lockstep.plans.file_diffs import file_diff
 from lockstep.plans.incremental import incremental_plan
 from lockstep.plans.line_diffs import definition_diff
 from lockstep.plans.renames import rename_candidates
@@ -34,6 +35,7 @@ from lockstep.runs.reports import daily_run_report, outage_spells, push_lead_tim
 from lockstep.runs.responses import response_ingest
 from lockstep.runs.risk import run_failure_risk, score_with_stored_model
 from lockstep.sources.checkout import checkout_items
+from lockstep.sources.checkout_problems import checkout_check
 from lockstep.sources.configs import config_load
 from lockstep.sources.directory import scan_files
 from lockstep.sources.snapshot import snapshot_fingerprint
@@ -63,10 +65,12 @@ JOBS = {
         snapshot_fingerprint,
         scan_files,
         checkout_items,
+        checkout_check,
         config_load,
         # Checking and planning
         settings_check,
         config_diff,
+        config_history,
         resolve_targets,
         scope_filter,
         scope_coverage,
@@ -77,6 +81,7 @@ JOBS = {
         run_responses,
         incremental_plan,
         definition_diff,
+        file_diff,
         rename_candidates,
         publish_waves,
         change_impact,
@@ -88,6 +93,7 @@ JOBS = {
         # The change log
         compact_change_log,
         item_version_history,
+        reverted_changes,
         change_feed_audit,
         workspace_drift,
         branch_preview,

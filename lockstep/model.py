@@ -19,5 +19,6 @@ CONTENT = ("definition", "description")
 
 # Ids only break ties between equal times; on their own they say nothing about time.
 CHANGE_ORDER = ("changed_at", "change_id")
+REVISION_ORDER = ("committed_at", "revision_id")
 RUN_ORDER = ("started_at", "run_id")
 RESPONSE_ORDER = ("responded_at", "response_id")

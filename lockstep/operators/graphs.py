@@ -1,82 +1,102 @@
-"""Path lengths in directed graphs with cycles, by joins alone.
+"""Path lengths in many directed graphs of any size, cycles allowed.
 
-Edges are rows (`node`, `next`) of any orderable type. Both operators solve, for every node,
+Edges are rows (`node`, `next`) of whole numbers, texts or structs of them, and an expression of `node` names
+the graph that a row belongs to. Both operators solve, for every node,
 
     distance(node) = best over its edges of (length of the edge + distance(next))
 
-by contraction. In each pass an edge takes over the best distance known at its far end. If that end has no
-edges left, the edge is finished. If all edges from that end lead to one node, the edge jumps there, so a
-chain of n nodes takes about log2(n) passes. Finished nodes leave the working table, which is written to
-shared storage after every pass. No graph, however large, is gathered in one task.
+The graphs are counted first. Small ones are searched inside tasks, in one shuffle however deep they are.
+
+Large ones are contracted by joins. In each pass an edge takes over the best distance known at its far end. If
+that end has no edges left, the edge is finished. If all edges from that end lead to one node, the edge jumps
+there, so a chain of n nodes takes about log2(n) passes. Finished nodes leave the working table, which is written
+to shared storage after every pass. Once that table is small, it is searched like a small graph.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lockstep.operators.joins import lookup
-from lockstep.storage.scratch import scratch_folder, write_table
+from lockstep.operators.latest import aggregate_rows
+from lockstep.operators.skew import split_by_size
+from lockstep.operators.small_graphs import ENDLESS, Search, longest_distances, search_each, shortest_distances
+from lockstep.storage.scratch import materialize_and_measure, scratch_folder, write_table
 
-# Jumps around a cycle double in length without end. They are held at a length that no real path has.
-_ENDLESS = 2**60
+# No task is handed a graph of more rows than this.
+MAX_SMALL_GRAPH = 100_000
 
 
 @dataclass(frozen=True)
 class _Goal:
     """Whether the longest or the shortest path is wanted, and what counts as progress towards it."""
 
+    search: Search
     aggregate: Callable[[Column | str], Column]
     better: Callable[[Column, Column], Column]
     progressed: Callable[[Column], Column]
 
 
-def longest_paths(edges: DataFrame) -> DataFrame:
+_LONGEST = _Goal(longest_distances, F.max, F.greatest, lambda _: F.col("far.lowest").isNull())
+_SHORTEST = _Goal(shortest_distances, F.min, F.least, lambda distance: ~distance.eqNullSafe(F.col("distance")))
+
+
+def longest_paths(edges: DataFrame, graph: Column) -> DataFrame:
     """For every node on an edge, the `hops` of the longest path from it; null if it leads into a cycle."""
     links = edges.select("node", "next", F.struct(F.lit(1).cast("long").alias("hops")).alias("distance"))
-    links = _contract(links, _Goal(F.max, F.greatest, lambda _: F.col("far.lowest").isNull()))
-    endless = F.bool_or(F.col("in_last_pass") & F.col("next").isNotNull())
-    return links.groupBy("node").agg(F.when(~endless, F.zeroifnull(F.max("distance.hops")).cast("int")).alias("hops"))
+    hops = F.zeroifnull("distance.hops")
+    return _distances(links, graph, _LONGEST).select("node", F.when(hops < ENDLESS, hops).cast("int").alias("hops"))
 
 
-def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
+def nearest_goals(edges: DataFrame, goals: DataFrame, graph: Column) -> DataFrame:
     """For every node with a path to some `node` of `goals`, the fewest `hops` and the least `goal` that near."""
     arrived = F.struct(F.lit(0).cast("long").alias("hops"), F.col("node").alias("goal"))
     links = edges.select("node", "next").unionByName(
         goals.select("node", arrived.alias("distance")), allowMissingColumns=True
     )
-    links = _contract(links, _Goal(F.min, F.least, lambda distance: ~distance.eqNullSafe(F.col("distance"))))
-    nearest = links.where(F.col("distance").isNotNull()).groupBy("node").agg(F.min("distance").alias("distance"))
+    nearest = _distances(links, graph, _SHORTEST).where(F.col("distance").isNotNull())
     return nearest.select("node", F.col("distance.hops").cast("int").alias("hops"), "distance.goal")
 
 
-def _contract(links: DataFrame, goal: _Goal) -> DataFrame:
-    """Make passes until one brings no progress, and return the rows of all passes.
+def _distances(links: DataFrame, graph: Column, goal: _Goal) -> DataFrame:
+    """The best `distance` of each `node`. A link is an edge with its `length`, a distance of its node, or both."""
+    links = links.withColumn("length", F.when(F.col("next").isNotNull(), F.lit(1).cast("long")))
+    links, n_links = materialize_and_measure(links, F.count("*"))
+    if n_links <= MAX_SMALL_GRAPH:
+        return search_each(links, graph, goal.search)
+    small, large = split_by_size(links.withColumn("graph", graph), ["graph"], MAX_SMALL_GRAPH)
+    searched = search_each(small, graph, goal.search)
+    return searched if large is None else searched.unionByName(_contract(large.drop("graph"), graph, goal))
+
 
-    A row is an edge with its `length`, a `distance` known for its node, or both.
-    """
+def _contract(links: DataFrame, graph: Column, goal: _Goal) -> DataFrame:
+    """Make passes until little is left or one brings no progress, and take the best distances of them all."""
     spark, folder, paths = links.sparkSession, scratch_folder(links.sparkSession), []
-    is_edge = F.col("next").isNotNull()
-    links = links.withColumns({"length": F.when(is_edge, F.lit(1).cast("long")), "progressed": F.lit(True)})
-    advance = _one_pass(goal)
-    for number in count():
+    is_edge, advance = F.col("next").isNotNull(), _one_pass(goal)
+    go_on = (F.bool_or("progressed") & F.bool_or(is_edge)).alias("go_on")
+    links, rest = links.withColumn("progressed", F.lit(True)), None
+    while rest is None:
         seen = Observation()
-        links = links.observe(seen, (F.bool_or("progressed") & F.bool_or(is_edge)).alias("go_on"))
-        paths.append(f"{folder}/{number}")
-        links = write_table(links.drop("progressed").withColumn("pass", F.lit(number)), paths[-1])
-        if not seen.get["go_on"]:
-            passes = spark.read.schema(links.schema).parquet(*paths)
-            return passes.withColumn("in_last_pass", F.col("pass") == number)
-        links = advance(links)
+        paths.append(f"{folder}/{len(paths)}")
+        links = write_table(links.observe(seen, go_on, F.count("*").alias("n_links")).drop("progressed"), paths[-1])
+        if seen.get["n_links"] <= MAX_SMALL_GRAPH:
+            rest = search_each(links, graph, goal.search)
+        elif seen.get["go_on"]:
+            links = advance(links)
+        else:
+            rest = links.where(is_edge).withColumn("distance", F.col("distance").withField("hops", F.lit(ENDLESS)))
+    found = spark.read.schema(links.schema).parquet(*paths).unionByName(rest, allowMissingColumns=True)
+    return aggregate_rows(found, ["node"], goal.aggregate("distance").alias("distance"))
 
 
 def _one_pass(goal: _Goal) -> Callable[[DataFrame], DataFrame]:
     """The step from one working table to the next."""
 
     def beyond_edge(hops: Column) -> Column:
-        return F.least(F.col("length") + hops, F.lit(_ENDLESS))
+        # Jumps around a cycle would double in length without end.
+        return F.least(F.col("length") + hops, F.lit(ENDLESS))
 
     summary = F.struct(
         goal.aggregate("distance").alias("distance"),
@@ -105,7 +125,7 @@ def _one_pass(goal: _Goal) -> Callable[[DataFrame], DataFrame]:
     rows_of_edge = F.when(finished, F.array(moved_edge, far_distance)).otherwise(F.array(moved_edge))
 
     def advance(links: DataFrame) -> DataFrame:
-        ends = links.groupBy("node").agg(summary.alias("far")).withColumnRenamed("node", "next")
+        ends = aggregate_rows(links, ["node"], summary.alias("far")).withColumnRenamed("node", "next")
         edges = lookup(links.where(F.col("next").isNotNull()), ends, ["next"], "left")
         unfinished = ends.where(~finished).select(F.inline(F.array(far_distance)))
         return edges.select(F.inline(rows_of_edge)).unionByName(unfinished)

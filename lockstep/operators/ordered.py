@@ -1,65 +1,74 @@
 """Exact running aggregates over ordered groups of any size.
 
 A window partitioned by repository sorts all rows of the largest repository in one task. So the sizes of the
-groups are checked first. If one is too large, the rows are cut into equal chunks by range, and that group
-spans many. The window then runs within each chunk, and a small table carries the totals of a group's other
-chunks across.
+groups are checked first. If some are too large, they are cut by range into chunks of a task's size. The
+window then runs within each chunk, and a small table carries the totals of a group's other chunks across.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lockstep.operators.joins import lookup
+from lockstep.operators.skew import hot_keys, n_tasks
 from lockstep.storage.scratch import materialize
 
 CHUNK = "_chunk"
+_IS_HOT = "_is_hot"
 
-# A group of up to this many rows is never worth cutting.
-MAX_UNCUT_ROWS = 50_000
-
-# Group sizes are estimated from this share of the rows. They choose the plan and never change the result.
-_SAMPLE_SHARE = 0.001
+# Spark sorts fast only by the first column, so a hash that tells the groups apart goes in front of their keys.
+_KEY_HASH = "_key_hash"
 
 
 @dataclass(frozen=True)
 class Running:
     """An aggregate over the rows on one side of a row, whose results for two stretches can be merged."""
 
-    direction: Callable[[str], Column]
+    before: bool
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
-    def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
-        """The aggregate of `value` over the rows of the partition that lie on this side of a row."""
-        passed = Window.partitionBy(*partition).orderBy(*map(self.direction, order))
+    def over(self, value: Column, groups: WindowSpec, order: Sequence[str]) -> Column:
+        """The aggregate of `value` over the rows of the group that lie on this side of a row."""
+        passed = groups.orderBy(*map(F.asc if self.before else F.desc, order))
         so_far = self.aggregate(value).over(passed.rowsBetween(Window.unboundedPreceding, -1))
         return self.merge(so_far, F.lit(None))
 
 
+class _Adjacent(Running):
+    """Looks at the neighbouring row only, so both sides are served by one ascending sort."""
+
+    def over(self, value: Column, groups: WindowSpec, order: Sequence[str]) -> Column:
+        return (F.lag if self.before else F.lead)(value).over(groups.orderBy(*order))
+
+
 @dataclass(frozen=True)
 class Side:
     """The rows of a group that lie strictly on one side of a row: `BEFORE` or `AFTER` it."""
 
-    direction: Callable[[str], Column]
+    before: bool
 
     def total(self, value: Column) -> Running:
         """The sum of whole numbers, or the count of true values; 0 over no rows."""
-        return Running(self.direction, value.cast("long"), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+        return Running(self.before, value.cast("long"), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
     def smallest(self, value: Column) -> Running:
         """The least non-null value. For a struct that starts with the order columns, that is the first row."""
-        return Running(self.direction, value, F.min, F.least)
+        return Running(self.before, value, F.min, F.least)
 
     def largest(self, value: Column) -> Running:
         """The greatest non-null value. For a struct that starts with the order columns, that is the last row."""
-        return Running(self.direction, value, F.max, F.greatest)
+        return Running(self.before, value, F.max, F.greatest)
+
+    def adjacent(self, value: Column) -> Running:
+        """The value of the neighbouring row. It must never be null, and must rise with the order."""
+        return _Adjacent(self.before, value, F.max if self.before else F.min, F.coalesce)
 
 
-BEFORE, AFTER = Side(F.asc), Side(F.desc)
+BEFORE, AFTER = Side(before=True), Side(before=False)
 
 
 @dataclass(frozen=True)
@@ -72,28 +81,21 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
 
-    def has_hot_group(self, rows: DataFrame) -> bool:
-        """Whether some group is large, and larger than a task's even share of the rows."""
-        # Unlike `sample`, a filter on a hash moves below a `distinct`, so only keys and order are read.
-        sampled = F.xxhash64(*self.keys, *self.order).between(0, int(2**64 * _SAMPLE_SHARE))
-        sizes = rows.where(sampled).groupBy(*self.keys).agg((F.count("*") / _SAMPLE_SHARE).alias("size"))
-        too_large = F.greatest(F.lit(MAX_UNCUT_ROWS), F.sum("size") / _n_tasks(rows))
-        return bool(sizes.agg(F.max("size") > too_large).first()[0])
-
-    def split(self, rows: DataFrame) -> DataFrame:
-        """If a group is hot, add the column `CHUNK`, which rises with keys and order, with a task for each chunk.
+    def split(self, rows: DataFrame, merge_ties: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Share the groups among tasks. If any is hot, add the column `CHUNK`, which rises with keys and order.
 
-        Spark samples the bounds of the ranges anew on every evaluation, so the numbered rows are stored.
+        Where `order` has ties, `merge_ties` must make one row of them, as `DataFrame.distinct` does of copies.
+        Unless a group is hot, that costs no shuffle of its own.
         """
-        if not self.has_hot_group(rows):
-            return rows
-        ranges = rows.repartitionByRange(*self.keys, *self.order).withColumn(CHUNK, F.spark_partition_id())
-        return materialize(ranges).repartitionById(_n_tasks(rows), CHUNK)
+        hot = hot_keys(rows, self.keys)
+        shared = merge_ties(rows.repartition(*self.keys)) if hot is None else self._cut(merge_ties(rows), hot)
+        return shared.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
 
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates as columns."""
-        partition = [CHUNK, *self.keys] if CHUNK in rows.columns else self.keys
-        within = {name: running.over(running.value, partition, self.order) for name, running in columns.items()}
+        partition = [CHUNK, _IS_HOT, *self.keys] if CHUNK in rows.columns else self.keys
+        groups = Window.partitionBy(_KEY_HASH, *partition)
+        within = {name: running.over(running.value, groups, self.order) for name, running in columns.items()}
         if CHUNK not in rows.columns:
             return rows.withColumns(within)
 
@@ -102,30 +104,29 @@ class OrderedGroups:
         rows = lookup(rows.withColumns(within), F.broadcast(self._across_chunks(rows, carried)), partition, "left")
         return rows.withColumns(merged).drop(*carried)
 
-    def _across_chunks(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """The aggregates over a group's other chunks.
+    def _cut(self, rows: DataFrame, hot: DataFrame) -> DataFrame:
+        """Give each task one range of the rows. Only hot groups can reach into several."""
+        marked = lookup(rows, F.broadcast(hot.withColumn(_IS_HOT, F.lit(True))), self.keys, "left")
+        order_if_hot = (F.when(F.col(_IS_HOT), F.col(name)) for name in self.order)
+        ranges = marked.repartitionByRange(n_tasks(rows), *self.keys, *order_if_hot)
+        # Spark samples the bounds of the ranges anew on every evaluation, so the numbered rows are stored.
+        return materialize(ranges.withColumn(CHUNK, F.spark_partition_id())).repartitionById(n_tasks(rows), CHUNK)
 
-        Only the first and the last group of a chunk can have others, so this is at most two rows per task.
-        """
-        totals = F.struct(*self.keys, *columns)
+    def _across_chunks(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """For each chunk of each hot group, the aggregates over its other chunks: under two rows per task."""
+        groups = Window.partitionBy(*self.keys)
         return (
-            rows.groupBy(CHUNK, *self.keys)
+            rows.where(_IS_HOT)
+            .groupBy(CHUNK, _IS_HOT, *self.keys)
             .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
-            .groupBy(CHUNK)
-            .agg(F.array_distinct(F.array(F.min(totals), F.max(totals))).alias("_ends"))
-            .select(CHUNK, F.inline("_ends"))
-            .withColumns({name: running.over(F.col(name), self.keys, [CHUNK]) for name, running in columns.items()})
+            .withColumns({name: running.over(F.col(name), groups, [CHUNK]) for name, running in columns.items()})
         )
 
 
-def _n_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The `median` of each group's non-null values, without holding a group's values in one task."""
+    """The `median` of each group's non-null values, without holding a hot group's values in one task."""
     groups, n_equal = OrderedGroups(keys, [value]), F.col("count")
-    counts = groups.split(rows.dropna(subset=[value]).groupBy(*keys, value).count())
+    counts = groups.split(rows.dropna(subset=[value]), lambda values: values.groupBy(*keys, value).count())
     counts = groups.annotate(counts, n_below=BEFORE.total(n_equal), n_above=AFTER.total(n_equal))
     # One or two values have no more than half of the group on either side of them.
     middle = counts.where(F.abs(F.col("n_below") - F.col("n_above")) <= n_equal)

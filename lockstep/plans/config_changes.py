@@ -1,10 +1,11 @@
-"""What a proposed config file would change in the settings in force."""
+"""What config files change: against the settings in force, and from one revision to the next."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.model import DEPLOYMENT
+from lockstep.model import REVISION_ORDER
 from lockstep.operators.joins import lookup
+from lockstep.operators.ordered import AFTER, OrderedGroups
 from lockstep.plans.settings import SETTING_COLUMNS
 from lockstep.sources.configs import newest_revisions, parse_revisions
 from lockstep.sources.tables import CONFIG_REVISIONS, DEPLOY_SETTINGS
@@ -18,17 +19,14 @@ def _as_texts() -> Column:
     return F.struct(*(text.alias(name) for name, text in texts.items()))
 
 
-def diff_settings(revisions: DataFrame, settings: DataFrame) -> DataFrame:
-    """One row per repository, environment and setting that its newest revision, if well-formed, changes."""
-    parsed = parse_revisions(newest_revisions(revisions))
-    sound = materialize(parsed.drop("config_text")).where(F.col("error").isNull())
-    proposed = sound.select("repo_id", "revision_id", F.inline("entries"))
-    in_force = lookup(settings, sound.select("repo_id", "revision_id"), ["repo_id"])
+def _well_formed(revisions: DataFrame) -> DataFrame:
+    return materialize(parse_revisions(revisions).drop("config_text")).where(F.col("error").isNull())
 
-    key = [*DEPLOYMENT, "revision_id"]
-    paired = in_force.select(*key, _as_texts().alias("old")).join(
-        proposed.select(*key, _as_texts().alias("new")), key, "full"
-    )
+
+def _edits(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key and setting whose text differs between two tables of settings."""
+    texts = _as_texts()
+    paired = before.select(*key, texts.alias("old")).join(after.select(*key, texts.alias("new")), key, "full")
     old, new = F.col("old"), F.col("new")
     edits = [
         F.struct(F.lit(name).alias("setting"), old[name].alias("old_value"), new[name].alias("new_value"))
@@ -36,12 +34,34 @@ def diff_settings(revisions: DataFrame, settings: DataFrame) -> DataFrame:
     ]
     enables_delete = (F.col("setting") == "unpublish_skip") & F.col("new_value").eqNullSafe("false")
     return (
-        paired.select("repo_id", "revision_id", "environment", F.inline(F.array(*edits)))
+        paired.select(*key, F.inline(F.array(*edits)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .withColumn("enables_delete", enables_delete)
     )
 
 
+def diff_settings(revisions: DataFrame, settings: DataFrame) -> DataFrame:
+    """One row per repository, environment and setting that its newest revision, if well-formed, changes."""
+    sound = _well_formed(newest_revisions(revisions))
+    proposed = sound.select("repo_id", "revision_id", F.inline("entries"))
+    in_force = lookup(settings, sound.select("repo_id", "revision_id"), ["repo_id"])
+    return _edits(in_force, proposed, ["repo_id", "revision_id", "environment"])
+
+
+def trace_settings(revisions: DataFrame) -> DataFrame:
+    """What each well-formed revision changes against the well-formed one before it. The first sets everything."""
+    sound, history = _well_formed(revisions), OrderedGroups(["repo_id"], REVISION_ORDER)
+    linked = history.annotate(history.split(sound), successor=AFTER.adjacent(F.struct(*REVISION_ORDER)))
+    before = linked.where(F.col("successor").isNotNull()).select("repo_id", "successor.*", F.inline("entries"))
+    after = sound.select("repo_id", *REVISION_ORDER, F.inline("entries"))
+    return _edits(before, after, ["repo_id", "revision_id", "committed_at", "environment"])
+
+
 def config_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each repository's newest config would change, and flag edits that switch deletion on."""
     return diff_settings(CONFIG_REVISIONS.load(spark, data_dir), DEPLOY_SETTINGS.load(spark, data_dir))
+
+
+def config_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every edit to a setting in order of commits, to find when a target moved or deletion was switched on."""
+    return trace_settings(CONFIG_REVISIONS.load(spark, data_dir))

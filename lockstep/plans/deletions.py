@@ -5,30 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.model import DEPLOYMENT, ITEM
-from lockstep.plans.scope import load_sides, named, source_side, target_side
+from lockstep.functions.scope import type_in_scope
+from lockstep.model import DEPLOYMENT, ITEM, WORKSPACE_ITEM
+from lockstep.operators.joins import lookup
+from lockstep.plans.scope import load_sides, named, source_side
 
 
 def find_mass_deletions(deployments: DataFrame, source: DataFrame, listing: DataFrame, max_share: float) -> DataFrame:
     """The deployments whose orphans are more than `max_share` of their distinct deployed items in scope.
 
     `armed` is true where unpublishing is on already. An `n_source` of 0 points to a mistyped directory.
+    A workspace is counted once, however many deployments name it.
     """
     deployment = [*DEPLOYMENT, "workspace_id", "unpublish_skip"]
-    in_source, deployed = F.col("in_source"), F.col("deployed")
-    sides = (
-        source_side(deployments, named(source))
-        .select(*deployment, *ITEM, F.lit(True).alias("in_source"))
-        .union(target_side(deployments, named(listing)).select(*deployment, *ITEM, F.lit(False)))
-    )
+    held = named(listing).select(*WORKSPACE_ITEM, F.lit(True).alias("held")).distinct()
+    wanted = source_side(deployments, named(source)).select(*deployment, *ITEM).distinct()
+    shelves = lookup(held.groupBy("workspace_id", "item_type").count(), deployments, ["workspace_id"])
     return (
-        sides.groupBy(*deployment, *ITEM)
-        .agg(F.bool_or(in_source).alias("in_source"), F.bool_or(~in_source).alias("deployed"))
+        lookup(wanted, held, WORKSPACE_ITEM, "left")
+        .unionByName(shelves.where(type_in_scope()).select(*deployment, "count"), allowMissingColumns=True)
         .groupBy(*deployment)
         .agg(
-            F.count_if(in_source).alias("n_source"),
-            F.count_if(deployed).alias("n_deployed"),
-            F.count_if(~in_source).alias("n_orphans"),
+            F.count("item_name").alias("n_source"),
+            F.sum("count").alias("n_deployed"),
+            (F.sum("count") - F.count("held")).alias("n_orphans"),
         )
         .withColumns({"orphan_share": F.try_divide("n_orphans", "n_deployed"), "armed": ~F.col("unpublish_skip")})
         .where(F.col("orphan_share") > max_share)

@@ -27,18 +27,19 @@ def dependency_entries(items: DataFrame, owner: str) -> DataFrame:
 
 def assign_waves(items: DataFrame) -> DataFrame:
     """Give each item of each repository a `wave` after those of all it needs; null behind a cycle."""
-    nodes = named(items).select(F.struct(*REPO_ITEM).alias("node")).distinct()
-    present = nodes.select(F.col("node").alias("next"), F.lit(True).alias("found"))
+    nodes = named(items).select(F.struct(*REPO_ITEM).alias("node"))
+    present = nodes.select(F.col("node").alias("next"), F.lit(True).alias("found")).distinct()
     entries = materialize(lookup(dependency_entries(items, "repo_id").distinct(), present, ["next"], "left"))
-    counts = entries.groupBy("node").agg(
-        F.count("found").alias("n_needs"), F.count_if(F.col("found").isNull()).alias("n_missing")
-    )
+    depths = longest_paths(entries.where("found"), F.col("node.repo_id"))
     return (
-        nodes.join(counts, "node", "left")
-        .join(longest_paths(entries.where("found")), "node", "left")
-        .fillna(0, ["n_needs", "n_missing"])
-        .withColumn("wave", F.when(F.col("n_needs") == 0, 0).otherwise(F.col("hops")))
-        .select("node.*", "wave", "n_needs", "n_missing")
+        nodes.unionByName(entries.select("node", F.col("found").isNotNull().alias("found")), allowMissingColumns=True)
+        .unionByName(depths, allowMissingColumns=True)
+        .groupBy(*(f"node.{name}" for name in REPO_ITEM))
+        .agg(
+            F.when(F.count_if("found") == 0, 0).otherwise(F.max("hops")).alias("wave"),
+            F.count_if("found").alias("n_needs"),
+            F.count_if(~F.col("found")).alias("n_missing"),
+        )
     )
 
 
@@ -48,7 +49,7 @@ def trace_impact(deployments: DataFrame, source: DataFrame, listing: DataFrame)
     deployed = listing.select(*WORKSPACE_ITEM, fingerprint("definition")).distinct()
     wanted = source_side(deployments, named(source), fingerprint("definition"))
     changed = lookup(wanted, deployed, content, "left_anti").select(F.struct(*REPO_ITEM).alias("node"))
-    return nearest_goals(dependency_entries(source, "repo_id").distinct(), changed).select(
+    return nearest_goals(dependency_entries(source, "repo_id"), changed, F.col("node.repo_id")).select(
         "node.*", "hops", F.col("goal.item_type").alias("cause_type"), F.col("goal.item_name").alias("cause_name")
     )
 
@@ -66,9 +67,8 @@ def find_removable(deployments: DataFrame, source: DataFrame, listing: DataFrame
     needed_by = needs.select(F.col("orphan").alias("node"), needer.alias("next"))
     nodes = left_over.select(F.col("orphan").alias("node"))
     staying = lookup(needed_by.select(F.col("next").alias("node")), nodes, ["node"], "left_anti")
-    return nodes.join(nearest_goals(needed_by, staying), "node", "left").select(
-        "node.*", F.col("hops").isNull().alias("removable"), "hops"
-    )
+    needed = nearest_goals(needed_by, staying, F.xxhash64("node.repo_id", "node.environment"))
+    return nodes.join(needed, "node", "left").select("node.*", F.col("hops").isNull().alias("removable"), "hops")
 
 
 def find_unmet_needs(deployments: DataFrame, source: DataFrame, listing: DataFrame) -> DataFrame:

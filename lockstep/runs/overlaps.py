@@ -27,19 +27,19 @@ def _starts_and_finishes(runs: DataFrame, *columns: str) -> DataFrame:
 def count_overlaps(runs: DataFrame) -> DataFrame:
     """Count, for each run, the others on its `workspace_id` that it overlaps, without forming pairs.
 
-    They are the other runs that started before it finished, less those that had finished when it started.
+    They are the other runs that finish after its start, less those that start only after its finish.
     """
     sweep, is_start = OrderedGroups(["workspace_id"], _SWEEP_ORDER), F.col("is_start")
     events = sweep.annotate(
         sweep.split(_starts_and_finishes(runs, "workspace_id")),
-        n_started=BEFORE.total(is_start),
-        n_finished=BEFORE.total(~is_start),
+        n_to_start=AFTER.total(is_start),
+        n_to_finish=AFTER.total(~is_start),
         next_finish=AFTER.smallest(F.when(is_start, F.col("finished_at"))),
     )
     return (
         events.groupBy("run_id", "workspace_id")
         .agg(
-            F.sum(F.when(is_start, -F.col("n_finished")).otherwise(F.col("n_started") - 1)).alias("n_overlaps"),
+            F.sum(F.when(is_start, F.col("n_to_finish") - 1).otherwise(-F.col("n_to_start"))).alias("n_overlaps"),
             (F.count_if(is_start & (F.col("next_finish") < F.col("finished_at"))) > 0).alias("overtaken"),
         )
         .where(F.col("n_overlaps") > 0)
@@ -51,7 +51,7 @@ def measure_agent_load(runs: DataFrame) -> DataFrame:
     sweep, is_start, n_running = OrderedGroups(["agent"], _SWEEP_ORDER), F.col("is_start"), F.col("n_running")
     step = F.when(is_start, 1).otherwise(-1)
     events = sweep.split(_starts_and_finishes(runs.dropna(subset=["agent"]), "agent"))
-    events = sweep.annotate(events, n_running=BEFORE.total(step), until=AFTER.smallest(F.col("at")))
+    events = sweep.annotate(events, n_running=BEFORE.total(step), until=AFTER.adjacent(F.col("at")))
 
     def seconds_while(condition: Column) -> Column:
         return F.sum(F.when(condition, seconds_between(F.col("at"), F.col("until"))).otherwise(0)).cast("double")

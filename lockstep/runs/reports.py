@@ -42,7 +42,7 @@ def measure_lead_times(pushes: DataFrame, runs: DataFrame) -> DataFrame:
     """
     pushed = pushes.select(
         "repo_id", F.col("pushed_at").alias("at"), F.lit(False).alias("is_run"), F.col("push_id").alias("id")
-    ).distinct()
+    )
     carries = run_succeeded() & F.col("finished_at").isNotNull()
     started = runs.select(
         "repo_id",
@@ -52,7 +52,7 @@ def measure_lead_times(pushes: DataFrame, runs: DataFrame) -> DataFrame:
         F.when(carries, F.struct(*RUN_ORDER, "finished_at", "push_id")).alias("run"),
     )
     timeline = OrderedGroups(["repo_id"], ["at", "is_run", "id"])
-    events = timeline.split(pushed.unionByName(started, allowMissingColumns=True))
+    events = timeline.split(pushed.unionByName(started, allowMissingColumns=True), DataFrame.distinct)
     carrier = F.col("carrier")
     return (
         timeline.annotate(events, carrier=AFTER.smallest(F.col("run")))

@@ -28,13 +28,13 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     is_object = body.rlike(r"^\s*\{") & (F.try_variant_get("_pair", "$[1]", "string") == seal)
     kind = F.when(body.isNull() | (body == ""), "empty").when(is_object, "parsed").otherwise("malformed")
 
-    def member(path: str, json_type: str) -> Column:
-        value = F.try_variant_get("_pair", f"$[0].{path}", "variant")
-        usable = (F.col("body_kind") == "parsed") & (F.schema_of_variant(value) == json_type)
-        return F.when(usable, value.try_cast(json_type))
-
-    typed = {name: member(*place) for name, place in _MEMBERS.items()}
-    return responses.withColumn("_pair", pair).withColumn("body_kind", kind).withColumns(typed).drop("_pair")
+    parsed = F.col("body_kind") == "parsed"
+    found, typed = {}, {}
+    for name, (path, json_type) in _MEMBERS.items():
+        found[name] = F.when(parsed, F.try_variant_get("_pair", f"$[0].{path}", "variant"))
+        typed[name] = F.when(F.schema_of_variant(name) == json_type, F.col(name).try_cast(json_type))
+    judged = responses.withColumn("_pair", pair).withColumn("body_kind", kind)
+    return judged.withColumns(found).withColumns(typed).drop("_pair")
 
 
 def response_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -14,10 +14,21 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A side that is measured to fit is hashed, which spares the other side its sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Batches and passes repeat their plans. With one class loader and room to keep it, code is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
+# Parquet grows severalfold once it is read, so this much input makes a shuffle task of a few hundred megabytes.
+_INPUT_BYTES_PER_TASK = 64 << 20
+_MAX_SHUFFLE_TASKS = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
@@ -25,6 +36,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle tasks to the input, unless someone has set it. Spark merges those left small."""
+    if spark.conf.get(SHUFFLE_TASKS, None) is None:
+        by_size = min(input_bytes // _INPUT_BYTES_PER_TASK, _MAX_SHUFFLE_TASKS)
+        spark.conf.set(SHUFFLE_TASKS, max(by_size, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a block, then put back what was there."""

@@ -15,9 +15,10 @@ from lockstep.errors import InputError
 from lockstep.functions.digests import sha256
 from lockstep.functions.scope import WHOLE_REPOSITORY
 from lockstep.model import ITEM
-from lockstep.operators.joins import lookup
+from lockstep.operators.latest import aggregate_rows
+from lockstep.operators.skew import split_by_size
 from lockstep.sources.tables import ITEM_TYPES, REPO_FILES
-from lockstep.storage.scratch import materialize_and_measure
+from lockstep.storage.scratch import materialize
 
 ITEM_FOLDER = ("repo_id", "item_path")
 
@@ -38,53 +39,56 @@ def known_types(item_types: DataFrame) -> list[str]:
     return [row.item_type for row in rows]
 
 
+def type_pattern(types: Sequence[str]) -> str:
+    """A regular expression for any of the types that can end a folder's name."""
+    return "|".join(re.escape(name) for name in types if "/" not in name) or "(?!)"
+
+
 def item_files(files: DataFrame, types: Sequence[str]) -> DataFrame:
-    """The files that lie in an item, each assigned to the outermost item folder of its path.
+    """The files that lie in an item, with the outermost item folder (`item_path`) and the `file_path` within it."""
+    # There is one match or none. Exploding drops the other files, where a filter would run the pattern twice.
+    outermost = F.explode(F.regexp_extract_all("path", F.lit(rf"(?s)^(.*?[^/]\.(?:{type_pattern(types)}))/"), 1))
+    files = files.withColumn("item_path", outermost)
+    return files.withColumn("file_path", F.substr("path", F.length("item_path") + 2))
 
-    Adds `item_path`, `item_type`, `item_name`, the `folder` that holds the item and the `file_path` within it.
-    """
-    any_type = "|".join(re.escape(name) for name in types if "/" not in name) or "(?!)"
+
+def name_items(rows: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Add what `item_path` says: `item_type`, `item_name` and the `folder` that holds the item."""
     item_path, own_name = F.col("item_path"), F.substring_index("item_path", "/", -1)
     parent = F.left(item_path, F.length(item_path) - F.length(own_name) - 1)
-    return (
-        files.withColumn("item_path", F.regexp_extract("path", rf"(?s)^(.*?[^/]\.(?:{any_type}))/", 1))
-        .where(item_path != "")
-        .withColumn("item_type", F.regexp_extract(own_name, rf"(?s)^.+?\.({any_type})\z", 1))
-        .withColumns(
-            {
-                "item_name": F.left(own_name, F.length(own_name) - F.length("item_type") - 1),
-                "folder": F.when(item_path.contains("/"), parent).otherwise(WHOLE_REPOSITORY),
-                "file_path": F.substr("path", F.length(item_path) + 2),
-            }
-        )
+    item_type = F.regexp_extract(own_name, rf"(?s)^.+?\.({type_pattern(types)})\z", 1)
+    return rows.withColumn("item_type", item_type).withColumns(
+        {
+            "item_name": F.left(own_name, F.length(own_name) - F.length("item_type") - 1),
+            "folder": F.when(item_path.contains("/"), parent).otherwise(WHOLE_REPOSITORY),
+        }
     )
 
 
-def assemble_items(files: DataFrame, max_gathered_files: int = MAX_GATHERED_FILES) -> DataFrame:
-    """One row per item folder of `item_files`, with its sizes and a digest over all its files.
+def assemble_items(files: DataFrame, types: Sequence[str], max_gathered_files: int = MAX_GATHERED_FILES) -> DataFrame:
+    """One row per item folder of the checkouts, with its sizes and a digest over all its files.
 
     The digest covers one line per file, `PATH:HASH`, in path order. Contents are hashed where they are
     read, so only these lines are shuffled.
     """
-    key = [*ITEM_FOLDER, *ITEM]
     line = F.concat_ws("", "file_path", F.lit(":"), sha256("content"), F.lit("\n")).alias("line")
-    lines = files.select(*key, "file_path", "modified_at", F.octet_length("content").alias("n_bytes"), line)
-    digest = sha256(_joined_lines()).alias("digest")
-    sizes = [
-        F.count("*").alias("n_files"),
-        F.count_if(F.col("n_bytes").isNull()).alias("n_unreadable"),
-        F.sum(F.zeroifnull("n_bytes")).alias("n_bytes"),
-        F.max("modified_at").alias("modified_at"),
-    ]
-    oversized = files.groupBy(*ITEM_FOLDER).count().where(F.col("count") > max_gathered_files)
-    oversized, n_oversized = materialize_and_measure(oversized, F.count("*"))
-    if not n_oversized:
-        return lines.groupBy(*key).agg(*sizes, digest)
-
-    ordinary = lookup(lines, oversized, ITEM_FOLDER, "left_anti").groupBy(*key).agg(*sizes, digest)
-    long_lists = lookup(lines, oversized, ITEM_FOLDER, "left_semi")
-    digests = _digest_in_blocks(long_lists, max_gathered_files)
-    return ordinary.unionByName(long_lists.groupBy(*key).agg(*sizes).join(digests, list(ITEM_FOLDER)))
+    n_bytes = F.octet_length("content").alias("n_bytes")
+    lines = item_files(files, types).select(*ITEM_FOLDER, "file_path", "modified_at", n_bytes, line)
+    sizes = {
+        "n_files": F.count("*"),
+        "n_unreadable": F.count_if(F.col("n_bytes").isNull()),
+        "n_bytes": F.sum(F.zeroifnull("n_bytes")),
+        "modified_at": F.max("modified_at"),
+    }
+    totals = [size.alias(name) for name, size in sizes.items()]
+
+    short_lists, long_lists = split_by_size(lines, ITEM_FOLDER, max_gathered_files)
+    items = aggregate_rows(short_lists, ITEM_FOLDER, *totals, sha256(_joined_lines()).alias("digest"))
+    if long_lists is not None:
+        long_lists = materialize(long_lists)
+        digests = _digest_in_blocks(long_lists, max_gathered_files)
+        items = items.unionByName(long_lists.groupBy(*ITEM_FOLDER).agg(*totals).join(digests, list(ITEM_FOLDER)))
+    return name_items(items, types).select(*ITEM_FOLDER, *ITEM, *sizes, "digest")
 
 
 def _joined_lines() -> Column:
@@ -120,5 +124,4 @@ def _digest_sorted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def checkout_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the files of each checkout into items, with a digest that changes when any file does."""
-    types = known_types(ITEM_TYPES.load(spark, data_dir))
-    return assemble_items(item_files(REPO_FILES.load(spark, data_dir), types))
+    return assemble_items(REPO_FILES.load(spark, data_dir), known_types(ITEM_TYPES.load(spark, data_dir)))

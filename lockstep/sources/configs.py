@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from lockstep.model import REVISION_ORDER
 from lockstep.operators.latest import latest_per_key
 from lockstep.sources.config_text import SETTINGS, ConfigReader, require_yaml
 from lockstep.sources.tables import CONFIG_REVISIONS
@@ -36,7 +37,7 @@ def _read_configs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def newest_revisions(revisions: DataFrame) -> DataFrame:
     """Each repository's latest config revision."""
-    return latest_per_key(revisions, ["repo_id"], ["committed_at", "revision_id"])
+    return latest_per_key(revisions, ["repo_id"], REVISION_ORDER)
 
 
 def parse_revisions(revisions: DataFrame) -> DataFrame:

@@ -46,6 +46,12 @@ def file_stamp(spark: SparkSession, path: str) -> str | None:
     return f"{status.getLen()}-{status.getModificationTime()}" if status.isFile() else None
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if nothing is there."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength() if file_system.exists(hadoop_path) else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI on the file system that Spark would read it from."""
     file_system, hadoop_path = _resolve(spark, path)

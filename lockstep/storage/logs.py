@@ -113,6 +113,10 @@ class KeyedLog(BatchLog):
             rows = latest_per_key(rows, self.keys, [*self.order, _LAYER])
         return rows.where(~F.col(REMOVED)).select(*self.columns)
 
+    def written_keys(self) -> DataFrame:
+        """The keys of all layers, with repeats. Unlike `read`, this merges nothing and opens no other column."""
+        return self._scan(self.layers(), None).select(*self.keys)
+
     def upsert(self, rows: DataFrame) -> None:
         """Write those rows that the table does not hold already. If there are none, it stays as it is."""
         if not self.layers():

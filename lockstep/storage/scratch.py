@@ -55,9 +55,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] | None = None) -> D
     return write_table(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
-def materialize_and_measure(
-    rows: DataFrame, aggregate: Column, partition_by: Sequence[str] | None = None
-) -> tuple[DataFrame, Any]:
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """`materialize`, and the value of one aggregate over the rows, taken while they are written."""
     seen = Observation()
-    return materialize(rows.observe(seen, aggregate.alias("value")), partition_by), seen.get["value"]
+    return materialize(rows.observe(seen, aggregate.alias("value"))), seen.get["value"]

@@ -13,7 +13,7 @@ from lockstep.plans.scope import named, source_side
 from lockstep.plans.settings import exclusive_deployments
 from lockstep.sources.tables import DEPLOY_SETTINGS, ITEM_CHANGES, WORKSPACE_ITEMS
 from lockstep.storage.logs import KeyedLog
-from lockstep.storage.scratch import job_folder, materialize
+from lockstep.storage.scratch import job_folder, materialize_and_measure
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
 # Deletes stay in the state as rows, so that a late older write cannot bring an item back. An item that
@@ -33,7 +33,10 @@ def _add_new_targets(state: KeyedLog, deployments: DataFrame, listing: DataFrame
     """Start each workspace that the state does not hold yet from its listing."""
     new_targets = deployments.select("workspace_id")
     if state.layers():
-        new_targets = materialize(new_targets.subtract(state.read().select("workspace_id").distinct()))
+        known = state.written_keys().select("workspace_id").distinct()
+        new_targets, n_new = materialize_and_measure(new_targets.subtract(known), F.count("*"))
+        if not n_new:
+            return
     listed = named(listing).select(*WORKSPACE_ITEM, "item_id", "definition")
     listed = latest_per_key(lookup(listed, new_targets, ["workspace_id"], "left_semi"), WORKSPACE_ITEM, ["item_id"])
     untouched = {"changed_at": F.lit(None).cast("timestamp_ntz"), "change_id": F.lit(None).cast("long")}

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lockstep.operators.ordered import OrderedGroups
+from lockstep.operators import graphs, ordered
 from lockstep.session import build_session, overridden
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -30,8 +30,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Plan small tables like large ones: no broadcasts unasked, no merged partitions, and ordered groups cut up."""
-    monkeypatch.setattr(OrderedGroups, "has_hot_group", lambda groups, rows: True)
+    """Plan small tables like large ones: no broadcasts unasked, no merged partitions, groups and graphs cut up."""
+    monkeypatch.setattr(ordered, "hot_keys", lambda rows, keys: rows.select(*keys).distinct())
+    monkeypatch.setattr(graphs, "MAX_SMALL_GRAPH", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with overridden(spark, settings):
         yield
@@ -47,10 +48,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(params=["sample", "awkward", "awkward as if large"])
 def data_dir(request, sample_root):
-    """Realistic tables; then small ones that are dense with ties, nulls and repeats, planned as if large."""
+    """Realistic tables; then small ones that are dense with ties, nulls and repeats, under both kinds of plan."""
     if request.param == "sample":
         return str(sample_root / "sf0.01")
-    request.getfixturevalue("as_if_large")
+    if request.param == "awkward as if large":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue("awkward_dir")

@@ -1,8 +1,10 @@
 """Building input tables and comparing results."""
 
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -89,6 +91,13 @@ def assert_table(actual, expected):
     assert_rows(actual, expected)
 
 
+def plan_of(rows):
+    """The physical plan of a DataFrame, as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def setting(repo_id=1, environment="prod", **values):
     """A settings row that deploys reports from the whole repository, with both phases on."""
     return {

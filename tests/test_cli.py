@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from lockstep import cli
+from lockstep.session import SHUFFLE_TASKS, overridden, size_shuffles
 from lockstep.storage.versions import VersionedStore
 from tests.support import assert_rows, item, setting, write_tables
 
@@ -22,6 +23,18 @@ def test_options_follow_the_parameters_of_the_job():
     assert rollback.restore_point == datetime(2025, 5, 1, 12)
     trigger = parse(["trigger_runs", "data", "--branches", "main", "release", "--batches", "7"])
     assert (trigger.branches, trigger.batches) == (["main", "release"], 7)
+    assert parse(["deploy_environment", "data"]).collect_responses
+    assert not parse(["deploy_environment", "data", "--no-collect-responses"]).collect_responses
+
+
+@pytest.mark.parametrize(("input_bytes", "n_tasks"), [(1 << 40, "16384"), (100 << 40, "100000")])
+def test_shuffles_grow_with_the_input_unless_their_size_is_set(spark, input_bytes, n_tasks):
+    with overridden(spark, {SHUFFLE_TASKS: "5"}):
+        size_shuffles(spark, input_bytes)
+        assert spark.conf.get(SHUFFLE_TASKS) == "5"
+        spark.conf.unset(SHUFFLE_TASKS)
+        size_shuffles(spark, input_bytes)
+        assert spark.conf.get(SHUFFLE_TASKS) == n_tasks
 
 
 def test_a_missing_option_is_a_usage_error(capsys):

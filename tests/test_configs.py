@@ -10,7 +10,7 @@ import pytest
 
 from lockstep.deploy.from_config import deploy_from_config
 from lockstep.errors import InputError
-from lockstep.plans.config_changes import config_diff
+from lockstep.plans.config_changes import config_diff, config_history
 from lockstep.sources.config_text import ConfigReader
 from lockstep.sources.configs import config_load
 from lockstep.storage.versions import VersionedStore
@@ -140,25 +140,40 @@ def test_config_load(spark, data_dir, tmp_path):
     assert version.read("settings").count() == len(expected) - len(quarantined)
 
 
-def test_config_diff(spark, data_dir):
+def _plain_edits(before, after):
     def as_text(value):
         if isinstance(value, list):
             return ",".join(sorted(set(value) - {None}))
         return str(value).lower() if isinstance(value, bool) else value
 
+    for environment in {*before, *after}:
+        for column in PLACES:
+            old, new = (as_text(side.get(environment, {}).get(column)) for side in (before, after))
+            if old != new:
+                yield environment, column, old, new, (column, new) == ("unpublish_skip", "false")
+
+
+def test_config_diff(spark, data_dir):
     settings, expected = read_rows(data_dir, "deploy_settings"), []
     for repo_id, revision in _newest(data_dir).items():
         error, proposed = _plainly_read(revision["config_text"])
         in_force = {row["environment"]: row for row in settings if row["repo_id"] == repo_id}
-        for environment in [] if error else {*proposed, *in_force}:
-            for column in PLACES:
-                old, new = (as_text(side.get(environment, {}).get(column)) for side in (in_force, proposed))
-                if old != new:
-                    enables_delete = (column, new) == ("unpublish_skip", "false")
-                    expected.append((repo_id, revision["revision_id"], environment, column, old, new, enables_delete))
+        if not error:
+            expected += [(repo_id, revision["revision_id"], *edit) for edit in _plain_edits(in_force, proposed)]
     assert_rows(config_diff(spark, data_dir), expected)
 
 
+def test_config_history(spark, data_dir):
+    earlier, expected = defaultdict(dict), []
+    for revision in sorted(read_rows(data_dir, "config_revisions"), key=itemgetter("committed_at", "revision_id")):
+        error, values = _plainly_read(revision["config_text"])
+        if not error:
+            ids = itemgetter("repo_id", "revision_id", "committed_at")(revision)
+            expected += [(*ids, *edit) for edit in _plain_edits(earlier[revision["repo_id"]], values)]
+            earlier[revision["repo_id"]] = values
+    assert_rows(config_history(spark, data_dir), expected)
+
+
 def _plainly_deployed(entry, source, listing):
     """(status, items published, items unpublished, resulting workspace) for one repository."""
     if entry.get("workspace_id") is None or any(not isinstance(entry[name], PLACES[name][2] | None) for name in entry):

@@ -130,6 +130,12 @@ def test_responses_are_stored_only_if_there_are_any(spark, estate, store):
     assert store.latest().read("responses").count() == 3
 
 
+@pytest.mark.parametrize("asked", [True, False])
+def test_responses_are_collected_only_on_request(spark, estate, store, asked):
+    deploy_all_environments(spark, estate, collect_responses=asked, output_dir=store.root)
+    assert store.latest().has("responses") == asked
+
+
 def test_promotion_changes_production_and_leaves_test_alone(spark, estate, store):
     promote_test_to_prod(spark, estate, output_dir=store.root)
     assert_rows(store.latest().read("state").select(*STATE), [("prod-1", 2, "edited", "tested"), *UNTOUCHED])

@@ -1,9 +1,10 @@
-"""Path lengths by contraction, against plain searches."""
+"""Path lengths, against brute force."""
 
 import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lockstep.operators import graphs
 from lockstep.operators.graphs import longest_paths, nearest_goals
@@ -54,26 +55,42 @@ def passes(monkeypatch):
     return written
 
 
-def test_longest_paths_equal_peeling(spark):
+@pytest.fixture(params=[0, 25, 1_500, graphs.MAX_SMALL_GRAPH])
+def graph(request, monkeypatch):
+    """A tangle as one large graph and many small ones, solved by contraction, by search, and by mixes of both."""
+    monkeypatch.setattr(graphs, "MAX_SMALL_GRAPH", request.param)
+    return F.greatest(F.floor(F.col("node") / 30), F.lit(150))
+
+
+def test_longest_paths_equal_peeling(spark, graph):
     edges = _tangle(seed=1)
-    assert_rows(longest_paths(_frames(spark, edges)[0]), _peeled(edges))
+    assert_rows(longest_paths(_frames(spark, edges)[0], graph), _peeled(edges))
 
 
-def test_nearest_goals_equal_breadth_first_search(spark):
+def test_nearest_goals_equal_breadth_first_search(spark, graph):
     edges, goals = _tangle(seed=2), random.Random(3).choices(range(6000), k=700)
-    assert_rows(nearest_goals(*_frames(spark, edges, goals)), _searched(edges, goals))
+    assert_rows(nearest_goals(*_frames(spark, edges, goals), graph), _searched(edges, goals))
 
 
-def test_long_chains_and_cycles_take_few_passes(spark, passes):
+def test_long_chains_and_cycles_take_few_passes(spark, passes, monkeypatch):
+    monkeypatch.setattr(graphs, "MAX_SMALL_GRAPH", 0)
     chain = [(node + 1, node) for node in range(500)]
     cycle = [(1000 + node, 1000 + (node + 1) % 301) for node in range(301)]
     edges, goals = _frames(spark, chain + cycle, [0, 1000])
-    assert_rows(longest_paths(edges), _peeled(chain + cycle))
-    assert_rows(nearest_goals(edges, goals), _searched(chain + cycle, [0, 1000]))
-    assert len(passes) <= 26
+    assert_rows(longest_paths(edges, F.lit(0)), _peeled(chain + cycle))
+    assert_rows(nearest_goals(edges, goals, F.lit(0)), _searched(chain + cycle, [0, 1000]))
+    assert 0 < len(passes) <= 26
+
+
+def test_a_small_graph_takes_no_pass_however_deep_it_is(spark, passes):
+    ladder = [(node + step, node) for node in range(3000) for step in (1, 2)]
+    edges, goals = _frames(spark, ladder, [0])
+    assert longest_paths(edges, F.lit(0)).where("node = 3000").first().hops == 3000
+    assert nearest_goals(edges, goals, F.lit(0)).where("node = 3000").first().hops == 1500
+    assert not passes
 
 
-def test_no_edges(spark):
+def test_no_edges(spark, graph):
     edges, goals = _frames(spark, [], [4])
-    assert_rows(longest_paths(edges), [])
-    assert_rows(nearest_goals(edges, goals), [(4, 0, 4)])
+    assert_rows(longest_paths(edges, graph), [])
+    assert_rows(nearest_goals(edges, goals, graph), [(4, 0, 4)])

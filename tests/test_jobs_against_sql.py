@@ -1,14 +1,32 @@
-"""Every job that has a SQL statement returns what the statement does."""
+"""Every job that has a SQL statement returns what the statement does, by plans that scale."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lockstep.jobs import JOBS
 from lockstep.sql import sql_for
-from tests.support import assert_table, query
+from tests.support import assert_table, plan_of, query
+
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of all tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_for(job)])
-def test_job_agrees_with_its_sql(spark, data_dir, name):
+def test_job_agrees_with_its_sql(spark, data_dir, stored_plans, name):
     expected = query(data_dir, sql_for(JOBS[name]))
     assert expected.num_rows > 0
-    assert_table(JOBS[name](spark, data_dir), expected)
+    result = JOBS[name](spark, data_dir)
+    assert_table(result, expected)
+    assert not [step for plan in (*stored_plans, plan_of(result)) for step in UNSCALABLE if step in plan]

@@ -5,6 +5,7 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.operators.ordered import AFTER, BEFORE, CHUNK, OrderedGroups, exact_median
@@ -46,6 +47,26 @@ def test_running_aggregates_equal_a_loop_over_each_group(spark, whole_or_cut):
     assert_rows(result.select("id", "sum_before", "max_before", "sum_after", "min_after"), expected)
 
 
+def test_neighbours_are_found_across_chunks_and_copies_count_once(spark, whole_or_cut):
+    rows = [(key, 0, row_id) for key, _, row_id, _ in _rows(seed=3)]
+    result = GROUPS.split(spark.createDataFrame(rows + rows[::3], "key string, time int, id int"), DataFrame.distinct)
+    result = GROUPS.annotate(result, previous=BEFORE.adjacent(F.col("id")), next=AFTER.adjacent(F.col("id")))
+
+    expected = []
+    for key in {row[0] for row in rows}:
+        ids = [None, *sorted(row[2] for row in rows if row[0] == key), None]
+        expected += zip(ids, ids[1:], ids[2:])
+    assert_rows(result.select("previous", "id", "next"), expected)
+
+
+def test_only_the_hot_group_is_cut_and_all_ranks_are_right(spark):
+    row_id, is_cold = F.col("id"), F.col("id") >= 100_000
+    key, rank = F.when(is_cold, F.floor(row_id / 50)), F.when(is_cold, row_id % 50).otherwise(row_id)
+    rows = GROUPS.split(spark.range(300_000).select(key.alias("key"), F.lit(0).alias("time"), "id"))
+    assert_rows(rows.select("key", CHUNK).distinct().groupBy("key").count().where("count > 1").select("key"), [(None,)])
+    assert GROUPS.annotate(rows, rank=BEFORE.total(F.lit(1))).where(F.col("rank") == rank).count() == 300_000
+
+
 def test_a_hot_group_is_cut_up_even_if_all_its_times_are_equal(spark, as_if_large):
     rows = spark.range(30_000).select(F.least(F.col("id"), F.lit(20_000)).alias("key"), F.lit(0).alias("time"), "id")
     largest_chunk = GROUPS.split(rows).groupBy("key", CHUNK).count().agg(F.max("count")).first()[0]

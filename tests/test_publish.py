@@ -10,7 +10,7 @@ import pytest
 
 from lockstep.deploy import client
 from lockstep.deploy.client import CREDENTIAL_VARIABLES, Answer, Client, Credential, Service, send_over_http
-from lockstep.deploy.publish import publish_items
+from lockstep.deploy.publish import MAX_CALLS_IN_ORDER, join_thin_waves, publish_items
 from lockstep.errors import InputError, JobError
 from lockstep.sources.tables import DEPLOY_SETTINGS, SOURCE_ITEMS, WORKSPACE_ITEMS
 from lockstep.storage.versions import VersionedStore
@@ -104,6 +104,13 @@ def test_network_failures_become_answers(monkeypatch, error, answer):
     assert send_over_http(Request("https://api.invalid")) == answer
 
 
+def test_thin_waves_share_a_job_and_wide_ones_do_not():
+    most = MAX_CALLS_IN_ORDER
+    sizes = [(1, most + 1), (2, 1), (3, most - 1), (4, 1), (5, most + 1), (6, 1), (9, 1)]
+    assert join_thin_waves(sizes) == [(1, 1), (2, 3), (4, 4), (5, 5), (6, 9)]
+    assert join_thin_waves([]) == []
+
+
 def test_items_follow_their_needs_and_deletes_wait_for_publishes(spark, tmp_path):
     journal = tmp_path / "calls.txt"
 

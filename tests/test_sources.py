@@ -7,7 +7,7 @@ import pytest
 from lockstep.errors import InputError
 from lockstep.session import overridden
 from lockstep.sources import directory
-from lockstep.sources.checkout import assemble_items, checkout_items, item_files, known_types
+from lockstep.sources.checkout import assemble_items, checkout_items, item_files, known_types, name_items
 from lockstep.sources.directory import list_files, scan_files, with_contents, with_path_fields
 from lockstep.sources.snapshot import snapshot_fingerprint
 from lockstep.sources.tables import ITEM_TYPES, REPO_FILES, SOURCE_ITEMS, read_declared
@@ -79,12 +79,12 @@ def test_a_file_belongs_to_its_outermost_item_folder(spark):
     paths = ["bi/v1.2.Report/in.Report/f", "a.C++/f", "a.Report", ".Report/f", "a.report/f", "a.CCC/f"]
     files = item_files(spark.createDataFrame([(path,) for path in paths], "path string"), ["Report", "C++"])
     assert_rows(
-        files.select("folder", "item_name", "item_type", "file_path"),
+        name_items(files, ["Report", "C++"]).select("folder", "item_name", "item_type", "file_path"),
         [("bi", "v1.2", "Report", "in.Report/f"), (".", "a", "C++", "f")],
     )
 
 
 def test_items_too_large_to_gather_get_the_same_digest(spark, awkward_dir):
-    files = item_files(REPO_FILES.load(spark, awkward_dir), known_types(ITEM_TYPES.load(spark, awkward_dir)))
+    files, types = REPO_FILES.load(spark, awkward_dir), known_types(ITEM_TYPES.load(spark, awkward_dir))
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        assert_table(assemble_items(files, max_gathered_files=2), query(awkward_dir, sql_for(checkout_items)))
+        assert_table(assemble_items(files, types, max_gathered_files=2), query(awkward_dir, sql_for(checkout_items)))
