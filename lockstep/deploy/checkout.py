@@ -41,9 +41,9 @@ def deploy_files(
     Items are compared and replaced whole, so no item ends up with files of two versions. The new version
     holds `items` (the action and size of each), `violations`, `report` and `state`.
     """
-    deployments = accepted(vetted)
-    source = source_side(deployments, name_items(_summarize(files, *ITEM_FOLDER), types), *_SUMMARY, "item_path")
-    target = target_side(deployments, _summarize(state, *WORKSPACE_ITEM), *_SUMMARY)
+    deployments, items = accepted(vetted), name_items(_summarize(files, *ITEM_FOLDER), types)
+    source = source_side(deployments, items, *_SUMMARY, "item_path", join=lookup)
+    target = target_side(deployments, _summarize(state, *WORKSPACE_ITEM), *_SUMMARY, join=lookup)
     plan = SyncPlan(
         source.select(*PLANNED_ITEM, *_SUMMARY, "item_path"), target.select(*PLANNED_ITEM, *_SUMMARY), _FILE_SYNC
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lockstep.deploy.workspaces import written_items
 from lockstep.errors import require_arguments
 from lockstep.model import PRODUCTION, REPO_ITEM
-from lockstep.operators.joins import lookup
+from lockstep.operators.skew import salted_lookup
 from lockstep.operators.sync import apply_changes
 from lockstep.plans.actions import plan_items
 from lockstep.plans.settings import SETTING_COLUMNS, accepted
@@ -71,7 +71,7 @@ def deploy_configs(
             ),
         )
         completed = version.read("report").where(F.col("status") == "completed").select("workspace_id", "repo_id")
-        before, changes = lookup(listing, completed, ["workspace_id"]), materialize(plan.changes())
+        before, changes = salted_lookup(listing, completed, ["workspace_id"]), materialize(plan.changes())
         version.write(state=apply_changes(before, changes, written_items(source, changes), REPO_ITEM))
     return version
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.digests import fingerprint
 from lockstep.model import CONTENT, ITEM, PRODUCTION, REPO_ITEM, TESTING, WORKSPACE_ITEM
-from lockstep.operators.joins import lookup
+from lockstep.operators.skew import salted_lookup
 from lockstep.operators.sync import WRITES, SyncPlan, apply_changes
 from lockstep.plans.actions import ITEM_SYNC, PLANNED_ITEM
 from lockstep.plans.scope import target_side
@@ -35,7 +35,7 @@ def promote(store: VersionedStore, settings: DataFrame, state: DataFrame, origin
     action = F.col("action")
     changes = materialize(plan.changes().withColumnRenamed("target_item_id", "item_id"))
     originals = state.drop("item_id").withColumnRenamed("workspace_id", "source_origin_id")
-    written = lookup(originals, changes.where(action.isin(*WRITES)), ["source_origin_id", *ITEM])
+    written = salted_lookup(originals, changes.where(action.isin(*WRITES)), ["source_origin_id", *ITEM])
     is_stored = action.isin(*WRITES) | ((F.col("n_target") > 0) & (action != "delete"))
     return store.commit(
         violations=plan.violations(),
@@ -59,6 +59,6 @@ def promote_test_to_prod(
 
     actions, is_stored = version.read("actions"), F.col("is_stored")
     stored = version.read("state").select(*WORKSPACE_ITEM, F.col("definition").alias("definition_after"))
-    present = lookup(stored, actions.where(is_stored), WORKSPACE_ITEM)
+    present = salted_lookup(stored, actions.where(is_stored), WORKSPACE_ITEM)
     outcome = present.unionByName(actions.where(~is_stored), allowMissingColumns=True)
     return outcome.select(*REPO_ITEM, "action", "definition_after")

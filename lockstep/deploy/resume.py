@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.outcomes import call_succeeded
 from lockstep.model import DEPLOYMENT, DEPLOYMENT_ITEM, ITEM, RESPONSE_ORDER, RUN_ORDER
-from lockstep.operators.joins import lookup
 from lockstep.operators.latest import latest_per_key
+from lockstep.operators.skew import salted_lookup
 from lockstep.plans.scope import named, source_side
 from lockstep.plans.settings import effective_settings
 from lockstep.sources.tables import DEPLOY_RUNS, DEPLOY_SETTINGS, SERVICE_RESPONSES, SOURCE_ITEMS
@@ -22,7 +22,7 @@ def remaining_work(deployments: DataFrame, runs: DataFrame, responses: DataFrame
     stopped = materialize(publishing.join(last_runs.where(F.col("finished_at").isNull()), list(DEPLOYMENT)))
 
     calls = responses.where(F.col("phase") == "publish").select(*run_item, *RESPONSE_ORDER, "http_status")
-    calls = lookup(calls, stopped.select("run_id"), ["run_id"], "left_semi")
+    calls = salted_lookup(calls, stopped.select("run_id"), ["run_id"], "left_semi")
     attempts = latest_per_key(calls, run_item, RESPONSE_ORDER, F.count_distinct("response_id").alias("n_attempts"))
     work = source_side(stopped, named(source)).select("run_id", *DEPLOYMENT_ITEM).distinct()
     return (

@@ -12,7 +12,8 @@ from lockstep.history.changes import main_changes
 from lockstep.model import CHANGE_ORDER, PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
 from lockstep.operators.latest import latest_per_key
-from lockstep.operators.sync import CHANGES, compare_sides
+from lockstep.operators.skew import salted_lookup
+from lockstep.operators.sync import CHANGES, apply_changes, compare_sides
 from lockstep.plans.actions import ITEM_SYNC, PLANNED_ITEM
 from lockstep.plans.scope import named, source_side, target_side
 from lockstep.plans.settings import exclusive_deployments
@@ -33,9 +34,11 @@ def plan_rollback(deployments: DataFrame, changes: DataFrame, state: DataFrame,
     wanted = past.select(*REPO_ITEM, *CHANGE_ORDER, "is_delete", "folder", definition)
     wanted = latest_per_key(wanted, REPO_ITEM, CHANGE_ORDER).where(~F.col("is_delete"))
     deployed = latest_per_key(named(state).select(*WORKSPACE_ITEM, "item_id", definition), WORKSPACE_ITEM, ["item_id"])
+    source = source_side(deployments, wanted, "definition", "change_id", join=lookup)
+    target = target_side(deployments, deployed, "definition", join=lookup)
     compared = compare_sides(
-        source_side(deployments, wanted, "definition", "change_id").select(*PLANNED_ITEM, "definition", "change_id"),
-        target_side(deployments, deployed, "definition").select(*PLANNED_ITEM, "definition"),
+        source.select(*PLANNED_ITEM, "definition", "change_id"),
+        target.select(*PLANNED_ITEM, "definition"),
         replace(ITEM_SYNC, compared=["definition"]),
     )
     steps = materialize(
@@ -46,22 +49,18 @@ def plan_rollback(deployments: DataFrame, changes: DataFrame, state: DataFrame,
             F.col("source_change_id").alias("change_id"),
         )
     )
-    writes = lookup(past.select("change_id", "definition"), steps.where(action != "delete"), ["change_id"])
+    writes = salted_lookup(past.select("change_id", "definition"), steps.where(action != "delete"), ["change_id"])
     writes = writes.dropDuplicates(WORKSPACE_ITEM)
     return steps.where(action == "delete").unionByName(writes, allowMissingColumns=True)
 
 
 def restored_state(state: DataFrame, steps: DataFrame) -> DataFrame:
     """The state after a rollback. A restored item keeps its id and all else that the history does not hold."""
-    action = F.col("action")
-    edits = steps.select(*WORKSPACE_ITEM, "action", F.col("definition").alias("restored"))
-    kept = (
-        lookup(state, edits, WORKSPACE_ITEM, "left")
-        .where(~action.eqNullSafe("delete"))
-        .withColumn("definition", F.when(action == "restore", F.col("restored")).otherwise(F.col("definition")))
-    )
-    created = steps.where(action == "create").select(*WORKSPACE_ITEM, "definition")
-    return kept.select(*state.columns).unionByName(created, allowMissingColumns=True)
+    restores, creates = (steps.where(F.col("action") == action) for action in ("restore", "create"))
+    kept = salted_lookup(state.drop("definition"), restores.select(*WORKSPACE_ITEM), WORKSPACE_ITEM, "left_semi")
+    # Stored definitions can be far larger than their files suggest, so they are kept out of any broadcast.
+    restored = lookup(kept, restores.hint("merge"), WORKSPACE_ITEM)
+    return apply_changes(state, steps, restored.unionByName(creates, allowMissingColumns=True), WORKSPACE_ITEM)
 
 
 def deploy_rollback(

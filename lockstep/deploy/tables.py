@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lockstep.errors import InputError, require_arguments
 from lockstep.model import SKIP_FLAGS
-from lockstep.operators.joins import lookup
+from lockstep.operators.skew import salted_lookup
 from lockstep.operators.sync import WRITES, SyncColumns, SyncPlan, apply_changes, comparable, in_scope
 from lockstep.session import side_by_side
 from lockstep.storage.scratch import materialize
@@ -89,7 +89,7 @@ def sync_table(
         with stores[environment.name].new_version() as version:
             version.write(violations=plan.violations().where(own), changes=plan.changes().where(own))
             changes = version.read("changes")
-            written = lookup(source, changes.where(F.col("action").isin(*WRITES)), row_key, "left_semi")
+            written = salted_lookup(source, changes.where(F.col("action").isin(*WRITES)), row_key, "left_semi")
             state = apply_changes(states[environment.name], changes, written, row_key)
             version.write(state=state, report=report.where(own))
         return version

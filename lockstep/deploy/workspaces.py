@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lockstep.errors import require_arguments
 from lockstep.model import ITEM, PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
-from lockstep.operators.joins import lookup
+from lockstep.operators.skew import salted_lookup
 from lockstep.operators.sync import WRITES, apply_changes, raise_on_rejected
 from lockstep.plans.actions import describe_changes, plan_items
 from lockstep.plans.settings import accepted, require_environments, vet_settings
@@ -24,7 +24,7 @@ def written_items(source: DataFrame, changes: DataFrame) -> DataFrame:
     """The source rows that `changes` create or update, with the workspace and item id they go to."""
     writes = changes.where(F.col("action").isin(*WRITES))
     writes = writes.withColumnsRenamed({"source_folder": "folder", "target_item_id": "item_id"})
-    return lookup(source, writes, [*REPO_ITEM, "folder"])
+    return salted_lookup(source, writes, [*REPO_ITEM, "folder"])
 
 
 def deploy_items(

@@ -68,7 +68,9 @@ def _distances(links: DataFrame, graph: Column, goal: _Goal) -> DataFrame:
         return search_each(links, graph, goal.search)
     small, large = split_by_size(links.withColumn("graph", graph), ["graph"], MAX_SMALL_GRAPH)
     searched = search_each(small, graph, goal.search)
-    return searched if large is None else searched.unionByName(_contract(large.drop("graph"), graph, goal))
+    if large is None:
+        return searched
+    return searched.unionByName(_contract(large.drop("graph").distinct(), graph, goal))
 
 
 def _contract(links: DataFrame, graph: Column, goal: _Goal) -> DataFrame:

@@ -5,6 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 200_000
+
+
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Mark a table of keys for broadcast if a count has shown it to be small. Otherwise it is left to a shuffle."""
+    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, of which any share may have one key, to a `table` with few rows per key.

@@ -106,7 +106,7 @@ class OrderedGroups:
 
     def _cut(self, rows: DataFrame, hot: DataFrame) -> DataFrame:
         """Give each task one range of the rows. Only hot groups can reach into several."""
-        marked = lookup(rows, F.broadcast(hot.withColumn(_IS_HOT, F.lit(True))), self.keys, "left")
+        marked = lookup(rows, F.broadcast(hot.select(*self.keys, F.lit(True).alias(_IS_HOT))), self.keys, "left")
         order_if_hot = (F.when(F.col(_IS_HOT), F.col(name)) for name in self.order)
         ranges = marked.repartitionByRange(n_tasks(rows), *self.keys, *order_if_hot)
         # Spark samples the bounds of the ranges anew on every evaluation, so the numbered rows are stored.

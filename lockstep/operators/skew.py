@@ -1,36 +1,67 @@
-"""Finding the groups that are too large to be handled like the rest."""
+"""Sharing work evenly among tasks, when some groups are far larger than the rest."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.operators.joins import lookup
-from lockstep.session import SHUFFLE_TASKS
+from lockstep.operators.joins import broadcast_if_few, lookup
+from lockstep.session import SHUFFLE_TASKS, small_enough_to_broadcast
 from lockstep.storage.scratch import materialize_and_measure
 
+N_SHARES = "_n_shares"
+_SALT = "_salt"
+
 # A group of up to this many rows never holds a task up for long.
 MIN_HOT_ROWS = 50_000
 
 # Hot groups are found in this share of the rows. They choose the plan and never change the result.
 _SAMPLE_SHARE = 0.001
 
+# Salted pieces land in tasks at random, so they are made smaller than a task's share.
+_SALTS_PER_SHARE = 4
+
 
 def n_tasks(rows: DataFrame) -> int:
     """Among how many tasks a shuffle shares the rows."""
     return int(rows.sparkSession.conf.get(SHUFFLE_TASKS))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows among all cores, ahead of work that costs far more than their size lets Spark expect."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys of the large groups that exceed a task's even share of the rows; None if there are none.
 
-    There are fewer of them than tasks, so they can be broadcast.
+    `N_SHARES` says about how many such shares each holds. There are fewer of them than tasks, so they can be
+    broadcast.
     """
-    sample = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0)
+    sample, size = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0), F.col("_size")
     sizes = sample.groupBy(*keys).agg((F.count("*") / _SAMPLE_SHARE).alias("_size"))
-    even_share = sizes.agg(F.sum("_size") / n_tasks(rows)).scalar()
-    found = sizes.where(F.col("_size") > F.greatest(even_share, F.lit(MIN_HOT_ROWS))).select(*keys).toArrow()
-    return rows.sparkSession.createDataFrame(found, sample.schema) if found.num_rows else None
+    even_share = sizes.agg(F.sum(size) / n_tasks(rows)).scalar()
+    large = sizes.where(size > MIN_HOT_ROWS).select(*keys, F.ceil(size / even_share).alias(N_SHARES))
+    found = large.where(F.col(N_SHARES) > 1).toArrow()
+    return rows.sparkSession.createDataFrame(found, large.schema) if found.num_rows else None
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup` for rows as they were read, many of which may be exact copies.
+
+    Spark tells an oversized partition by its compressed bytes, and copies compress to almost nothing. So
+    where `table` is too large to broadcast, hot keys are found by counting rows and spread over several tasks.
+    That evaluates the keys of `rows` once more, which is cheap for a scan but not after an aggregation.
+    """
+    hot = None if small_enough_to_broadcast(table) else hot_keys(rows, on)
+    if hot is None:
+        return lookup(rows, table, on, how)
+    rows, table = (lookup(side, F.broadcast(hot), on, "left") for side in (rows, table))
+    n_salts = F.coalesce(F.col(N_SHARES) * _SALTS_PER_SHARE, F.lit(1))
+    # Unlike a random number, the partition of a row is the same when a lost task runs again.
+    rows = rows.withColumn(_SALT, F.spark_partition_id() % n_salts)
+    table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return lookup(rows.drop(N_SHARES), table.drop(N_SHARES), [*on, _SALT], how).drop(_SALT)
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -39,4 +70,5 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[
     oversized, n_oversized = materialize_and_measure(oversized, F.count("*"))
     if not n_oversized:
         return rows, None
+    oversized = broadcast_if_few(oversized, n_oversized)
     return lookup(rows, oversized, keys, "left_anti"), lookup(rows, oversized, keys, "left_semi")

@@ -12,17 +12,15 @@ from pyspark.sql.types import BinaryType, MapType, StringType, StructField
 from lockstep.errors import DeploymentFailed
 from lockstep.functions.digests import fingerprint
 from lockstep.model import SKIP_FLAGS
-from lockstep.operators.joins import lookup
+from lockstep.operators.joins import broadcast_if_few, lookup
 from lockstep.operators.latest import aggregate_rows
+from lockstep.operators.skew import salted_lookup
 from lockstep.storage.scratch import materialize_and_measure
 
 ACTIONS = ("create", "update", "unchanged", "skip_publish", "delete", "keep")
 WRITES = ("create", "update")
 CHANGES = (*WRITES, "delete")
 
-# Up to this many faulty keys, the deployments that they reject are broadcast. Beyond it they are shuffled.
-MAX_BROADCAST_FAULTS = 200_000
-
 
 @dataclass(frozen=True)
 class SyncColumns:
@@ -36,7 +34,7 @@ class SyncColumns:
 def in_scope(rows: DataFrame, type_column: str, scope: Sequence | DataFrame) -> DataFrame:
     """The rows whose type is in `scope`: a list, which reaches the file scan, or a one-column table."""
     if isinstance(scope, DataFrame):
-        return lookup(rows, scope.toDF(type_column).dropna().distinct(), [type_column], "left_semi")
+        return salted_lookup(rows, scope.toDF(type_column).dropna().distinct(), [type_column], "left_semi")
     return rows.where(F.col(type_column).isin(list(scope)))
 
 
@@ -165,7 +163,7 @@ class SyncPlan:
 
     def _rejected(self) -> DataFrame:
         rejected = self.compared.where(self._faulty).select(*self.columns.deployment).distinct()
-        return F.broadcast(rejected) if self._n_faulty <= MAX_BROADCAST_FAULTS else rejected
+        return broadcast_if_few(rejected, self._n_faulty)
 
 
 def apply_changes(state: DataFrame, changes: DataFrame, written: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -173,7 +171,7 @@ def apply_changes(state: DataFrame, changes: DataFrame, written: DataFrame, keys
 
     When few keys change, Spark broadcasts them and the state passes through without a shuffle.
     """
-    return lookup(state, changes.select(*keys), keys, "left_anti").unionByName(written.select(*state.columns))
+    return salted_lookup(state, changes.select(*keys), keys, "left_anti").unionByName(written.select(*state.columns))
 
 
 def raise_on_rejected(report: DataFrame) -> None:

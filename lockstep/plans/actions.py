@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lockstep.functions.digests import fingerprint
 from lockstep.model import CONTENT, DEPLOYMENT, DEPLOYMENT_ITEM, ITEM, PRODUCTION, SKIP_FLAGS, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
+from lockstep.operators.skew import salted_lookup
 from lockstep.operators.sync import SyncColumns, SyncPlan
 from lockstep.plans.scope import load_sides, named, source_side, target_side
 from lockstep.plans.settings import exclusive_deployments
@@ -55,7 +56,7 @@ def find_key_violations(deployments: DataFrame, source: DataFrame, listing: Data
     in_source = faulty_keys(source_side(deployments, source, variant), DEPLOYMENT_ITEM)
     # A workspace is checked once, however many deployments name it.
     in_workspace = faulty_keys(listing.select(*WORKSPACE_ITEM, variant), WORKSPACE_ITEM)
-    in_target = target_side(deployments, in_workspace, "n_rows", "n_variants")
+    in_target = target_side(deployments, in_workspace, "n_rows", "n_variants", join=lookup)
     return described(in_source, "source").unionByName(described(in_target, "target"))
 
 
@@ -63,7 +64,7 @@ def find_orphans(deployments: DataFrame, source: DataFrame, listing: DataFrame,
     """The named target items that a deployment's source lacks, once per distinct value of `columns`."""
     wanted = source_side(deployments, source).select(*DEPLOYMENT_ITEM).distinct()
     deployed = target_side(deployments, named(listing), *columns)
-    left_over = lookup(deployed, wanted, DEPLOYMENT_ITEM, "left_anti")
+    left_over = salted_lookup(deployed, wanted, DEPLOYMENT_ITEM, "left_anti")
     return left_over.select(*PLANNED_ITEM, *columns).distinct()
 
 

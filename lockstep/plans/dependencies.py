@@ -10,6 +10,7 @@ from lockstep.functions.scope import in_directory, type_in_scope
 from lockstep.model import DEPLOYMENT, DEPLOYMENT_ITEM, ITEM, PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
 from lockstep.operators.graphs import longest_paths, nearest_goals
 from lockstep.operators.joins import lookup
+from lockstep.operators.skew import salted_lookup
 from lockstep.plans.actions import find_orphans
 from lockstep.plans.scope import load_sides, named, source_side
 from lockstep.sources.tables import SOURCE_ITEMS
@@ -48,7 +49,7 @@ def trace_impact(deployments: DataFrame, source: DataFrame, listing: DataFrame)
     content = [*WORKSPACE_ITEM, "definition"]
     deployed = listing.select(*WORKSPACE_ITEM, fingerprint("definition")).distinct()
     wanted = source_side(deployments, named(source), fingerprint("definition"))
-    changed = lookup(wanted, deployed, content, "left_anti").select(F.struct(*REPO_ITEM).alias("node"))
+    changed = salted_lookup(wanted, deployed, content, "left_anti").select(F.struct(*REPO_ITEM).alias("node"))
     return nearest_goals(dependency_entries(source, "repo_id"), changed, F.col("node.repo_id")).select(
         "node.*", "hops", F.col("goal.item_type").alias("cause_type"), F.col("goal.item_name").alias("cause_name")
     )
@@ -84,7 +85,7 @@ def find_unmet_needs(deployments: DataFrame, source: DataFrame, listing: DataFra
         *DEPLOYMENT_ITEM, "needer", "workspace_id", "unpublish_skip", type_in_scope().alias("in_scope")
     ).distinct()
 
-    offered = lookup(source.select(*REPO_ITEM, "folder"), publishing, ["repo_id"])
+    offered = salted_lookup(source.select(*REPO_ITEM, "folder"), publishing, ["repo_id"])
     offered = offered.groupBy(*DEPLOYMENT_ITEM).agg(F.bool_or(in_directory()).alias("in_directory"))
     listed = listing.select(*WORKSPACE_ITEM, F.lit(True).alias("listed")).distinct()
     not_brought = lookup(needs, offered, DEPLOYMENT_ITEM, "left").where(

@@ -7,8 +7,8 @@ from lockstep.functions.outcomes import run_succeeded
 from lockstep.functions.scope import in_directory, type_in_scope
 from lockstep.history.changes import main_changes
 from lockstep.model import CHANGE_ORDER, DEPLOYMENT, DEPLOYMENT_ITEM, PRODUCTION, REPO_ITEM
-from lockstep.operators.joins import lookup
 from lockstep.operators.latest import latest_per_key
+from lockstep.operators.skew import salted_lookup
 from lockstep.plans.settings import effective_settings
 from lockstep.sources.tables import DEPLOY_RUNS, DEPLOY_SETTINGS, ITEM_CHANGES
 
@@ -28,7 +28,7 @@ def plan_pending_changes(deployments: DataFrame, changes: DataFrame, runs: DataF
         .otherwise("publish")
     )
     judged = (
-        lookup(changes, marked, ["repo_id"])
+        salted_lookup(changes, marked, ["repo_id"])
         .where(type_in_scope())
         .select(
             *DEPLOYMENT_ITEM,

@@ -1,6 +1,6 @@
 """The two sides of a deployment, and reports on what its scope takes in and leaves out."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lockstep.functions.scope import in_directory, type_in_scope
 from lockstep.model import PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
+from lockstep.operators.skew import salted_lookup
 from lockstep.plans.settings import effective_settings
 from lockstep.sources.tables import DEPLOY_SETTINGS, SOURCE_ITEMS, WORKSPACE_ITEMS
 
@@ -37,23 +38,27 @@ def named(items: DataFrame) -> DataFrame:
     return items.where(F.col("item_type").isNotNull() & F.col("item_name").isNotNull())
 
 
-def source_side(deployments: DataFrame, items: DataFrame, *columns: Column | str) -> DataFrame:
+def source_side(
+    deployments: DataFrame, items: DataFrame, *columns: Column | str, join: Callable = salted_lookup
+) -> DataFrame:
     """Each deployment's settings beside the repository items in its directory and scope.
 
-    Of an item, only its key, its folder and `columns` go into the join.
+    Of an item, only its key, its folder and `columns` go into the `join`. Aggregated items need only `lookup`.
     """
     narrow = items.select(*REPO_ITEM, "folder", *columns)
-    return lookup(narrow, deployments, ["repo_id"]).where(type_in_scope() & in_directory())
+    return join(narrow, deployments, ["repo_id"]).where(type_in_scope() & in_directory())
 
 
-def target_side(deployments: DataFrame, items: DataFrame, *columns: Column | str) -> DataFrame:
+def target_side(
+    deployments: DataFrame, items: DataFrame, *columns: Column | str, join: Callable = salted_lookup
+) -> DataFrame:
     """Each deployment's settings beside the workspace items in its scope.
 
-    Of an item, only its key and `columns` go into the join.
+    Of an item, only its key and `columns` go into the `join`. Aggregated items need only `lookup`.
     """
     narrow = items.select(*WORKSPACE_ITEM, *columns)
     targeted = deployments.where(F.col("workspace_id").isNotNull())
-    return lookup(narrow, targeted, ["workspace_id"]).where(type_in_scope())
+    return join(narrow, targeted, ["workspace_id"]).where(type_in_scope())
 
 
 def measure_coverage(deployments: DataFrame, source: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from lockstep.errors import InputError
 from lockstep.functions.scope import WHOLE_REPOSITORY, in_directory
 from lockstep.model import DEPLOYMENT, DEPLOYMENT_ITEM, PRODUCTION, REPO_ITEM, SKIP_FLAGS, TESTING
 from lockstep.operators.joins import lookup
+from lockstep.operators.skew import salted_lookup
 from lockstep.sources.tables import DEPLOY_SETTINGS, ITEM_TYPES, SOURCE_ITEMS
 from lockstep.storage.scratch import materialize
 
@@ -114,5 +115,5 @@ def resolve_targets(
     settings = DEPLOY_SETTINGS.load(spark, data_dir)
     require_environments(settings, environments)
     items = SOURCE_ITEMS.load(spark, data_dir).select(*REPO_ITEM)
-    resolved = lookup(items, effective_settings(settings, environments), ["repo_id"])
+    resolved = salted_lookup(items, effective_settings(settings, environments), ["repo_id"])
     return resolved.select(*DEPLOYMENT_ITEM, *SETTING_COLUMNS)

@@ -7,6 +7,7 @@ from lockstep.functions.outcomes import call_succeeded, worth_retrying
 from lockstep.model import DEPLOYMENT, DEPLOYMENT_ITEM, ITEM, RESPONSE_ORDER, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
 from lockstep.operators.latest import latest_per_key
+from lockstep.operators.skew import salted_lookup
 from lockstep.sources.tables import DEPLOY_RUNS, DEPLOY_SETTINGS, SERVICE_RESPONSES, WORKSPACE_ITEMS
 
 _QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -20,7 +21,7 @@ def find_contradictions(responses: DataFrame, runs: DataFrame, settings: DataFra
     workspaces = settings.select(*DEPLOYMENT, "workspace_id").dropna()
     targets = lookup(runs.select("run_id", *DEPLOYMENT), workspaces, DEPLOYMENT).drop(*DEPLOYMENT)
     confirmed = responses.where(call_succeeded() & F.col("phase").isin("publish", "unpublish"))
-    confirmed = lookup(confirmed.select("run_id", *ITEM, *RESPONSE_ORDER, "phase"), targets, ["run_id"])
+    confirmed = salted_lookup(confirmed.select("run_id", *ITEM, *RESPONSE_ORDER, "phase"), targets, ["run_id"])
     listed = listing.select(*WORKSPACE_ITEM).distinct().withColumn("listed", F.lit(True))
     published = F.col("phase") == "publish"
     return (
@@ -39,15 +40,15 @@ def find_contradictions(responses: DataFrame, runs: DataFrame, settings: DataFra
 def find_failing_items(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Per deployment, the items with failed calls since their last successful one."""
     calls = responses.select("run_id", *ITEM, *RESPONSE_ORDER, "phase", "http_status")
-    calls = lookup(calls, runs.select("run_id", *DEPLOYMENT), ["run_id"])
+    calls = salted_lookup(calls, runs.select("run_id", *DEPLOYMENT), ["run_id"])
     position = F.struct(*RESPONSE_ORDER)
     successes = calls.where(call_succeeded()).groupBy(*DEPLOYMENT_ITEM).agg(F.max(position).alias("last_success"))
-    failures = lookup(calls.where(~call_succeeded()), successes, DEPLOYMENT_ITEM, "left")
+    failures = lookup(calls.where(~call_succeeded()).distinct(), successes, DEPLOYMENT_ITEM, "left")
     streaks = latest_per_key(
         failures.where(F.col("last_success").isNull() | (position > F.col("last_success"))),
         DEPLOYMENT_ITEM,
         RESPONSE_ORDER,
-        F.count_distinct("response_id").alias("n_failures"),
+        F.count("*").alias("n_failures"),
         F.min("responded_at").alias("failing_since"),
     )
     return streaks.select(

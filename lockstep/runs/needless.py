@@ -8,6 +8,7 @@ from lockstep.functions.times import seconds_between
 from lockstep.history.changes import main_changes
 from lockstep.model import DEPLOYMENT, PRODUCTION
 from lockstep.operators.joins import lookup
+from lockstep.operators.skew import salted_lookup
 from lockstep.plans.settings import effective_settings
 from lockstep.sources.tables import DEPLOY_RUNS, DEPLOY_SETTINGS, ITEM_CHANGES
 
@@ -20,7 +21,8 @@ def count_needless_runs(deployments: DataFrame, changes: DataFrame, runs: DataFr
     push, needless = [*DEPLOYMENT, "push_id"], F.col("needless")
     touched = main_changes(changes).select("repo_id", "push_id", "item_type", "folder", "is_delete")
     applies = type_in_scope() & in_directory() & phase_is_on()
-    pushes = lookup(touched, deployments, ["repo_id"]).groupBy(*push).agg(F.bool_and(~applies).alias("needless"))
+    touched = salted_lookup(touched, deployments, ["repo_id"])
+    pushes = touched.groupBy(*push).agg(F.bool_and(~applies).alias("needless"))
     seconds = F.greatest(seconds_between(F.col("started_at"), F.col("finished_at")), F.lit(0)).alias("seconds")
     return (
         lookup(runs.dropna(subset=["push_id"]).select(*push, seconds), pushes, push)

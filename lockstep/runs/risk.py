@@ -12,7 +12,7 @@ from lockstep.functions.times import days_before_newest
 from lockstep.operators.joins import lookup
 from lockstep.operators.ordered import BEFORE, OrderedGroups
 from lockstep.sources.tables import DEPLOY_RUNS, ITEM_CHANGES
-from lockstep.storage.scratch import materialize
+from lockstep.storage.scratch import materialize, materialize_and_measure
 from lockstep.storage.versions import VersionedStore, job_store
 
 FEATURES = ("agent", "environment", "push_size", "has_delete", "track_record")
@@ -52,7 +52,7 @@ def describe_runs(runs: DataFrame, changes: DataFrame) -> DataFrame:
     return (
         lookup(events.where(~is_outcome), pushes, ["push_id"], "left")
         .fillna(0, ["n_changes", "has_delete"])
-        .withColumns({"push_size": F.log1p("n_changes"), "track_record": track_record})
+        .withColumns({"push_size": F.log1p("n_changes"), "track_record": F.round(track_record, 1)})
         .select("run_id", F.col("at").alias("started_at"), "n_changes", "failed", *FEATURES)
     )
 
@@ -62,12 +62,17 @@ def _with_vectors(described: DataFrame, n_weights: int) -> DataFrame:
 
 
 def learn_risk(described: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression to described runs whose outcome is known."""
+    """Fit a logistic regression to described runs whose outcome is known.
+
+    Runs that look alike become one weighted example, so the history is read once and not in every iteration.
+    """
     examples = described.select(F.col("failed").cast("double").alias("label"), *FEATURES)
     # One blank example of each outcome keeps the fit defined when the history is empty or all one way.
     blanks = described.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-    examples = examples.unionByName(blanks, allowMissingColumns=True)
-    regression = LogisticRegression(regParam=_PENALTY_IN_RUNS / examples.count(), standardization=False, tol=1e-4)
+    examples = examples.unionByName(blanks, allowMissingColumns=True).groupBy("label", *FEATURES).count()
+    examples, n_runs = materialize_and_measure(examples, F.sum("count"))
+    penalty = _PENALTY_IN_RUNS / n_runs
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
     return regression.fit(_with_vectors(examples, _N_WEIGHTS))
 
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,8 +14,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A side that is measured to fit is hashed, which spares the other side its sort.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Batches and passes repeat their plans. With one class loader and room to keep it, code is compiled once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -43,6 +41,13 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(SHUFFLE_TASKS, max(by_size, spark.sparkContext.defaultParallelism))
 
 
+def small_enough_to_broadcast(table: DataFrame) -> bool:
+    """Whether all the files behind a table together stay within the session's limit for broadcasts."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+    return n_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a block, then put back what was there."""

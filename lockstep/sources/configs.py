@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from lockstep.model import REVISION_ORDER
 from lockstep.operators.latest import latest_per_key
+from lockstep.operators.skew import spread
 from lockstep.sources.config_text import SETTINGS, ConfigReader, require_yaml
 from lockstep.sources.tables import CONFIG_REVISIONS
 from lockstep.storage.scratch import materialize
@@ -43,7 +44,8 @@ def newest_revisions(revisions: DataFrame) -> DataFrame:
 def parse_revisions(revisions: DataFrame) -> DataFrame:
     """Add to each revision the `error`, `detail` and `entries` that `ConfigReader.read` finds in its text."""
     require_yaml()
-    return revisions.withColumn("_config", _read_configs("config_text")).select(*revisions.columns, "_config.*")
+    parsed = spread(revisions, *revisions.columns).withColumn("_config", _read_configs("config_text"))
+    return parsed.select(*revisions.columns, "_config.*")
 
 
 def config_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lockstep.errors import InputError
+from lockstep.operators.skew import spread
 from lockstep.storage import folders
 from lockstep.storage.scratch import materialize_and_measure
 
@@ -36,7 +37,7 @@ def list_files(spark: SparkSession, directory: str, pattern: str = "*") -> DataF
         entries = unlisted.mapInArrow(list_level, "path string, is_folder boolean")
         entries, n_unlisted = materialize_and_measure(entries, F.count_if("is_folder"))
         levels.append(entries)
-        unlisted = _spread(entries.where("is_folder"), "path")
+        unlisted = spread(entries.where("is_folder"), "path")
     return reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).select("path")
 
 
@@ -45,7 +46,7 @@ def scan_files(spark: SparkSession, *, directory: str, pattern: str = "*") -> Da
 
     Returns the `path` relative to the directory, `n_bytes` and the SHA-256 `digest`.
     """
-    files = _spread(list_files(spark, directory, pattern), "path")
+    files = spread(list_files(spark, directory, pattern), "path")
     digest_files = partial(_digest_files, folders.qualified(spark, directory))
     return files.mapInArrow(digest_files, "path string, n_bytes bigint, digest string")
 
@@ -54,7 +55,7 @@ def with_contents(files: DataFrame, directory: str, path_column: str = "path") -
     """Add the `content` of the file that each row names, relative to `directory`."""
     read_files = partial(_read_files, folders.qualified(files.sparkSession, directory), path_column)
     schema = StructType([*files.schema, StructField("content", BinaryType())])
-    return _spread(files, path_column).mapInArrow(read_files, schema)
+    return spread(files, path_column).mapInArrow(read_files, schema)
 
 
 def with_path_fields(snapshot: DataFrame, path_regex: str, fields: Mapping[str, str]) -> DataFrame:
@@ -68,11 +69,6 @@ def with_path_fields(snapshot: DataFrame, path_regex: str, fields: Mapping[str,
     )
 
 
-def _spread(paths: DataFrame, path_column: str) -> DataFrame:
-    """Share paths among all cores. Spark would size the tasks by the paths, not by what lies behind them."""
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, path_column)
-
-
 def _read_files(root: str, path_column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = fs.FileSystem.from_uri(root)
     for batch in batches:

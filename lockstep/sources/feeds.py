@@ -11,6 +11,9 @@ from lockstep.storage import folders
 # A large backlog takes more batches than were asked for, so that a stop loses a bounded amount of work.
 MAX_FILES_PER_BATCH = 10_000
 
+# A large batch is made of many pieces, so that many tasks can read it.
+_MAX_ROWS_PER_PIECE = 100_000
+
 
 def open_feed(spark: SparkSession, path: str, schema: StructType, staging_dir: str, batches: int) -> DataFrame:
     """Stream a Parquet table, so that what it holds now comes in about `batches` batches.
@@ -24,9 +27,13 @@ def open_feed(spark: SparkSession, path: str, schema: StructType, staging_dir: s
     if stamp := folders.file_stamp(spark, path):
         marker = f"{staging_dir}/_staged.{stamp}"
         if not folders.exists(spark, marker):
-            rows = spark.read.schema(schema).parquet(path)
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).mode("append").parquet(staging_dir)
+            _write_in_pieces(spark.read.schema(schema).parquet(path), staging_dir, batches)
             folders.create_marker(spark, marker)
         path = staging_dir
-    files_per_batch = min(max(folders.count_data_files(spark, path) // batches, 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(ceil(folders.count_data_files(spark, path) / batches) or 1, MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _write_in_pieces(rows: DataFrame, folder: str, batches: int) -> None:
+    rows_per_piece = min(ceil(rows.count() / batches), _MAX_ROWS_PER_PIECE)
+    rows.write.option("maxRecordsPerFile", rows_per_piece).mode("append").parquet(folder)

@@ -75,16 +75,20 @@ class EventLog(BatchLog):
         self.id_column = id_column
         self.time_column = time_column
 
-    def add(self, events: DataFrame, label: str) -> DataFrame:
-        """Store those events that no earlier batch brought, and return them.
+    def unseen(self, events: DataFrame, label: str) -> DataFrame:
+        """One copy of each of the events that no batch before `label` has stored.
 
         All copies of an event have the same time, so files outside the batch's span of time are skipped.
         """
-        news = events.dropDuplicates([self.id_column])
-        if earlier := self.layers(before=label):
-            in_span = F.col(self.time_column).between(*time_span(events, self.time_column))
-            news = news.join(self._scan(earlier, in_span), self.id_column, "left_anti")
-        return self.write(news, label)
+        distinct, earlier = events.dropDuplicates([self.id_column]), self.layers(before=label)
+        if not earlier:
+            return distinct
+        in_span = F.col(self.time_column).between(*time_span(events, self.time_column))
+        return distinct.join(self._scan(earlier, in_span), self.id_column, "left_anti")
+
+    def add(self, events: DataFrame, label: str) -> DataFrame:
+        """Store the `unseen` events, and return them."""
+        return self.write(self.unseen(events, label), label)
 
 
 class KeyedLog(BatchLog):

@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 from lockstep.functions.scope import phase_is_on
 from lockstep.history.changes import main_changes
 from lockstep.model import CHANGE_ORDER, PRODUCTION, WORKSPACE_ITEM
-from lockstep.operators.joins import lookup
 from lockstep.operators.latest import latest_per_key
+from lockstep.operators.skew import salted_lookup
 from lockstep.plans.scope import named, source_side
 from lockstep.plans.settings import exclusive_deployments
 from lockstep.sources.tables import DEPLOY_SETTINGS, ITEM_CHANGES, WORKSPACE_ITEMS
@@ -38,7 +38,8 @@ def _add_new_targets(state: KeyedLog, deployments: DataFrame, listing: DataFrame
         if not n_new:
             return
     listed = named(listing).select(*WORKSPACE_ITEM, "item_id", "definition")
-    listed = latest_per_key(lookup(listed, new_targets, ["workspace_id"], "left_semi"), WORKSPACE_ITEM, ["item_id"])
+    listed = salted_lookup(listed, new_targets, ["workspace_id"], "left_semi")
+    listed = latest_per_key(listed, WORKSPACE_ITEM, ["item_id"])
     untouched = {"changed_at": F.lit(None).cast("timestamp_ntz"), "change_id": F.lit(None).cast("long")}
     state.write(listed.withColumns({"is_delete": F.lit(False), **untouched}))
 

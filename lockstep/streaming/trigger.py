@@ -40,5 +40,9 @@ def trigger_runs(
     pushes = pushes.where(F.col("branch").isin(*branches)).drop("branch")
     schema = run_requests(pushes, settings, environment).schema
     queue = EventLog(spark, f"{job.folder}/queue", schema, "push_id", "pushed_at")
-    job.run(pushes, lambda batch, label: queue.add(run_requests(batch, settings, environment), label))
+
+    def enqueue(batch: DataFrame, label: str) -> None:
+        queue.write(run_requests(queue.unseen(batch, label), settings, environment), label)
+
+    job.run(pushes, enqueue)
     return queue.read()

@@ -4,8 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from lockstep.operators import graphs, ordered
+from lockstep.operators import graphs, ordered, skew
 from lockstep.session import build_session, overridden
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -30,8 +31,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Plan small tables like large ones: no broadcasts unasked, no merged partitions, groups and graphs cut up."""
-    monkeypatch.setattr(ordered, "hot_keys", lambda rows, keys: rows.select(*keys).distinct())
+    """Plan small tables like large ones: no broadcasts unasked, no merged partitions, and every key hot."""
+
+    def all_keys(rows, keys):
+        found = rows.select(*keys, F.lit(2).alias(skew.N_SHARES)).distinct()
+        return spark.createDataFrame(found.toArrow(), found.schema)
+
+    monkeypatch.setattr(ordered, "hot_keys", all_keys)
+    monkeypatch.setattr(skew, "hot_keys", all_keys)
     monkeypatch.setattr(graphs, "MAX_SMALL_GRAPH", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with overridden(spark, settings):

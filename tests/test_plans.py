@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lockstep.history.churn import approx_item_churn
 from lockstep.history.versions import build_history
 from lockstep.operators.joins import lookup
-from lockstep.operators.skew import hot_keys, split_by_size
+from lockstep.operators.skew import N_SHARES, hot_keys, salted_lookup, split_by_size
 from lockstep.operators.sync import in_scope
 from lockstep.plans.actions import orphans
 from lockstep.plans.incremental import incremental_plan
@@ -53,11 +53,26 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations_on_it(spark, how):
         assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize(
+    ("how", "copied_key", "n_rows"),
+    [("inner", 0, 400_000), ("left", 1, 600_000), ("left_semi", 0, 400_000), ("left_anti", None, 400_000)],
+)
+def test_exact_copies_are_shared_among_the_tasks_of_a_join(spark, how, copied_key, n_rows):
+    key = F.when(F.col("id") % 3 == 0, F.lit(copied_key)).otherwise(F.col("id"))
+    rows, even_keys = spark.range(600_000, numPartitions=16).select(key.alias("key")), spark.range(0, 600_000, 2)
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with overridden(spark, shuffled):
+        joined = salted_lookup(rows, even_keys.toDF("key"), ["key"], how)
+        per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == n_rows
+    assert max(per_task) < 2.5 * n_rows / len(per_task)
+
+
 def test_hot_keys_may_be_null_and_of_any_type(spark):
     is_cold = F.col("id") % 3 > 0
     day = F.date_add(F.lit(date(2025, 3, 9)), F.when(is_cold, F.col("id") % 1000).otherwise(0).cast("int"))
     rows = spark.range(600_000).select(day.alias("day"), F.when(is_cold, "prod").alias("environment"))
-    assert_rows(hot_keys(rows, ["day", "environment"]), [(date(2025, 3, 9), None)])
+    assert_rows(hot_keys(rows, ["day", "environment"]).drop(N_SHARES), [(date(2025, 3, 9), None)])
     assert hot_keys(rows.dropna(), ["day", "environment"]) is None
 
 

@@ -140,7 +140,8 @@ def test_random_tables_end_up_equal_and_a_second_sync_changes_nothing(spark, tmp
 def test_maps_compare_whatever_their_order(spark, tmp_path):
     source = [("A", 1, {"a": 1, "b": 2}), ("A", 2, {"a": 1})]
     target = [("A", 1, {"b": 2, "a": 1}), ("A", 2, {"a": 2})]
-    sync = _sync(spark, tmp_path, source, target, ENVIRONMENTS[:1], "kind string, id int, tags map<string, int>", ["tags"])
+    schema = "kind string, id int, tags map<string, int>"
+    sync = _sync(spark, tmp_path, source, target, ENVIRONMENTS[:1], schema, ["tags"])
     assert_rows(sync.plan.actions().select("id", "action"), [(1, "unchanged"), (2, "update")])
 
 
