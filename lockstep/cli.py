@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import datetime
@@ -13,27 +14,38 @@ from lockstep.jobs import JOBS
 from lockstep.session import build_session, size_shuffles
 from lockstep.storage import folders
 
+# What the parameters mean that many jobs share. A job's own are explained in its docstring.
+_HELP = {
+    "data_dir": "the folder that holds each input table as NAME.parquet",
+    "output_dir": "where results and progress are kept; without it, a new folder below spark.checkpoint.dir",
+    "environment": "the environment to work on",
+    "environments": "the environments to work on",
+    "branches": "the branches that count",
+    "batches": "in about how many batches to work off the backlog",
+    "collect_responses": "also store one response per changed item, if there are any",
+    "fail_on_rejection": "exit with 1 if a deployment did not go through, after storing the others",
+}
+
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    about = _HELP.get(parameter.name, "")
     if parameter.kind is not inspect.Parameter.KEYWORD_ONLY:
-        parser.add_argument(parameter.name)
+        parser.add_argument(parameter.name, help=about)
         return
-    kind, flag = parameter.annotation, "--" + parameter.name.replace("_", "-")
+    kind = parameter.annotation
     if isinstance(kind, UnionType):
         (kind,) = (member for member in get_args(kind) if member is not NoneType)
     if kind is bool:
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
-        return
+        form = {"action": argparse.BooleanOptionalAction}
+    elif get_origin(kind) is Sequence:
+        form = {"nargs": "+"}
+    else:
+        form = {"type": datetime.fromisoformat if kind is datetime else kind}
     required = parameter.default is inspect.Parameter.empty
     default = None if required else parameter.default
-    parser.add_argument(
-        flag,
-        type={datetime: datetime.fromisoformat, int: int, float: float}.get(kind, str),
-        nargs="+" if get_origin(kind) is Sequence else None,
-        required=required,
-        default=default,
-        help=None if default is None else "default: %(default)s",
-    )
+    if default is not None:
+        about += " (default: %(default)s)"
+    parser.add_argument("--" + parameter.name.replace("_", "-"), required=required, default=default, help=about, **form)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -53,6 +65,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit code, which is 1 if the job reports a failure."""
     arguments = vars(build_parser().parse_args(argv))
     job, result_path = JOBS[arguments.pop("job")], arguments.pop("result_path")
+    logging.basicConfig(format="%(asctime)s lockstep: %(message)s")
+    logging.getLogger("lockstep").setLevel(logging.INFO)
     spark = build_session()
     if tables := arguments.get("data_dir") or arguments.get("source_path"):
         size_shuffles(spark, folders.size_in_bytes(spark, tables))

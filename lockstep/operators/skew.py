@@ -1,5 +1,6 @@
 """Sharing work evenly among tasks, when some groups are far larger than the rest."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from lockstep.operators.joins import broadcast_if_few, lookup
 from lockstep.session import SHUFFLE_TASKS, small_enough_to_broadcast
 from lockstep.storage.scratch import materialize_and_measure
 
+logger = logging.getLogger(__name__)
+
 N_SHARES = "_n_shares"
 _SALT = "_salt"
 
@@ -43,7 +46,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     even_share = sizes.agg(F.sum(size) / n_tasks(rows)).scalar()
     large = sizes.where(size > MIN_HOT_ROWS).select(*keys, F.ceil(size / even_share).alias(N_SHARES))
     found = large.where(F.col(N_SHARES) > 1).toArrow()
-    return rows.sparkSession.createDataFrame(found, large.schema) if found.num_rows else None
+    if not found.num_rows:
+        return None
+    logger.info("splitting %d hot value(s) of %s", found.num_rows, ", ".join(keys))
+    return rows.sparkSession.createDataFrame(found, large.schema)
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

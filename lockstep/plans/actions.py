@@ -81,7 +81,10 @@ def sync_plan(
 def run_responses(
     spark: SparkSession, data_dir: str, *, environment: str = PRODUCTION, output_dir: str | None = None
 ) -> DataFrame:
-    """Collect one response per item that a run changes. They are stored only if there are any."""
+    """Collect one response per item that a run changes. They are stored only if there are any.
+
+    A deployment collects them only if asked to, by `collect_responses`. This job asks without deploying.
+    """
     deployments = exclusive_deployments(DEPLOY_SETTINGS.load(spark, data_dir), [environment])
     plan = plan_items(deployments, SOURCE_ITEMS.load(spark, data_dir), WORKSPACE_ITEMS.load(spark, data_dir))
     responses = describe_changes(plan.changes()).drop("environment")

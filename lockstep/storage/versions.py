@@ -8,6 +8,7 @@ Readers see only versions with a commit marker, so the tables of a version appea
 Nothing is ever overwritten: a run that stops midway leaves a folder that nobody reads.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -19,6 +20,8 @@ from lockstep.session import side_by_side
 from lockstep.storage import folders
 from lockstep.storage.scratch import job_folder, write_table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class Version:
@@ -89,6 +92,7 @@ class VersionedStore:
                 raise Overtaken(f"another run stored a version in {self.root} while this one was under way")
             self._based_on = number
         folders.create_marker(self.spark, f"{self.root}/_commits/{number:06d}" + (f".{label}" if label else ""))
+        logger.info("stored version %d in %s", number, self.root)
 
     def commit(self, **tables: DataFrame) -> Version:
         """Store the tables as the next version."""
