@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.digests import CHECKSUM_TERMS, checksum, checksum_terms, row_digest, summed_terms
 from lockstep.functions.scope import in_directory, type_in_scope
-from lockstep.model import CONTENT, DEPLOYMENT, ITEM
+from lockstep.model import CONTENT, DEPLOYMENT, ITEM, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
-from lockstep.plans.scope import load_sides, named, source_side, target_side
+from lockstep.plans.scope import count_targets, load_sides, named, source_side, split_by_sharing, target_side
 
 # A sketch is exact up to 2**16 entries; beyond that its standard error is at most 0.4%.
 _SKETCH_BITS = 16
+_SIZED_BY = ("environment", "item_type")
 
 
 def compare_checksums(deployments: DataFrame, source: DataFrame, listing: DataFrame) -> DataFrame:
@@ -43,9 +44,20 @@ def compare_checksums(deployments: DataFrame, source: DataFrame, listing: DataFr
 
 
 def estimate_plan_size(deployments: DataFrame, source: DataFrame, listing: DataFrame) -> DataFrame:
-    """Estimate items to publish and orphans per environment and type, as differences of theta sketches."""
+    """Estimate the items to publish and the orphans, per environment and type."""
     # Hashing skips nulls; the flags tell which of the fields were null.
-    content = F.xxhash64("item_name", *CONTENT, *(F.isnull(name) for name in CONTENT)).alias("content")
+    content = F.xxhash64("item_name", *CONTENT, *(F.isnull(name) for name in CONTENT))
+    source, listing = (named(items).withColumn("content", content) for items in (source, listing))
+    ordinary, crowded = split_by_sharing(deployments)
+    estimates = _sketch_differences(ordinary, source, listing)
+    if crowded is None:
+        return estimates
+    parts = estimates.union(_tally(crowded, source, listing))
+    return parts.groupBy(*_SIZED_BY).agg(*(F.sum(name).alias(name) for name in ("est_publish", "est_orphans")))
+
+
+def _sketch_differences(deployments: DataFrame, source: DataFrame, listing: DataFrame) -> DataFrame:
+    """The estimates as differences of theta sketches, so that no item is shuffled to meet its match."""
 
     def marked(side: DataFrame, in_source: bool) -> DataFrame:
         return side.select(*DEPLOYMENT, *ITEM, "content", F.lit(in_source).alias("in_source"))
@@ -57,15 +69,30 @@ def estimate_plan_size(deployments: DataFrame, source: DataFrame, listing: DataF
         )
         return F.theta_sketch_estimate(F.theta_difference(here, there))
 
-    rows = marked(source_side(deployments, named(source), content), True).unionByName(
-        marked(target_side(deployments, named(listing), content), False)
+    rows = marked(source_side(deployments, source, "content"), True).unionByName(
+        marked(target_side(deployments, listing, "content"), False)
     )
-    return rows.groupBy("environment", "item_type").agg(
+    return rows.groupBy(*_SIZED_BY).agg(
         only_on_one_side("content", in_source=True).alias("est_publish"),
         only_on_one_side("item_name", in_source=False).alias("est_orphans"),
     )
 
 
+def _tally(deployments: DataFrame, source: DataFrame, listing: DataFrame) -> DataFrame:
+    """Rows that add up to the exact sizes, and repeat no workspace: orphans are its keys less those wanted."""
+    version = [*WORKSPACE_ITEM, "content"]
+    wanted = source_side(deployments, source, "content").select(*DEPLOYMENT, *version).distinct()
+    held = listing.select(*WORKSPACE_ITEM).distinct()
+    missing = lookup(wanted, listing.select(*version).distinct(), version, "left_anti")
+    matched = lookup(wanted.drop("content").distinct(), held, WORKSPACE_ITEM, "left_semi")
+
+    def adding(rows: DataFrame, publish: int = 0, orphans: Column | int = 0) -> DataFrame:
+        return rows.select(*_SIZED_BY, F.lit(publish), F.lit(orphans))
+
+    deployed = adding(count_targets(deployments, held), orphans=F.col("count"))
+    return adding(missing, publish=1).union(deployed).union(adding(matched, orphans=-1))
+
+
 def sync_checksums(spark: SparkSession, data_dir: str, *, environments: Sequence[str] | None = None) -> DataFrame:
     """Give each source and target one checksum, so that deployments already in sync can be skipped."""
     return compare_checksums(*load_sides(spark, data_dir, environments))

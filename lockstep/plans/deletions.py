@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.functions.scope import type_in_scope
 from lockstep.model import DEPLOYMENT, ITEM, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
-from lockstep.plans.scope import load_sides, named, source_side
+from lockstep.plans.scope import count_targets, load_sides, named, source_side
 
 
 def find_mass_deletions(deployments: DataFrame, source: DataFrame, listing: DataFrame, max_share: float) -> DataFrame:
@@ -20,10 +19,9 @@ def find_mass_deletions(deployments: DataFrame, source: DataFrame, listing: Data
     deployment = [*DEPLOYMENT, "workspace_id", "unpublish_skip"]
     held = named(listing).select(*WORKSPACE_ITEM, F.lit(True).alias("held")).distinct()
     wanted = source_side(deployments, named(source)).select(*deployment, *ITEM).distinct()
-    shelves = lookup(held.groupBy("workspace_id", "item_type").count(), deployments, ["workspace_id"])
     return (
         lookup(wanted, held, WORKSPACE_ITEM, "left")
-        .unionByName(shelves.where(type_in_scope()).select(*deployment, "count"), allowMissingColumns=True)
+        .unionByName(count_targets(deployments, held).select(*deployment, "count"), allowMissingColumns=True)
         .groupBy(*deployment)
         .agg(
             F.count("item_name").alias("n_source"),

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lockstep.functions.digests import fingerprint
-from lockstep.model import DEPLOYMENT, DEPLOYMENT_ITEM
-from lockstep.plans.scope import load_sides, named, source_side, target_side
+from lockstep.model import DEPLOYMENT, DEPLOYMENT_ITEM, WORKSPACE_ITEM
+from lockstep.operators.joins import lookup
+from lockstep.operators.latest import aggregate_rows
+from lockstep.plans.scope import load_sides, named, source_side, split_by_sharing, target_side
+from lockstep.storage.scratch import materialize
+
+_CLUE = ("item_type", "reason", "value")
+_PAIR = (*DEPLOYMENT, "item_type", "old_name", "new_name", "reason")
 
 
 @F.pandas_udf(StringType())
@@ -30,32 +36,71 @@ def find_renames(deployments: DataFrame, source: DataFrame, listing: DataFrame)
     Items are grouped by the shared value and never joined on it, so a template that thousands of items
     have costs one row and no pairs.
     """
+    source, listing = (named(items).withColumn("definition", fingerprint("definition")) for items in (source, listing))
+    ordinary, crowded = split_by_sharing(deployments)
+    pairs = _pair_by_grouping(ordinary, source, listing)
+    return pairs if crowded is None else pairs.unionByName(_pair_by_subtraction(crowded, source, listing))
+
+
+def _per_key(items: DataFrame, key: Sequence[str], *values: str) -> DataFrame:
+    """One row per key, with whether it is `single`, and if so its definition and other `values`."""
+    picked = (F.max(name).alias(name) for name in ("definition", *values))
+    return aggregate_rows(items, key, (F.count("*") == 1).alias("single"), *picked)
+
+
+def _clues(items: DataFrame) -> DataFrame:
+    """For each single item, a row per `reason` for which it can be paired, with the `value` to be shared."""
+    values = {
+        "same_definition": F.nullif("definition", F.lit(b"")),
+        "spelling": plain_spelling("item_name").cast("binary"),
+    }
+    clues = items.where("single").withColumns(values).unpivot(items.columns, list(values), "reason", "value")
+    return clues.where(F.col("value").isNotNull())
+
 
+def _pair_by_grouping(deployments: DataFrame, source: DataFrame, listing: DataFrame) -> DataFrame:
     def marked(side: DataFrame, is_new: bool) -> DataFrame:
         return side.select(*DEPLOYMENT_ITEM, "definition", F.lit(is_new).alias("is_new"))
 
-    definition, is_new = fingerprint("definition"), F.col("is_new")
-    one_sided = (
-        marked(source_side(deployments, named(source), definition), True)
-        .unionByName(marked(target_side(deployments, named(listing), definition), False))
-        .groupBy(*DEPLOYMENT_ITEM)
-        .agg(F.count("*").alias("n_rows"), F.max("definition").alias("definition"), F.max(is_new).alias("is_new"))
-        .where(F.col("n_rows") == 1)
-        .withColumn("same_definition", F.nullif("definition", F.lit(b"")))
-        .withColumn("spelling", plain_spelling("item_name").cast("binary"))
+    is_new = F.col("is_new")
+    both_sides = marked(source_side(deployments, source, "definition"), True).unionByName(
+        marked(target_side(deployments, listing, "definition"), False)
     )
-    clues = one_sided.unpivot([*DEPLOYMENT_ITEM, "is_new"], ["same_definition", "spelling"], "reason", "value")
     return (
-        clues.where(F.col("value").isNotNull())
-        .groupBy(*DEPLOYMENT, "item_type", "reason", "value")
+        _clues(_per_key(both_sides, DEPLOYMENT_ITEM, "is_new"))
+        .groupBy(*DEPLOYMENT, *_CLUE)
         .agg(
             F.count("*").alias("n_items"),
             F.max(F.when(~is_new, F.col("item_name"))).alias("old_name"),
             F.max(F.when(is_new, F.col("item_name"))).alias("new_name"),
         )
         .where((F.col("n_items") == 2) & F.col("old_name").isNotNull() & F.col("new_name").isNotNull())
-        .select(*DEPLOYMENT, "item_type", "old_name", "new_name", "reason")
+        .select(*_PAIR)
+    )
+
+
+def _pair_by_subtraction(deployments: DataFrame, source: DataFrame, listing: DataFrame) -> DataFrame:
+    """The same pairs, without listing the orphans of each deployment.
+
+    Its orphans with a value are the workspace's items with that value, less those that it wants. If one is
+    left, the XOR of the ids of both sets is that one's id.
+    """
+    shared_clue, own_clue = ["workspace_id", *_CLUE], [*DEPLOYMENT, "workspace_id", *_CLUE]
+    wanted = _per_key(source_side(deployments, source, "definition"), [*DEPLOYMENT, *WORKSPACE_ITEM])
+    held = materialize(_clues(_per_key(listing, WORKSPACE_ITEM, "item_id")).drop("definition", "single"))
+
+    new = _clues(lookup(wanted, listing.select(*WORKSPACE_ITEM).distinct(), WORKSPACE_ITEM, "left_anti"))
+    new = new.groupBy(*own_clue).agg(F.count("*").alias("n_new"), F.max("item_name").alias("new_name"))
+    all_held = held.groupBy(*shared_clue).agg(F.count("*").alias("n_held"), F.bit_xor("item_id").alias("held_ids"))
+    kept = lookup(wanted, held, WORKSPACE_ITEM)
+    kept = kept.groupBy(*own_clue).agg(F.count("*").alias("n_kept"), F.bit_xor("item_id").alias("kept_ids"))
+    paired = (
+        lookup(new.join(kept, own_clue, "left").fillna(0, ["n_kept", "kept_ids"]), all_held, shared_clue)
+        .where((F.col("n_new") == 1) & (F.col("n_held") - F.col("n_kept") == 1))
+        .withColumn("item_id", F.col("held_ids").bitwiseXOR(F.col("kept_ids")))
     )
+    old_names = held.select("item_id", "reason", F.col("item_name").alias("old_name"))
+    return lookup(paired, old_names, ["item_id", "reason"]).select(*_PAIR)
 
 
 def rename_candidates(spark: SparkSession, data_dir: str, *, environments: Sequence[str] | None = None) -> DataFrame:

@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.scope import in_directory, type_in_scope
-from lockstep.model import PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
+from lockstep.model import DEPLOYMENT, PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
-from lockstep.operators.skew import salted_lookup
+from lockstep.operators.skew import salted_lookup, split_by_size
 from lockstep.plans.settings import effective_settings
 from lockstep.sources.tables import DEPLOY_SETTINGS, SOURCE_ITEMS, WORKSPACE_ITEMS
 
+# The items of a workspace are repeated for each deployment that names it. Up to this many, that is harmless.
+MAX_SHARERS = 16
+
 _COVERAGE = ("n_outside_directory", "n_outside_scope", "n_publish_off", "n_covered")
 
 
@@ -61,6 +64,18 @@ def target_side(
     return join(narrow, targeted, ["workspace_id"]).where(type_in_scope())
 
 
+def count_targets(deployments: DataFrame, items: DataFrame) -> DataFrame:
+    """Each deployment's settings beside the `count` of its workspace's items, per type in scope."""
+    shelves = items.groupBy("workspace_id", "item_type").count()
+    return lookup(deployments, shelves, ["workspace_id"]).where(type_in_scope())
+
+
+def split_by_sharing(deployments: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The deployments whose workspace at most `MAX_SHARERS` name, and those in a crowded one, if any."""
+    alone = F.when(F.col("workspace_id").isNull(), F.struct(*DEPLOYMENT))
+    return split_by_size(deployments.withColumn("_alone", alone), ["workspace_id", "_alone"], MAX_SHARERS)
+
+
 def measure_coverage(deployments: DataFrame, source: DataFrame) -> DataFrame:
     """Count source rows by the first setting that holds them back, per environment and type and in total."""
     shelves = source.groupBy("repo_id", "folder", "item_type").count()

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lockstep.functions.times import seconds_between
 from lockstep.model import DEPLOYMENT
-from lockstep.operators.joins import lookup
 from lockstep.operators.ordered import AFTER, BEFORE, OrderedGroups
+from lockstep.operators.skew import salted_lookup
 from lockstep.sources.tables import DEPLOY_RUNS, DEPLOY_SETTINGS
 
 # At one moment finishes come before starts, so runs that only touch do not overlap. Of runs that start
@@ -77,4 +77,4 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs that wrote to one workspace at once, where an older run may have overwritten a newer one."""
     runs = DEPLOY_RUNS.load(spark, data_dir).select("run_id", *DEPLOYMENT, "started_at", "finished_at")
     workspaces = DEPLOY_SETTINGS.load(spark, data_dir).select(*DEPLOYMENT, "workspace_id").dropna()
-    return count_overlaps(lookup(runs, workspaces, DEPLOYMENT))
+    return count_overlaps(salted_lookup(runs, workspaces, DEPLOYMENT))

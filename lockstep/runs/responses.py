@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.model import DEPLOYMENT
-from lockstep.operators.joins import lookup
+from lockstep.operators.skew import salted_lookup
 from lockstep.session import overridden, side_by_side
 from lockstep.sources.tables import DEPLOY_RUNS, SERVICE_RESPONSES
 from lockstep.storage.logs import KeyedLog
@@ -27,7 +27,6 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
     is_object = body.rlike(r"^\s*\{") & (F.try_variant_get("_pair", "$[1]", "string") == seal)
     kind = F.when(body.isNull() | (body == ""), "empty").when(is_object, "parsed").otherwise("malformed")
-
     parsed = F.col("body_kind") == "parsed"
     found, typed = {}, {}
     for name, (path, json_type) in _MEMBERS.items():
@@ -47,7 +46,7 @@ def response_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | Non
         parsed = materialize(parse_bodies(responses.distinct()).withColumn("body", F.when(malformed, F.col("body"))))
 
     runs = DEPLOY_RUNS.load(spark, data_dir).select("run_id", *DEPLOYMENT)
-    typed = lookup(parsed, runs, ["run_id"], "left")
+    typed = salted_lookup(parsed, runs, ["run_id"], "left")
     loads = {
         "responses": typed.select("response_id", *DEPLOYMENT, "http_status", "body_kind", *_MEMBERS),
         "quarantine": parsed.where(malformed).select("response_id", "body"),

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lockstep.operators import graphs, ordered, skew
+from lockstep.plans import scope
 from lockstep.session import build_session, overridden
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -31,7 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Plan small tables like large ones: no broadcasts unasked, no merged partitions, and every key hot."""
+    """Plan small tables like large ones: no broadcasts unasked, no merged partitions, and every group oversized."""
 
     def all_keys(rows, keys):
         found = rows.select(*keys, F.lit(2).alias(skew.N_SHARES)).distinct()
@@ -40,6 +41,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(ordered, "hot_keys", all_keys)
     monkeypatch.setattr(skew, "hot_keys", all_keys)
     monkeypatch.setattr(graphs, "MAX_SMALL_GRAPH", 0)
+    monkeypatch.setattr(scope, "MAX_SHARERS", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with overridden(spark, settings):
         yield

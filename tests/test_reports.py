@@ -1,9 +1,12 @@
 """Worked examples of the reports, with results that can be checked by eye."""
 
 from lockstep.history.versions import item_version_history, reverted_changes
+from lockstep.plans.checksums import approx_plan_size
 from lockstep.plans.deletions import deletion_guard
 from lockstep.plans.dependencies import change_impact, publish_waves, safe_unpublish
 from lockstep.plans.file_diffs import file_diff
+from lockstep.plans.renames import rename_candidates
+from lockstep.plans.scope import MAX_SHARERS
 from lockstep.runs.overlaps import overlapping_runs
 from lockstep.sources.checkout_problems import checkout_check
 from tests.support import assert_rows, at, change, item, setting, write_tables
@@ -67,6 +70,25 @@ def test_a_mistyped_directory_is_flagged_but_not_its_neighbour_in_the_workspace(
     assert_rows(flagged, [(2, 0, 3, 3, True)])
 
 
+def test_each_deployment_to_a_crowded_workspace_has_its_own_orphans(spark, tmp_path):
+    crowd = [setting(repo_id, workspace_id="prod-1") for repo_id in range(1, MAX_SHARERS + 2)]
+    data_dir = write_tables(
+        tmp_path,
+        deploy_settings=[*crowd, setting(0)],
+        source_items=[item("twin"), item("new"), item("new", repo_id=2), item("APART", None, repo_id=0)],
+        workspace_items=[
+            item("twin", item_id=2**62 + 1),
+            item("old", item_id=2**62 + 2),
+            item("apart", item_id=3, workspace_id="prod-0"),
+        ],
+    )
+    assert_rows(
+        rename_candidates(spark, data_dir).select("repo_id", "old_name", "new_name", "reason"),
+        [(1, "old", "new", "same_definition"), (0, "apart", "APART", "spelling")],
+    )
+    assert_rows(approx_plan_size(spark, data_dir), [("prod", "Report", 3, 2 * len(crowd))])
+
+
 def test_versions_and_reverts_look_past_writes_that_change_nothing(spark, tmp_path):
     definitions = ["good", "bad", "bad", "good", None, None, "good"]
     changes = [change(number, "a", definition, at(number)) for number, definition in enumerate(definitions)]
