@@ -59,7 +59,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
     where `table` is too large to broadcast, hot keys are found by counting rows and spread over several tasks.
     That evaluates the keys of `rows` once more, which is cheap for a scan but not after an aggregation.
     """
-    hot = None if small_enough_to_broadcast(table) else hot_keys(rows, on)
+    hot = None if rows.isStreaming or small_enough_to_broadcast(table) else hot_keys(rows, on)
     if hot is None:
         return lookup(rows, table, on, how)
     rows, table = (lookup(side, F.broadcast(hot), on, "left") for side in (rows, table))

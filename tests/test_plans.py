@@ -30,6 +30,11 @@ def test_a_listed_scope_reaches_the_scan(spark, awkward_dir):
     assert "PushedFilters: [In(item_type, [Report,Theme])]" in plan_of(rows)
 
 
+def test_a_stream_can_be_filtered_by_a_scope_table(spark):
+    stream = spark.readStream.format("rate").load()
+    assert in_scope(stream, "value", spark.createDataFrame([(1,)], "member long")).isStreaming
+
+
 def test_a_history_without_hot_items_takes_one_shuffle_and_one_sort(spark, awkward_dir):
     plan = plan_of(build_history(ITEM_CHANGES.load(spark, awkward_dir)))
     assert "EqualTo(branch,main)" in plan
