@@ -41,11 +41,15 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(SHUFFLE_TASKS, max(by_size, spark.sparkContext.defaultParallelism))
 
 
-def small_enough_to_broadcast(table: DataFrame) -> bool:
-    """Whether all the files behind a table together stay within the session's limit for broadcasts."""
+def source_bytes(table: DataFrame) -> int:
+    """The size of all the files behind a table together."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
-    return n_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+
+
+def small_enough_to_broadcast(table: DataFrame) -> bool:
+    """Whether the files behind a table stay within the session's limit for broadcasts."""
+    return source_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @contextmanager
