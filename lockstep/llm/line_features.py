@@ -17,7 +17,8 @@ N_WORD_SLOTS = 1 << 15
 _CHARACTER_KINDS = ("Lu", ("L", "M"), "N", "Z", "P", "S", "")
 _PROSE_MARKS = ".,"
 
-N_MEASURES = len(_CHARACTER_KINDS) + 9
+_N_MEASURES = len(_CHARACTER_KINDS) + 9
+N_FEATURES = 4 * _N_MEASURES + 1
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,15 @@ def concatenate(parts: list[Lines]) -> Lines:
     return Lines(**{name: joined(name) for name in vars(parts[0])})
 
 
-def with_neighbours(measures: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each line's measures, those of the lines before and after it, and a constant. At an edge, its own stand in."""
-    lines, chains = np.arange(len(measures)), owners(offsets)
-    before, after = np.maximum(lines - 1, offsets[chains]), np.minimum(lines + 1, offsets[chains + 1] - 1)
-    return np.column_stack([measures, measures[before], measures[after], np.ones(len(lines))])
+def in_context(lines: Lines, offsets: np.ndarray) -> np.ndarray:
+    """The features of lines that `offsets` groups into chains.
+
+    They are a line's measures, the same again scaled by its length, as a long line is stronger evidence, the measures
+    of the lines before and after it, and a constant. At the edge of a chain, the line stands in for its neighbour.
+    """
+    places, chains, own = np.arange(len(lines.lengths)), owners(offsets), lines.measures
+    before, after = np.maximum(places - 1, offsets[chains]), np.minimum(places + 1, offsets[chains + 1] - 1)
+    return np.column_stack([own, own * np.log10(lines.lengths)[:, None], own[before], own[after], np.ones(len(own))])
 
 
 def _kind(character: str) -> int:

@@ -1,6 +1,6 @@
 """Document quality from a conditional random field that labels every line good or bad."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lockstep.errors import InputError
 from lockstep.llm import crf
 from lockstep.llm.arrays import row_sums, text_chunks
-from lockstep.llm.line_features import N_MEASURES, N_WORD_SLOTS, Lines, concatenate, describe_lines, with_neighbours
+from lockstep.llm.line_features import N_FEATURES, N_WORD_SLOTS, Lines, concatenate, describe_lines, in_context
 from lockstep.llm.training import labelled_sample
 from lockstep.operators.joins import broadcast_if_few
 from lockstep.storage.scratch import materialize
@@ -18,10 +18,13 @@ from lockstep.storage.scratch import materialize
 MIN_QUALITY = 0.3
 
 _CHUNK_BYTES = 1 << 20
-_N_FEATURES = 3 * N_MEASURES + 1
+_N_WEIGHTS = N_FEATURES + N_WORD_SLOTS + 4
 _TRAINING_CHAIN_LINES = 32
 _MAX_STEPS = 60
 
+# Features are scaled by their spread plus this, so that one that hardly varies in the sample is not blown up.
+_MIN_SPREAD = 0.2
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -34,7 +37,7 @@ class QualityModel:
     @classmethod
     def from_vector(cls, weights: np.ndarray) -> "QualityModel":
         """The model whose weights are laid out one after the other in `weights`."""
-        return cls(weights[:_N_FEATURES], weights[_N_FEATURES:-4], weights[-4:].reshape(2, 2))
+        return cls(weights[:N_FEATURES], weights[N_FEATURES:-4], weights[-4:].reshape(2, 2))
 
     def quality(self, text: Column | str) -> Column:
         """From 0 to 1, the share of a text's characters that are expected to lie in good lines.
@@ -63,7 +66,7 @@ class QualityModel:
         return np.einsum("lf,f->l", features, self.feature_weights) + of_words
 
     def _marginals(self, lines: Lines) -> np.ndarray:
-        evidence = self.evidence(lines, with_neighbours(lines.measures, lines.offsets))
+        evidence = self.evidence(lines, in_context(lines, lines.offsets))
         return crf.forward_backward(evidence, lines.offsets, self.transitions).marginals
 
     def _score_texts(self, texts: pa.Array) -> pa.Array:
@@ -96,14 +99,20 @@ def train_quality_model(
     )
     drawn = broadcast_if_few(materialize(bad.union(good)), max_documents)
     sample = labelled_sample(documents.select("doc_id", "text").join(drawn, "doc_id"), max_documents, max_bytes)
-    size = _N_FEATURES + N_WORD_SLOTS + 4
-    if len(sample["label"].unique()) < 2:
-        return QualityModel.from_vector(np.zeros(size))
+    if len(sample):
+        lines = concatenate([describe_lines(chunk) for chunk in text_chunks(sample["text"], _CHUNK_BYTES)])
+        truth = np.repeat(sample["label"].to_numpy(), np.diff(lines.offsets))
+        if 0 < truth.sum() < len(truth):
+            return _fit(lines, truth, penalty)
+    return QualityModel.from_vector(np.zeros(_N_WEIGHTS))
+
 
-    lines = concatenate([describe_lines(chunk) for chunk in text_chunks(sample["text"], _CHUNK_BYTES)])
-    truth, n_words = np.repeat(sample["label"].to_numpy(), np.diff(lines.offsets)), np.diff(lines.word_offsets)
+def _fit(lines: Lines, truth: np.ndarray, penalty: float) -> QualityModel:
+    n_words = np.diff(lines.word_offsets)
     chains = np.append(np.arange(0, len(truth), _TRAINING_CHAIN_LINES), len(truth))
-    features = with_neighbours(lines.measures, chains)
+    features = in_context(lines, chains)
+    means, spreads = np.append(features.mean(axis=0)[:-1], 0), features.std(axis=0) + _MIN_SPREAD
+    features = (features - means) / spreads
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         model = QualityModel.from_vector(weights)
@@ -113,4 +122,7 @@ def train_quality_model(
         gradient = np.concatenate([np.einsum("lf,l->f", features, by_line), by_word, by_transition.ravel()])
         return loss + penalty / 2 * np.square(weights).sum(), gradient + penalty * weights
 
-    return QualityModel.from_vector(crf.minimize(objective, size, _MAX_STEPS))
+    model = QualityModel.from_vector(crf.minimize(objective, _N_WEIGHTS, _MAX_STEPS))
+    unscaled = model.feature_weights / spreads
+    unscaled[-1] -= unscaled @ means
+    return replace(model, feature_weights=unscaled)
