@@ -1,6 +1,7 @@
 """Turning texts into token ids with a tokenizer of the `tokenizers` library."""
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -34,8 +35,8 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids of `Tokenizer.encode` without added special tokens.
 
-    A plain byte-level BPE never merges across the space in front of a word. With such a tokenizer, texts are cut
-    there and each distinct segment is encoded once. Any other tokenizer gets whole texts.
+    A plain byte-level BPE never merges from one word into the next, or into the punctuation after it. With such a
+    tokenizer, texts are cut there and each distinct segment is encoded once. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -46,12 +47,15 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
         self._solid = np.isin(np.arange(256), _SOLID_BYTES)
         self._starts_word = self._solid.copy()
+        self._letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        self._ends_word = np.isin(np.arange(256), list(f" \n{string.punctuation}".encode()))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(added.content.encode())
             self._starts_word[added.content.encode()[0]] = False
+            self._ends_word[list(added.content.encode())] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, as a ragged array. A null text has none."""
@@ -61,16 +65,22 @@ class Encoder:
             return np.array([number for row in ids for number in row], ID_TYPE), offsets_of(list(map(len, ids)))
 
         content, offsets = ragged(texts, np.uint8)
-        spaces = np.flatnonzero(content[1:-1] == ord(" ")) + 1
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[spaces] = self._solid[content[spaces - 1]] | self._starts_word[content[spaces + 1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(content, offsets)
         segments = binary_rows(content, cuts).dictionary_encode()
         distinct_ids = pa.array(self._look_up(segments.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
         ids, id_offsets = ragged(distinct_ids.take(segments.indices), ID_TYPE)
         return ids, id_offsets[np.searchsorted(cuts, offsets)]
 
+    def _cuts(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Places at which the tokenizer's own split falls too, and stays the same on either side."""
+        marks = np.flatnonzero(self._ends_word[content[1:-1]]) + 1
+        before, own, word_follows = content[marks - 1], content[marks], self._starts_word[content[marks + 1]]
+        follows_word, is_space, is_line_end = self._solid[before], own == ord(" "), own == ord("\n")
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[marks] = self._letter[before] | (follows_word & (is_space | is_line_end)) | (is_space & word_follows)
+        is_cut[marks[follows_word & is_line_end & word_follows] + 1] = is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
     def _look_up(self, segments: np.ndarray) -> np.ndarray:
         if len(self._known) > _MAX_REMEMBERED:
             self._known.clear()
@@ -101,5 +111,5 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(model.token_to_id(letter) is not None for letter in splitter.alphabet())
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )

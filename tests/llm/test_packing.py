@@ -38,7 +38,7 @@ def grouped(rows, *names):
 def test_ids_equal_those_of_the_tokenizer(name):
     encoder, tokenizer = Encoder(read_tokenizer(name)), Tokenizer.from_str(read_tokenizer(name))
 
-    @settings(max_examples=300, deadline=None, database=None)
+    @settings(max_examples=500, deadline=None, database=None)
     @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
     def agrees(texts):
         ids, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
