@@ -1,7 +1,9 @@
 """Reading one config file. This is the only per-row step of the config jobs, as Spark has no YAML reader."""
 
 import re
-from typing import Any
+from collections.abc import Iterable
+from itertools import count
+from typing import Any, NamedTuple
 
 from lockstep.errors import InputError
 
@@ -27,112 +29,129 @@ _CORE_SCHEMA = {
     "int": r"[-+]?[0-9]+|0o[0-7]+|0x[0-9a-fA-F]+",
     "float": r"[-+]?(\.[0-9]+|[0-9]+(\.[0-9]*)?)([eE][-+]?[0-9]+)?|[-+]?\.(inf|Inf|INF)|\.(nan|NaN|NAN)",
 }
+_PLAIN_SCALAR = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _CORE_SCHEMA.items()))
 _TAG_PREFIX = "tag:yaml.org,2002:"
 
-# The fast C loader recurses unchecked. Texts long enough to overflow its stack go to the Python loader.
-_MAX_FAST_LENGTH = 10_000
+# The parser breaks lines at these, as YAML 1.1 does. In 1.2 they are ordinary characters.
+_FORMER_LINE_BREAKS = "\x85\u2028\u2029"
+_FIRST_PRIVATE_CHARACTER = 0xF0000
 
+# The parser's time grows with the square of the nesting. A config needs four levels.
+MAX_NESTING = 1_000
 
-def require_yaml() -> None:
-    """Fail early, and clearly, where PyYAML is not installed."""
-    if yaml is None:
-        raise InputError("reading config files needs PyYAML on every machine of the cluster")
-
-
-class ConfigReader:
-    """Turns config texts into entries, one per environment."""
-
-    def __init__(self) -> None:
-        require_yaml()
-        self._fast_loader = _core_schema_loader(getattr(yaml, "CBaseLoader", yaml.BaseLoader))
-        self._safe_loader = _core_schema_loader(yaml.BaseLoader)
-
-    def read(self, text: str | None) -> dict[str, Any]:
-        """The text's `entries`, and its `error` ('unreadable', 'bad_value' or None) with a `detail`.
-
-        A value of the wrong type is left out of its entry and named in that entry's `fault`.
-        """
-        text = text or ""
-        try:
-            root = yaml.compose(text, self._fast_loader if len(text) <= _MAX_FAST_LENGTH else self._safe_loader)
-        except (yaml.YAMLError, RecursionError, ValueError) as error:
-            return _unreadable(getattr(error, "problem", None) or "not YAML")
-        if _kind(root) != "map":
-            return _unreadable("not a mapping")
-        if _repeats_a_key(root):
-            return _unreadable("a mapping repeats a key")
-
-        entries, faults = {}, []
-        for column, (section, key, kind) in SETTINGS.items():
-            setting = _members(_members(root, "the file", []).get(section), section, faults).get(key)
-            for environment, node in _members(setting, f"{section}.{key}", faults).items():
-                if environment is None:
-                    faults.append(f"{section}.{key} has a key that is no environment name")
-                    continue
-                entry = entries.setdefault(environment, {"environment": environment})
-                where = f"{section}.{key}.{environment}"
-                if _kind(node) == kind:
-                    entry[column] = _value(node, where, faults)
-                elif _kind(node) != "null":
-                    faults.append(f"{where} has the wrong type")
-                    entry.setdefault("fault", faults[-1])
-        detail = "; ".join(dict.fromkeys(faults)) or None
-        return {"error": detail and "bad_value", "detail": detail, "entries": list(entries.values())}
-
-
-def _core_schema_loader(base: type) -> type:
-    loader = type("CoreSchemaLoader", (base,), {})
-    for kind, pattern in _CORE_SCHEMA.items():
-        loader.add_implicit_resolver(_TAG_PREFIX + kind, re.compile(rf"(?:{pattern})\Z"), None)
-    return loader
 
+class _Node(NamedTuple):
+    """A YAML node. A scalar's value is its text, and a mapping lists its keys and values by turns."""
 
-def _unreadable(detail: str) -> dict[str, Any]:
-    return {"error": "unreadable", "detail": detail, "entries": []}
+    kind: str
+    value: str | list["_Node"]
+
+
+_NULL = _Node("null", "")
 
 
-def _kind(node) -> str:
-    if node is None:
-        return "null"
-    if isinstance(node, yaml.CollectionNode):
-        return "map" if isinstance(node, yaml.MappingNode) else "seq"
-    kind = node.tag.removeprefix(_TAG_PREFIX)
-    well_formed = kind == "str" or (kind in _CORE_SCHEMA and re.fullmatch(_CORE_SCHEMA[kind], node.value))
+def require_yaml() -> None:
+    """Fail early, and clearly, where PyYAML lacks libyaml. Its own parser would give other verdicts on tabs."""
+    if not hasattr(yaml, "CBaseLoader"):
+        raise InputError("reading config files needs PyYAML, built with libyaml, on every machine of the cluster")
+
+
+def read_config(text: str | None) -> dict[str, Any]:
+    """The text's `entries`, one per environment, and its `error` ('unreadable', 'bad_value' or None) with a `detail`.
+
+    A value of the wrong type is left out of its entry and named in that entry's `fault`.
+    """
+    require_yaml()
+    try:
+        root = _parse(text or "")
+    except (yaml.YAMLError, ValueError) as error:
+        return _unreadable(getattr(error, "problem", None) or "not YAML")
+    if root.kind != "map":
+        return _unreadable("not a mapping")
+
+    entries, faults = {}, []
+    for column, (section, key, kind) in SETTINGS.items():
+        setting = _members(_members(root, "the file", []).get(section, _NULL), section, faults).get(key, _NULL)
+        for environment, node in _members(setting, f"{section}.{key}", faults).items():
+            if environment is None:
+                faults.append(f"{section}.{key} has a key that is no environment name")
+                continue
+            entry = entries.setdefault(environment, {"environment": environment})
+            where = f"{section}.{key}.{environment}"
+            if node.kind == kind:
+                entry[column] = _value(node, where, faults)
+            elif node.kind != "null":
+                faults.append(f"{where} has the wrong type")
+                entry.setdefault("fault", faults[-1])
+    detail = "; ".join(dict.fromkeys(faults)) or None
+    return {"error": detail and "bad_value", "detail": detail, "entries": list(entries.values())}
+
+
+def _parse(text: str) -> _Node:
+    """Parse a text, while characters that it neither holds nor spells out stand in for the former line breaks."""
+    unused = (chr(n) for n in count(_FIRST_PRIVATE_CHARACTER) if chr(n) not in text and f"{n:x}" not in text.lower())
+    breaks = [character for character in _FORMER_LINE_BREAKS if character in text]
+    stand_ins = dict(zip(breaks, unused))
+    events = yaml.parse(text.translate(str.maketrans(stand_ins)), yaml.CBaseLoader)
+    return _compose(events, {ord(stand_in): character for character, stand_in in stand_ins.items()})
+
+
+def _compose(events: Iterable, originals: dict[int, str]) -> _Node:
+    """Build the one document's tree without recursion, so that no text can overflow the stack."""
+    unclosed, anchors = [_Node("seq", [])], {}
+    for event in events:
+        if isinstance(event, yaml.AliasEvent):
+            _insist(event.anchor in anchors, "an alias names no anchor")
+            unclosed[-1].value.append(anchors[event.anchor])
+        elif isinstance(event, yaml.ScalarEvent):
+            anchors[event.anchor] = node = _Node(_scalar_kind(event), event.value.translate(originals))
+            unclosed[-1].value.append(node)
+        elif isinstance(event, yaml.CollectionStartEvent):
+            _insist(len(unclosed) <= MAX_NESTING, "nested too deeply")
+            anchors[event.anchor] = node = _Node("map" if isinstance(event, yaml.MappingStartEvent) else "seq", [])
+            unclosed[-1].value.append(node)
+            unclosed.append(node)
+        elif isinstance(event, yaml.CollectionEndEvent) and (closed := unclosed.pop()).kind == "map":
+            keys = [key for key in closed.value[::2] if isinstance(key.value, str)]
+            _insist(len(set(keys)) == len(keys), "a mapping repeats a key")
+    documents = unclosed[0].value or [_NULL]
+    _insist(len(documents) == 1, "more than one document")
+    return documents[0]
+
+
+def _insist(condition: bool, problem: str) -> None:
+    if not condition:
+        raise yaml.MarkedYAMLError(problem=problem)
+
+
+def _scalar_kind(event) -> str:
+    if event.tag is None:
+        plain = None if event.style else _PLAIN_SCALAR.fullmatch(event.value)
+        return plain.lastgroup if plain else "str"
+    kind = "str" if event.tag == "!" else event.tag.removeprefix(_TAG_PREFIX)
+    well_formed = kind == "str" or (kind in _CORE_SCHEMA and re.fullmatch(_CORE_SCHEMA[kind], event.value))
     return kind if well_formed else "other"
 
 
-def _members(node, where: str, faults: list[str]) -> dict:
+def _unreadable(detail: str) -> dict[str, Any]:
+    return {"error": "unreadable", "detail": detail, "entries": []}
+
+
+def _members(node: _Node, where: str, faults: list[str]) -> dict[str | None, _Node]:
     """The members of a mapping by name; a key that has no name comes as None. Null has no members."""
-    if _kind(node) == "map":
-        return {None if _kind(key) in ("null", "map", "seq") else key.value: value for key, value in node.value}
-    if _kind(node) != "null":
+    if node.kind == "map":
+        names = (None if key.kind in ("null", "map", "seq") else key.value for key in node.value[::2])
+        return dict(zip(names, node.value[1::2]))
+    if node.kind != "null":
         faults.append(f"{where} is not a mapping")
     return {}
 
 
-def _value(node, where: str, faults: list[str]) -> str | bool | list[str | None]:
-    if _kind(node) == "bool":
+def _value(node: _Node, where: str, faults: list[str]) -> str | bool | list[str | None]:
+    if node.kind == "bool":
         return node.value.lower() == "true"
-    if _kind(node) == "str":
+    if node.kind == "str":
         return node.value
-    if any(_kind(member) not in ("str", "null") for member in node.value):
+    if any(member.kind not in ("str", "null") for member in node.value):
         faults.append(f"{where} lists something that is not a string")
-    return [member.value if _kind(member) == "str" else None for member in node.value]
-
-
-def _repeats_a_key(root) -> bool:
-    """YAML forbids repeated keys, but PyYAML lets the last one win."""
-    pending, visited = [root], set()
-    while pending:
-        node = pending.pop()
-        if isinstance(node, yaml.ScalarNode) or id(node) in visited:
-            continue
-        visited.add(id(node))
-        if isinstance(node, yaml.SequenceNode):
-            pending.extend(node.value)
-            continue
-        keys = [(key.tag, key.value) for key, _ in node.value if isinstance(key, yaml.ScalarNode)]
-        if len(set(keys)) < len(keys):
-            return True
-        pending.extend(value for _, value in node.value)
-    return False
+    return [member.value if member.kind == "str" else None for member in node.value]

@@ -1,7 +1,5 @@
 """Config files as typed settings."""
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from lockstep.model import REVISION_ORDER
 from lockstep.operators.latest import latest_per_key
 from lockstep.operators.skew import spread
-from lockstep.sources.config_text import SETTINGS, ConfigReader, require_yaml
+from lockstep.sources.config_text import SETTINGS, read_config, require_yaml
 from lockstep.sources.tables import CONFIG_REVISIONS
 from lockstep.storage.scratch import materialize
 from lockstep.storage.versions import job_store
@@ -30,10 +28,8 @@ _CONFIG = pa.struct({"error": pa.string(), "detail": pa.string(), "entries": pa.
 
 
 @F.arrow_udf(from_arrow_type(_CONFIG))
-def _read_configs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    reader = ConfigReader()
-    for texts in batches:
-        yield pa.array([reader.read(text) for text in texts.to_pylist()], _CONFIG)
+def _read_configs(texts: pa.Array) -> pa.Array:
+    return pa.array([read_config(text) for text in texts.to_pylist()], _CONFIG)
 
 
 def newest_revisions(revisions: DataFrame) -> DataFrame:
@@ -42,7 +38,7 @@ def newest_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def parse_revisions(revisions: DataFrame) -> DataFrame:
-    """Add to each revision the `error`, `detail` and `entries` that `ConfigReader.read` finds in its text."""
+    """Add to each revision the `error`, `detail` and `entries` that `read_config` finds in its text."""
     require_yaml()
     parsed = spread(revisions, *revisions.columns).withColumn("_config", _read_configs("config_text"))
     return parsed.select(*revisions.columns, "_config.*")

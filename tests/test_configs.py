@@ -11,7 +11,7 @@ import pytest
 from lockstep.deploy.from_config import deploy_from_config
 from lockstep.errors import InputError
 from lockstep.plans.config_changes import config_diff, config_history
-from lockstep.sources.config_text import ConfigReader
+from lockstep.sources.config_text import read_config
 from lockstep.sources.configs import config_load
 from lockstep.storage.versions import VersionedStore
 from tests.support import assert_rows, read_rows
@@ -27,6 +27,13 @@ PLACES = {
 }
 
 
+def _read(text):
+    """What a text says, which a long comment after it must not change."""
+    config, commented = read_config(text), read_config(f"{text or ''}\n# {'long ' * 4_000}")
+    assert (config["error"], config["entries"]) == (commented["error"], commented["entries"])
+    return config
+
+
 @pytest.mark.parametrize(
     ("text", "entry"),
     [
@@ -47,11 +54,16 @@ PLACES = {
             "publish: {skip: {prod: TRUE}}\nunpublish: {skip: {prod: false}}",
             {"publish_skip": True, "unpublish_skip": False},
         ),
+        ('core:\n  workspace_id:\n    prod:\t"w1"\t', {"workspace_id": "w1"}),
+        ("core:\n  workspace_id:\n    prod: w1\t# note", {"workspace_id": "w1"}),
+        ("core: {item_types_in_scope: {prod: [A,\tB]}}", {"item_types_in_scope": ["A", "B"]}),
+        ("# one\u2028comment: [\ncore: {workspace_id: {prod: a\u2029b}}", {"workspace_id": "a\u2029b"}),
+        ('core: {workspace_id: {prod: "a\x85b\\U000F0000\\L"}}', {"workspace_id": "a\x85b\U000f0000\u2028"}),
         ("core:\npublish:\n  skip:\n    prod:\n", {}),
     ],
 )
 def test_styles_of_writing_a_setting(text, entry):
-    assert ConfigReader().read(text) == {"error": None, "detail": None, "entries": [{"environment": "prod", **entry}]}
+    assert _read(text) == {"error": None, "detail": None, "entries": [{"environment": "prod", **entry}]}
 
 
 @pytest.mark.parametrize(
@@ -71,12 +83,12 @@ def test_styles_of_writing_a_setting(text, entry):
     ],
 )
 def test_unreadable_texts(text):
-    assert ConfigReader().read(text)["error"] == "unreadable"
+    assert _read(text)["error"] == "unreadable"
 
 
 def test_hostile_nesting_does_not_crash_the_reader():
-    assert ConfigReader().read("a: " + "[" * 200_000)["error"] == "unreadable"
-    assert ConfigReader().read("a: &loop [*loop]")["error"] is None
+    assert read_config("a: " + "[" * 200_000)["error"] == "unreadable"
+    assert read_config("a: &loop [*loop]")["error"] is None
 
 
 @pytest.mark.parametrize(
@@ -95,7 +107,7 @@ def test_hostile_nesting_does_not_crash_the_reader():
     ],
 )
 def test_values_of_the_wrong_type(text):
-    assert ConfigReader().read(text)["error"] == "bad_value"
+    assert _read(text)["error"] == "bad_value"
 
 
 def _plainly_read(text):
