@@ -6,9 +6,11 @@ by level, and hash files in blocks.
 """
 
 import hashlib
-from collections.abc import Iterator, Mapping
+import os
+from collections.abc import Iterator, Mapping, Sequence
 from fnmatch import fnmatchcase
 from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,22 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from lockstep.errors import InputError
 from lockstep.operators.skew import spread
-from lockstep.storage import folders
+from lockstep.sources.locations import Location, locate
 from lockstep.storage.scratch import materialize_and_measure
 
+ENTRIES_PER_BATCH = 10_000
+
 _BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 32 << 20
 _LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
 _SNAPSHOT = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "digest": pa.string()})
 
 
-def list_files(spark: SparkSession, directory: str, pattern: str = "*") -> DataFrame:
+def list_files(spark: SparkSession, directory: Location, pattern: str = "*") -> DataFrame:
     """The `path`, relative to a directory, of every file below it whose name matches a glob pattern."""
-    if not folders.exists(spark, directory):
-        raise InputError(f"no such directory: {directory}")
-    list_level = partial(_list_folders, folders.qualified(spark, directory), pattern)
+    list_level = partial(list_folders, directory, pattern)
     unlisted, n_unlisted, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 1, []
     while n_unlisted:
         entries = unlisted.mapInArrow(list_level, "path string, is_folder boolean")
@@ -41,19 +42,22 @@ def list_files(spark: SparkSession, directory: str, pattern: str = "*") -> DataF
     return reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).select("path")
 
 
-def scan_files(spark: SparkSession, *, directory: str, pattern: str = "*") -> DataFrame:
+def scan_files(
+    spark: SparkSession, *, directory: str, pattern: str = "*", storage_options: Sequence[str] = ()
+) -> DataFrame:
     """Snapshot every file below a directory whose name matches a glob pattern.
 
-    Returns the `path` relative to the directory, `n_bytes` and the SHA-256 `digest`.
+    Returns the `path` relative to the directory, `n_bytes` and the SHA-256 `digest`. On remote storage, tasks
+    sign in with their machine's credentials, or by `storage_options`: NAME=VALUE arguments of PyArrow's file system.
     """
-    files = spread(list_files(spark, directory, pattern), "path")
-    digest_files = partial(_digest_files, folders.qualified(spark, directory))
-    return files.mapInArrow(digest_files, "path string, n_bytes bigint, digest string")
+    location = locate(spark, directory, storage_options)
+    files = spread(list_files(spark, location, pattern), "path")
+    return files.mapInArrow(partial(_digest_files, location), "path string, n_bytes bigint, digest string")
 
 
-def with_contents(files: DataFrame, directory: str, path_column: str = "path") -> DataFrame:
+def with_contents(files: DataFrame, directory: Location, path_column: str = "path") -> DataFrame:
     """Add the `content` of the file that each row names, relative to `directory`."""
-    read_files = partial(_read_files, folders.qualified(files.sparkSession, directory), path_column)
+    read_files = partial(_read_files, directory, path_column)
     schema = StructType([*files.schema, StructField("content", BinaryType())])
     return spread(files, path_column).mapInArrow(read_files, schema)
 
@@ -69,8 +73,8 @@ def with_path_fields(snapshot: DataFrame, path_regex: str, fields: Mapping[str,
     )
 
 
-def _read_files(root: str, path_column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = fs.FileSystem.from_uri(root)
+def _read_files(root: Location, path_column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = root.open(), root.path
     for batch in batches:
         contents, n_bytes = [], 0
         for end, path in enumerate(batch[path_column].to_pylist(), start=1):
@@ -82,22 +86,33 @@ def _read_files(root: str, path_column: str, batches: Iterator[pa.RecordBatch])
                 contents, n_bytes = [], 0
 
 
-def _list_folders(root: str, pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List each folder. A folder's path ends in '/', and the top one's is empty."""
-    file_system, base = fs.FileSystem.from_uri(root)
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            found = []
-            for entry in file_system.get_file_info(fs.FileSelector(f"{base}/{folder}")):
-                if entry.type == fs.FileType.Directory:
-                    found.append({"path": f"{folder}{entry.base_name}/", "is_folder": True})
-                elif entry.is_file and fnmatchcase(entry.base_name, pattern):
-                    found.append({"path": folder + entry.base_name, "is_folder": False})
-            yield pa.RecordBatch.from_pylist(found, _LISTING)
-
-
-def _digest_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = fs.FileSystem.from_uri(root)
+def list_folders(root: Location, pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List each folder, in batches of bounded size. A folder's path ends in '/', and the top one's is empty."""
+    file_system = root.open()
+    found = (
+        {"path": f"{folder}{name}/" if is_folder else folder + name, "is_folder": is_folder}
+        for batch in batches
+        for folder in batch["path"].to_pylist()
+        for name, is_folder in _entries(file_system, f"{root.path}/{folder}")
+        if is_folder or fnmatchcase(name, pattern)
+    )
+    while entries := list(islice(found, ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(entries, _LISTING)
+
+
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """The name of each file and folder, and which it is. PyArrow can only fetch a folder's entries all at once."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, entry.is_dir()) for entry in entries if entry.is_dir() or entry.is_file())
+    else:
+        for entry in file_system.get_file_info(fs.FileSelector(folder)):
+            if entry.type in (fs.FileType.File, fs.FileType.Directory):
+                yield entry.base_name, not entry.is_file
+
+
+def _digest_files(root: Location, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = root.open(), root.path
     for batch in batches:
         rows = []
         for path in batch["path"].to_pylist():

@@ -2,13 +2,15 @@
 
 import hashlib
 
+import pyarrow as pa
 import pytest
 
 from lockstep.errors import InputError
 from lockstep.session import overridden
 from lockstep.sources import directory
 from lockstep.sources.checkout import assemble_items, checkout_items, item_files, known_types, name_items
-from lockstep.sources.directory import list_files, scan_files, with_contents, with_path_fields
+from lockstep.sources.directory import list_files, list_folders, scan_files, with_contents, with_path_fields
+from lockstep.sources.locations import Location, locate
 from lockstep.sources.snapshot import snapshot_fingerprint
 from lockstep.sources.tables import ITEM_TYPES, REPO_FILES, SOURCE_ITEMS, read_declared
 from lockstep.sql import sql_for
@@ -58,7 +60,7 @@ def test_contents_stay_with_their_rows_across_batches(spark, tmp_path, monkeypat
     files = [(f"{number}.gz", bytes([number]) * number) for number in range(120)]
     for name, content in files:
         (tmp_path / name).write_bytes(content)
-    assert_rows(with_contents(list_files(spark, str(tmp_path)), str(tmp_path)), files)
+    assert_rows(with_contents(list_files(spark, top := locate(spark, str(tmp_path))), top), files)
 
 
 def test_an_empty_directory_has_no_files_and_a_missing_one_is_an_error(spark, tmp_path):
@@ -88,3 +90,41 @@ def test_items_too_large_to_gather_get_the_same_digest(spark, awkward_dir):
     files, types = REPO_FILES.load(spark, awkward_dir), known_types(ITEM_TYPES.load(spark, awkward_dir))
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         assert_table(assemble_items(files, types, max_gathered_files=2), query(awkward_dir, sql_for(checkout_items)))
+
+
+@pytest.mark.parametrize(
+    ("uri", "expected"),
+    [
+        ("file:/a%20b/c/", ("LocalFileSystem", "/a b/c", {})),
+        ("s3a://bucket/repos", ("S3FileSystem", "bucket/repos", {})),
+        ("gs://bucket", ("GcsFileSystem", "bucket", {})),
+        ("wasbs://box@shop.blob.example/a", ("AzureFileSystem", "box/a", {"account_name": "shop"})),
+        ("abfss://box@shop.dfs.example/", ("AzureFileSystem", "box", {"account_name": "shop"})),
+        ("hdfs://node:8020/a", ("HadoopFileSystem", "/a", {"host": "hdfs://node", "port": 8020})),
+        ("viewfs://all/a", ("HadoopFileSystem", "/a", {"host": "viewfs://all", "port": 0})),
+    ],
+)
+def test_hadoop_addresses_are_translated(uri, expected):
+    assert Location.from_uri(uri) == Location(*expected)
+
+
+def test_storage_options_are_passed_on_but_not_shown():
+    # The key is made up for the test.
+    location = Location.from_uri("s3a://bucket", ["region=north", "secret_key=made=up"])
+    assert location.options == {"region": "north", "secret_key": "made=up"} and "made=up" not in repr(location)
+
+
+def test_unusable_storage_fails_before_any_task_runs(spark, tmp_path):
+    with pytest.raises(InputError, match="scheme"):
+        Location.from_uri("ftp://host/a")
+    for options in (["no value"], ["unheard=of"]):
+        with pytest.raises(InputError):
+            locate(spark, str(tmp_path), options)
+
+
+def test_a_large_flat_folder_is_listed_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(directory, "ENTRIES_PER_BATCH", 100)
+    for number in range(250):
+        (tmp_path / str(number)).touch()
+    batches = list_folders(locate(spark, str(tmp_path)), "*", [pa.record_batch({"path": [""]})])
+    assert list(map(len, batches)) == [100, 100, 50]
