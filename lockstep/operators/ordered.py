@@ -1,8 +1,9 @@
 """Exact running aggregates over ordered groups of any size.
 
 A window partitioned by repository sorts all rows of the largest repository in one task. So the sizes of the
-groups are checked first. If some are too large, they are cut by range into chunks of a task's size. The
-window then runs within each chunk, and a small table carries the totals of a group's other chunks across.
+groups are checked first. Those that are too large are cut by range into chunks of a task's size. The window
+then runs within each chunk, and a small table carries the totals of a group's other chunks across. All other
+groups take one shuffle and a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -82,33 +83,40 @@ class OrderedGroups:
     order: Sequence[str]
 
     def split(self, rows: DataFrame, merge_ties: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Share the groups among tasks. If any is hot, add the column `CHUNK`, which rises with keys and order.
+        """Share the groups among tasks. The rows of hot ones get a `CHUNK`, which rises with their order.
 
         Where `order` has ties, `merge_ties` must make one row of them, as `DataFrame.distinct` does of copies.
         Unless a group is hot, that costs no shuffle of its own.
         """
         hot = hot_keys(rows, self.keys)
-        shared = merge_ties(rows.repartition(*self.keys)) if hot is None else self._cut(merge_ties(rows), hot)
+        if hot is None:
+            shared = merge_ties(rows.repartition(*self.keys))
+        else:
+            cold, large = (lookup(rows, F.broadcast(hot), self.keys, how) for how in ("left_anti", "left_semi"))
+            whole = merge_ties(cold.repartition(*self.keys)).withColumns({_IS_HOT: F.lit(False), CHUNK: F.lit(0)})
+            shared = whole.unionByName(self._cut(merge_ties(large)).withColumn(_IS_HOT, F.lit(True)))
         return shared.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
 
     def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates as columns."""
-        partition = [CHUNK, _IS_HOT, *self.keys] if CHUNK in rows.columns else self.keys
-        groups = Window.partitionBy(_KEY_HASH, *partition)
-        within = {name: running.over(running.value, groups, self.order) for name, running in columns.items()}
-        if CHUNK not in rows.columns:
-            return rows.withColumns(within)
+        if _IS_HOT not in rows.columns:
+            return self._within(rows, self.keys, columns)
 
+        # The flag is a constant in each half of the union, so Spark reads one half only, as it is partitioned.
+        cold, hot, chunk = rows.where(~F.col(_IS_HOT)), rows.where(_IS_HOT), [CHUNK, _IS_HOT, *self.keys]
         carried = {f"_carried_{name}": running for name, running in columns.items()}
         merged = {name: running.merge(F.col(name), F.col(f"_carried_{name}")) for name, running in columns.items()}
-        rows = lookup(rows.withColumns(within), F.broadcast(self._across_chunks(rows, carried)), partition, "left")
-        return rows.withColumns(merged).drop(*carried)
-
-    def _cut(self, rows: DataFrame, hot: DataFrame) -> DataFrame:
-        """Give each task one range of the rows. Only hot groups can reach into several."""
-        marked = lookup(rows, F.broadcast(hot.select(*self.keys, F.lit(True).alias(_IS_HOT))), self.keys, "left")
-        order_if_hot = (F.when(F.col(_IS_HOT), F.col(name)) for name in self.order)
-        ranges = marked.repartitionByRange(n_tasks(rows), *self.keys, *order_if_hot)
+        hot = lookup(self._within(hot, chunk, columns), F.broadcast(self._across_chunks(hot, carried)), chunk, "left")
+        cold = self._within(cold, [_IS_HOT, *self.keys], columns)
+        return cold.unionByName(hot.withColumns(merged).drop(*carried))
+
+    def _within(self, rows: DataFrame, partition: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+        groups = Window.partitionBy(_KEY_HASH, *partition)
+        return rows.withColumns({name: each.over(each.value, groups, self.order) for name, each in columns.items()})
+
+    def _cut(self, rows: DataFrame) -> DataFrame:
+        """Give each task one range of the rows."""
+        ranges = rows.repartitionByRange(n_tasks(rows), *self.keys, *self.order)
         # Spark samples the bounds of the ranges anew on every evaluation, so the numbered rows are stored.
         return materialize(ranges.withColumn(CHUNK, F.spark_partition_id())).repartitionById(n_tasks(rows), CHUNK)
 
@@ -116,8 +124,7 @@ class OrderedGroups:
         """For each chunk of each hot group, the aggregates over its other chunks: under two rows per task."""
         groups = Window.partitionBy(*self.keys)
         return (
-            rows.where(_IS_HOT)
-            .groupBy(CHUNK, _IS_HOT, *self.keys)
+            rows.groupBy(CHUNK, _IS_HOT, *self.keys)
             .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
             .withColumns({name: running.over(F.col(name), groups, [CHUNK]) for name, running in columns.items()})
         )

@@ -49,8 +49,11 @@ def describe_runs(runs: DataFrame, changes: DataFrame) -> DataFrame:
         F.count_distinct("change_id").alias("n_changes"), F.max(F.col("is_delete").cast("int")).alias("has_delete")
     )
     track_record = F.log1p(F.col("n_failed") / _PRIOR_FAILURES) - F.log1p(F.col("n_succeeded") / _PRIOR_SUCCESSES)
+    # Runs that were started by hand have no push. Each gets a key of its own, so that they do not meet in one task.
+    key = F.struct(F.col("push_id").isNull().alias("by_hand"), F.coalesce("push_id", "run_id").alias("id"))
+    pushes = pushes.withColumn("key", F.struct(F.lit(False).alias("by_hand"), F.col("push_id").alias("id")))
     return (
-        lookup(events.where(~is_outcome), pushes, ["push_id"], "left")
+        lookup(events.where(~is_outcome).withColumn("key", key), pushes.drop("push_id"), ["key"], "left")
         .fillna(0, ["n_changes", "has_delete"])
         .withColumns({"push_size": F.log1p("n_changes"), "track_record": F.round(track_record, 1)})
         .select("run_id", F.col("at").alias("started_at"), "n_changes", "failed", *FEATURES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lockstep.operators.ordered import AFTER, BEFORE, CHUNK, OrderedGroups, exact_median
 from lockstep.session import overridden
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 GROUPS = OrderedGroups(["key"], ["time", "id"])
 
@@ -67,6 +67,15 @@ def test_only_the_hot_group_is_cut_and_all_ranks_are_right(spark):
     assert GROUPS.annotate(rows, rank=BEFORE.total(F.lit(1))).where(F.col("rank") == rank).count() == 300_000
 
 
+def test_cold_groups_take_one_shuffle_and_are_not_stored(spark):
+    key = F.when(F.col("id") >= 100_000, F.floor(F.col("id") / 50))
+    rows = GROUPS.split(spark.range(300_000).select(key.alias("key"), F.lit(0).alias("time"), "id"))
+    ranked = GROUPS.annotate(rows, rank=BEFORE.total(F.lit(1)))
+    assert spark.read.parquet(*ranked.inputFiles()).count() == 100_000
+    assert plan_of(ranked).count(") Range") == 1
+    assert plan_of(ranked.where("NOT _is_hot")).count(") Exchange") == 1
+
+
 def test_a_hot_group_is_cut_up_even_if_all_its_times_are_equal(spark, as_if_large):
     rows = spark.range(30_000).select(F.least(F.col("id"), F.lit(20_000)).alias("key"), F.lit(0).alias("time"), "id")
     largest_chunk = GROUPS.split(rows).groupBy("key", CHUNK).count().agg(F.max("count")).first()[0]
