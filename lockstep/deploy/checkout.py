@@ -1,28 +1,29 @@
 """Deploying the files of each checkout."""
 
-from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockstep.deploy.outcome import outcome_tables
 from lockstep.functions.digests import checksum, checksum_terms, row_digest, summed_terms
 from lockstep.model import ITEM, PRODUCTION, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
-from lockstep.operators.sync import WRITES, SyncPlan, apply_changes
+from lockstep.operators.key_sets import KeySet
+from lockstep.operators.sync import WRITES, SyncPlan, apply_changes, raise_on_rejected
 from lockstep.plans.actions import ITEM_SYNC, PLANNED_ITEM
 from lockstep.plans.scope import source_side, target_side
 from lockstep.plans.settings import accepted, vet_settings
-from lockstep.sources.checkout import ITEM_FOLDER, item_files, known_types, name_items
+from lockstep.sources.checkout import ITEM_FOLDER, Types, item_files, known_types, name_items
 from lockstep.sources.tables import DEPLOY_SETTINGS, ITEM_TYPES, REPO_FILES, WORKSPACE_FILES
-from lockstep.storage.scratch import materialize
 from lockstep.storage.versions import Version, VersionedStore, job_store
 
 _FILE_SYNC = replace(ITEM_SYNC, compared=["files"])
 _SUMMARY = ("files", "n_files", "n_bytes")
 
 
-def _summarize(files: DataFrame, *item: str) -> DataFrame:
+def _summarize(files: DataFrame, *item: Column | str) -> DataFrame:
     """One row per item, with a checksum of its set of `files` that needs neither a sort nor a list."""
     return (
         files.withColumns({"n_bytes": F.octet_length("content"), "digest": row_digest("file_path", "content")})
@@ -33,21 +34,30 @@ def _summarize(files: DataFrame, *item: str) -> DataFrame:
     )
 
 
-def deploy_files(
-    store: VersionedStore, vetted: DataFrame, files: DataFrame, types: Sequence[str], state: DataFrame
-) -> Version:
-    """Deploy the `item_files` of the given types onto the workspace files in `state`, by `vet_settings`.
-
-    Items are compared and replaced whole, so no item ends up with files of two versions. The new version
-    holds `items` (the action and size of each), `violations`, `report` and `state`.
-    """
-    deployments, items = accepted(vetted), name_items(_summarize(files, *ITEM_FOLDER), types)
+def plan_files(deployments: DataFrame, files: DataFrame, types: Types, state: DataFrame) -> SyncPlan:
+    """Compare the `item_files` of the given types with the workspace files in `state`, item by item."""
+    own_types = [types] if isinstance(types, Column) else []
+    items = name_items(_summarize(files, *ITEM_FOLDER, *own_types), types)
     source = source_side(deployments, items, *_SUMMARY, "item_path", join=lookup)
     target = target_side(deployments, _summarize(state, *WORKSPACE_ITEM), *_SUMMARY, join=lookup)
-    plan = SyncPlan(
+    return SyncPlan(
         source.select(*PLANNED_ITEM, *_SUMMARY, "item_path"), target.select(*PLANNED_ITEM, *_SUMMARY), _FILE_SYNC
     )
 
+
+def next_files(state: DataFrame, files: DataFrame, changes: DataFrame) -> DataFrame:
+    """The files after the changes of `plan_files`. Items are replaced whole, so none has files of two versions."""
+    writes = changes.where(F.col("action").isin(*WRITES)).withColumnRenamed("source_item_path", "item_path")
+    written = KeySet(writes.select(*ITEM_FOLDER, *WORKSPACE_ITEM), ITEM_FOLDER).fetch(files)
+    return apply_changes(state, changes, written, WORKSPACE_ITEM)
+
+
+def deploy_files(store: VersionedStore, vetted: DataFrame, files: DataFrame, types: Types, state: DataFrame) -> Version:
+    """Deploy the `item_files` of the given types onto the workspace files in `state`, by `vet_settings`.
+
+    Besides the `outcome_tables`, the new version holds `items`: the action and size of each.
+    """
+    plan = plan_files(accepted(vetted), files, types, state)
     action = F.col("action")
     sizes_afterwards = (
         F.zeroifnull(
@@ -55,13 +65,9 @@ def deploy_files(
         ).alias(size)
         for size in ("n_files", "n_bytes")
     )
-    changes = materialize(plan.changes().withColumnRenamed("source_item_path", "item_path"))
-    written = lookup(files, changes.where(action.isin(*WRITES)).select(*ITEM_FOLDER, *WORKSPACE_ITEM), ITEM_FOLDER)
     return store.commit(
-        violations=plan.violations(),
-        report=plan.report(vetted),
+        **outcome_tables(plan, plan.report(vetted), state, partial(next_files, state, files)),
         items=plan.decisions().select(*_FILE_SYNC.deployment, *ITEM, "action", *sizes_afterwards),
-        state=apply_changes(state, changes, written, WORKSPACE_ITEM),
     )
 
 
@@ -72,17 +78,20 @@ def deploy_checkout(
     environment: str = PRODUCTION,
     checkout_path: str | None = None,
     settings_path: str | None = None,
+    fail_on_rejection: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Deploy the item folders of each checkout, and return what became of every item."""
     store = job_store(spark, output_dir, "deploy_checkout")
-    checkout = REPO_FILES.read(spark, checkout_path or REPO_FILES.path(data_dir))
+    checkout = REPO_FILES.load(spark, data_dir, checkout_path)
     types = known_types(ITEM_TYPES.load(spark, data_dir))
     version = deploy_files(
         store,
-        vet_settings(DEPLOY_SETTINGS.read(spark, settings_path or DEPLOY_SETTINGS.path(data_dir)), [environment]),
+        vet_settings(DEPLOY_SETTINGS.load(spark, data_dir, settings_path), [environment]),
         item_files(checkout, types),
         types,
         store.current_state(WORKSPACE_FILES.load(spark, data_dir)),
     )
+    if fail_on_rejection:
+        raise_on_rejected(version.read("report"))
     return version.read("items").drop("environment")

@@ -9,16 +9,18 @@ from lockstep.deploy.checkout import deploy_files
 from lockstep.deploy.from_config import settings_from_configs
 from lockstep.errors import InputError, require_arguments
 from lockstep.functions.scope import WHOLE_REPOSITORY
+from lockstep.operators.skew import salted_lookup
 from lockstep.operators.sync import raise_on_rejected
 from lockstep.plans.settings import vet_settings
-from lockstep.sources.checkout import item_files, known_types
+from lockstep.sources.checkout import item_files
 from lockstep.sources.directory import list_files, with_contents
+from lockstep.sources.locations import Location, locate
 from lockstep.sources.tables import WORKSPACE_FILES
 from lockstep.storage.scratch import materialize, materialize_and_measure
 from lockstep.storage.versions import VersionedStore
 
 
-def list_checkouts(spark: SparkSession, directory: str, depth: int) -> DataFrame:
+def list_checkouts(spark: SparkSession, directory: Location, depth: int) -> DataFrame:
     """The files of the checkouts that lie `depth` folders below a directory.
 
     `location` leads from the directory to a file. It falls into `repo_id`, which is the checkout's folder,
@@ -34,13 +36,13 @@ def list_checkouts(spark: SparkSession, directory: str, depth: int) -> DataFrame
     )
 
 
-def read_settings(files: DataFrame, directory: str, config_name: str, environment: str) -> DataFrame:
+def read_settings(files: DataFrame, directory: Location, config_name: str, environment: str) -> DataFrame:
     """The settings in each checkout's config file, with a `refusal` where the file or its workspace is unusable."""
     configs = with_contents(files.where(F.col("path") == config_name), directory, "location")
     texts = configs.select("repo_id", F.try_validate_utf8(F.col("content").cast("string")).alias("config_text"))
     settings, n_configs = materialize_and_measure(settings_from_configs(texts, environment), F.count("*"))
     if not n_configs:
-        raise InputError(f"no checkout in {directory} has a {config_name}")
+        raise InputError(f"no checkout in {directory.path} has a {config_name}")
 
     # './bi/' names the folder 'bi'. Taken as written it would match nothing, and make every item an orphan.
     folder = F.nullif(F.regexp_replace("repository_directory", r"^(\./+)+|/+$", ""), F.lit(""))
@@ -58,24 +60,26 @@ def deploy_directory(
     depth: int = 0,
     other_types: Sequence[str] = (),
     export_path: str | None = None,
+    storage_options: Sequence[str] = (),
     fail_on_rejection: bool = False,
 ) -> DataFrame:
     """Deploy the checkout in a directory, or all that lie `depth` folders below it, and return the report.
 
-    Item folders are those of a type that some config lists, or of one in `other_types`. Only they and the
-    config files are read. The first run starts from the workspace files in `export_path`, or else from
+    Item folders are those of a type that their checkout's config lists, or of one in `other_types`. Only they
+    and the config files are read. The first run starts from the workspace files in `export_path`, or else from
     empty workspaces; later ones go on from the files stored in `output_dir`.
     """
     require_arguments(directory=directory, environment=environment, output_dir=output_dir, config_name=config_name)
     store = VersionedStore(spark, output_dir)
-    export = WORKSPACE_FILES.read(spark, export_path) if export_path else WORKSPACE_FILES.empty(spark)
+    export = WORKSPACE_FILES.empty(spark) if export_path is None else WORKSPACE_FILES.read(spark, export_path)
     state = store.current_state(export)
 
-    files = list_checkouts(spark, directory, depth)
-    vetted = read_settings(files, directory, config_name, environment)
-    listed_types = vetted.select(F.explode("item_types_in_scope").alias("item_type")).dropna().distinct()
-    types = [*known_types(listed_types), *other_types]
-    contents = materialize(with_contents(item_files(files, types), directory, "location"))
+    location = locate(spark, directory, storage_options)
+    files = list_checkouts(spark, location, depth)
+    vetted = read_settings(files, location, config_name, environment)
+    own_types = F.array_union("item_types_in_scope", F.lit(list(other_types))).alias("types")
+    files, types = salted_lookup(files, vetted.select("repo_id", own_types), ["repo_id"]), F.col("types")
+    contents = materialize(with_contents(item_files(files, types), location, "location"))
     report = deploy_files(store, vetted, contents, types, state).read("report")
     if fail_on_rejection:
         raise_on_rejected(report)

@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockstep.deploy.outcome import outcome_tables, phase_counts
 from lockstep.deploy.workspaces import written_items
 from lockstep.errors import require_arguments
-from lockstep.model import PRODUCTION, REPO_ITEM
-from lockstep.operators.skew import salted_lookup
-from lockstep.operators.sync import apply_changes
-from lockstep.plans.actions import plan_items
-from lockstep.plans.settings import SETTING_COLUMNS, accepted
+from lockstep.model import ITEM, PRODUCTION
+from lockstep.operators.joins import lookup
+from lockstep.operators.key_sets import KeySet
+from lockstep.operators.sync import SyncPlan, apply_changes, raise_on_rejected
+from lockstep.plans.actions import ITEM_SYNC, deployed_items, wanted_items
+from lockstep.plans.settings import SETTING_COLUMNS, accepted, refuse_mistyped
+from lockstep.session import small_enough_to_broadcast
 from lockstep.sources.configs import newest_revisions, parse_revisions
 from lockstep.sources.tables import CONFIG_REVISIONS, SOURCE_ITEMS, WORKSPACE_ITEMS
-from lockstep.storage.scratch import materialize
+from lockstep.storage.scratch import materialize, materialize_and_measure
 from lockstep.storage.versions import Version, VersionedStore, job_store
 
+# Each repository has a copy of its own of the workspace that it names.
+_COPY = ("repo_id", "workspace_id")
+
 
 def settings_from_configs(configs: DataFrame, environment: str) -> DataFrame:
     """Add to each row the settings that its `config_text` gives `environment`.
@@ -42,38 +48,51 @@ def settings_from_configs(configs: DataFrame, environment: str) -> DataFrame:
     )
 
 
+def newest_settings(revisions: DataFrame, environment: str) -> DataFrame:
+    """`settings_from_configs` for each repository's newest revision. A mistyped environment is an error."""
+    configs = materialize(settings_from_configs(newest_revisions(revisions), environment))
+    refuse_mistyped(configs.dropna(subset=["workspace_id"]), [environment])
+    return configs
+
+
 def deploy_configs(
     store: VersionedStore, revisions: DataFrame, source: DataFrame, listing: DataFrame, environment: str
 ) -> Version:
-    """Deploy every repository on its own, so that two which name one workspace each get their own state.
+    """Deploy every repository on its own, so that two which name one workspace each get their own copy of it.
 
-    The new version holds `report`, the `invalid` configs with their reasons, and the `state` of each
-    completed repository's workspace.
+    A copy starts from the listing when its deployment first completes, and from then on goes on from the store.
+    Besides the `outcome_tables`, the new version names those `copies`, and holds the `invalid` configs.
     """
-    configs = materialize(settings_from_configs(newest_revisions(revisions), environment))
-    invalid = F.col("refusal").isNotNull()
-    plan = plan_items(accepted(configs), source, listing)
-    notes = configs.select("repo_id", "revision_id", "refusal", "detail")
-    report = plan.report(configs).join(notes, "repo_id")
-    reason = F.col("refusal").alias("reason")
-
-    with store.new_version() as version:
-        version.write(
-            invalid=configs.where(invalid).select("repo_id", "revision_id", reason, "config_text"),
-            report=report.select(
-                "repo_id",
-                "revision_id",
-                "workspace_id",
-                F.when(invalid, "invalid").otherwise(F.col("status")).alias("status"),
-                (F.col("n_create") + F.col("n_update")).alias("n_publish"),
-                F.col("n_delete").alias("n_unpublish"),
-                F.concat_ws("; ignored: ", "message", F.when(~invalid, F.col("detail"))).alias("message"),
-            ),
-        )
-        completed = version.read("report").where(F.col("status") == "completed").select("workspace_id", "repo_id")
-        before, changes = salted_lookup(listing, completed, ["workspace_id"]), materialize(plan.changes())
-        version.write(state=apply_changes(before, changes, written_items(source, changes), REPO_ITEM))
-    return version
+    configs, invalid = newest_settings(revisions, environment), F.col("is_invalid")
+    configs, deployments = configs.withColumn("is_invalid", F.col("refusal").isNotNull()), accepted(configs)
+    stored = store.current_state(listing.withColumn("repo_id", F.lit(None).cast("long")).limit(0))
+    earlier = store.latest(having="copies")
+    copies = earlier.read("copies") if earlier else deployments.select(*_COPY).limit(0)
+
+    deployed = deployed_items(lookup(deployments, copies, _COPY, "left_anti"), listing)
+    if earlier:
+        deployed = deployed.unionByName(deployed_items(deployments, stored, _COPY))
+    plan = SyncPlan(wanted_items(deployments, source), deployed, ITEM_SYNC)
+    message = F.concat_ws("; ignored: ", "message", F.when(F.col("status") != "invalid", F.col("detail")))
+    report = plan.report(configs, F.when(invalid, "invalid").otherwise("rejected"), "revision_id", "detail")
+    report = materialize(report.select(*_COPY, "revision_id", "status", *phase_counts(), message.alias("message")))
+
+    completed = report.where(F.col("status") == "completed").select(*_COPY)
+    new_copies, n_new = materialize_and_measure(lookup(completed, copies, _COPY, "left_anti"), F.count("*"))
+    before = stored
+    if n_new:
+        copied = KeySet(new_copies, ["workspace_id"]).fetch(listing)
+        # Applying many changes reads the state more than once, which should not repeat a large join.
+        before = stored.unionByName(copied if small_enough_to_broadcast(new_copies) else materialize(copied))
+
+    def apply(changes: DataFrame) -> DataFrame:
+        return apply_changes(before, changes, written_items(source, changes), [*_COPY, *ITEM])
+
+    return store.commit(
+        **outcome_tables(plan, report, before, apply),
+        copies=copies.unionByName(new_copies),
+        invalid=configs.where(invalid).selectExpr("repo_id", "revision_id", "refusal AS reason", "config_text"),
+    )
 
 
 def deploy_from_config(
@@ -82,15 +101,18 @@ def deploy_from_config(
     *,
     environment: str = PRODUCTION,
     config_path: str | None = None,
+    fail_on_rejection: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run each repository's deployment straight from its newest config file, and return the report."""
     require_arguments(data_dir=data_dir, environment=environment)
     version = deploy_configs(
         job_store(spark, output_dir, "deploy_from_config"),
-        CONFIG_REVISIONS.read(spark, config_path or CONFIG_REVISIONS.path(data_dir)),
+        CONFIG_REVISIONS.load(spark, data_dir, config_path),
         SOURCE_ITEMS.load(spark, data_dir),
         WORKSPACE_ITEMS.load(spark, data_dir),
         environment,
     )
+    if fail_on_rejection:
+        raise_on_rejected(version.read("report"))
     return version.read("report").drop("workspace_id")

@@ -3,44 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockstep.deploy.outcome import outcome_tables
 from lockstep.functions.digests import fingerprint
 from lockstep.model import CONTENT, ITEM, PRODUCTION, REPO_ITEM, TESTING, WORKSPACE_ITEM
-from lockstep.operators.skew import salted_lookup
-from lockstep.operators.sync import WRITES, SyncPlan, apply_changes
-from lockstep.plans.actions import ITEM_SYNC, PLANNED_ITEM
+from lockstep.operators.key_sets import KeySet
+from lockstep.operators.sync import WRITES, SyncPlan, apply_changes, raise_on_rejected
+from lockstep.plans.actions import ITEM_SYNC, PLANNED_ITEM, deployed_items
 from lockstep.plans.scope import target_side
-from lockstep.plans.settings import choose_environments, exclusive_deployments
+from lockstep.plans.settings import effective_settings, vet_settings
 from lockstep.sources.tables import DEPLOY_SETTINGS, WORKSPACE_ITEMS
 from lockstep.storage.scratch import materialize
 from lockstep.storage.versions import Version, VersionedStore, job_store
 
 
+def vet_routes(settings: DataFrame, origin: str, destination: str) -> DataFrame:
+    """The settings of `destination`, each with the workspace `origin_id` to promote from, or else a `refusal`."""
+    vetted, environment = vet_settings(settings, [origin, destination]), F.col("environment")
+    vetted = vetted.withColumn("refusal", F.concat(F.lit("in "), environment, F.lit(", "), "refusal"))
+    origins = vetted.where(environment == origin).selectExpr("repo_id", "workspace_id AS origin_id", "refusal AS fault")
+    unset = F.when(F.col("origin_id").isNull(), f"there are no settings for {origin}")
+    causes = F.concat_ws("; ", F.coalesce("fault", unset), "refusal")
+    routes = vetted.where(environment == destination).join(origins, "repo_id", "left")
+    return materialize(routes.withColumn("refusal", F.nullif(causes, F.lit(""))).drop("fault"))
+
+
 def promote(store: VersionedStore, settings: DataFrame, state: DataFrame, origin: str, destination: str) -> Version:
     """Deploy each repository's `origin` workspace to its `destination` one, under the latter's settings.
 
-    The new version holds `actions`, `violations` and the `state` of all workspaces.
+    Besides the `outcome_tables`, the new version holds the `actions` for all items. A repository that lacks either
+    workspace has the status 'no_workspace'.
     """
-    deployments = exclusive_deployments(settings, [origin, destination])
-    origins = choose_environments(deployments, [origin]).select("repo_id", F.col("workspace_id").alias("origin_id"))
-    routes = choose_environments(deployments, [destination]).join(origins, "repo_id")
+    vetted = vet_routes(settings, origin, destination)
+    routes = effective_settings(vetted.where(F.col("refusal").isNull()))
     swapped = {"workspace_id": F.col("origin_id"), "origin_id": F.col("workspace_id")}
-    content = [fingerprint(name) for name in CONTENT]
-    tested = target_side(routes.withColumns(swapped), state, *content).withColumns(swapped)
-    plan = SyncPlan(
-        tested.select(*PLANNED_ITEM, *CONTENT, "origin_id"),
-        target_side(routes, state, *content, "item_id").select(*PLANNED_ITEM, *CONTENT, "item_id"),
-        ITEM_SYNC,
-    )
-
+    tested = target_side(routes.withColumns(swapped), state, *map(fingerprint, CONTENT)).withColumns(swapped)
+    plan = SyncPlan(tested.select(*PLANNED_ITEM, *CONTENT, "origin_id"), deployed_items(routes, state), ITEM_SYNC)
     action = F.col("action")
-    changes = materialize(plan.changes().withColumnRenamed("target_item_id", "item_id"))
-    originals = state.drop("item_id").withColumnRenamed("workspace_id", "source_origin_id")
-    written = salted_lookup(originals, changes.where(action.isin(*WRITES)), ["source_origin_id", *ITEM])
+
+    def apply(changes: DataFrame) -> DataFrame:
+        writes = changes.where(action.isin(*WRITES)).withColumnRenamed("target_item_id", "item_id")
+        originals = state.drop("item_id").withColumnRenamed("workspace_id", "source_origin_id")
+        written = KeySet(writes, ["source_origin_id", *ITEM]).fetch(originals)
+        return apply_changes(state, changes, written, WORKSPACE_ITEM)
+
+    homeless = F.col("workspace_id").isNull() | F.col("origin_id").isNull()
+    report = plan.report(vetted, F.when(homeless, "no_workspace").otherwise("rejected"))
     is_stored = action.isin(*WRITES) | ((F.col("n_target") > 0) & (action != "delete"))
     return store.commit(
-        violations=plan.violations(),
+        **outcome_tables(plan, report, state, apply),
         actions=plan.actions().select(*ITEM_SYNC.deployment, *ITEM, "action", is_stored.alias("is_stored")),
-        state=apply_changes(state, changes, written, WORKSPACE_ITEM),
     )
 
 
@@ -50,15 +61,18 @@ def promote_test_to_prod(
     *,
     origin: str = TESTING,
     destination: str = PRODUCTION,
+    fail_on_rejection: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Promote what was tested, and return each item's action and its definition afterwards."""
     store = job_store(spark, output_dir, "promote_test_to_prod")
     state = store.current_state(WORKSPACE_ITEMS.load(spark, data_dir))
     version = promote(store, DEPLOY_SETTINGS.load(spark, data_dir), state, origin, destination)
+    if fail_on_rejection:
+        raise_on_rejected(version.read("report"))
 
     actions, is_stored = version.read("actions"), F.col("is_stored")
     stored = version.read("state").select(*WORKSPACE_ITEM, F.col("definition").alias("definition_after"))
-    present = salted_lookup(stored, actions.where(is_stored), WORKSPACE_ITEM)
+    present = KeySet(actions.where(is_stored), WORKSPACE_ITEM).fetch(stored)
     outcome = present.unionByName(actions.where(~is_stored), allowMissingColumns=True)
     return outcome.select(*REPO_ITEM, "action", "definition_after")

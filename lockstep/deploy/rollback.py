@@ -3,72 +3,99 @@
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockstep.deploy.outcome import outcome_tables
 from lockstep.functions.digests import fingerprint
 from lockstep.functions.times import days_before_newest, moment_literal
 from lockstep.history.changes import main_changes
 from lockstep.model import CHANGE_ORDER, PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
+from lockstep.operators.key_sets import KeySet
 from lockstep.operators.latest import latest_per_key
-from lockstep.operators.skew import salted_lookup
-from lockstep.operators.sync import CHANGES, apply_changes, compare_sides
+from lockstep.operators.sync import SyncPlan, apply_changes, raise_on_rejected
 from lockstep.plans.actions import ITEM_SYNC, PLANNED_ITEM
 from lockstep.plans.scope import named, source_side, target_side
-from lockstep.plans.settings import exclusive_deployments
+from lockstep.plans.settings import accepted, vet_settings
 from lockstep.sources.tables import DEPLOY_SETTINGS, ITEM_CHANGES, WORKSPACE_ITEMS
 from lockstep.storage.scratch import materialize
-from lockstep.storage.versions import job_store
+from lockstep.storage.versions import Version, VersionedStore, job_store
 
 DEFAULT_DAYS_BACK = 30
 
 
-def plan_rollback(deployments: DataFrame, changes: DataFrame, state: DataFrame, restore_point: Column) -> DataFrame:
-    """The items to 'create', 'restore' or 'delete', each with the change that it goes back to.
+def plan_rollback(deployments: DataFrame, past: DataFrame, state: DataFrame) -> SyncPlan:
+    """Compare the workspaces with the last of the `past` changes to each item, by digest.
 
-    The history is searched by digest; definitions are fetched for the chosen changes only.
+    The plan carries the `source_change_id` that an item goes back to.
     """
-    definition, action = fingerprint("definition"), F.col("action")
-    past = main_changes(changes).where(F.col("changed_at") <= restore_point)
+    definition = fingerprint("definition")
     wanted = past.select(*REPO_ITEM, *CHANGE_ORDER, "is_delete", "folder", definition)
     wanted = latest_per_key(wanted, REPO_ITEM, CHANGE_ORDER).where(~F.col("is_delete"))
     deployed = latest_per_key(named(state).select(*WORKSPACE_ITEM, "item_id", definition), WORKSPACE_ITEM, ["item_id"])
     source = source_side(deployments, wanted, "definition", "change_id", join=lookup)
-    target = target_side(deployments, deployed, "definition", join=lookup)
-    compared = compare_sides(
+    target = target_side(deployments, deployed, "definition", "item_id", join=lookup)
+    return SyncPlan(
         source.select(*PLANNED_ITEM, "definition", "change_id"),
-        target.select(*PLANNED_ITEM, "definition"),
+        target.select(*PLANNED_ITEM, "definition", "item_id"),
         replace(ITEM_SYNC, compared=["definition"]),
     )
-    steps = materialize(
-        compared.where(action.isin(*CHANGES)).select(
-            "workspace_id",
-            *REPO_ITEM,
-            F.when(action == "update", "restore").otherwise(action).alias("action"),
-            F.col("source_change_id").alias("change_id"),
-        )
+
+
+def rollback_steps(changes: DataFrame, past: DataFrame) -> DataFrame:
+    """The items to 'create', 'restore' or 'delete'. Definitions are fetched for the chosen changes only."""
+    action = F.col("action")
+    steps = changes.select(
+        "workspace_id",
+        *REPO_ITEM,
+        F.when(action == "update", "restore").otherwise(action).alias("action"),
+        F.col("source_change_id").alias("change_id"),
     )
-    writes = salted_lookup(past.select("change_id", "definition"), steps.where(action != "delete"), ["change_id"])
-    writes = writes.dropDuplicates(WORKSPACE_ITEM)
-    return steps.where(action == "delete").unionByName(writes, allowMissingColumns=True)
+    writes = KeySet(steps.where(action != "delete"), ["change_id"]).fetch(past.select("change_id", "definition"))
+    return steps.where(action == "delete").unionByName(writes.dropDuplicates(WORKSPACE_ITEM), allowMissingColumns=True)
 
 
 def restored_state(state: DataFrame, steps: DataFrame) -> DataFrame:
     """The state after a rollback. A restored item keeps its id and all else that the history does not hold."""
     restores, creates = (steps.where(F.col("action") == action) for action in ("restore", "create"))
-    kept = salted_lookup(state.drop("definition"), restores.select(*WORKSPACE_ITEM), WORKSPACE_ITEM, "left_semi")
+    kept = KeySet(restores, WORKSPACE_ITEM).among(state.drop("definition"))
     # Stored definitions can be far larger than their files suggest, so they are kept out of any broadcast.
     restored = lookup(kept, restores.hint("merge"), WORKSPACE_ITEM)
     return apply_changes(state, steps, restored.unionByName(creates, allowMissingColumns=True), WORKSPACE_ITEM)
 
 
+def roll_back(
+    store: VersionedStore,
+    settings: DataFrame,
+    history: DataFrame,
+    state: DataFrame,
+    environment: str,
+    restore_point: datetime | None,
+) -> Version:
+    """Restore what main held at a time. Besides the `outcome_tables`, the new version holds the steps as `actions`.
+
+    A repository without a workspace has the status 'no_workspace'.
+    """
+    vetted = vet_settings(settings, [environment])
+    if restore_point is None:
+        point = days_before_newest(history, "changed_at", DEFAULT_DAYS_BACK)
+    else:
+        point = moment_literal(restore_point)
+    past = main_changes(history).where(F.col("changed_at") <= point)
+    plan = plan_rollback(accepted(vetted), past, state)
+    steps = materialize(rollback_steps(plan.changes(), past))
+    report = plan.report(vetted, F.when(F.col("workspace_id").isNull(), "no_workspace").otherwise("rejected"))
+    return store.commit(**outcome_tables(plan, report, state, lambda _: restored_state(state, steps)), actions=steps)
+
+
 def deploy_rollback(
     spark: SparkSession,
     data_dir: str,
     *,
     restore_point: datetime | None = None,
     environment: str = PRODUCTION,
+    fail_on_rejection: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Roll an environment back to a restore point (default: 30 days before the newest change).
@@ -76,13 +103,8 @@ def deploy_rollback(
     The restored state is stored as a new version, so the rollback itself can be undone. Returns its steps.
     """
     store = job_store(spark, output_dir, "deploy_rollback")
-    changes, state = ITEM_CHANGES.load(spark, data_dir), store.current_state(WORKSPACE_ITEMS.load(spark, data_dir))
-    deployments = exclusive_deployments(DEPLOY_SETTINGS.load(spark, data_dir), [environment])
-    if restore_point is None:
-        point = days_before_newest(changes, "changed_at", DEFAULT_DAYS_BACK)
-    else:
-        point = moment_literal(restore_point)
-    with store.new_version() as version:
-        version.write(actions=plan_rollback(deployments, changes, state, point))
-        version.write(state=restored_state(state, version.read("actions")))
+    history, state = ITEM_CHANGES.load(spark, data_dir), store.current_state(WORKSPACE_ITEMS.load(spark, data_dir))
+    version = roll_back(store, DEPLOY_SETTINGS.load(spark, data_dir), history, state, environment, restore_point)
+    if fail_on_rejection:
+        raise_on_rejected(version.read("report"))
     return version.read("actions").drop("workspace_id")

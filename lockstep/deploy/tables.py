@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lockstep.errors import InputError, require_arguments
 from lockstep.model import SKIP_FLAGS
-from lockstep.operators.skew import salted_lookup
+from lockstep.operators.key_sets import KeySet
 from lockstep.operators.sync import WRITES, SyncColumns, SyncPlan, apply_changes, comparable, in_scope
 from lockstep.session import side_by_side
-from lockstep.storage.scratch import materialize
+from lockstep.storage.scratch import materialize, materialize_and_measure
 from lockstep.storage.versions import Version, VersionedStore
 
 _PLAN_COLUMNS = ("environment", *SKIP_FLAGS, "action", "changed_fields", "n_source", "n_target")
@@ -85,14 +85,13 @@ def sync_table(
     report = materialize(plan.report(spark.range(1, numPartitions=1).select(settings, F.lit(None).alias("refusal"))))
 
     def store_next_state(environment: Environment) -> Version:
-        own = F.col("environment") == environment.name
-        with stores[environment.name].new_version() as version:
-            version.write(violations=plan.violations().where(own), changes=plan.changes().where(own))
-            changes = version.read("changes")
-            written = salted_lookup(source, changes.where(F.col("action").isin(*WRITES)), row_key, "left_semi")
-            state = apply_changes(states[environment.name], changes, written, row_key)
-            version.write(state=state, report=report.where(own))
-        return version
+        own, state = F.col("environment") == environment.name, states[environment.name]
+        changes, n_changes = materialize_and_measure(plan.changes().where(own), F.count("*"))
+        if n_changes:
+            written = KeySet(changes.where(F.col("action").isin(*WRITES)), row_key).among(source)
+            state = apply_changes(state, changes, written, row_key)
+        tables = {"changes": changes, "report": report.where(own), "violations": plan.violations().where(own)}
+        return stores[environment.name].commit(state=state, **tables)
 
     return TableSync(plan, dict(zip(stores, side_by_side(spark, store_next_state, environments))))
 
@@ -118,7 +117,7 @@ def table_sync(
     source = spark.read.parquet(source_path)
     sync = sync_table(
         source,
-        spark.read.parquet(target_path) if target_path else source.where(F.lit(False)),
+        source.limit(0) if target_path is None else spark.read.parquet(target_path),
         type_column=type_column,
         keys=keys,
         compared=compared or source.drop(type_column, *keys).columns,

@@ -5,18 +5,19 @@ and `responses` if they were asked for and there are any.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockstep.deploy.outcome import outcome_tables
 from lockstep.errors import require_arguments
 from lockstep.model import ITEM, PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
-from lockstep.operators.skew import salted_lookup
+from lockstep.operators.key_sets import KeySet
 from lockstep.operators.sync import WRITES, apply_changes, raise_on_rejected
-from lockstep.plans.actions import describe_changes, plan_items
+from lockstep.plans.actions import plan_items
 from lockstep.plans.settings import accepted, require_environments, vet_settings
 from lockstep.sources.tables import DEPLOY_SETTINGS, SOURCE_ITEMS, WORKSPACE_ITEMS
-from lockstep.storage.scratch import materialize_and_measure
 from lockstep.storage.versions import Version, VersionedStore, job_store
 
 
@@ -24,7 +25,12 @@ def written_items(source: DataFrame, changes: DataFrame) -> DataFrame:
     """The source rows that `changes` create or update, with the workspace and item id they go to."""
     writes = changes.where(F.col("action").isin(*WRITES))
     writes = writes.withColumnsRenamed({"source_folder": "folder", "target_item_id": "item_id"})
-    return salted_lookup(source, writes, [*REPO_ITEM, "folder"])
+    return KeySet(writes, [*REPO_ITEM, "folder"]).fetch(source)
+
+
+def next_items(state: DataFrame, source: DataFrame, changes: DataFrame) -> DataFrame:
+    """The items of all workspaces after the changes of `plan_items`."""
+    return apply_changes(state, changes, written_items(source, changes), WORKSPACE_ITEM)
 
 
 def deploy_items(
@@ -45,15 +51,8 @@ def deploy_items(
         require_environments(settings, environments)
     vetted = vet_settings(settings, environments)
     plan = plan_items(accepted(vetted), source, state)
-    changes, n_changes = materialize_and_measure(plan.changes(), F.count("*"))
-    tables = {
-        "violations": plan.violations(),
-        "report": plan.report(vetted),
-        "state": apply_changes(state, changes, written_items(source, changes), WORKSPACE_ITEM),
-    }
-    if collect_responses and n_changes:
-        tables["responses"] = describe_changes(changes)
-    version = store.commit(**tables)
+    apply = partial(next_items, state, source)
+    version = store.commit(**outcome_tables(plan, plan.report(vetted), state, apply, collect_responses))
     if fail_on_rejection:
         raise_on_rejected(version.read("report"))
     return version
@@ -111,7 +110,7 @@ def deploy_environment(
     store = job_store(spark, output_dir, "deploy_environment")
     version = deploy_items(
         store,
-        DEPLOY_SETTINGS.read(spark, settings_path or DEPLOY_SETTINGS.path(data_dir)),
+        DEPLOY_SETTINGS.load(spark, data_dir, settings_path),
         SOURCE_ITEMS.load(spark, data_dir),
         store.current_state(WORKSPACE_ITEMS.load(spark, data_dir)),
         [environment],

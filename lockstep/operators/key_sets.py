@@ -1,13 +1,14 @@
 """Picking wide rows by their keys, without shuffling the rows that are not concerned."""
 
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.operators import joins
-from lockstep.operators.skew import salted_lookup
-from lockstep.storage.scratch import materialize, materialize_and_measure
+from lockstep.operators import joins, skew
+from lockstep.session import small_enough_to_broadcast
+from lockstep.storage.scratch import materialize
 
 # The filter has at most this many words of 64 bits, whatever the number of keys. That bounds its broadcast.
 MAX_FILTER_WORDS = 1 << 23
@@ -16,31 +17,42 @@ _BITS_PER_KEY = 4
 
 
 class KeySet:
-    """The rows of a narrow table, as a set of keys. Nulls match each other.
+    """The keys in a narrow, stored `table`: its columns `on`, or else all of them. Nulls match each other.
 
-    A set that is counted as small is broadcast. A larger one is summed up in a Bloom filter of bounded size:
+    A table that is measured as small is broadcast. A larger one is summed up in a Bloom filter of bounded size:
     rows that miss the filter stay in their task, and only those that hit it go through the exact join. An
     overfull filter lets more rows into that join, and never changes the result.
     """
 
-    def __init__(self, keys: DataFrame):
-        self.keys, self.n_keys = materialize_and_measure(keys, F.count("*"))
-
-    def __bool__(self) -> bool:
-        return self.n_keys > 0
+    def __init__(self, table: DataFrame, on: Sequence[str] | None = None):
+        self._table, self._keys = table, table.select(*(on or table.columns))
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        if self.n_keys <= joins.MAX_BROADCAST_KEYS:
-            return joins.lookup(rows, F.broadcast(self.keys), self.keys.columns, "left_semi")
-        return salted_lookup(self._screen(rows, "left_semi"), self.keys, self.keys.columns, "left_semi")
+        return self._join(rows, self._keys, "left_semi")
+
+    def fetch(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set, each joined to the table's rows with that key."""
+        return self._join(rows, self._table, "inner")
 
     def remove_from(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
-        if self.n_keys <= joins.MAX_BROADCAST_KEYS:
-            return joins.lookup(rows, F.broadcast(self.keys), self.keys.columns, "left_anti")
-        false_hits = salted_lookup(self._screen(rows, "left_semi"), self.keys, self.keys.columns, "left_anti")
-        return self._screen(rows, "left_anti").unionByName(false_hits)
+        unmatched = self._join(rows, self._keys, "left_anti")
+        return unmatched if self._is_small else self._screen(rows, "left_anti").unionByName(unmatched)
+
+    @cached_property
+    def _n_keys(self) -> int:
+        return self._keys.count()
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return small_enough_to_broadcast(self._table) or self._n_keys <= joins.MAX_BROADCAST_KEYS
+
+    def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        if self._is_small:
+            return joins.lookup(rows, F.broadcast(table), self._keys.columns, how)
+        hot = skew.hot_keys(rows, self._keys.columns)
+        return skew.lookup_with_hot_keys(self._screen(rows, "left_semi"), table, self._keys.columns, how, hot)
 
     def _screen(self, rows: DataFrame, how: str) -> DataFrame:
         word, bits = self._place()
@@ -50,12 +62,12 @@ class KeySet:
     @cached_property
     def _filter(self) -> DataFrame:
         word, bits = self._place()
-        return materialize(self.keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits")))
+        return materialize(self._keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits")))
 
     def _place(self) -> tuple[Column, Column]:
         """The word of the filter that a row's key falls in, and the bits that it sets there."""
-        hashed = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in self.keys.schema))
-        n_words = min(self.n_keys // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+        hashed = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in self._keys.schema))
+        n_words = min(self._n_keys // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
         positions = (F.shiftrightunsigned(hashed, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_KEY))
         bits = (F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions)
         word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % n_words

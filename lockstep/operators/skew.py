@@ -60,6 +60,13 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
     That evaluates the keys of `rows` once more, which is cheap for a scan but not after an aggregation.
     """
     hot = None if rows.isStreaming or small_enough_to_broadcast(table) else hot_keys(rows, on)
+    return lookup_with_hot_keys(rows, table, on, how, hot)
+
+
+def lookup_with_hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: DataFrame | None
+) -> DataFrame:
+    """`lookup` that spreads the rows of the given `hot_keys` over several tasks."""
     if hot is None:
         return lookup(rows, table, on, how)
     rows, table = (lookup(side, F.broadcast(hot), on, "left") for side in (rows, table))

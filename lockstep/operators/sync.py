@@ -13,6 +13,7 @@ from lockstep.errors import DeploymentFailed
 from lockstep.functions.digests import fingerprint
 from lockstep.model import SKIP_FLAGS
 from lockstep.operators.joins import broadcast_if_few, lookup
+from lockstep.operators.key_sets import KeySet
 from lockstep.operators.latest import aggregate_rows
 from lockstep.operators.skew import salted_lookup
 from lockstep.storage.scratch import materialize_and_measure
@@ -128,11 +129,12 @@ class SyncPlan:
         """The keys to create, update or delete."""
         return self.actions().where(F.col("action").isin(*CHANGES))
 
-    def report(self, deployments: DataFrame) -> DataFrame:
+    def report(self, deployments: DataFrame, refused_as: Column | str = "rejected", *carried: str) -> DataFrame:
         """One row per deployment, even without keys: `status`, a count per action and a `message`.
 
-        `deployments` holds the skip flags and a `refusal`: null, or why it was rejected before comparing.
-        The status 'skipped' means that someone switched both phases off; an unset flag does not count.
+        `deployments` holds the skip flags and a `refusal`: null, or why it was rejected before comparing. A
+        rejected one gets the status `refused_as`. The status 'skipped' means that someone switched both phases
+        off; an unset flag does not count. The columns `carried` are passed through.
         """
         deployment = self.columns.deployment
         counts = self.compared.groupBy(*deployment).agg(
@@ -152,7 +154,8 @@ class SyncPlan:
             .withColumns({f"n_{action}": F.zeroifnull(F.when(~rejected, F.col(f"n_{action}"))) for action in ACTIONS})
             .select(
                 *deployment,
-                F.when(rejected, "rejected").when(skipped, "skipped").otherwise("completed").alias("status"),
+                *carried,
+                F.when(rejected, refused_as).when(skipped, "skipped").otherwise("completed").alias("status"),
                 *(f"n_{action}" for action in ACTIONS),
                 F.when(rejected, F.concat(F.lit("Nothing was written: "), "refusal"))
                 .when(skipped, "Publishing and unpublishing are both switched off")
@@ -169,9 +172,9 @@ class SyncPlan:
 def apply_changes(state: DataFrame, changes: DataFrame, written: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The next state: the rows whose key is not among `changes`, and the `written` rows.
 
-    When few keys change, Spark broadcasts them and the state passes through without a shuffle.
+    Rows that do not change pass from the reader to the writer without a shuffle, however many others do.
     """
-    return salted_lookup(state, changes.select(*keys), keys, "left_anti").unionByName(written.select(*state.columns))
+    return KeySet(changes, keys).remove_from(state).unionByName(written.select(*state.columns))
 
 
 def raise_on_rejected(report: DataFrame) -> None:

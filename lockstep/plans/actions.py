@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lockstep.functions.digests import fingerprint
 from lockstep.model import CONTENT, DEPLOYMENT, DEPLOYMENT_ITEM, ITEM, PRODUCTION, SKIP_FLAGS, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
-from lockstep.operators.skew import salted_lookup
 from lockstep.operators.sync import SyncColumns, SyncPlan
 from lockstep.plans.scope import load_sides, named, source_side, target_side
 from lockstep.plans.settings import exclusive_deployments
@@ -26,18 +25,24 @@ def plan_items(deployments: DataFrame, source: DataFrame, listing: DataFrame) ->
 
     The plan carries `source_folder`, which leads back to the one source row, and `target_item_id`.
     """
-    content = [fingerprint(name) for name in CONTENT]
-    return SyncPlan(
-        source_side(deployments, source, *content).select(*PLANNED_ITEM, *CONTENT, "folder"),
-        target_side(deployments, listing, *content, "item_id").select(*PLANNED_ITEM, *CONTENT, "item_id"),
-        ITEM_SYNC,
-    )
+    return SyncPlan(wanted_items(deployments, source), deployed_items(deployments, listing), ITEM_SYNC)
+
+
+def wanted_items(deployments: DataFrame, source: DataFrame) -> DataFrame:
+    """The source side of `plan_items`."""
+    return source_side(deployments, source, *map(fingerprint, CONTENT)).select(*PLANNED_ITEM, *CONTENT, "folder")
+
+
+def deployed_items(deployments: DataFrame, listing: DataFrame, on: Sequence[str] = ("workspace_id",)) -> DataFrame:
+    """The target side of `plan_items`. The columns `on` say which of the listed items are a deployment's."""
+    items = target_side(deployments, listing, *map(fingerprint, CONTENT), "item_id", on=on)
+    return items.select(*PLANNED_ITEM, *CONTENT, "item_id")
 
 
 def describe_changes(changes: DataFrame) -> DataFrame:
     """One response per created, updated or deleted item, naming the fields that an update changes."""
-    item_id = F.col("target_item_id").alias("item_id")
-    return changes.select(*ITEM_SYNC.deployment, *ITEM, "action", "changed_fields", item_id)
+    item_id = [F.col("target_item_id").alias("item_id")] if "target_item_id" in changes.columns else []
+    return changes.select(*ITEM_SYNC.deployment, *ITEM, "action", "changed_fields", *item_id)
 
 
 def find_key_violations(deployments: DataFrame, source: DataFrame, listing: DataFrame) -> DataFrame:
@@ -63,9 +68,8 @@ def find_key_violations(deployments: DataFrame, source: DataFrame, listing: Data
 def find_orphans(deployments: DataFrame, source: DataFrame, listing: DataFrame, *columns: str) -> DataFrame:
     """The named target items that a deployment's source lacks, once per distinct value of `columns`."""
     wanted = source_side(deployments, source).select(*DEPLOYMENT_ITEM).distinct()
-    deployed = target_side(deployments, named(listing), *columns)
-    left_over = salted_lookup(deployed, wanted, DEPLOYMENT_ITEM, "left_anti")
-    return left_over.select(*PLANNED_ITEM, *columns).distinct()
+    deployed = target_side(deployments, named(listing), *columns).select(*PLANNED_ITEM, *columns).distinct()
+    return lookup(deployed, wanted, DEPLOYMENT_ITEM, "left_anti")
 
 
 def sync_plan(

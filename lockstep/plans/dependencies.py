@@ -48,8 +48,8 @@ def trace_impact(deployments: DataFrame, source: DataFrame, listing: DataFrame)
     """The items that the deployments, one per repository, change or reach through what these items need."""
     content = [*WORKSPACE_ITEM, "definition"]
     deployed = listing.select(*WORKSPACE_ITEM, fingerprint("definition")).distinct()
-    wanted = source_side(deployments, named(source), fingerprint("definition"))
-    changed = salted_lookup(wanted, deployed, content, "left_anti").select(F.struct(*REPO_ITEM).alias("node"))
+    wanted = source_side(deployments, named(source), fingerprint("definition")).select("repo_id", *content).distinct()
+    changed = lookup(wanted, deployed, content, "left_anti").select(F.struct(*REPO_ITEM).alias("node"))
     return nearest_goals(dependency_entries(source, "repo_id"), changed, F.col("node.repo_id")).select(
         "node.*", "hops", F.col("goal.item_type").alias("cause_type"), F.col("goal.item_name").alias("cause_name")
     )

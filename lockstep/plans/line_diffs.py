@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lockstep.functions.digests import fingerprint
 from lockstep.model import DEPLOYMENT_ITEM, PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
 from lockstep.operators.joins import lookup
-from lockstep.operators.skew import salted_lookup
+from lockstep.operators.key_sets import KeySet
 from lockstep.plans.scope import load_sides, named, source_side
 from lockstep.storage.scratch import materialize
 
@@ -58,8 +58,8 @@ def diff_definitions(deployments: DataFrame, source: DataFrame, listing: DataFra
 
     new = source.select(*REPO_ITEM, "folder", F.col("definition").alias("new"))
     old = listing.select(*WORKSPACE_ITEM, F.col("definition").alias("old"))
-    new = salted_lookup(new, updates, [*REPO_ITEM, "folder"]).select(*DEPLOYMENT_ITEM, "new")
-    old = salted_lookup(old, updates, WORKSPACE_ITEM).select(*DEPLOYMENT_ITEM, "old")
+    new = KeySet(updates, [*REPO_ITEM, "folder"]).fetch(new).select(*DEPLOYMENT_ITEM, "new")
+    old = KeySet(updates, WORKSPACE_ITEM).fetch(old).select(*DEPLOYMENT_ITEM, "old")
     return (
         new.join(old, list(DEPLOYMENT_ITEM))
         .withColumns({"new": clean_lines("new"), "old": clean_lines("old")})

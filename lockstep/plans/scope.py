@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.scope import in_directory, type_in_scope
-from lockstep.model import DEPLOYMENT, PRODUCTION, REPO_ITEM, WORKSPACE_ITEM
+from lockstep.model import DEPLOYMENT, ITEM, PRODUCTION, REPO_ITEM
 from lockstep.operators.joins import lookup
 from lockstep.operators.skew import salted_lookup, split_by_size
 from lockstep.plans.settings import effective_settings
@@ -53,15 +53,19 @@ def source_side(
 
 
 def target_side(
-    deployments: DataFrame, items: DataFrame, *columns: Column | str, join: Callable = salted_lookup
+    deployments: DataFrame,
+    items: DataFrame,
+    *columns: Column | str,
+    join: Callable = salted_lookup,
+    on: Sequence[str] = ("workspace_id",),
 ) -> DataFrame:
     """Each deployment's settings beside the workspace items in its scope.
 
     Of an item, only its key and `columns` go into the `join`. Aggregated items need only `lookup`.
     """
-    narrow = items.select(*WORKSPACE_ITEM, *columns)
+    narrow = items.select(*on, *ITEM, *columns)
     targeted = deployments.where(F.col("workspace_id").isNotNull())
-    return join(narrow, targeted, ["workspace_id"]).where(type_in_scope())
+    return join(narrow, targeted, on).where(type_in_scope())
 
 
 def count_targets(deployments: DataFrame, items: DataFrame) -> DataFrame:

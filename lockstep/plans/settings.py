@@ -17,9 +17,25 @@ from lockstep.storage.scratch import materialize
 SETTING_COLUMNS = ("workspace_id", "repository_directory", "item_types_in_scope", *SKIP_FLAGS)
 
 
+def require_environments(settings: DataFrame, environments: Sequence[str]) -> None:
+    """Fail if an environment is in no settings row, since a mistyped name would silently deploy nothing."""
+    chosen = settings.where(F.col("environment").isin(*environments))
+    if unknown := set(environments) - set(chosen.agg(F.collect_set("environment")).first()[0]):
+        raise InputError(f"no settings for environment: {', '.join(sorted(map(str, unknown)))}")
+
+
+def refuse_mistyped(settings: DataFrame, environments: Sequence[str]) -> None:
+    """`require_environments`, except for production and testing. Those exist before anyone has settings for them."""
+    if unusual := [name for name in environments if name not in (PRODUCTION, TESTING)]:
+        require_environments(settings, unusual)
+
+
 def choose_environments(settings: DataFrame, environments: Sequence[str] | None) -> DataFrame:
-    """The settings of the given environments; None takes all."""
-    return settings if environments is None else settings.where(F.col("environment").isin(*environments))
+    """The settings of the given environments; None takes all. A mistyped name is an error."""
+    if environments is None:
+        return settings
+    refuse_mistyped(settings, environments)
+    return settings.where(F.col("environment").isin(*environments))
 
 
 def effective_settings(settings: DataFrame, environments: Sequence[str] | None = None) -> DataFrame:
@@ -37,14 +53,6 @@ def effective_settings(settings: DataFrame, environments: Sequence[str] | None =
     )
 
 
-def require_environments(settings: DataFrame, environments: Sequence[str]) -> None:
-    """Fail if an environment is in no settings row, since a mistyped name would silently deploy nothing."""
-    named = choose_environments(settings, environments).agg(F.collect_set("environment")).first()[0]
-    unknown = sorted(set(environments) - set(named))
-    if unknown:
-        raise InputError(f"no settings for environment: {', '.join(unknown)}")
-
-
 def unusable_workspaces(settings: DataFrame) -> DataFrame:
     """The null workspace, and those that several settings rows name and would undo each other's work in."""
     unset = F.col("workspace_id").isNull()
@@ -100,12 +108,9 @@ def find_settings_problems(
 
 def settings_check(spark: SparkSession, data_dir: str, *, environment: str = PRODUCTION) -> DataFrame:
     """Check all settings before deploying: missing or shared workspaces, bad scopes, empty directories."""
-    return find_settings_problems(
-        DEPLOY_SETTINGS.load(spark, data_dir),
-        ITEM_TYPES.load(spark, data_dir),
-        SOURCE_ITEMS.load(spark, data_dir),
-        environment,
-    )
+    settings, item_types = DEPLOY_SETTINGS.load(spark, data_dir), ITEM_TYPES.load(spark, data_dir)
+    refuse_mistyped(settings, [environment])
+    return find_settings_problems(settings, item_types, SOURCE_ITEMS.load(spark, data_dir), environment)
 
 
 def resolve_targets(

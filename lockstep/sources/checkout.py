@@ -28,6 +28,9 @@ MAX_ITEM_TYPES = 1_000
 # The lines of an item with more files than this are not gathered into one value.
 MAX_GATHERED_FILES = 10_000
 
+# The item types: one list for all checkouts, or an array column with those of each row's own.
+Types = Sequence[str] | Column
+
 _DIGEST = pa.schema({"repo_id": pa.int64(), "item_path": pa.string(), "digest": pa.string()})
 
 
@@ -44,19 +47,28 @@ def type_pattern(types: Sequence[str]) -> str:
     return "|".join(re.escape(name) for name in types if "/" not in name) or "(?!)"
 
 
-def item_files(files: DataFrame, types: Sequence[str]) -> DataFrame:
+def _with_types(template: str, types: Types) -> Column:
+    """A regular expression in which any of the types stands for the %s."""
+    if not isinstance(types, Column):
+        return F.lit(template % type_pattern(types))
+    usable = F.filter(types, lambda name: ~name.contains("/"))
+    escaped = F.transform(usable, lambda name: F.regexp_replace(name, r"\p{Punct}", r"\\$0"))
+    return F.format_string(template, F.concat_ws("|", F.lit("(?!)"), escaped))
+
+
+def item_files(files: DataFrame, types: Types) -> DataFrame:
     """The files that lie in an item, with the outermost item folder (`item_path`) and the `file_path` within it."""
     # There is one match or none. Exploding drops the other files, where a filter would run the pattern twice.
-    outermost = F.explode(F.regexp_extract_all("path", F.lit(rf"(?s)^(.*?[^/]\.(?:{type_pattern(types)}))/"), 1))
+    outermost = F.explode(F.regexp_extract_all("path", _with_types(r"(?s)^(.*?[^/]\.(?:%s))/", types), 1))
     files = files.withColumn("item_path", outermost)
     return files.withColumn("file_path", F.substr("path", F.length("item_path") + 2))
 
 
-def name_items(rows: DataFrame, types: Sequence[str]) -> DataFrame:
+def name_items(rows: DataFrame, types: Types) -> DataFrame:
     """Add what `item_path` says: `item_type`, `item_name` and the `folder` that holds the item."""
     item_path, own_name = F.col("item_path"), F.substring_index("item_path", "/", -1)
     parent = F.left(item_path, F.length(item_path) - F.length(own_name) - 1)
-    item_type = F.regexp_extract(own_name, rf"(?s)^.+?\.({type_pattern(types)})\z", 1)
+    item_type = F.call_function("regexp_extract", own_name, _with_types(r"(?s)^.+?\.(%s)\z", types))
     return rows.withColumn("item_type", item_type).withColumns(
         {
             "item_name": F.left(own_name, F.length(own_name) - F.length("item_type") - 1),

@@ -30,6 +30,8 @@ def read_declared(spark: SparkSession, path: str, schema: str, file_format: str
     Spark fills a declared column that the files lack with nulls. Here that is an error: a source read
     without its folders would look empty, and a deployment would then unpublish everything.
     """
+    if not path:
+        raise InputError("cannot read a table: its location is empty")
     if not folders.exists(spark, path):
         raise InputError(f"cannot read a table at {path}: nothing is there")
     declared, stamp = StructType.fromDDL(schema), folders.file_stamp(spark, path)
@@ -55,9 +57,9 @@ class Table:
         """Read the table from a location of its own."""
         return read_declared(spark, path, self.schema)
 
-    def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read the table from a data folder."""
-        return self.read(spark, self.path(data_dir))
+    def load(self, spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+        """Read the table from a data folder, unless it is given a `path` of its own."""
+        return self.read(spark, self.path(data_dir) if path is None else path)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without any rows."""

@@ -1,27 +1,34 @@
 """Numbered, write-once versions of a job's output.
 
     ROOT/v000001/TABLE/part-*.parquet   the tables of version 1
+    ROOT/v000002/_same/TABLE.1          a table that version 2 shares with version 1
     ROOT/_claims/000001                 the number is taken
     ROOT/_commits/000001.LABEL          all its tables are complete
 
 Readers see only versions with a commit marker, so the tables of a version appear together or not at all.
-Nothing is ever overwritten: a run that stops midway leaves a folder that nobody reads.
+Nothing is ever overwritten: a run that stops midway leaves a folder that nobody reads. Markers go on in
+`_claims.1` and `_commits.1` when a folder is full, so finding the newest versions never lists the whole history.
 """
 
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lockstep.errors import Overtaken
+from lockstep.errors import InputError, Overtaken
 from lockstep.session import side_by_side
 from lockstep.storage import folders
 from lockstep.storage.scratch import job_folder, write_table
 
 logger = logging.getLogger(__name__)
 
+MARKERS_PER_FOLDER = 256
+
+_STATE = "state"
+
 
 @dataclass
 class Version:
@@ -39,17 +46,30 @@ class Version:
 
     def has(self, table: str) -> bool:
         """Whether the version holds that table."""
-        return folders.exists(self.spark, self.path(table))
+        return self._holder(table) is not None
 
     def read(self, table: str) -> DataFrame:
         """One table, as stored."""
-        return self._written[table] if table in self._written else self.spark.read.parquet(self.path(table))
+        if table in self._written:
+            return self._written[table]
+        return self.spark.read.parquet((self._holder(table) or self).path(table))
 
     def write(self, **tables: DataFrame) -> None:
         """Add tables to a version that is still open. Several are written side by side."""
         written = side_by_side(self.spark, lambda table: write_table(tables[table], self.path(table)), tables)
         self._written.update(zip(tables, written))
 
+    def share(self, table: str, earlier: "Version") -> None:
+        """Give a version that is still open a table of an earlier one, without copying it."""
+        folders.create_marker(self.spark, self.path(f"_same/{table}.{earlier._holder(table).number}"))
+
+    def _holder(self, table: str) -> "Version | None":
+        """The version in whose folder the table lies."""
+        if folders.exists(self.spark, self.path(table)):
+            return self
+        shared = dict(name.rsplit(".", 1) for name in folders.names_in(self.spark, self.path("_same")))
+        return Version(self.spark, self.root, int(shared[table])) if table in shared else None
+
 
 class VersionedStore:
     """All versions under one folder."""
@@ -57,49 +77,74 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._last_folder = 0
         self._based_on: int | None = None
+        self._stored_state: DataFrame | None = None
+
+    def newest_first(self) -> Iterator[Version]:
+        """The committed versions. Their markers are listed only as far back as the caller goes."""
+        for folder in range(self._find_last_folder(), -1, -1):
+            markers = (name.partition(".") for name in folders.names_in(self.spark, self._markers("commits", folder)))
+            found = sorted(((int(number), label) for number, _, label in markers if number), reverse=True)
+            yield from (Version(self.spark, self.root, number, label) for number, label in found)
 
     def versions(self) -> list[Version]:
-        """The committed versions, oldest first."""
-        markers = (name.partition(".") for name in folders.names_in(self.spark, f"{self.root}/_commits"))
-        found = [Version(self.spark, self.root, int(number), label) for number, _, label in markers if number]
-        return sorted(found, key=lambda version: version.number)
+        """All committed versions, oldest first."""
+        return list(self.newest_first())[::-1]
 
-    def latest(self) -> Version | None:
-        """The newest committed version, if there is one."""
-        versions = self.versions()
-        return versions[-1] if versions else None
+    def latest(self, having: str | None = None) -> Version | None:
+        """The newest committed version, or the newest `having` a table, if there is one."""
+        return next((version for version in self.newest_first() if having is None or version.has(having)), None)
 
     def current_state(self, initial: DataFrame) -> DataFrame:
-        """The table `state` that the last finished run left, or `initial` if there was none.
+        """The table `state` that the last deployment left, or `initial` if there was none. Dry runs leave none.
 
-        The next version is taken to build on it, and is refused if another run has committed in between.
+        The next version is taken to build on it, and is refused if another run has stored a state in between.
         """
-        latest = self.latest()
-        self._based_on = latest.number if latest else 0
-        return latest.read("state") if latest else initial
+        latest = self.latest(having=_STATE)
+        self._based_on, self._stored_state = (latest.number, latest.read(_STATE)) if latest else (0, None)
+        if latest and set(self._stored_state.columns) != set(initial.columns):
+            raise InputError(f"{self.root} holds the state of another kind of job")
+        return self._stored_state if latest else initial
 
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[Version]:
         """Open the next version. It is committed only if the block ends without an error."""
-        claims = f"{self.root}/_claims"
-        number = 1 + max((int(name) for name in folders.names_in(self.spark, claims) if name.isdigit()), default=0)
-        while not folders.create_marker(self.spark, f"{claims}/{number:06d}"):
+        folder = self._find_last_folder()
+        claims = (int(name) for name in folders.names_in(self.spark, self._markers("claims", folder)) if name.isdigit())
+        number = 1 + max(claims, default=folder * MARKERS_PER_FOLDER)
+        while not self._mark("claims", number):
             number += 1
         yield Version(self.spark, self.root, number, label)
         if self._based_on is not None:
-            if any(version.number > self._based_on for version in self.versions()):
+            newer = takewhile(lambda version: version.number > self._based_on, self.newest_first())
+            if any(version.has(_STATE) for version in newer):
                 raise Overtaken(f"another run stored a version in {self.root} while this one was under way")
-            self._based_on = number
-        folders.create_marker(self.spark, f"{self.root}/_commits/{number:06d}" + (f".{label}" if label else ""))
+            self._based_on, self._stored_state = number, None
+        self._mark("commits", number, label)
         logger.info("stored version %d in %s", number, self.root)
 
     def commit(self, **tables: DataFrame) -> Version:
-        """Store the tables as the next version."""
+        """Store the tables as the next version. A `state` that is still the `current_state` is not written again."""
         with self.new_version() as version:
+            if _STATE in tables and tables[_STATE] is self._stored_state:
+                version.share(_STATE, Version(self.spark, self.root, self._based_on))
+                del tables[_STATE]
             version.write(**tables)
         return version
 
+    def _markers(self, kind: str, folder: int) -> str:
+        return f"{self.root}/_{kind}" + (f".{folder}" if folder else "")
+
+    def _mark(self, kind: str, number: int, label: str = "") -> bool:
+        name = f"{number:06d}" + (f".{label}" if label else "")
+        return folders.create_marker(self.spark, f"{self._markers(kind, number // MARKERS_PER_FOLDER)}/{name}")
+
+    def _find_last_folder(self) -> int:
+        while folders.exists(self.spark, self._markers("claims", self._last_folder + 1)):
+            self._last_folder += 1
+        return self._last_folder
+
 
 def job_store(spark: SparkSession, output_dir: str | None, job: str) -> VersionedStore:
     """The store in a job's `job_folder`."""

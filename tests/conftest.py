@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lockstep.operators import graphs, ordered, skew
+from lockstep.operators import graphs, joins, ordered, skew
 from lockstep.plans import scope
 from lockstep.session import build_session, overridden
 from tests.awkward import awkward_tables
@@ -41,6 +41,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(ordered, "hot_keys", all_keys)
     monkeypatch.setattr(skew, "hot_keys", all_keys)
     monkeypatch.setattr(graphs, "MAX_SMALL_GRAPH", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr(scope, "MAX_SHARERS", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with overridden(spark, settings):
@@ -49,6 +50,8 @@ def as_if_large(spark, monkeypatch):
 
 @pytest.fixture(scope="session")
 def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("needs the sample tables in TEST_DATA_DIR")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,10 +61,10 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture(params=["sample", "awkward", "awkward as if large"])
-def data_dir(request, sample_root):
+def data_dir(request):
     """Realistic tables; then small ones that are dense with ties, nulls and repeats, under both kinds of plan."""
     if request.param == "sample":
-        return str(sample_root / "sf0.01")
+        return str(request.getfixturevalue("sample_root") / "sf0.01")
     if request.param == "awkward as if large":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue("awkward_dir")

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from lockstep.sources.tables import ALL_TABLES
 
 START = datetime(2025, 3, 9)
+COMPLETED, FAILED = "Deployment status: completed", "Deployment status: failed"
 
 _TYPES = {
     "array<struct<item_type: string, item_name: string>>": "struct(item_type text, item_name text)[]",
@@ -139,5 +140,18 @@ def change(change_id, item_name, definition, changed_at, **values):
     }
 
 
+def push(push_id, seconds, **values):
+    """A push to main in repository 1."""
+    times = {"pushed_at": at(seconds), "received_at": at(seconds)}
+    return {"push_id": push_id, "repo_id": 1, "branch": "main", **times, **values}
+
+
+def run(run_id, started, finished=None, **values):
+    """A successful production run of repository 1."""
+    times = {"started_at": at(started), "finished_at": None if finished is None else at(finished)}
+    outcome = {"exit_code": 0, "log_text": COMPLETED}
+    return {"run_id": run_id, "repo_id": 1, "environment": "prod", **times, **outcome, **values}
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed midway."""

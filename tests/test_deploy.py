@@ -123,6 +123,15 @@ def test_a_dry_run_stores_its_actions_and_no_state(spark, estate, store):
     assert not store.latest().has("state")
 
 
+def test_a_dry_run_does_not_break_a_deployments_store_and_no_change_rewrites_nothing(spark, estate, store):
+    files = sorted(deploy_environment(spark, estate, output_dir=store.root).inputFiles())
+    for _ in range(2):
+        sync_plan(spark, estate, output_dir=store.root)
+        assert sorted(deploy_environment(spark, estate, output_dir=store.root).inputFiles()) == files
+    with pytest.raises(InputError, match="another kind of job"):
+        deploy_checkout(spark, estate, output_dir=store.root)
+
+
 def test_responses_are_stored_only_if_there_are_any(spark, estate, store):
     assert run_responses(spark, estate, environment="test", output_dir=store.root).isEmpty()
     assert store.latest() is None

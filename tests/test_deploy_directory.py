@@ -84,3 +84,11 @@ def test_a_directory_without_a_config_is_an_error(spark, tmp_path, store):
     directory = _lay_out(tmp_path / "checkout", {"a.Report/page": b"text", "deeper/config.yml": _config("w")})
     with pytest.raises(InputError, match="config.yml"):
         deploy_directory(spark, directory=directory, environment="prod", output_dir=store.root)
+
+
+def test_one_configs_types_mean_nothing_in_another_checkout(spark, tmp_path, store):
+    greedy = _config("g").replace(b"Report,", b"'c++(', v2," + b"".join(b"T%d," % n for n in range(1500)))
+    files = {"sound/config.yml": _config("w"), "sound/bi.v2/a.Report/page": b"1"}
+    directory = _lay_out(tmp_path / "checkouts", {**files, "greedy/config.yml": greedy, "greedy/b.c++(/x": b"2"})
+    deploy_directory(spark, directory=directory, depth=1, environment="prod", output_dir=store.root)
+    assert_rows(store.latest().read("state"), [("w", "Report", "a", "page", b"1"), ("g", "c++(", "b", "x", b"2")])
