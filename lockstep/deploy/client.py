@@ -21,7 +21,7 @@ from lockstep.errors import InputError, JobError
 
 CREDENTIAL_VARIABLES = ("LOCKSTEP_TENANT_ID", "LOCKSTEP_CLIENT_ID", "LOCKSTEP_CLIENT_SECRET")
 _TIMEOUT_SECONDS = 60
-_LONGEST_PAUSE_SECONDS = 300
+_LONGEST_BACKOFF_SECONDS = 300
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,7 @@ class Client:
         return json.loads(answer.body)["access_token"]
 
     def _send_patiently(self, request: Request) -> tuple[Answer, int]:
-        """Send a request, and again after timeouts, throttling and server errors, with growing pauses."""
+        """Send a request, and again after timeouts, throttling and server errors: when told to, or ever later."""
         attempt = 1
         while True:
             answer = self._service.send(request)
@@ -128,5 +128,5 @@ class Client:
             if not passing or attempt >= self._service.max_attempts:
                 return answer, attempt
             backoff = self._service.first_pause_seconds * 2 ** (attempt - 1) * random.uniform(1, 1.5)
-            time.sleep(min(answer.retry_after or backoff, _LONGEST_PAUSE_SECONDS))
+            time.sleep(answer.retry_after or min(backoff, _LONGEST_BACKOFF_SECONDS))
             attempt += 1

@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 from http import HTTPStatus
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ from lockstep.functions.outcomes import call_succeeded
 from lockstep.model import CONTENT, DEPLOYMENT, ITEM, PRODUCTION, WORKSPACE_ITEM
 from lockstep.operators.graphs import longest_paths
 from lockstep.operators.joins import lookup
-from lockstep.operators.sync import raise_on_rejected
+from lockstep.operators.sync import CHANGES, raise_on_rejected
 from lockstep.plans.actions import plan_items
 from lockstep.plans.dependencies import dependency_entries
 from lockstep.plans.settings import accepted, require_environments, vet_settings
@@ -37,45 +37,57 @@ _RESPONSE = pa.schema(
         "body": pa.string(),
         "n_attempts": pa.int32(),
         "latency_ms": pa.int32(),
+        "withheld": pa.bool_(),
     }
 )
 
 
-def _make_calls(service: Service, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    client = Client(service)
+def _make_calls(service: Service, in_order: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    client, failed = Client(service), set()
     for batch in batches:
         calls = batch.to_pylist()
         for call in calls:
-            content = None if call["action"] == "delete" else {name: call[name] for name in CONTENT}
-            began = time.monotonic()
-            answer, n_attempts = client.call(*(call[name] for name in WORKSPACE_ITEM), content)
-            latency_ms = int(1000 * (time.monotonic() - began))
-            call.update(http_status=answer.status, body=answer.body, n_attempts=n_attempts, latency_ms=latency_ms)
+            item, needs = tuple(call[name] for name in WORKSPACE_ITEM), filter(None, call.get("depends_on") or ())
+            call["withheld"] |= any((call["workspace_id"], *need.values()) in failed for need in needs)
+            if not call["withheld"]:
+                content = None if call["action"] == "delete" else {name: call[name] for name in CONTENT}
+                began = time.monotonic()
+                answer, n_attempts = client.call(*item, content)
+                latency_ms = int(1000 * (time.monotonic() - began))
+                call.update(http_status=answer.status, body=answer.body, n_attempts=n_attempts, latency_ms=latency_ms)
+            if in_order and call.get("http_status") not in range(200, 300):
+                failed.add(item)
         yield pa.RecordBatch.from_pylist(calls, _RESPONSE)
 
 
 def send_calls(calls: DataFrame, service: Service, in_order: bool = False) -> DataFrame:
-    """Make the calls now, from `service.connections` tasks, and return their stored responses.
+    """Make the calls that are not `withheld` now, from `service.connections` tasks, and return all as stored.
 
     Calls are spread by item, so a very large workspace is shared among all tasks. With `in_order`, those of
-    one workspace are instead made one after the other, by `wave`.
+    one workspace are instead made one after the other, by `wave`, and withheld if they need one that failed.
     """
     if in_order:
         calls = calls.repartition(service.connections, "workspace_id").sortWithinPartitions("wave")
     else:
         calls = calls.repartition(service.connections, *WORKSPACE_ITEM)
-    responses = calls.mapInArrow(partial(_make_calls, service), from_arrow_schema(_RESPONSE))
+    responses = calls.mapInArrow(partial(_make_calls, service, in_order), from_arrow_schema(_RESPONSE))
     already_gone = (F.col("action") == "delete") & F.col("http_status").eqNullSafe(HTTPStatus.NOT_FOUND.value)
     return materialize(responses.withColumn("succeeded", call_succeeded() | already_gone))
 
 
+def withhold(calls: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Mark as `withheld` the calls that agree with a row of `blocked` in all its columns."""
+    marks = blocked.distinct().withColumn("withheld", F.lit(True))
+    return lookup(calls, marks, blocked.columns, "left").fillna(False, ["withheld"])
+
+
 def with_waves(writes: DataFrame) -> DataFrame:
-    """Give each write a `wave` after the creation of what it needs. Those behind a cycle come last."""
-    new_items = writes.where(F.col("action") == "create").select(F.struct(*WORKSPACE_ITEM).alias("next"))
-    waits = lookup(dependency_entries(writes, "workspace_id"), new_items, ["next"], "left_semi")
+    """Give each write a `wave` after the writes that it needs. Those in or behind a cycle come last, together."""
+    written = writes.select(F.struct(*WORKSPACE_ITEM).alias("next"))
+    waits = lookup(dependency_entries(writes, "workspace_id"), written, ["next"], "left_semi")
     depths = longest_paths(waits, F.col("node.workspace_id"))
     waiting = depths.select("node.*", F.coalesce("hops", F.lit(_LAST_WAVE)).alias("wave"))
-    return lookup(writes.select(*_CALL, *CONTENT), waiting, WORKSPACE_ITEM, "left").fillna(0, ["wave"])
+    return lookup(writes.select(*_CALL, *CONTENT, "depends_on"), waiting, WORKSPACE_ITEM, "left").fillna(0, ["wave"])
 
 
 def join_thin_waves(sizes: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -91,14 +103,17 @@ def join_thin_waves(sizes: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def send_writes(writes: DataFrame, service: Service) -> DataFrame:
-    """Send creates and updates, each after what it needs, and return the responses."""
+    """Send creates and updates, each after the writes that it needs and only if those went through."""
     wave = F.col("wave")
     calls = materialize(with_waves(writes).withColumn("waits", wave > 0), partition_by=["waits"])
     waiting = calls.where("waits")
-    responses = [send_calls(calls.where(~F.col("waits")), service)]
+    responses = send_calls(calls.where(~F.col("waits")).withColumn("withheld", F.lit(False)), service)
     for first, last in join_thin_waves(waiting.groupBy(wave).count().orderBy(wave).toLocalIterator()):
-        responses.append(send_calls(waiting.where(wave.between(first, last)), service, in_order=first < last))
-    return reduce(DataFrame.unionByName, responses)
+        due = waiting.where(wave.between(first, last))
+        failed = responses.where(~F.col("succeeded")).select(F.struct(*WORKSPACE_ITEM).alias("next"))
+        blocked = lookup(dependency_entries(due, "workspace_id"), failed, ["next"], "left_semi").select("node.*")
+        responses = responses.unionByName(send_calls(withhold(due, blocked), service, in_order=first < last))
+    return responses
 
 
 def publish_items(
@@ -109,10 +124,11 @@ def publish_items(
     listing: DataFrame,
     environments: Sequence[str],
 ) -> Version:
-    """Plan the deployments and send their changes. The new version holds `report` and, if any, `responses`.
+    """Plan the deployments and send their changes.
 
+    The new version holds `report` and, if there were changes, the `responses` and the calls that were `withheld`.
     Deletes go last, and only where every publish went through: a renamed item is never removed before its
-    successor is there. A deployment with a failed call gets the status 'failed'.
+    successor is there. A deployment with a failed call gets the status 'failed'. Its counts are of what was done.
     """
     require_environments(settings, environments)
     vetted = vet_settings(settings, environments)
@@ -120,23 +136,28 @@ def publish_items(
     changes, n_changes = materialize_and_measure(plan.changes(), F.count("*"))
     published = send_writes(materialize(written_items(source, changes)), service)
 
-    troubled = published.where(~F.col("succeeded")).select(*DEPLOYMENT).distinct()
-    deletes = lookup(changes.where(F.col("action") == "delete").select(*_CALL), troubled, DEPLOYMENT, "left_anti")
-    responses = published.unionByName(send_calls(deletes, service))
+    succeeded, withheld = F.col("succeeded"), F.col("withheld")
+    deletes = changes.where(F.col("action") == "delete").select(*_CALL)
+    deletes = withhold(deletes, published.where(~succeeded).select(*DEPLOYMENT))
+    calls = published.unionByName(send_calls(deletes, service))
 
-    tally = responses.groupBy(*DEPLOYMENT).agg(
-        F.count("*").alias("n_calls"), F.count_if(~F.col("succeeded")).alias("n_failed")
-    )
+    counted = {f"n_{action}": succeeded & (F.col("action") == action) for action in CHANGES}
+    counted |= {"n_calls": ~withheld, "n_failed": ~withheld & ~succeeded, "n_withheld": withheld}
+    tally = calls.groupBy(*DEPLOYMENT).agg(*(F.count_if(holds).alias(name) for name, holds in counted.items()))
     failed = F.col("n_failed") > 0
-    failure = F.format_string("%d of %d calls failed", "n_failed", "n_calls")
+    failure = F.format_string("%d of %d calls failed, and %d were withheld", "n_failed", "n_calls", "n_withheld")
     report = (
         plan.report(vetted)
+        .drop(*counted)
         .join(tally, list(DEPLOYMENT), "left")
-        .fillna(0, ["n_calls", "n_failed"])
+        .fillna(0, list(counted))
         .withColumn("status", F.when(failed, "failed").otherwise(F.col("status")))
         .withColumn("message", F.when(failed, failure).otherwise(F.col("message")))
     )
-    return store.commit(report=report, responses=responses) if n_changes else store.commit(report=report)
+    if not n_changes:
+        return store.commit(report=report)
+    responses = calls.where(~withheld).drop("withheld")
+    return store.commit(report=report, responses=responses, withheld=calls.where(withheld).select(*_CALL))
 
 
 def publish_to_service(

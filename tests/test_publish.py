@@ -8,7 +8,7 @@ from urllib.request import Request
 
 import pytest
 
-from lockstep.deploy import client
+from lockstep.deploy import client, publish
 from lockstep.deploy.client import CREDENTIAL_VARIABLES, Answer, Client, Credential, Service, send_over_http
 from lockstep.deploy.publish import MAX_CALLS_IN_ORDER, join_thin_waves, publish_items
 from lockstep.errors import InputError, JobError
@@ -66,8 +66,8 @@ def test_only_passing_failures_are_retried_and_not_forever(statuses):
 def test_the_client_waits_as_long_as_the_service_asks(monkeypatch):
     pauses = []
     monkeypatch.setattr(client.time, "sleep", pauses.append)
-    _scripted(_token("t"), Answer(429, retry_after=7), Answer(200))[0].call("w", "Report", "a", None)
-    assert pauses == [7]
+    _scripted(_token("t"), Answer(429, retry_after=7000), Answer(200))[0].call("w", "Report", "a", None)
+    assert pauses == [7000]
 
 
 def test_an_expired_token_is_renewed():
@@ -150,3 +150,32 @@ def test_items_follow_their_needs_and_deletes_wait_for_publishes(spark, tmp_path
         version.read("report").select("repo_id", "status", "n_calls", "n_failed"),
         [(1, "completed", 5, 0), (2, "failed", 1, 1), (3, "rejected", 0, 0)],
     )
+
+
+@pytest.mark.parametrize("calls_in_order", [0, MAX_CALLS_IN_ORDER])
+def test_what_needs_a_refused_item_is_not_sent(spark, tmp_path, monkeypatch, calls_in_order):
+    monkeypatch.setattr(publish, "MAX_CALLS_IN_ORDER", calls_in_order)
+    journal = tmp_path / "calls.txt"
+
+    def send(request):
+        if request.method == "POST":
+            return Answer(200, '{"access_token": "t"}')
+        with journal.open("a") as calls:
+            calls.write(request.full_url.rpartition("/")[2] + "\n")
+        return Answer(400 if request.full_url.endswith("model") else 200)
+
+    needs = {"model": [], "report": ["model"], "summary": ["report"], "base": [], "top": ["base"]}
+    needs |= {"livemodel": ["base"], "livereport": ["livemodel", None]}
+    data_dir = write_tables(
+        tmp_path,
+        deploy_settings=[setting()],
+        source_items=[item(name, "new", own) for name, own in needs.items()],
+        workspace_items=map(item, ("report", "livemodel", "top", "orphan")),
+    )
+    tables = (table.load(spark, data_dir) for table in (DEPLOY_SETTINGS, SOURCE_ITEMS, WORKSPACE_ITEMS))
+    version = publish_items(VersionedStore(spark, str(tmp_path / "store")), _service(send), *tables, ["prod"])
+
+    assert sorted(journal.read_text().split()) == ["base", "livemodel", "model", "top"]
+    assert_rows(version.read("withheld").select("item_name"), [("report",), ("summary",), ("livereport",), ("orphan",)])
+    counts = version.read("report").select("n_create", "n_update", "n_delete", "n_calls", "n_failed", "n_withheld")
+    assert_rows(counts, [(1, 1, 0, 4, 2, 4)])
