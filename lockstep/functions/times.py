@@ -3,7 +3,7 @@
 `timestampdiff` and `date_trunc` pass through the session zone and go wrong at its clock changes.
 """
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,13 @@ def time_span(rows: DataFrame, moment: Column | str) -> tuple[Column, Column]:
     return F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
 
 
+def days_touched(rows: DataFrame, moment: Column, slack_seconds: int = 0) -> list[date]:
+    """The days that lie within `slack_seconds` of any row's time. The calendar bounds their number."""
+    slack = F.make_dt_interval(secs=F.lit(slack_seconds))
+    days = rows.select(F.explode(F.sequence((moment - slack).cast("date"), (moment + slack).cast("date"))).alias("day"))
+    return sorted(days.agg(F.collect_set("day")).first()[0])
+
+
 def days_before_newest(rows: DataFrame, time_column: str, days: int) -> Column:
     """The fixed moment `days` before the greatest time in `rows`."""
     _, newest = time_span(rows, time_column)

@@ -14,12 +14,15 @@ MAX_FILES_PER_BATCH = 10_000
 # A large batch is made of many pieces, so that many tasks can read it.
 _MAX_ROWS_PER_PIECE = 100_000
 
+# Spark passes over files that are much older than the newest. A move or a backfill leaves just such files.
+_MAX_FILE_AGE = "365000d"
+
 
 def open_feed(spark: SparkSession, path: str, schema: StructType, staging_dir: str, batches: int) -> DataFrame:
     """Stream a Parquet table, so that what it holds now comes in about `batches` batches.
 
-    A folder is streamed where it lies, and files that land in it later are picked up by the next run.
-    A batch cannot be less than a file, so a table in a single file is first cut into pieces in
+    A folder is streamed where it lies, and files that land in it later are picked up by the next run, whatever
+    their age. A batch cannot be less than a file, so a table in a single file is first cut into pieces in
     `staging_dir`, in its own row order. If that file changes, it is cut and delivered again.
     """
     if batches < 1:
@@ -31,7 +34,8 @@ def open_feed(spark: SparkSession, path: str, schema: StructType, staging_dir: s
             folders.create_marker(spark, marker)
         path = staging_dir
     files_per_batch = min(ceil(folders.count_data_files(spark, path) / batches) or 1, MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
+    return reader.schema(schema).parquet(path)
 
 
 def _write_in_pieces(rows: DataFrame, folder: str, batches: int) -> None:

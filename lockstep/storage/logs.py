@@ -1,34 +1,53 @@
-"""Tables that grow by batches, so that an update costs as much as the batch and not as the table."""
+"""Tables that grow by batches, so that an update costs as much as the batch and not as the table.
 
+Every write is one layer. When there are many, the older ones are compacted. A table whose rows have a time moves
+them to ROOT/days, which is partitioned by day and only ever added to, so that a batch opens only the days that it
+asks for. Any other table is rewritten as one layer, without its superseded rows.
+"""
+
+import operator
 from collections.abc import Sequence
-from itertools import takewhile
+from datetime import date, timedelta
+from functools import reduce
+from itertools import pairwise, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from lockstep.functions.times import time_span
 from lockstep.operators.latest import latest_per_key
+from lockstep.storage import folders
 from lockstep.storage.scratch import materialize_and_measure
 from lockstep.storage.versions import Version, VersionedStore
 
 REMOVED = "_removed"
 _LAYER = "_layer"
+_DAY = "day"
 _ROWS = "rows"
-_COMPACTED = "compacted"
 
-# A table with more layers than this is rewritten as one, which bounds the folders that a read opens.
-MAX_LAYERS = 256
+# The label of a compaction, followed by the number of the last layer that it took in.
+_COMPACTED = "compacted-"
+
+# A table is compacted when it has this many layers, which bounds the folders that a read opens.
+MAX_LAYERS = 64
+
+# A filter on days is pushed to the layers as at most this many stretches of time.
+_MAX_STRETCHES = 16
 
 
 class BatchLog:
-    """An append-only table. Every write is one layer; writing a label again replaces that label's layer."""
+    """An append-only table. Writing a label again replaces that label's layer.
+
+    `span` names the column with a row's time, or the two with its first and last time.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, span: Sequence[str] = ()):
         self.spark = spark
         self.store = VersionedStore(spark, root)
         self.columns = schema.fieldNames()
+        self.span = span
         self._stored_schema = StructType([*schema]).add(REMOVED, BooleanType()).add(_LAYER, LongType())
+        self._archive = f"{root}/days"
 
     def write(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add a layer, and return its rows as stored."""
@@ -40,92 +59,127 @@ class BatchLog:
             self.compact()
         return version.read(_ROWS).select(*self.columns)
 
-    def read(self, before: str | None = None, where: Column | None = None) -> DataFrame:
-        """The rows that meet `where`, now or as the table was before the label `before` was written."""
-        return self._scan(self.layers(before), where).select(*self.columns)
+    def read(self, before: str | None = None, days: Sequence[date] | None = None) -> DataFrame:
+        """The rows, now or as they were before the newest label `before` was written.
+
+        Given sorted `days`, these are the rows whose span touches one of them, and perhaps some others.
+        """
+        return self._merged(self._folders(before, days), days).where(~F.col(REMOVED)).select(*self.columns)
 
     def compact(self) -> None:
-        """Rewrite the table as one layer, from which later reads start."""
-        self.write(self.read(), _COMPACTED)
+        """Compact the layers before the newest label, whose batch may yet be replayed."""
+        labels = [layer.label for layer in self.layers() if layer.label and not _is_compaction(layer)]
+        layers = self.layers(before=labels[-1] if labels else None)
+        numbers = [layer.number for layer in layers if not _is_compaction(layer)]
+        if not numbers:
+            return
+        rows = self._merged([layer.path(_ROWS) for layer in layers])
+        with self.store.new_version(f"{_COMPACTED}{max(numbers)}") as version:
+            if self.span:
+                first, last = (F.col(name).cast("date") for name in (self.span[0], self.span[-1]))
+                by_day = rows.withColumn(_DAY, F.explode_outer(F.sequence(first, last))).hint("rebalance", _DAY)
+                by_day.write.mode("append").partitionBy(_DAY).parquet(self._archive)
+            else:
+                version.write(**{_ROWS: rows})
 
     def layers(self, before: str | None = None) -> list[Version]:
-        """The versions that make up the table, now or as it was before the label `before` was written."""
-        live: dict[str | int, Version] = {}
-        folded: set[str | int] = set()
-        for version in takewhile(lambda version: version.label != before, self.store.versions()):
-            if version.label == _COMPACTED:
-                folded.update(live)
-                live = {version.number: version}
-            elif version.label not in folded:
-                live[version.label or version.number] = version
-        return list(live.values())
-
-    def _scan(self, layers: Sequence[Version], where: Column | None) -> DataFrame:
-        if not layers:
+        """The versions that hold rows of the table, now or before the newest label `before` was written."""
+        compaction, last_folded, recent = None, 0, []
+        for version in self.store.newest_first():
+            if version.number <= last_folded:
+                break
+            if not _is_compaction(version):
+                recent.append(version)
+            elif not compaction:
+                compaction, last_folded = version, int(version.label.removeprefix(_COMPACTED))
+        earlier = takewhile(lambda version: version.label != before, reversed(recent))
+        live = {version.label or version.number: version for version in earlier}.values()
+        return [compaction, *live] if compaction and not self.span else list(live)
+
+    def _folders(self, before: str | None, days: Sequence[date] | None) -> list[str]:
+        archived = [self._archive] if self.span and folders.exists(self.spark, self._archive) else []
+        if archived and days is not None:
+            wanted = (f"{self._archive}/{_DAY}={day}" for day in days)
+            archived = [folder for folder in wanted if folders.exists(self.spark, folder)]
+        return [*archived, *(layer.path(_ROWS) for layer in self.layers(before))]
+
+    def _merged(self, paths: Sequence[str], days: Sequence[date] | None = None) -> DataFrame:
+        """The rows in these folders. A compaction that was stopped and run again leaves copies, which go here."""
+        rows = self._scan(paths, days)
+        return rows.distinct() if any(path.startswith(self._archive) for path in paths) else rows
+
+    def _scan(self, paths: Sequence[str], days: Sequence[date] | None) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self._stored_schema).where(F.lit(False))
-        rows = self.spark.read.schema(self._stored_schema).parquet(*(layer.path(_ROWS) for layer in layers))
-        return rows if where is None else rows.where(where)
+        rows = self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
+        return rows if days is None else rows.where(self._touches(days))
+
+    def _touches(self, days: Sequence[date]) -> Column:
+        """A filter that reaches the Parquet scan. It leaves out the longest gaps between the days."""
+        gaps = [(last, first) for last, first in pairwise(days) if first - last > timedelta(days=1)]
+        longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_STRETCHES - 1]
+        edges = sorted([*days[:1], *days[-1:], *(day for gap in longest for day in gap)])
+        midnights, one_day = [F.lit(day).cast("timestamp_ntz") for day in edges], F.make_dt_interval(F.lit(1))
+        overlaps = (
+            (F.col(self.span[-1]) >= first) & (F.col(self.span[0]) < last + one_day)
+            for first, last in zip(midnights[::2], midnights[1::2])
+        )
+        return reduce(operator.or_, overlaps, F.lit(False))
 
 
 class EventLog(BatchLog):
     """An append-only table that holds each event once, however often and however late it is delivered."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, id_column: str, time_column: str):
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, [time_column])
         self.id_column = id_column
-        self.time_column = time_column
 
-    def unseen(self, events: DataFrame, label: str) -> DataFrame:
-        """One copy of each of the events that no batch before `label` has stored.
+    def add(self, events: DataFrame, label: str, days: Sequence[date]) -> DataFrame:
+        """Store one copy of each of the events that no batch before `label` has stored, and return them.
 
-        All copies of an event have the same time, so files outside the batch's span of time are skipped.
+        All copies of an event have the same time, so only the `days` on which the events lie are searched.
         """
-        distinct, earlier = events.dropDuplicates([self.id_column]), self.layers(before=label)
-        if not earlier:
-            return distinct
-        in_span = F.col(self.time_column).between(*time_span(events, self.time_column))
-        return distinct.join(self._scan(earlier, in_span), self.id_column, "left_anti")
-
-    def add(self, events: DataFrame, label: str) -> DataFrame:
-        """Store the `unseen` events, and return them."""
-        return self.write(self.unseen(events, label), label)
+        unseen = events.dropDuplicates([self.id_column])
+        if earlier := self._folders(label, days):
+            unseen = unseen.join(self._scan(earlier, days), self.id_column, "left_anti")
+        return self.write(unseen, label)
 
 
 class KeyedLog(BatchLog):
     """A table with one row per key, merged from its layers on reading.
 
     A layer holds each key at most once. The row with the greatest `order` wins, and among equals the
-    newest. A winning row whose `REMOVED` column is true takes its key out of the table.
+    newest. A winning row whose `REMOVED` column is true takes its key out of the table. The `span` of a key's
+    later rows must take in that of its earlier ones.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        span: Sequence[str] = (),
     ):
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, span)
         self.keys = keys
         self.order = order
 
-    def read(self, before: str | None = None, where: Column | None = None) -> DataFrame:
-        """The current row of every key, or the rows as they were before the label `before` was written.
-
-        `where` reaches the Parquet scan, ahead of the merge. It is only for conditions that, once true
-        for a key, stay true for all its later rows.
-        """
-        layers = self.layers(before)
-        rows = self._scan(layers, where)
-        if len(layers) > 1:
-            rows = latest_per_key(rows, self.keys, [*self.order, _LAYER])
-        return rows.where(~F.col(REMOVED)).select(*self.columns)
-
-    def written_keys(self) -> DataFrame:
-        """The keys of all layers, with repeats. Unlike `read`, this merges nothing and opens no other column."""
-        return self._scan(self.layers(), None).select(*self.keys)
-
     def upsert(self, rows: DataFrame) -> None:
         """Write those rows that the table does not hold already. If there are none, it stays as it is."""
-        if not self.layers():
+        if not self.store.latest():
             self.write(rows)
             return
         news, n_news = materialize_and_measure(rows.select(*self.columns).subtract(self.read()), F.count("*"))
         if n_news:
             self.write(news)
+
+    def _merged(self, paths: Sequence[str], days: Sequence[date] | None = None) -> DataFrame:
+        rows = self._scan(paths, days)
+        is_one_layer = len(paths) < 2 and not any(path.startswith(self._archive) for path in paths)
+        return rows if is_one_layer else latest_per_key(rows, self.keys, [*self.order, _LAYER])
+
+
+def _is_compaction(version: Version) -> bool:
+    return version.label.startswith(_COMPACTED)

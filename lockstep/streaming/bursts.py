@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lockstep.functions.times import slot_start
+from lockstep.functions.times import days_touched, slot_start
 from lockstep.model import MAIN_BRANCH
 from lockstep.operators.joins import lookup
 from lockstep.sources.tables import PUSHES
 from lockstep.storage.logs import REMOVED, EventLog, KeyedLog
-from lockstep.storage.scratch import job_folder
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
 _BURST_KEY = ("repo_id", "first_pushed_at")
+_SPAN = ("first_pushed_at", "last_pushed_at")
 
 
 def fold_slots(pushes: DataFrame, gap_seconds: int) -> DataFrame:
@@ -65,18 +65,16 @@ def stream_push_batches(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fold pushes to main that are at most a gap apart into one deployment each; late pushes count too."""
-    job = StreamJob(spark, job_folder(spark, output_dir, "stream_push_batches"), batches)
+    job = StreamJob.open(spark, output_dir, "stream_push_batches", batches, gap_seconds=gap_seconds)
     pushes = job.feed(PUSHES, data_dir, "push_id", "repo_id", "pushed_at", "branch")
     pushes = pushes.where(F.col("branch") == MAIN_BRANCH).drop("branch")
     counted = EventLog(spark, f"{job.folder}/counted", pushes.schema, "push_id", "pushed_at")
-    bursts = KeyedLog(spark, f"{job.folder}/bursts", fold_slots(pushes, gap_seconds).schema, _BURST_KEY)
+    bursts = KeyedLog(spark, f"{job.folder}/bursts", fold_slots(pushes, gap_seconds).schema, _BURST_KEY, span=_SPAN)
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
 
     def update(batch: DataFrame, label: str) -> None:
-        arrivals = counted.add(batch, label)
-        # Bursts that ended well before the oldest arrival cannot change, and their files are not read.
-        within_reach = F.col("last_pushed_at") >= arrivals.agg(F.min("pushed_at") - gap).scalar()
-        stored = bursts.read(before=label, where=within_reach)
+        days = days_touched(batch, F.col("pushed_at"), gap_seconds)
+        arrivals, stored = counted.add(batch, label, days), bursts.read(before=label, days=days)
         stored = lookup(stored, arrivals.select("repo_id").distinct(), ["repo_id"], "left_semi")
         bursts.write(merge_bursts(stored, fold_slots(arrivals, gap_seconds), gap), label)
 

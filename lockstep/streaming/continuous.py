@@ -6,14 +6,15 @@ from pyspark.sql.types import StructType
 
 from lockstep.functions.scope import phase_is_on
 from lockstep.history.changes import main_changes
-from lockstep.model import CHANGE_ORDER, PRODUCTION, WORKSPACE_ITEM
+from lockstep.model import CHANGE_ORDER, MAIN_BRANCH, PRODUCTION, WORKSPACE_ITEM
+from lockstep.operators.joins import lookup
+from lockstep.operators.key_sets import KeySet
 from lockstep.operators.latest import latest_per_key
-from lockstep.operators.skew import salted_lookup
 from lockstep.plans.scope import named, source_side
 from lockstep.plans.settings import exclusive_deployments
 from lockstep.sources.tables import DEPLOY_SETTINGS, ITEM_CHANGES, WORKSPACE_ITEMS
 from lockstep.storage.logs import KeyedLog
-from lockstep.storage.scratch import job_folder, materialize_and_measure
+from lockstep.storage.scratch import materialize_and_measure
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
 # Deletes stay in the state as rows, so that a late older write cannot bring an item back. An item that
@@ -21,6 +22,8 @@ from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 _STATE = """workspace_id string, item_type string, item_name string, definition string, is_delete boolean,
     changed_at timestamp_ntz, change_id bigint"""
 
+_TARGET = ("repo_id", "workspace_id")
+
 
 def applying_changes(deployments: DataFrame, changes: DataFrame) -> DataFrame:
     """Per workspace item, the latest of `changes` that its deployment's scope and flags let through."""
@@ -29,19 +32,15 @@ def applying_changes(deployments: DataFrame, changes: DataFrame) -> DataFrame:
     return latest_per_key(applying, WORKSPACE_ITEM, CHANGE_ORDER)
 
 
-def _add_new_targets(state: KeyedLog, deployments: DataFrame, listing: DataFrame) -> None:
-    """Start each workspace that the state does not hold yet from its listing."""
-    new_targets = deployments.select("workspace_id")
-    if state.layers():
-        known = state.written_keys().select("workspace_id").distinct()
-        new_targets, n_new = materialize_and_measure(new_targets.subtract(known), F.count("*"))
-        if not n_new:
-            return
+def starting_state(deployments: DataFrame, listing: DataFrame, missed: DataFrame | None) -> DataFrame:
+    """The state of workspaces that are new to the job: their listing, and the changes that they `missed`."""
     listed = named(listing).select(*WORKSPACE_ITEM, "item_id", "definition")
-    listed = salted_lookup(listed, new_targets, ["workspace_id"], "left_semi")
-    listed = latest_per_key(listed, WORKSPACE_ITEM, ["item_id"])
+    listed = latest_per_key(KeySet(deployments, ["workspace_id"]).among(listed), WORKSPACE_ITEM, ["item_id"])
     untouched = {"changed_at": F.lit(None).cast("timestamp_ntz"), "change_id": F.lit(None).cast("long")}
-    state.write(listed.withColumns({"is_delete": F.lit(False), **untouched}))
+    listed = listed.drop("item_id").withColumns({"is_delete": F.lit(False), **untouched})
+    if missed is None:
+        return listed
+    return latest_per_key(listed.unionByName(applying_changes(deployments, missed)), WORKSPACE_ITEM, CHANGE_ORDER)
 
 
 def deploy_on_push(
@@ -54,19 +53,25 @@ def deploy_on_push(
 ) -> DataFrame:
     """Merge each change pushed to main into its workspace's stored state, and return that state.
 
-    Changes without a type or a name go to the log `quarantine`.
+    Changes without a type or a name go to the log `quarantine`. A repository that gets its workspace later catches
+    up on the changes that earlier runs have passed over.
     """
-    job = StreamJob(spark, job_folder(spark, output_dir, "deploy_on_push"), batches)
-    changes = job.feed(ITEM_CHANGES, data_dir)
     deployments = exclusive_deployments(DEPLOY_SETTINGS.load(spark, data_dir), [environment])
+    job = StreamJob.open(spark, output_dir, "deploy_on_push", batches, environment=environment)
+    nameless = F.col("item_type").isNull() | F.col("item_name").isNull()
+    changes = job.feed(ITEM_CHANGES, data_dir).where((F.col("branch") == MAIN_BRANCH) | nameless)
+    targets = KeyedLog(spark, f"{job.folder}/targets", deployments.select(*_TARGET).schema, _TARGET)
     state = KeyedLog(spark, f"{job.folder}/state", StructType.fromDDL(_STATE), WORKSPACE_ITEM, CHANGE_ORDER)
     quarantine = KeyedLog(spark, f"{job.folder}/quarantine", changes.schema, ["change_id"])
-    nameless = F.col("item_type").isNull() | F.col("item_name").isNull()
 
     def merge(batch: DataFrame, label: str) -> None:
         quarantine.write(batch.where(nameless).dropDuplicates(["change_id"]), label)
         state.write(applying_changes(deployments, batch), label)
 
-    _add_new_targets(state, deployments, WORKSPACE_ITEMS.load(spark, data_dir))
+    newcomers, n_new = materialize_and_measure(lookup(deployments, targets.read(), _TARGET, "left_anti"), F.count("*"))
+    if n_new:
+        missed = ITEM_CHANGES.load(spark, data_dir) if job.has_progress() else None
+        state.write(starting_state(newcomers, WORKSPACE_ITEMS.load(spark, data_dir), missed))
+        targets.write(newcomers)
     job.run(changes, merge)
     return state.read().where(~F.col("is_delete")).select(*WORKSPACE_ITEM, "definition", "change_id")

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.functions.outcomes import TOO_MANY_REQUESTS, call_succeeded
-from lockstep.functions.times import slot_start
+from lockstep.functions.times import days_touched, slot_start
 from lockstep.sources.tables import SERVICE_RESPONSES
 from lockstep.storage.logs import EventLog, KeyedLog
-from lockstep.storage.scratch import job_folder
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
 _HOUR_KEY = ("hour_start", "phase")
@@ -42,14 +41,15 @@ def stream_response_errors(
     spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
 ) -> DataFrame:
     """Keep hourly counts of the service's throttling and failures. Late responses count in their own hour."""
-    job = StreamJob(spark, job_folder(spark, output_dir, "stream_response_errors"), batches)
+    job = StreamJob.open(spark, output_dir, "stream_response_errors", batches)
     responses = job.feed(SERVICE_RESPONSES, data_dir, "response_id", "responded_at", "phase", "http_status")
     counted = EventLog(spark, f"{job.folder}/counted", responses.schema, "response_id", "responded_at")
-    hours = KeyedLog(spark, f"{job.folder}/hours", count_hourly(responses).schema, _HOUR_KEY)
+    hours = KeyedLog(spark, f"{job.folder}/hours", count_hourly(responses).schema, _HOUR_KEY, span=["hour_start"])
 
     def update(batch: DataFrame, label: str) -> None:
-        arrived = count_hourly(counted.add(batch, label))
-        hours.write(add_counts(hours.read(before=label), arrived), label)
+        days = days_touched(batch, F.col("responded_at"))
+        arrived = count_hourly(counted.add(batch, label, days))
+        hours.write(add_counts(hours.read(before=label, days=days), arrived), label)
 
     job.run(responses, update)
     return hours.read().withColumn("failure_share", (F.col("n_responses") - F.col("n_ok")) / F.col("n_responses"))

@@ -2,16 +2,21 @@
 
 No row is ever dropped for being late, so a watermark could never expire Spark's own state, and each run
 would begin by loading all of it. The queries are therefore stateless. What a job has to remember goes into
-Parquet logs, of which a batch reads only the stretch of event time that it covers.
+Parquet logs, of which a batch reads only the days that it touches.
 """
 
+import hashlib
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lockstep.errors import InputError
 from lockstep.sources.feeds import open_feed
 from lockstep.sources.tables import Table
+from lockstep.storage import folders
+from lockstep.storage.scratch import job_folder
 
 DEFAULT_BATCHES = 3
 
@@ -27,12 +32,38 @@ class StreamJob:
     folder: str
     batches: int = DEFAULT_BATCHES
 
+    @classmethod
+    def open(cls, spark: SparkSession, output_dir: str | None, name: str, batches: int, **options) -> "StreamJob":
+        """Start or resume the job `name`. Its progress holds only under the same `options`, so others are refused."""
+        folder = job_folder(spark, output_dir, name)
+        marker = f"{name}.{hashlib.sha256(json.dumps(options, sort_keys=True).encode()).hexdigest()[:16]}"
+        earlier = folders.names_in(spark, f"{folder}/_options")
+        if not earlier:
+            folders.create_marker(spark, f"{folder}/_options/{marker}")
+        elif marker not in earlier:
+            raise InputError(f"{folder} holds the progress of another job, or of other options; name a new folder")
+        return cls(spark, folder, batches)
+
+    def has_progress(self) -> bool:
+        """Whether an earlier run may have taken input."""
+        return folders.exists(self.spark, f"{self.folder}/progress")
+
     def feed(self, table: Table, data_dir: str, *columns: str) -> DataFrame:
         """One of the input tables as a stream, with the given columns or else all."""
         schema = table.load(self.spark, data_dir).select(*(columns or ["*"])).schema
         return open_feed(self.spark, table.path(data_dir), schema, f"{self.folder}/feeds/{table.name}", self.batches)
 
-    def run(self, stream: DataFrame, store: Callable[[DataFrame, str], object]) -> None:
-        """Hand every batch that has arrived to `store`, with a label that a replayed batch gets again."""
-        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: store(batch, f"batch-{batch_id}"))
-        writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/progress").awaitTermination()
+    def run(self, stream: DataFrame, store: Callable[[DataFrame, str], object], rereads: bool = True) -> None:
+        """Hand every batch that has arrived to `store`, with a label that a replayed batch gets again.
+
+        If `store` `rereads` its batch, that is cached meanwhile, so that the files are read once.
+        """
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            try:
+                store(batch.persist() if rereads else batch, f"batch-{batch_id}")
+            finally:
+                batch.unpersist()
+
+        writer = stream.writeStream.foreachBatch(take).trigger(availableNow=True)
+        writer.start(checkpointLocation=f"{self.folder}/progress").awaitTermination()

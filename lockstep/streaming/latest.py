@@ -10,7 +10,6 @@ from lockstep.model import CHANGE_ORDER, MAIN_BRANCH, REPO_ITEM
 from lockstep.operators.latest import latest_per_key
 from lockstep.sources.tables import ITEM_CHANGES
 from lockstep.storage.logs import KeyedLog
-from lockstep.storage.scratch import job_folder
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
 
@@ -24,7 +23,7 @@ def keep_latest(
     """
     accepted = events.where(F.col(allow_column).isin(list(allow))).dropna(subset=keys)
     log = KeyedLog(job.spark, f"{job.folder}/latest", accepted.schema, keys, order)
-    job.run(accepted, lambda batch, label: log.write(latest_per_key(batch, keys, order), label))
+    job.run(accepted, lambda batch, label: log.write(latest_per_key(batch, keys, order), label), rereads=False)
     return log
 
 
@@ -40,7 +39,8 @@ def stream_latest_change(
 ) -> DataFrame:
     """Keep the latest change per item on the allowed branches, writing only the items that each batch touched."""
     require_arguments(branches=branches, keys=keys, order=order)
-    job = StreamJob(spark, job_folder(spark, output_dir, "stream_latest_change"), batches)
+    options = {"branches": sorted(branches), "keys": keys, "order": order}
+    job = StreamJob.open(spark, output_dir, "stream_latest_change", batches, **options)
     columns = dict.fromkeys([*keys, "change_id", "changed_at", *order, "is_delete", "definition"])
     changes = job.feed(ITEM_CHANGES, data_dir, *dict.fromkeys([*columns, "branch"]))
     return keep_latest(job, changes, "branch", branches, keys, order).read().select(*columns)

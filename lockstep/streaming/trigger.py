@@ -4,21 +4,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lockstep.errors import require_arguments
+from lockstep.functions.times import days_touched
 from lockstep.model import MAIN_BRANCH, PRODUCTION
-from lockstep.operators.joins import lookup
+from lockstep.operators.skew import salted_lookup
+from lockstep.plans.settings import refuse_mistyped
 from lockstep.sources.tables import DEPLOY_SETTINGS, PUSHES
 from lockstep.storage.logs import EventLog
-from lockstep.storage.scratch import job_folder
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
+_REQUEST = """push_id bigint, repo_id bigint, pushed_at timestamp_ntz, environment string, workspace_id string,
+    state string"""
+
+
+def request_queue(spark: SparkSession, folder: str) -> EventLog:
+    """The queue that `trigger_runs` keeps in its output folder."""
+    return EventLog(spark, f"{folder}/queue", StructType.fromDDL(_REQUEST), "push_id", "pushed_at")
+
 
 def run_requests(pushes: DataFrame, settings: DataFrame, environment: str) -> DataFrame:
     """One request per push: 'queued' if its repository has a workspace in the environment, else 'no_target'."""
     workspaces = settings.where(F.col("environment") == environment).select("repo_id", "workspace_id")
     state = F.when(F.col("workspace_id").isNotNull(), "queued").otherwise("no_target")
-    return lookup(pushes, workspaces, ["repo_id"], "left").select(
+    return salted_lookup(pushes, workspaces, ["repo_id"], "left").select(
         "push_id", "repo_id", "pushed_at", F.lit(environment).alias("environment"), "workspace_id", state.alias("state")
     )
 
@@ -34,15 +44,15 @@ def trigger_runs(
 ) -> DataFrame:
     """Append exactly one run request per push to an allowed branch to a stored queue, and return the queue."""
     require_arguments(branches=branches, environment=environment)
-    job = StreamJob(spark, job_folder(spark, output_dir, "trigger_runs"), batches)
     settings = DEPLOY_SETTINGS.load(spark, data_dir)
+    refuse_mistyped(settings, [environment])
+    job = StreamJob.open(spark, output_dir, "trigger_runs", batches, branches=sorted(branches), environment=environment)
     pushes = job.feed(PUSHES, data_dir, "push_id", "repo_id", "pushed_at", "branch")
     pushes = pushes.where(F.col("branch").isin(*branches)).drop("branch")
-    schema = run_requests(pushes, settings, environment).schema
-    queue = EventLog(spark, f"{job.folder}/queue", schema, "push_id", "pushed_at")
+    queue = request_queue(spark, job.folder)
 
     def enqueue(batch: DataFrame, label: str) -> None:
-        queue.write(run_requests(queue.unseen(batch, label), settings, environment), label)
+        queue.add(run_requests(batch, settings, environment), label, days_touched(batch, F.col("pushed_at")))
 
     job.run(pushes, enqueue)
     return queue.read()

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.functions.times import time_span
+from lockstep.functions.times import days_touched
 from lockstep.model import MAIN_BRANCH, PRODUCTION
 from lockstep.operators.joins import lookup
 from lockstep.sources.tables import DEPLOY_RUNS, PUSHES
 from lockstep.storage.logs import REMOVED, BatchLog, KeyedLog
-from lockstep.storage.scratch import job_folder
 from lockstep.streaming.job import DEFAULT_BATCHES, StreamJob
 
 _PUSH = ("push_id", "repo_id", "pusher", "pushed_at")
@@ -39,20 +38,20 @@ def stream_unserved_pushes(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep an alert for each push to main without a timely run. A run that is reported late withdraws it."""
-    job = StreamJob(spark, job_folder(spark, output_dir, "stream_unserved_pushes"), batches)
+    options = {"environment": environment, "patience_seconds": patience_seconds}
+    job = StreamJob.open(spark, output_dir, "stream_unserved_pushes", batches, **options)
     pushes = job.feed(PUSHES, data_dir, *_PUSH, "branch").where(F.col("branch") == MAIN_BRANCH).select(*_PUSH)
     runs = job.feed(DEPLOY_RUNS, data_dir, *_START, "environment").where(F.col("environment") == environment)
     runs = runs.select(*_START).dropna()
-    starts = BatchLog(spark, f"{job.folder}/starts", runs.schema)
-    alerts = KeyedLog(spark, f"{job.folder}/alerts", pushes.schema, ["push_id"])
+    starts = BatchLog(spark, f"{job.folder}/starts", runs.schema, span=["started_at"])
+    alerts = KeyedLog(spark, f"{job.folder}/alerts", pushes.schema, ["push_id"], span=["pushed_at"])
     pushed_at, started_at = F.col("pushed_at"), F.col("started_at")
     patience = F.make_dt_interval(secs=F.lit(patience_seconds))
 
     def update(batch: DataFrame, label: str) -> None:
         starts.write(batch.where(started_at.isNotNull()), label)
-        first, last = time_span(batch, F.coalesce(pushed_at, started_at))
-        open_alerts = alerts.read(before=label, where=pushed_at.between(first - patience, last))
-        nearby_starts = starts.read(where=started_at.between(first, last + patience))
+        days = days_touched(batch, F.coalesce(pushed_at, started_at), patience_seconds)
+        open_alerts, nearby_starts = alerts.read(before=label, days=days), starts.read(days=days)
         alerts.write(revise_alerts(open_alerts, batch.where(started_at.isNull()), nearby_starts, patience), label)
 
     job.run(pushes.unionByName(runs, allowMissingColumns=True), update)

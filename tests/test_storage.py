@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lockstep.errors import InputError, Overtaken
-from lockstep.storage.logs import REMOVED, BatchLog, KeyedLog
+from lockstep.storage import folders, logs, versions
+from lockstep.storage.logs import REMOVED, BatchLog, EventLog, KeyedLog
 from lockstep.storage.scratch import job_folder, materialize, shared_folder
 from lockstep.storage.versions import VersionedStore
-from tests.support import Stopped, assert_rows
+from tests.support import Stopped, assert_rows, at
 
 PAIR = "key string, value int"
 
@@ -77,8 +78,9 @@ def test_the_newest_row_of_a_key_wins_and_removals_hold(spark, tmp_path):
     log.write(spark.createDataFrame([(None, 1, False), ("b", 5, True)], f"{PAIR}, {REMOVED} boolean"), "two")
     assert_rows(log.read(), [("a", 5), (None, 1)])
     assert_rows(log.read(before="two"), [("a", 5), ("b", 5), (None, 5)])
+    log.write(spark.createDataFrame([], PAIR), "three")
     log.compact()
-    assert len(log.layers()) == 1
+    assert [layer.label for layer in log.layers()] == ["compacted-2", "three"]
     assert_rows(log.read(), [("a", 5), (None, 1)])
 
 
@@ -90,6 +92,35 @@ def test_with_an_order_a_late_older_row_loses_even_after_compaction(spark, tmp_p
     assert_rows(log.read(), [("a", 5), ("b", 6)])
 
 
+def test_a_compacted_log_opens_only_the_days_asked_for_and_is_not_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "MAX_LAYERS", 1)
+    schema, everything = "id int, at timestamp_ntz", [(n, at(86399, days=n)) for n in range(20)]
+    log = EventLog(spark, str(tmp_path), StructType.fromDDL(schema), "id", "at")
+
+    def add(label, rows):
+        return log.add(spark.createDataFrame(rows, schema), label, sorted({moment.date() for _, moment in rows}))
+
+    add("one", everything)
+    add("two", [(20, at(days=3))])
+    archived = set(tmp_path.glob("days/*/*.parquet"))
+    assert_rows(add("three", [everything[3], everything[9], (20, at(days=3))]), [])
+    assert [path.parent.name for path in set(tmp_path.glob("days/*/*.parquet")) - archived] == ["day=2025-03-12"]
+    one_day = log.read(days=[at(days=3).date()])
+    assert_rows(one_day, [everything[3], (20, at(days=3))])
+    assert {Path(name).parent.name for name in one_day.inputFiles()} == {"day=2025-03-12", "rows"}
+    assert log.read().count() == 21
+
+
+def test_finding_the_newest_version_does_not_list_the_whole_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MARKERS_PER_FOLDER", 4)
+    for _ in range(30):
+        VersionedStore(spark, str(tmp_path)).commit()
+    assert [version.number for version in VersionedStore(spark, str(tmp_path)).versions()] == list(range(1, 31))
+    listed, names_in = [], folders.names_in
+    monkeypatch.setattr(folders, "names_in", lambda *where: listed.extend(names := names_in(*where)) or names)
+    assert VersionedStore(spark, str(tmp_path)).latest().number == 30 and len(listed) <= 4
+
+
 def test_an_upsert_writes_only_what_is_new(spark, tmp_path):
     log = KeyedLog(spark, str(tmp_path), StructType.fromDDL(PAIR), ["key"])
     for rows in ([("a", 1), ("b", None)], [("a", 1), ("b", None)], [("a", 2), ("b", None)]):

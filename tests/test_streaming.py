@@ -1,22 +1,27 @@
 """Streams that are stopped, replayed and fed out of order."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lockstep.errors import InputError
 from lockstep.sql import sql_for
+from lockstep.storage import logs
 from lockstep.storage.logs import BatchLog
 from lockstep.storage.versions import VersionedStore
 from lockstep.streaming.bursts import stream_push_batches
 from lockstep.streaming.continuous import deploy_on_push
 from lockstep.streaming.health import stream_response_errors
+from lockstep.streaming.job import StreamJob
 from lockstep.streaming.latest import stream_latest_change
 from lockstep.streaming.trigger import trigger_runs
 from lockstep.streaming.unserved import stream_unserved_pushes
 from tests.awkward import awkward_tables
-from tests.support import Stopped, assert_rows, assert_table, at, change, item, query, setting, write_file
+from tests.support import Stopped, assert_rows, assert_table, at, change, item, push, query, setting, write_file
 
 STREAMED = ("pushes", "item_changes", "deploy_runs", "service_responses")
 
@@ -33,18 +38,16 @@ class Landing:
     def replace(self, name, rows):
         write_file(Path(self.data_dir, f"{name}.parquet"), name, rows)
 
-    def arrive(self, name, rows):
+    def arrive(self, name, rows, days_old=0):
         self._n_files += 1
-        write_file(Path(self.data_dir, f"{name}.parquet", f"{self._n_files}.parquet"), name, rows)
+        path = Path(self.data_dir, f"{name}.parquet", f"{self._n_files}.parquet")
+        write_file(path, name, rows)
+        os.utime(path, (time.time(), time.time() - days_old * 86400))
 
     def run(self, spark, job, batches=1, **options):
         return job(spark, self.data_dir, batches=batches, output_dir=self.output_dir, **options)
 
 
-def _push(push_id, seconds):
-    return {"push_id": push_id, "repo_id": 1, "branch": "main", "pushed_at": at(seconds), "received_at": at(seconds)}
-
-
 @pytest.mark.parametrize(
     ("job", "last_log"),
     [
@@ -60,6 +63,7 @@ def _push(push_id, seconds):
     ],
 )
 def test_a_stop_between_writing_a_log_and_saving_progress_changes_nothing(spark, tmp_path, monkeypatch, job, last_log):
+    monkeypatch.setattr(logs, "MAX_LAYERS", 1)
     tables = awkward_tables(seed=2)
     landing = Landing(tmp_path, **{name: rows for name, rows in tables.items() if name not in STREAMED})
     for name in STREAMED:
@@ -79,7 +83,7 @@ def test_a_stop_between_writing_a_log_and_saving_progress_changes_nothing(spark,
         landing.run(spark, job, batches=2)
 
     for name in STREAMED:
-        landing.arrive(name, tables[name][2::3] + tables[name][:20])
+        landing.arrive(name, tables[name][2::3] + tables[name][:20], days_old=30)
     assert_table(landing.run(spark, job, batches=2), query(landing.data_dir, sql_for(job)))
 
 
@@ -113,10 +117,10 @@ def test_the_caller_chooses_branches_keys_and_order(spark, tmp_path):
 
 def test_a_request_is_not_repeated_when_its_target_changes(spark, tmp_path):
     landing = Landing(tmp_path, deploy_settings=[setting(workspace_id="old")])
-    landing.arrive("pushes", [_push(1, 0)])
+    landing.arrive("pushes", [push(1, 0)])
     landing.run(spark, trigger_runs)
     landing.replace("deploy_settings", [setting(workspace_id="new")])
-    landing.arrive("pushes", [_push(2, 10**7), _push(1, 0)])
+    landing.arrive("pushes", [push(2, 10**7), push(1, 0)])
     assert_rows(landing.run(spark, trigger_runs).select("push_id", "workspace_id"), [(1, "old"), (2, "new")])
 
 
@@ -135,9 +139,9 @@ def test_a_late_write_does_not_revive_a_deleted_item_and_new_targets_are_taken_o
 
 def test_a_late_push_joins_two_stored_bursts(spark, tmp_path):
     landing = Landing(tmp_path)
-    landing.arrive("pushes", [_push(1, 0), _push(2, 1200), _push(3, 1801)])
+    landing.arrive("pushes", [push(1, 0), push(2, 1200), push(3, 1801)])
     assert landing.run(spark, stream_push_batches).count() == 3
-    landing.arrive("pushes", [_push(4, 600), _push(1, 0)])
+    landing.arrive("pushes", [push(4, 600), push(1, 0)])
     assert_rows(landing.run(spark, stream_push_batches), [(1, at(0), at(1200), 3, 2), (1, at(1801), at(1801), 1, 3)])
 
 
@@ -146,9 +150,49 @@ def test_a_run_counts_whether_it_arrives_before_or_after_its_push(spark, tmp_pat
         return {"run_id": push_id, "repo_id": 1, "environment": "prod", "push_id": push_id, "started_at": at(seconds)}
 
     landing = Landing(tmp_path)
-    landing.arrive("pushes", [_push(1, 100), _push(3, 100), _push(4, 100)])
+    landing.arrive("pushes", [push(1, 100), push(3, 100), push(4, 100)])
     landing.arrive("deploy_runs", [run(2, 100), run(3, 1001), run(4, 99)])
     assert_rows(landing.run(spark, stream_unserved_pushes).select("push_id"), [(1,), (3,), (4,)])
-    landing.arrive("pushes", [_push(2, 100)])
+    landing.arrive("pushes", [push(2, 100)])
     landing.arrive("deploy_runs", [run(1, 1000)])
     assert_rows(landing.run(spark, stream_unserved_pushes).select("push_id"), [(3,), (4,)])
+
+
+def test_a_burst_of_several_days_is_found_from_any_of_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "MAX_LAYERS", 1)
+    landing, day = Landing(tmp_path), 86400
+    for rows in ([push(n, 600 * n) for n in range(577)], [push(1000, 9 * day)], [push(1001, 2.5 * day + 1)]):
+        landing.arrive("pushes", rows)
+        bursts = landing.run(spark, stream_push_batches)
+    assert_rows(bursts, [(1, at(0), at(days=4), 578, 576), (1, at(days=9), at(days=9), 1, 1000)])
+
+
+def test_a_target_that_is_added_later_ends_as_in_a_fresh_run(spark, tmp_path):
+    listing = [item(name, item_id=1, workspace_id="prod-2") for name in ("listed", "deleted")]
+    landing = Landing(tmp_path, deploy_settings=[setting(1)], workspace_items=listing)
+    landing.arrive("item_changes", [change(1, "a", "x", at(0), repo_id=2), change(2, "deleted", None, at(0), repo_id=2)])
+    assert_rows(landing.run(spark, deploy_on_push), [])
+    landing.replace("deploy_settings", [setting(1), setting(2)])
+    expected = [("prod-2", "Report", "a", "x", 1), ("prod-2", "Report", "listed", "text", None)]
+    assert_rows(landing.run(spark, deploy_on_push), expected)
+
+
+def test_the_branch_filter_is_part_of_the_stream(spark, tmp_path, monkeypatch):
+    landing, seen, run = Landing(tmp_path, deploy_settings=[], workspace_items=[]), [], StreamJob.run
+    drafts = [change(2, "a", "x", at(0), branch="topic"), change(3, None, "x", at(0), branch="topic")]
+    landing.arrive("item_changes", [change(1, "a", "x", at(0)), *drafts])
+    monkeypatch.setattr(StreamJob, "run", lambda job, rows, _: run(job, rows, lambda got, _: seen.extend(got.collect())))
+    landing.run(spark, deploy_on_push)
+    assert [row.change_id for row in seen] == [1, 3]
+
+
+def test_a_mistyped_environment_takes_no_input_and_other_options_cannot_resume(spark, tmp_path):
+    landing = Landing(tmp_path, deploy_settings=[setting()])
+    landing.arrive("pushes", [push(1, 0)])
+    with pytest.raises(InputError, match="prdo"):
+        landing.run(spark, trigger_runs, environment="prdo")
+    assert landing.run(spark, trigger_runs).count() == 1
+    others = [(trigger_runs, {"environment": "test"}), (trigger_runs, {"branches": ["x"]}), (stream_push_batches, {})]
+    for job, options in others:
+        with pytest.raises(InputError, match="other options"):
+            landing.run(spark, job, **options)
