@@ -5,8 +5,11 @@ from lockstep.deploy.directory import deploy_directory
 from lockstep.deploy.from_config import deploy_from_config
 from lockstep.deploy.promote import promote_test_to_prod
 from lockstep.deploy.publish import publish_to_service
+from lockstep.deploy.releases import release_outcomes
+from lockstep.deploy.repository import deploy_repository
 from lockstep.deploy.resume import deploy_resume
 from lockstep.deploy.rollback import deploy_rollback
+from lockstep.deploy.run_queue import deploy_run_queue
 from lockstep.deploy.tables import table_sync
 from lockstep.deploy.workspaces import deploy, deploy_all_environments, deploy_environment
 from lockstep.history.audit import change_feed_audit
@@ -55,9 +58,12 @@ JOBS = {
         deploy_all_environments,
         deploy_checkout,
         deploy_from_config,
+        deploy_repository,
         deploy_directory,
+        deploy_run_queue,
         promote_test_to_prod,
         deploy_rollback,
+        release_outcomes,
         deploy_resume,
         publish_to_service,
         table_sync,
