@@ -72,8 +72,10 @@ def text_chunks(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
 
 
 def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that their column `text` has a bounded size."""
-    return (batch[stretch] for batch in batches for stretch in stretches(text_sizes(batch["text"]), max_bytes))
+    """Cut batches so that their column `text` has a bounded size, and hand back what Arrow has freed after each."""
+    for batch in batches:
+        yield from (batch[stretch] for stretch in stretches(text_sizes(batch["text"]), max_bytes))
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from lockstep.llm.extraction import train_content_model
 from lockstep.llm.language_id import train_language_identifier
 from lockstep.llm.lm_scoring import score_documents, train_language_model
 from lockstep.llm.near_duplicates import near_duplicate_groups
-from lockstep.llm.packing import Packing, pack_documents
+from lockstep.llm.packing import pack_documents
 from lockstep.llm.quality import MIN_QUALITY, train_quality_model
 from lockstep.llm.search import SearchIndex
 from lockstep.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, fold, on_all_cores
@@ -43,16 +43,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into training sequences, and list where each piece went."""
+    """Pack all documents into training sequences, and list where each piece went, with a checksum of its ids."""
     tokenizer = read_tokenizer(TOKENIZER, tokenizer_dir)
-    return packing_manifest(pack_documents(DOCUMENTS.load(spark, data_dir), tokenizer, WINDOWS))
-
-
-def packing_manifest(packing: Packing) -> DataFrame:
-    """One row per piece, with a checksum in place of its ids, and the window, step and rank of its sequence."""
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    pieces = packing.pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
-    return pieces.join(packing.sequences, "sequence_id").select(*pieces.columns, "window", "step", "rank")
+    pieces = pack_documents(DOCUMENTS.load(spark, data_dir), tokenizer, WINDOWS).in_steps()
+    return pieces.drop("token_ids")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lockstep.errors import InputError
 from lockstep.llm.arrays import binary_rows, bounded_batches, offsets_of, ragged, ranges
@@ -23,7 +25,7 @@ from lockstep.llm.token_ids import ID_TYPE, Encoder
 from lockstep.storage.scratch import materialize, materialize_and_measure
 
 # A task packs about this many tokens at a time. Among so many pieces, nearly every gap finds an exact fit.
-POOL_TOKENS = 2 << 20
+POOL_TOKENS = 1 << 20
 
 _CHUNK_BYTES = 2 << 20
 _STRETCH = ("doc_id", "start", "doc_tokens", "token_ids")
@@ -45,6 +47,12 @@ class Packing:
     pieces: DataFrame
     sequences: DataFrame
 
+    def in_steps(self) -> DataFrame:
+        """The pieces, each with the checksum `ids_crc32` and with the window, step and rank of its sequence."""
+        checksum, placement = F.crc32("token_ids").alias("ids_crc32"), ("sequence_id", "offset")
+        pieces = self.pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *placement, "token_ids")
+        return pieces.join(self.sequences, "sequence_id").select(*pieces.columns, "window", "step", "rank")
+
 
 class Piece(NamedTuple):
     """A stretch of the ids in one row of a pool."""
@@ -59,13 +67,13 @@ class Piece(NamedTuple):
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: str, windows: Sequence[int], end_id: int = 0, n_ranks: int = 8
+    documents: DataFrame, tokenizer: Tokenizer, windows: Sequence[int], end_id: int = 0, n_ranks: int = 8
 ) -> Packing:
     """Pack every token of `documents` (doc_id, text), each document followed by `end_id`.
 
-    `tokenizer` is a definition from `read_tokenizer`, and `windows` are the context sizes. All sequences but at
-    most one fill their window exactly. A step holds sequences of one window and of similar cost, and gives each
-    of `n_ranks` workers as many as fit the longest window. Only the last step of a window can be short.
+    `windows` are the context sizes. All sequences but at most one fill their window exactly. A step holds
+    sequences of one window and of similar cost, and gives each of `n_ranks` workers as many as fit the longest
+    window. Only the last step of a window can be short.
 
     A null text is an empty one, which leaves the end id. Every row is packed, even if its id is null or repeated.
     Tasks pack their own documents, so the only tokens that are shuffled are those of their unfilled sequences.
@@ -74,7 +82,8 @@ def pack_documents(
     if not windows or windows[0] < 1 or n_ranks < 1:
         raise InputError("windows and n_ranks must be positive")
     texts = on_all_cores(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-    packed = texts.mapInArrow(lambda batches: _pack(windows, _tokenize(tokenizer, end_id, batches)), _PIECE_SCHEMA)
+    tokenize = partial(_tokenize, documents.sparkSession.sparkContext.broadcast(tokenizer), end_id)
+    packed = texts.mapInArrow(lambda batches: _pack(windows, tokenize(batches)), _PIECE_SCHEMA)
     finished, unfilled = [], F.col("padding") > 0
     while True:
         # Tasks count their sequences from 0, so the pass and the task go into the upper bits of the id.
@@ -120,10 +129,10 @@ def fill_tiers(lengths: Iterable[int], windows: Sequence[int]) -> Iterator[tuple
             yield window, sequence
 
 
-def _tokenize(tokenizer: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenize(tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in bounded_batches(batches, _CHUNK_BYTES):
-        encoder = encoder or Encoder(tokenizer)
+        encoder = encoder or Encoder(tokenizer.value)
         ids, offsets = encoder.encode(batch["text"])
         lengths = np.diff(offsets) + 1
         closed = binary_rows(np.insert(ids, offsets[1:], end_id), offsets_of(lengths))

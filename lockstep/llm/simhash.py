@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 
-from lockstep.llm.arrays import offsets_of, ranges, stretches
+from lockstep.llm.arrays import ranges, stretches
 
 MAX_WEIGHT = 7
 
@@ -50,9 +50,10 @@ class HammingIndex:
         for low, high in pairwise(_BLOCK_EDGES):
             flips, mask = _flips(high - low, radius), (1 << (high - low)) - 1
             values = ((fingerprints.view(np.int64) >> low & mask).astype(np.int32)[:, None] ^ flips).ravel()
-            counts = np.bincount(values, minlength=mask + 1)
+            counts = np.zeros(mask + 2, np.int32)
+            np.add.at(counts[1:], values, np.int32(1))
             entries = (np.argsort(values) // len(flips)).astype(np.int32)
-            self._blocks.append((low, mask, counts > 0, offsets_of(counts).astype(np.int32), entries))
+            self._blocks.append((low, mask, counts[1:] > 0, np.cumsum(counts, dtype=np.int32), entries))
 
     @staticmethod
     def entries_per_fingerprint(radius: int) -> int:

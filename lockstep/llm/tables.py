@@ -1,6 +1,6 @@
 """The corpus tables, and how their rows are dealt to folds and to tasks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.operators.skew import spread
@@ -16,14 +16,30 @@ CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string
 # Spark makes no file split smaller than this, so a table with less per core leaves cores idle.
 _MIN_SPLIT_BYTES = 4 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 
 def fold(n_folds: int) -> Column:
     """A document's fold, from 0 to `n_folds` - 1, which any tool can recompute. Without an id it is in none."""
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in small batches, unless someone has set their size.
+
+    Executors hold several copies of each batch outside their heap, where Spark's default would cost each task
+    hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Share a table that is too small to be split among all cores, in a fixed order. A larger one is not moved."""
+    """Ready a table for a pass in Python, with `limit_batches`.
+
+    One that is too small to be split is shared among all cores, in a fixed order. A larger one is not moved.
+    """
+    limit_batches(rows.sparkSession)
     if source_bytes(rows) >= _MIN_SPLIT_BYTES * rows.sparkSession.sparkContext.defaultParallelism:
         return rows
     return spread(rows, key).sortWithinPartitions(key)

@@ -2,11 +2,11 @@
 
 import os
 import string
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lockstep.errors import InputError
@@ -14,22 +14,22 @@ from lockstep.llm.arrays import binary_rows, offsets_of, ragged
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED = 500_000
+_MAX_REMEMBERED_BYTES = 12 << 20
 _SEGMENTS_PER_CALL = 512
 
 # The first bytes of UTF-8 characters that cannot be white space.
 _SOLID_BYTES = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 
 
-def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The definition in a tokenizer's JSON file. `folder` defaults to the variable TOKENIZER_DIR.
+def read_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
+    """The tokenizer in a JSON file. `folder` defaults to the variable TOKENIZER_DIR.
 
-    Only the machine that submits the job needs the file, as its content travels with the tasks.
+    Only the machine that submits the job needs the file, as the tokenizer is broadcast.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
     if not path.is_file():
         raise InputError(f"there is no tokenizer at {path}; name its folder, or set TOKENIZER_DIR")
-    return path.read_text(encoding="utf-8")
+    return Tokenizer.from_file(str(path))
 
 
 class Encoder:
@@ -39,12 +39,12 @@ class Encoder:
     tokenizer, texts are cut there and each distinct segment is encoded once. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_segments = _splits_at_spaces(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.binary())
         self._solid = np.isin(np.arange(256), _SOLID_BYTES)
         self._starts_word = self._solid.copy()
         self._letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -67,8 +67,7 @@ class Encoder:
         content, offsets = ragged(texts, np.uint8)
         cuts = self._cuts(content, offsets)
         segments = binary_rows(content, cuts).dictionary_encode()
-        distinct_ids = pa.array(self._look_up(segments.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, id_offsets = ragged(distinct_ids.take(segments.indices), ID_TYPE)
+        ids, id_offsets = ragged(self._look_up(segments.dictionary).take(segments.indices), ID_TYPE)
         return ids, id_offsets[np.searchsorted(cuts, offsets)]
 
     def _cuts(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -81,24 +80,23 @@ class Encoder:
         is_cut[marks[follows_word & is_line_end & word_follows] + 1] = is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, segments: np.ndarray) -> np.ndarray:
-        if len(self._known) > _MAX_REMEMBERED:
-            self._known.clear()
-        ids = np.fromiter(map(self._known.get, segments), object, len(segments))
-        unknown = np.flatnonzero(~ids.astype(bool))
-        ids[unknown] = np.fromiter(self._encode_segments(segments[unknown]), object, len(unknown))
-        self._known.update(zip(segments[unknown], ids[unknown]))
-        return ids
-
-    def _encode_segments(self, segments: np.ndarray) -> Iterator[bytes]:
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        """The ids of distinct segments. The earliest ones are remembered, which takes in the frequent ones."""
+        places = pc.index_in(segments, self._known).fill_null(-1).to_numpy().copy()
+        unknown = segments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(unknown))
+        calls = (unknown.slice(start, _SEGMENTS_PER_CALL) for start in range(0, len(unknown), _SEGMENTS_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode_segments, calls)])
+        if ids.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, unknown]), ids
+        return ids.take(places)
+
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
         """Many segments go into one call. Their ids are told apart again by the bytes that each token stands for."""
-        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-            some = segments[start : start + _SEGMENTS_PER_CALL]
-            words = list(map(bytes.decode, some))
-            (encoded,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, ID_TYPE)
-            bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, some))))
-            yield from binary_rows(ids, bounds).to_numpy(zero_copy_only=False)
+        words = segments.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        (encoded,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded.ids, ID_TYPE)
+        return binary_rows(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), ragged(segments, np.uint8)[1]))
 
 
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lockstep.errors import InputError
 from lockstep.llm.arrays import BYTES_PER_ROW, text_sizes
+from lockstep.llm.tables import limit_batches
 
 MAX_LABELS = 1000
 
@@ -19,6 +20,7 @@ def labelled_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Record
     `rows` has the columns `label` and `text`; a row that lacks either is left out. Each label may take an equal
     share of the bounds, so rare ones are not crowded out. The draw depends on the texts alone.
     """
+    limit_batches(rows.sparkSession)
     size = F.octet_length("text").cast("long") + BYTES_PER_ROW
     rows = rows.select("label", "text").dropna().where(size <= max_bytes)
     totals = rows.groupBy("label").agg(F.count("*"), F.sum(size)).limit(MAX_LABELS + 1).collect()
@@ -43,6 +45,7 @@ def vector_rows(vector: np.ndarray) -> pa.RecordBatch:
 
 def sum_vectors(shares: DataFrame, size: int) -> np.ndarray:
     """Add up the `vector_rows` of all tasks. Only the sum leaves the cluster."""
+    limit_batches(shares.sparkSession)
     sums = shares.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     vector = np.zeros(size)
     vector[sums["position"].to_numpy()] = sums["value"].to_numpy()

@@ -5,7 +5,6 @@ import pytest
 import corpus_pipeline
 from lockstep.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from lockstep.storage.scratch import materialize
-from lockstep.storage.versions import VersionedStore
 from tests.llm.corpus import ODD_TEXTS, table
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
@@ -34,8 +33,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus_dir):
     assert len(good - left["language"]) <= 0.01 * len(good)
 
 
-def test_an_empty_corpus_is_stored_as_no_pieces(spark, tmp_path):
+def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     for source in (DOCUMENTS, LABELS, BENCHMARK):
         source.empty(spark).write.parquet(source.path(str(tmp_path)))
-    assert not corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
-    assert "token_ids" in VersionedStore(spark, str(tmp_path / "out")).latest().read("pieces").columns
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert "token_ids" in pieces.columns and not pieces.collect()

@@ -36,7 +36,7 @@ def grouped(rows, *names):
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
 @pytest.mark.parametrize("name", [jobs.TOKENIZER, "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_tokenizer(name):
-    encoder, tokenizer = Encoder(read_tokenizer(name)), Tokenizer.from_str(read_tokenizer(name))
+    encoder, tokenizer = Encoder(read_tokenizer(name)), read_tokenizer(name)
 
     @settings(max_examples=500, deadline=None, database=None)
     @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
@@ -65,7 +65,7 @@ def test_every_token_is_packed_once_into_full_sequences_and_balanced_steps(spark
     monkeypatch.setattr(packing, "POOL_TOKENS", 200)
     texts = [*(prose(seed, seed % 7 if seed % 3 else seed % 50) for seed in range(900)), *ODD_TEXTS]
     tokenizer = one_id_per_byte()
-    result = pack_documents(documents(spark, enumerate(texts), "start", "window"), tokenizer.to_str(), WINDOWS, 300, 4)
+    result = pack_documents(documents(spark, enumerate(texts), "start", "window"), tokenizer, WINDOWS, 300, 4)
     pieces, sequences = result.pieces.orderBy("start").collect(), result.sequences.collect()
 
     by_document = grouped(pieces, "doc_id")
@@ -90,10 +90,10 @@ def test_every_token_is_packed_once_into_full_sequences_and_balanced_steps(spark
 
 
 def test_null_and_repeated_ids_are_packed_and_no_rows_are_no_pieces(spark):
-    tokenizer = one_id_per_byte().to_str()
+    tokenizer = one_id_per_byte()
     packed = pack_documents(documents(spark, [(None, "ab"), (1, "c"), (1, "c")]), tokenizer, WINDOWS)
     assert sorted((row.length, row.doc_id) for row in packed.pieces.collect()) == [(2, 1), (2, 1), (3, None)]
-    assert not jobs.packing_manifest(pack_documents(documents(spark, []), tokenizer, WINDOWS)).collect()
+    assert not pack_documents(documents(spark, []), tokenizer, WINDOWS).in_steps().collect()
 
 
 def test_a_missing_tokenizer_is_reported(tmp_path):
