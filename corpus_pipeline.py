@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.llm.decontamination import drop_contaminated, find_leaks
-from lockstep.llm.jobs import TOKENIZER, WINDOWS, packing_manifest
+from lockstep.llm.jobs import TOKENIZER, WINDOWS
 from lockstep.llm.language_id import train_language_identifier
 from lockstep.llm.near_duplicates import drop_near_duplicates
 from lockstep.llm.packing import pack_documents
@@ -19,7 +19,6 @@ from lockstep.llm.tables import BENCHMARK, DOCUMENTS, LABELS, on_all_cores
 from lockstep.llm.token_ids import read_tokenizer
 from lockstep.session import build_session, size_shuffles, source_bytes
 from lockstep.storage.scratch import materialize
-from lockstep.storage.versions import VersionedStore
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -51,12 +50,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_contaminated(docs, find_leaks(docs, BENCHMARK.load(spark, sf_dir)))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pack every row, a null text as an empty one, and list the pieces. Their ids are stored in `output_dir`."""
-    packing = pack_documents(docs, read_tokenizer(TOKENIZER), WINDOWS)
-    if output_dir is not None:
-        VersionedStore(spark, output_dir).commit(pieces=packing.pieces, sequences=packing.sequences)
-    return packing_manifest(packing)
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack every row, a null text as an empty one. Returns the pieces with their ids, sequences and steps."""
+    return pack_documents(docs, read_tokenizer(TOKENIZER), WINDOWS).in_steps()
 
 
 STAGES = [
@@ -68,18 +64,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take the documents of a data folder through all stages. Each stage's result is written and read again."""
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take the documents of a data folder through all stages. Between two stages they are written and read again."""
     docs = on_all_cores(DOCUMENTS.load(spark, sf_dir), "doc_id")
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return pack(spark, docs, sf_dir, output_dir)
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, materialize(docs) if number else docs, sf_dir)
+    return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
-    parser.add_argument("output_dir", help="where the tables pieces and sequences are stored, as a new version")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
     arguments, session = parser.parse_args(), build_session()
     size_shuffles(session, source_bytes(DOCUMENTS.load(session, arguments.data_dir)))
-    run(session, arguments.data_dir, arguments.output_dir)
+    run(session, arguments.data_dir).write.mode("errorifexists").parquet(arguments.output_dir)
