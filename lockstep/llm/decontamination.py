@@ -17,7 +17,7 @@ from lockstep.errors import InputError
 from lockstep.llm.arrays import bounded_batches, owners
 from lockstep.llm.leak_scanner import WINDOWS_PER_ITEM, LeakCriteria, LeakScanner
 from lockstep.llm.simhash import MAX_WEIGHT, HammingIndex
-from lockstep.llm.tables import on_all_cores
+from lockstep.llm.tables import in_few_files, on_all_cores
 from lockstep.llm.words import plain_words
 from lockstep.operators.key_sets import KeySet
 from lockstep.operators.skew import salted_lookup
@@ -42,7 +42,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, criteria: LeakCriteri
     if not 0 <= criteria.radius <= _MAX_RADIUS or criteria.shingle_size < 1:
         raise InputError(f"radius must be from 0 to {_MAX_RADIUS}, and shingle_size at least 1")
     texts = on_all_cores(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-    items = materialize(benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset=["text"]).distinct())
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset=["text"])
+    items = materialize(in_few_files(items.distinct()))
     weights = _word_weights(items)
     max_items = MAX_PART_ENTRIES // (WINDOWS_PER_ITEM * HammingIndex.entries_per_fingerprint(criteria.radius))
     scans = (partial(_scan, part, weights, criteria) for part in _bounded_parts(items, max_items))

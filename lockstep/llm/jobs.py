@@ -11,7 +11,7 @@ from lockstep.llm.near_duplicates import near_duplicate_groups
 from lockstep.llm.packing import pack_documents
 from lockstep.llm.quality import MIN_QUALITY, train_quality_model
 from lockstep.llm.search import SearchIndex
-from lockstep.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, fold, on_all_cores
+from lockstep.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, fold, in_few_files, on_all_cores
 from lockstep.llm.token_ids import read_tokenizer
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -46,19 +46,19 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Pack all documents into training sequences, and list where each piece went, with a checksum of its ids."""
     tokenizer = read_tokenizer(TOKENIZER, tokenizer_dir)
     pieces = pack_documents(DOCUMENTS.load(spark, data_dir), tokenizer, WINDOWS).in_steps()
-    return pieces.drop("token_ids")
+    return in_few_files(pieces.drop("token_ids"))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a language model of the corpus, from whose training a seventh is `held_out`."""
     documents, held_out = DOCUMENTS.load(spark, data_dir), fold(7) == 2
     scores = score_documents(documents, train_language_model(documents.where(~held_out)))
-    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+    return in_few_files(scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:]))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_size: int = 4, threshold: float = 0.8) -> DataFrame:
     """Give every document the group of near copies that it belongs to."""
-    return near_duplicate_groups(DOCUMENTS.load(spark, data_dir), shingle_size, threshold)
+    return in_few_files(near_duplicate_groups(DOCUMENTS.load(spark, data_dir), shingle_size, threshold))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

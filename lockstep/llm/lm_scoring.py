@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lockstep.llm.arrays import bounded_batches, offsets_of, owners, ragged, row_sums, runs
 from lockstep.llm.gru import Network, Trainer
-from lockstep.llm.tables import on_all_cores
+from lockstep.llm.tables import in_few_files, on_all_cores
 from lockstep.llm.training import VECTOR_SCHEMA, sum_vectors, vector_rows
 from lockstep.llm.words import Words, split_words
 from lockstep.operators.joins import lookup
@@ -81,7 +81,7 @@ def train_language_model(
     """
     documents = on_all_cores(documents.select("doc_id", "text"), "doc_id")
     counts = documents.select("text").mapInArrow(_count_tokens, "token string, ending int, count long")
-    counts = materialize(counts.groupBy("token", "ending").agg(F.sum("count").alias("count")))
+    counts = materialize(in_few_files(counts.groupBy("token", "ending").agg(F.sum("count").alias("count"))))
     by_ending = np.zeros((2, _N_ENDINGS), np.int64)
     for ending, n_tokens, n_distinct in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
         by_ending[:, ending] = n_tokens, n_distinct

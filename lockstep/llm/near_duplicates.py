@@ -14,7 +14,7 @@ from lockstep.errors import InputError
 from lockstep.llm import hyperminhash
 from lockstep.llm.arrays import binary_rows, bounded_batches
 from lockstep.llm.components import connected_components
-from lockstep.llm.tables import on_all_cores
+from lockstep.llm.tables import in_few_files, on_all_cores
 from lockstep.llm.tiles import TileComparison
 from lockstep.operators.joins import broadcast_if_few, lookup
 from lockstep.operators.key_sets import KeySet
@@ -68,7 +68,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_size: int = 5, threshold:
     """One row for each document that `near_duplicate_groups` keeps, with all its columns."""
     groups = near_duplicate_groups(documents, shingle_size, threshold).dropna(subset=["doc_id"])
     verdicts = groups.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
-    affected, n_repeated = materialize_and_measure(verdicts.where("NOT kept OR n_rows > 1"), F.count_if("kept"))
+    affected = in_few_files(verdicts.where("NOT kept OR n_rows > 1"))
+    affected, n_repeated = materialize_and_measure(affected, F.count_if("kept"))
     untouched = KeySet(affected.select("doc_id")).remove_from(documents)
     if not n_repeated:
         return untouched
@@ -95,7 +96,8 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """Each non-empty set once, under its smallest id, so that exact copies cost nothing from here on."""
     first = F.min_by(F.struct(*_TEXT_KEY, "n_shingles", "registers"), "doc_id").alias("first")
     sets = aggregate_rows(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), ["set_digest"], first)
-    return materialize(sets.select(F.monotonically_increasing_id().alias("set_id"), "set_digest", "first.*"))
+    set_id = F.monotonically_increasing_id().alias("set_id")
+    return materialize(in_few_files(sets).select(set_id, "set_digest", "first.*"))
 
 
 def _rooted(sets: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -120,10 +122,10 @@ def _shared_buckets(sets: DataFrame, width: int) -> tuple[DataFrame, bool]:
     )
     # Close documents meet in many bands. Of the buckets with the very same members, the first one is enough.
     alike = buckets.where("n_members > 1").groupBy("membership", "leader", "n_blocks")
-    first = alike.agg(F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket"))
+    first = in_few_files(alike.agg(F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket")))
     first, (n_buckets, n_cut) = materialize_and_measure(first, F.expr("struct(count(*), count_if(n_blocks > 1))"))
     shared = salted_lookup(members, broadcast_if_few(first.drop("membership"), n_buckets), ["band", "bucket"])
-    return materialize(shared), n_cut > 0
+    return materialize(in_few_files(shared)), n_cut > 0
 
 
 def _block(n_blocks: Column) -> Column:
@@ -143,7 +145,8 @@ def _tiles_across_blocks(members: DataFrame, rooted: DataFrame) -> DataFrame:
 
     The other members are its strays. The work is strays times members, so a crowd that is linked up costs none.
     """
-    members = materialize(lookup(members.where("n_blocks > 1"), rooted.select("set_id", "component"), ["set_id"]))
+    members = lookup(members.where("n_blocks > 1"), rooted.select("set_id", "component"), ["set_id"])
+    members = materialize(in_few_files(members))
     components = members.groupBy("bucket", "component").agg(F.sum("places").alias("places"))
     layout = components.groupBy("bucket").agg(
         F.max_by("component", F.struct("places", "component")).alias("core"),
@@ -155,15 +158,16 @@ def _tiles_across_blocks(members: DataFrame, rooted: DataFrame) -> DataFrame:
     others = F.sequence(F.lit(0), F.when(in_core, n_stray).otherwise(n_stray + n_core) - 1)
     placed = salted_lookup(members, layout.where(n_stray > 0), ["bucket"]).withColumn("other", F.explode(others))
     tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    return materialize(placed.select("set_id", "band", tile.alias("tile")))
+    return materialize(in_few_files(placed.select("set_id", "band", tile.alias("tile"))))
 
 
 def _links(tiles: DataFrame, sets: DataFrame, texts: DataFrame, comparison: TileComparison) -> DataFrame:
     """Confirmed links between components. Only the texts of candidates are shuffled."""
     sketched = lookup(tiles, sets.drop("set_digest"), ["set_id"]).drop("set_id")
-    candidates = materialize(_by_tile(sketched).mapInArrow(comparison.screen, sketched.schema))
+    candidates = materialize(in_few_files(_by_tile(sketched).mapInArrow(comparison.screen, sketched.schema)))
     needed = KeySet(candidates.select("doc_id").distinct()).among(texts).distinct()
-    return _by_tile(lookup(candidates, needed, _TEXT_KEY)).mapInArrow(comparison.confirm, "node long, root long")
+    with_texts = _by_tile(lookup(candidates, needed, _TEXT_KEY))
+    return in_few_files(with_texts.mapInArrow(comparison.confirm, "node long, root long"))
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from lockstep.errors import InputError
 from lockstep.llm.arrays import binary_rows, bounded_batches, offsets_of, ragged, ranges
-from lockstep.llm.tables import on_all_cores
+from lockstep.llm.tables import in_few_files, on_all_cores
 from lockstep.llm.token_ids import ID_TYPE, Encoder
 from lockstep.storage.scratch import materialize, materialize_and_measure
 
@@ -185,7 +185,8 @@ def _balance_steps(pieces: DataFrame, longest_window: int, n_ranks: int) -> Data
     )
     # A window function would sort a whole tier in one task. Instead, each task numbers a range of the order.
     ordered = sequences.orderBy("window", "attention_cost", "sequence_id")
-    ordered = materialize(ordered.withColumns({"task": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    numbering = {"task": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    ordered = materialize(in_few_files(ordered.withColumns(numbering)))
     shares = ordered.groupBy("window", "task").agg(F.count("*").alias("n_rows"), F.min("row").alias("first_row"))
     n_before = F.sum("n_rows").over(Window.partitionBy("window").orderBy("task")) - F.col("n_rows")
     shifts = shares.select("window", "task", (n_before - F.col("first_row")).alias("shift"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.operators.skew import spread
+from lockstep.operators.skew import n_tasks
 from lockstep.session import source_bytes
 from lockstep.sources.tables import Table
 
@@ -16,6 +16,9 @@ CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string
 # Spark makes no file split smaller than this, so a table with less per core leaves cores idle.
 _MIN_SPLIT_BYTES = 4 << 20
 
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_BYTES_PER_FILE = 16 << 20
+
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 
 
@@ -40,6 +43,19 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     One that is too small to be split is shared among all cores, in a fixed order. A larger one is not moved.
     """
     limit_batches(rows.sparkSession)
-    if source_bytes(rows) >= _MIN_SPLIT_BYTES * rows.sparkSession.sparkContext.defaultParallelism:
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    if source_bytes(rows) >= _MIN_SPLIT_BYTES * n_cores:
+        return rows
+    return rows.repartition(n_cores).sortWithinPartitions(key)
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Regroup the output of a shuffle that would be written as far more files than its input warrants.
+
+    The work keeps all its tasks. This does nothing where adaptive execution merges small partitions by itself.
+    """
+    spark = rows.sparkSession
+    if all(spark.conf.get(name).lower() == "true" for name in _MERGING_SETTINGS):
         return rows
-    return spread(rows, key).sortWithinPartitions(key)
+    n_files = max(source_bytes(rows) // _BYTES_PER_FILE, spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_files) if 4 * n_files <= n_tasks(rows) else rows
