@@ -15,7 +15,7 @@ from lockstep.llm.language_id import train_language_identifier
 from lockstep.llm.near_duplicates import drop_near_duplicates
 from lockstep.llm.packing import pack_documents
 from lockstep.llm.quality import MIN_QUALITY, train_quality_model
-from lockstep.llm.tables import BENCHMARK, DOCUMENTS, LABELS, on_all_cores
+from lockstep.llm.tables import BENCHMARK, DOCUMENTS, LABELS, in_few_files, on_all_cores
 from lockstep.llm.token_ids import read_tokenizer
 from lockstep.session import build_session, size_shuffles, source_bytes
 from lockstep.storage.scratch import materialize
@@ -52,7 +52,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, a null text as an empty one. Returns the pieces with their ids, sequences and steps."""
-    return pack_documents(docs, read_tokenizer(TOKENIZER), WINDOWS).in_steps()
+    return in_few_files(pack_documents(docs, read_tokenizer(TOKENIZER), WINDOWS).in_steps())
 
 
 STAGES = [
