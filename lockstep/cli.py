@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -48,11 +48,11 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     parser.add_argument("--" + parameter.name.replace("_", "-"), required=required, default=default, help=about, **form)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="lockstep", description="Run a deployment job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -61,10 +61,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job and return the exit code, which is 1 if the job reports a failure."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, result_path = JOBS[arguments.pop("job")], arguments.pop("result_path")
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, result_path = jobs[arguments.pop("job")], arguments.pop("result_path")
     logging.basicConfig(format="%(asctime)s lockstep: %(message)s")
     logging.getLogger("lockstep").setLevel(logging.INFO)
     spark = build_session()

@@ -216,7 +216,7 @@ def test_workspace_drift(result):
 
 def test_branch_preview(result):
     on_main = {"updated": ("a", 0), "contested": ("a", 6), "deleted": ("a", 0), "same": ("b", 6), "revived": (None, 0)}
-    on_topic = {"new": "b", "updated": "b", "contested": "b", "deleted": None, "same": "b", "revived": "b", "void": None}
+    on_topic = dict.fromkeys(("new", "updated", "contested", "same", "revived"), "b") | {"deleted": None, "void": None}
     changes = [change(n, name, text, at(seconds)) for n, (name, (text, seconds)) in enumerate(on_main.items())]
     changes += [change(n, name, text, at(5), branch="topic") for n, (name, text) in enumerate(on_topic.items(), 10)] * 2
     changes += [

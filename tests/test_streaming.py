@@ -170,7 +170,8 @@ def test_a_burst_of_several_days_is_found_from_any_of_them(spark, tmp_path, monk
 def test_a_target_that_is_added_later_ends_as_in_a_fresh_run(spark, tmp_path):
     listing = [item(name, item_id=1, workspace_id="prod-2") for name in ("listed", "deleted")]
     landing = Landing(tmp_path, deploy_settings=[setting(1)], workspace_items=listing)
-    landing.arrive("item_changes", [change(1, "a", "x", at(0), repo_id=2), change(2, "deleted", None, at(0), repo_id=2)])
+    missed = [change(1, "a", "x", at(0), repo_id=2), change(2, "deleted", None, at(0), repo_id=2)]
+    landing.arrive("item_changes", missed)
     assert_rows(landing.run(spark, deploy_on_push), [])
     landing.replace("deploy_settings", [setting(1), setting(2)])
     expected = [("prod-2", "Report", "a", "x", 1), ("prod-2", "Report", "listed", "text", None)]
@@ -181,7 +182,11 @@ def test_the_branch_filter_is_part_of_the_stream(spark, tmp_path, monkeypatch):
     landing, seen, run = Landing(tmp_path, deploy_settings=[], workspace_items=[]), [], StreamJob.run
     drafts = [change(2, "a", "x", at(0), branch="topic"), change(3, None, "x", at(0), branch="topic")]
     landing.arrive("item_changes", [change(1, "a", "x", at(0)), *drafts])
-    monkeypatch.setattr(StreamJob, "run", lambda job, rows, _: run(job, rows, lambda got, _: seen.extend(got.collect())))
+
+    def only_look(job, stream, store):
+        run(job, stream, lambda batch, label: seen.extend(batch.collect()))
+
+    monkeypatch.setattr(StreamJob, "run", only_look)
     landing.run(spark, deploy_on_push)
     assert [row.change_id for row in seen] == [1, 3]
 
