@@ -47,7 +47,8 @@ def parse_arc(stream: BinaryIO) -> Iterator[dict]:
             continue
         after_header, text = stream.tell(), _decode(line)
         offset, describes_file = after_header - len(line), text.startswith(FILE_HEADER_SCHEME)
-        header = next(filter(None, (_HEADER_LINES[v].fullmatch(text) for v in _versions(version, describes_file))), None)
+        readings = (_HEADER_LINES[possible].fullmatch(text) for possible in _versions(version, describes_file))
+        header = next(filter(None, readings), None)
         if not header:
             if not recovering:
                 yield {"offset": offset, "problem": "bad_header"}

@@ -87,7 +87,7 @@ def train_content_model(pages: DataFrame, max_pages: int = 1000, max_bytes: int
 
 
 def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
-    """The start and stop of the consecutive scores with the highest sum; the first of equals, and empty if none gains."""
+    """The start and stop of the first stretch with the highest sum. It is empty if no score is positive."""
     best, best_sum, start, running = (0, 0), 0.0, 0, 0.0
     for position, score in enumerate(scores):
         if running <= 0:

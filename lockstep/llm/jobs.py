@@ -1,24 +1,38 @@
-"""The operators applied to the tables of a data folder. Each job is a function of a session and that folder."""
+"""The operators as jobs: functions of a session and of where their input lies."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockstep.llm.arc_conversion import convert_arc_to_warc
 from lockstep.llm.decontamination import contamination_report, find_leaks
 from lockstep.llm.extraction import train_content_model
 from lockstep.llm.language_id import train_language_identifier
 from lockstep.llm.lm_scoring import score_documents, train_language_model
 from lockstep.llm.near_duplicates import near_duplicate_groups
 from lockstep.llm.packing import pack_documents
+from lockstep.llm.preferences import format_preferences
 from lockstep.llm.quality import MIN_QUALITY, train_quality_model
 from lockstep.llm.search import SearchIndex
 from lockstep.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, fold, in_few_files, on_all_cores
 from lockstep.llm.token_ids import read_tokenizer
+from lockstep.sources.tables import read_declared
 
 TOKENIZER = "byte_bpe_50k.json"
 WINDOWS = (128, 256, 512, 1024)
 
 
-def similar_documents(spark: SparkSession, data_dir: str, every: int = 20, k: int = 10) -> DataFrame:
+def arc_to_warc(spark: SparkSession, *, source_path: str, target_path: str, min_revisit_bytes: int = 0) -> DataFrame:
+    """Convert a folder of ARC files to WARC files, and list what was too damaged to convert."""
+    return convert_arc_to_warc(spark, source_path, target_path, min_revisit_bytes=min_revisit_bytes)
+
+
+def preference_texts(spark: SparkSession, *, source_path: str) -> DataFrame:
+    """Format a table of chosen and rejected turns as prompts with two masked completions."""
+    schema = "pair_id bigint, side string, turn bigint, role string, text string"
+    return format_preferences(read_declared(spark, source_path, schema))
+
+
+def similar_documents(spark: SparkSession, data_dir: str, *, every: int = 20, k: int = 10) -> DataFrame:
     """Search all documents with the whole text of each one whose id is a multiple of `every`."""
     documents = DOCUMENTS.load(spark, data_dir)
     queries = documents.where(F.col("doc_id") % every == 0).select(F.col("doc_id").alias("query_id"), "text")
@@ -42,7 +56,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into training sequences, and list where each piece went, with a checksum of its ids."""
     tokenizer = read_tokenizer(TOKENIZER, tokenizer_dir)
     pieces = pack_documents(DOCUMENTS.load(spark, data_dir), tokenizer, WINDOWS).in_steps()
@@ -56,7 +70,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_few_files(scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:]))
 
 
-def near_duplicates(spark: SparkSession, data_dir: str, shingle_size: int = 4, threshold: float = 0.8) -> DataFrame:
+def near_duplicates(
+    spark: SparkSession, data_dir: str, *, shingle_size: int = 4, threshold: float = 0.8
+) -> DataFrame:
     """Give every document the group of near copies that it belongs to."""
     return in_few_files(near_duplicate_groups(DOCUMENTS.load(spark, data_dir), shingle_size, threshold))
 
@@ -73,3 +89,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     language = train_language_identifier(documents.where(~held_out)).language("text")
     identified = documents.select("doc_id", held_out.alias("held_out"), language.alias("language"))
     return identified.select("doc_id", "held_out", "language.*")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        arc_to_warc,
+        page_texts,
+        document_quality,
+        document_languages,
+        document_likelihoods,
+        near_duplicates,
+        benchmark_contamination,
+        similar_documents,
+        packed_pieces,
+        preference_texts,
+    )
+}

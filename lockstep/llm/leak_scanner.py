@@ -54,7 +54,7 @@ class LeakScanner:
         self._index = HammingIndex(np.array(fingerprints, np.uint64), criteria.radius)
 
     def scan(self, texts: pa.Array) -> np.ndarray:
-        """The best passage of each text for each item that it holds: records of text, item, start, words, similarity."""
+        """One record for each text and each item in it, with the place and similarity of the best passage."""
         words = plain_words(texts)
         hashes, best = words.vocabulary_hashes(), {}
         for text, item, start in sorted(set(self._candidates(self._votes(hashes), words.codes, words.offsets))):

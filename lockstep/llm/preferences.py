@@ -95,6 +95,7 @@ def _early_forks(turns: DataFrame) -> DataFrame:
     """For the pairs whose sides differ before their last part, the first such part. Only digests are shuffled."""
     parts = _compare_parts(turns.withColumn("text", F.sha2("text", 256)))
     differs = F.col("n_equal") < F.greatest(*map(F.size, SIDES))
-    forks = parts.groupBy("pair_id").agg(F.min(F.when(differs, F.col("part"))).alias("fork"), F.max("part").alias("end"))
+    fork = F.min(F.when(differs, F.col("part"))).alias("fork")
+    forks = parts.groupBy("pair_id").agg(fork, F.max("part").alias("end"))
     forks, n_forks = materialize_and_measure(forks.where(F.col("fork") < F.col("end")).drop("end"), F.count("*"))
     return broadcast_if_few(forks, n_forks)

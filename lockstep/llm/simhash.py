@@ -1,4 +1,4 @@
-"""SimHash fingerprints of sliding windows (Charikar, 2002), and multi-index search among them (Norouzi et al., 2012)."""
+"""SimHash fingerprints of sliding windows (Charikar, 2002), and multi-index search (Norouzi et al., 2012)."""
 
 from collections.abc import Iterator
 from itertools import combinations, pairwise

@@ -4,6 +4,7 @@ import hashlib
 import io
 import uuid
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -22,7 +23,8 @@ def record(version, url, content, date="20040404023000", content_type="text/html
 
 
 def arc(version, *records):
-    return record(version, "filedesc://a.arc", f"{version} 0 Test\nURL ...\n".encode(), content_type="text/plain") + b"".join(records)
+    description = f"{version} 0 Test\nURL ...\n".encode()
+    return record(version, "filedesc://a.arc", description, content_type="text/plain") + b"".join(records)
 
 
 def parsed(content):
@@ -34,14 +36,16 @@ def convert(spark, tmp_path, files, **options):
     for name, content in files.items():
         (tmp_path / "arc" / name).write_bytes(content)
     problems = convert_arc_to_warc(spark, str(tmp_path / "arc"), str(tmp_path / "warc"), **options)
-    return sorted(row.problem for row in problems.collect()), resolve_revisits(read_warc(spark, str(tmp_path / "warc"))).collect()
+    records = resolve_revisits(read_warc(spark, str(tmp_path / "warc")))
+    return sorted(row.problem for row in problems.collect()), records.collect()
 
 
 def test_each_file_header_sets_the_version_of_the_lines_after_it():
-    content = b"".join(arc(v, record(v, "http://a.example/a b", HEAD + TRICKY, content_type="text/x; y=z")) for v in (2, 1))
+    url, kind = "http://a.example/a b", "text/x; y=z"
+    content = b"".join(arc(version, record(version, url, HEAD + TRICKY, content_type=kind)) for version in (2, 1))
     second, first = parsed(content)[1::2]
     for found, version in ((first, 1), (second, 2)):
-        assert (found["arc_version"], found["url"], found["content_type"]) == (version, "http://a.example/a b", "text/x; y=z")
+        assert (found["arc_version"], found["url"], found["content_type"]) == (version, url, kind)
         assert (found["http_head"], found["payload"]) == (HEAD, TRICKY)
         assert content[found["offset"] :].startswith(b"http://a.example/")
     assert (second["result_code"], second.get("location"), first.get("result_code")) == (200, None, None)
@@ -74,7 +78,8 @@ def test_damaged_warc_records_are_reported():
 def test_round_trip_with_revisits(spark, tmp_path):
     huge = b"0123456789abcdef" * (1 << 20) + b"!"
     copies = [record(2, f"http://copy.example/{n}", HEAD + TRICKY, f"200501{n:02}000000") for n in range(20, 0, -1)]
-    others = [("dns:a.example", TRICKY), ("http://huge.example/", HEAD + huge), *[("http://empty.example/a b", HEAD)] * 2]
+    others = [("dns:a.example", TRICKY), ("http://huge.example/", HEAD + huge)]
+    others += [("http://empty.example/a b", HEAD)] * 2
     files = {
         "members.arc.gz": b"".join(map(gzip.compress, [arc(2), *copies])),
         "plain.arc": arc(1, *(record(1, *other) for other in others), b"junk\n"),
@@ -83,15 +88,16 @@ def test_round_trip_with_revisits(spark, tmp_path):
     }
     problems, records = convert(spark, tmp_path, files, min_revisit_bytes=1)
     assert problems == ["bad_header", "broken_compression"] and not any(found.problem for found in records)
-    assert sorted(found.record_type for found in records) == ["resource"] + ["response"] * 4 + ["revisit"] * 19 + ["warcinfo"] * 2
+    kinds = Counter(found.record_type for found in records)
+    assert kinds == {"warcinfo": 2, "resource": 1, "response": 4, "revisit": 19}
     assert len({found.record_id for found in records}) == len(records)
 
     by_url = {found.url: found for found in records}
     first, last, lookup = by_url["http://copy.example/1"], by_url["http://copy.example/20"], by_url["dns:a.example"]
     digest = "sha1:" + base64.b32encode(hashlib.sha1(TRICKY).digest()).decode()
     assert (first.record_type, first.payload, first.payload_digest) == ("response", TRICKY, digest)
-    assert (last.refers_to, last.refers_to_date, last.payload_digest) == (first.record_id, "2005-01-01T00:00:00Z", digest)
-    assert (last.http_head, last.payload, last.original.payload) == (HEAD, b"", TRICKY)
+    assert (last.refers_to, last.refers_to_date) == (first.record_id, "2005-01-01T00:00:00Z")
+    assert (last.http_head, last.payload, last.payload_digest, last.original.payload) == (HEAD, b"", digest, TRICKY)
     assert lookup.record_id == f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'file:{tmp_path}/arc/plain.arc#{len(arc(1))}').urn}>"
     assert (lookup.date, lookup.ip_address, lookup.payload) == ("2004-04-04T02:30:00Z", "192.0.2.1", TRICKY)
     assert by_url["http://huge.example/"].payload == huge and by_url["http://empty.example/a%20b"].payload == b""

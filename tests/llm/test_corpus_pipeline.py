@@ -11,7 +11,8 @@ pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs
 
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus_dir):
-    sample = DOCUMENTS.load(spark, corpus_dir).join(LABELS.load(spark, corpus_dir), "doc_id").orderBy("doc_id").collect()
+    labelled = DOCUMENTS.load(spark, corpus_dir).join(LABELS.load(spark, corpus_dir), "doc_id")
+    sample = labelled.orderBy("doc_id").collect()
     item = BENCHMARK.load(spark, corpus_dir).first().text
     words = [word for row in sample if row.quality and row.lang == "en" for word in row.text.split()]
     clean, other = " ".join(words[::50][:300]), " ".join(words[1::50][:300])

@@ -42,7 +42,8 @@ def test_copies_are_found_wherever_they_lie_and_clean_texts_are_left_alone(spark
     corpus = documents(spark, [*rows, *enumerate(clean, 2000)], "item_id", "similarity")
     odd_items = [(1, None), (2, ""), (3, "yes it is"), (20, items[20])]
     leaks = find_leaks(corpus, benchmark(spark, [*items.items(), *odd_items]))
-    expected = [*((n, n, n * 211, n, 1) for n in items), (1000, 20, 0, 20, 1), (1001, 30, 0, 30, 1), (1001, 31, 30, 31, 1)]
+    expected = [(n, n, n * 211, n, 1) for n in items]
+    expected += [(1000, 20, 0, 20, 1), (1001, 30, 0, 30, 1), (1001, 31, 30, 31, 1)]
     assert sorted(map(tuple, leaks.collect())) == expected
     kept = drop_contaminated(corpus, leaks).select("doc_id", "item_id").collect()
     assert sorted(map(tuple, kept)) == [(2000 + n, "mine") for n in range(len(clean))]
@@ -51,7 +52,8 @@ def test_copies_are_found_wherever_they_lie_and_clean_texts_are_left_alone(spark
 def test_lightly_edited_copies_are_found(spark):
     items = [random_words(seed, 50) for seed in range(90)]
     edits = (lambda w: [*w[:20], "other", *w[21:]], lambda w: [*w[:30], "more", *w[30:]], lambda w: w[:9] + w[10:])
-    rows = [(n, f"{prose(n, 80)} {' '.join(edits[n % 3](words))} {prose(n, 80)}") for n, words in enumerate(items, 1000)]
+    passages = {n: " ".join(edits[n % 3](words)) for n, words in enumerate(items, 1000)}
+    rows = [(n, f"{prose(n, 80)} {passage} {prose(n, 80)}") for n, passage in passages.items()]
     leaks = find_leaks(documents(spark, rows), benchmark(spark, list(enumerate(map(" ".join, items), 1000)))).collect()
     assert all(leak.doc_id == leak.item_id and 0.6 <= leak.similarity < 1 for leak in leaks)
     assert len(leaks) >= 0.95 * len(items)
@@ -59,7 +61,8 @@ def test_lightly_edited_copies_are_found(spark):
 
 def test_null_and_repeated_ids_and_empty_tables(spark):
     item = prose(1, 20)
-    corpus, items = documents(spark, [(None, item), (1, item), (1, item), (2, "clean")]), benchmark(spark, [(None, item)])
+    corpus = documents(spark, [(None, item), (1, item), (1, item), (2, "clean")])
+    items = benchmark(spark, [(None, item)])
     report = contamination_report(corpus, find_leaks(corpus, items)).orderBy("doc_id").collect()
     assert [row[:2] for row in report] == [(None, True), (1, True), (1, True), (2, False)]
     assert find_leaks(corpus, benchmark(spark, [])).isEmpty() and find_leaks(documents(spark, []), items).isEmpty()

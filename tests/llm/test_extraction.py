@@ -20,13 +20,15 @@ PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style></h
 
 
 def page(seed, box):
-    parts = {name: prose(f"{seed} {name}", n) for name, n in dict(title=5, first=40, second=30, rant=200, blurb=15).items()}
+    lengths = {"title": 5, "first": 40, "second": 30, "rant": 200, "blurb": 15}
+    parts = {name: prose(f"{seed} {name}", n_words) for name, n_words in lengths.items()}
     return PAGE.format(box=box, **parts), "{title}\n{first}\n{second}\nEnd.".format(**parts)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_content_model(table(spark, "html string", [(None,), *((page(n, "article")[0],) for n in range(40))], "text"))
+    marked = [page(seed, "article")[:1] for seed in range(40)]
+    return train_content_model(table(spark, "html string", [(None,), *marked], "text"))
 
 
 @settings(deadline=None, database=None)

@@ -72,5 +72,6 @@ def test_a_sample_keeps_its_bounds_and_its_rare_labels(spark):
 
 
 def test_held_out_accuracy(spark, corpus_dir):
-    found = jobs.document_languages(spark, corpus_dir).where("held_out").join(DOCUMENTS.load(spark, corpus_dir), "doc_id")
+    found = jobs.document_languages(spark, corpus_dir).where("held_out")
+    found = found.join(DOCUMENTS.load(spark, corpus_dir), "doc_id")
     assert np.mean([row.lang_pred == row.lang for row in found.collect()]) >= 0.97

@@ -29,7 +29,8 @@ def brute_force(texts, size):
         words = re.findall(rb"\S+", (text or "").encode().lower())
         sets[doc_id] = {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1)) if words}
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
-    roots = smallest_reachable(sets, [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    roots = smallest_reachable(sets, links)
     return sorted((doc_id, len(sets[doc_id]), roots[doc_id], roots[doc_id] == doc_id) for doc_id in texts)
 
 
@@ -83,7 +84,8 @@ def test_components_reach_across_tasks(spark, monkeypatch):
     nodes = random.Random(2).sample(range(1000), 130)
     links = [*zip(nodes[:40], nodes[1:40]), *((nodes[40], node) for node in nodes[41:120]), (nodes[120], nodes[121])]
     found = components.connected_components(table(spark, "a long, b long", links)).collect()
-    assert sorted(map(tuple, found)) == sorted(pair for pair in smallest_reachable(nodes, links).items() if pair[0] != pair[1])
+    roots = smallest_reachable(nodes, links)
+    assert sorted(map(tuple, found)) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
 def test_estimates_are_close_to_the_true_similarity():

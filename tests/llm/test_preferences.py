@@ -33,7 +33,8 @@ def test_a_pair_by_hand(spark):
     rows += [(1, side, 4, "user", "Ok") for side in SIDES]
     result = format_preferences(table(spark, SCHEMA, rows, "prompt", "part", "chosen"), ChatTemplate("[", "]", "."))
     prompt = "[user]Hi.[assistant]Yes?.[user]2+2."
-    assert result.collect() == [(1, 0, 3, prompt, "[assistant]4.[user]Ok.", "[assistant]five.[user]Ok.", [(11, 13)], [(11, 16)], True)]
+    completions = "[assistant]4.[user]Ok.", "[assistant]five.[user]Ok."
+    assert result.collect() == [(1, 0, 3, prompt, *completions, [(11, 13)], [(11, 16)], True)]
     assert not any(name in result._jdf.queryExecution().executedPlan().toString() for name in ("Python", "InArrow"))
 
 

@@ -51,7 +51,8 @@ def test_sharded_hits_equal_brute_force(spark, monkeypatch, tmp_path):
     queries = list(enumerate([*texts[::25], *ODD_TEXTS, "W1, w2!", "unheard"]))
     SearchIndex.build(documents(spark, [*corpus, (None, "w1")], "id", "score"), str(tmp_path / "index"), 40_000)
     asked = table(spark, "query_id long, text string", [*queries, queries[0], (None, "w1")], "doc_id")
-    assert hits_of(SearchIndex.load(spark, str(tmp_path / "index")).search(asked, k=7)) == brute_force(corpus, queries, 7)
+    index = SearchIndex.load(spark, str(tmp_path / "index"))
+    assert hits_of(index.search(asked, k=7)) == brute_force(corpus, queries, 7)
 
 
 def test_pruning_skips_blocks_and_loses_no_hit():
