@@ -152,7 +152,10 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _build_lexicon(counts: DataFrame, ending_masses: np.ndarray, n_words: int) -> Lexicon:
     """Number the symbols by falling frequency. `ending_masses` sums count + 1 over all tokens of each ending."""
-    top = counts.orderBy(F.col("token") != _END, F.desc("count"), "token").limit(MAX_SHIPPED_COUNTS).toArrow()
+    # Only so many tokens can have this share, which bounds what the top-k gathers, whatever the corpus.
+    frequent = (F.col("count") >= ending_masses.sum().item() / (16 * MAX_SHIPPED_COUNTS)) | (F.col("token") == _END)
+    top = counts.where(frequent).orderBy(F.col("token") != _END, F.desc("count"), "token")
+    top = top.limit(MAX_SHIPPED_COUNTS).toArrow()
     top_counts = top["count"].to_numpy()
     own = top_counts[: n_words + 1] + 1
     # Each ending keeps a count of one for the words that training never saw.
