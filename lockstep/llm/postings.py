@@ -32,7 +32,8 @@ class Postings:
     @classmethod
     def from_row(cls, row: pa.StructScalar) -> "Postings":
         """Read a row of `SHARD_SCHEMA`."""
-        ids, lengths, terms, sizes = (row[name].values.to_numpy() for name in ("ids", "lengths", "terms", "list_lengths"))
+        ids, lengths, terms = (row[name].values.to_numpy() for name in ("ids", "lengths", "terms"))
+        sizes = row["list_lengths"].values.to_numpy()
         members = np.frombuffer(row["members"].as_buffer(), "<u2")
         stored = row["frequencies"].as_buffer()
         frequencies = np.frombuffer(stored, f"<u{stored.size // len(members) if len(members) else 1}")
@@ -75,8 +76,10 @@ def _shard(
     terms: np.ndarray,
     counts: np.ndarray,
 ) -> pa.RecordBatch:
-    # Texts with the same most frequent word become neighbours. Blocks of like texts have tighter maxima.
-    order = np.lexsort([ids, lengths, main_terms])
+    # Texts with the same most frequent word become neighbours, as blocks of like texts have tighter maxima. Long
+    # texts match more terms, so they go first and raise the thresholds early.
+    _, kinds, n_of_kind = np.unique(main_terms, return_inverse=True, return_counts=True)
+    order = np.lexsort([ids, -lengths, kinds, -n_of_kind[kinds]])
     encoded = pa.array(terms).dictionary_encode()
     distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
     ranks = ranks[encoded.indices.to_numpy()]

@@ -23,8 +23,8 @@ from lockstep.llm.wand import BlockMaxWand, Bm25
 from lockstep.operators.joins import lookup
 from lockstep.storage.scratch import materialize, materialize_and_measure, scratch_folder, write_table
 
-# So much query text makes one block, which a task takes through a shard at once.
-QUERY_BLOCK_BYTES = 8 << 20
+# About so much query text makes one block, which a task takes through a shard at once.
+QUERY_BLOCK_BYTES = 13 << 20
 
 # One step of the merge gathers about this many lists of hits per query.
 MERGE_FAN_IN = 1024
@@ -94,8 +94,8 @@ class SearchIndex:
         texts = _identified(queries, "query_id").groupBy("id").agg(F.max("text").alias("text"))
         size = F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("text")) + BYTES_PER_ROW))
         texts, n_bytes = materialize_and_measure(texts, size)
-        dealt = texts.repartition(ceil(1.1 * n_bytes / QUERY_BLOCK_BYTES) or 1)
-        blocks = dealt.mapInArrow(partial(invert, QUERY_BLOCK_BYTES), SHARD_SCHEMA)
+        dealt = texts.repartition(ceil(n_bytes / QUERY_BLOCK_BYTES) or 1)
+        blocks = dealt.mapInArrow(partial(invert, MAX_SHARD_BYTES), SHARD_SCHEMA)
         blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
         lists = self.shards.select(F.inline(F.arrays_zip("terms", "list_lengths")).alias("term", "n_holders"))

@@ -21,11 +21,15 @@ BLOCK_DOCUMENTS = 128
 
 # A list is long if more than this share of all pairs of a query and a document meet in it, or, whatever the
 # queries, if more than that share of the documents are in it.
-_LONG_SHARE_OF_PAIRS = 1 / 400
+_LONG_SHARE_OF_PAIRS = 1 / 250
 _LONG_SHARE_OF_DOCUMENTS = 1 / 8
 
 _MAX_LONG_LISTS = 2048
+
+# So many matches, and the weights of so many queries, fit a processor's cache.
 _MATCHES_AT_ONCE = 1 << 15
+_QUERIES_AT_ONCE = 128
+
 _GRID = 2.0**18
 
 
@@ -82,19 +86,26 @@ class BlockMaxWand:
         _, asked, held = np.intersect1d(self._queries.terms, shard.terms, assume_unique=True, return_indices=True)
         is_long = self._long_lists(self._n_askers[asked], np.diff(shard.offsets)[held] / len(shard.ids))
         weights, short_terms = self._weight_matrix(asked[is_long]), asked[~is_long]
-        blocks = zip(self._blocks(shard, held[is_long]), self._blocks(shard, held[~is_long]))
-        for number, ((lists, documents, impacts), (short_lists, *short_postings)) in enumerate(blocks):
+        long_blocks, short_blocks = self._blocks(shard, held[is_long]), self._blocks(shard, held[~is_long])
+        block_maxima = np.zeros((len(long_blocks), weights.shape[1]))
+        for maxima, (lists, _, impacts) in zip(block_maxima, long_blocks):
+            np.maximum.at(maxima, lists, impacts)
+
+        for number, bounds in enumerate(block_maxima @ weights.T):
             ids = shard.ids[number * BLOCK_DOCUMENTS : (number + 1) * BLOCK_DOCUMENTS]
-            partial = self._sum_short_lists(short_terms[short_lists], *short_postings, len(ids))
-            block_maxima = np.zeros(weights.shape[1])
-            np.maximum.at(block_maxima, lists, impacts)
-            with_pivot = np.flatnonzero(partial.max(axis=0) + weights @ block_maxima >= self.hits.thresholds())
+            lists, documents, impacts = short_blocks[number]
+            partial = self._sum_short_lists(short_terms[lists], documents, impacts, len(ids))
+            with_pivot = np.flatnonzero(partial.max(axis=0) + bounds >= self.hits.thresholds())
             self.n_blocks_read += len(with_pivot)
             self.n_blocks_skipped += len(weights) - len(with_pivot)
             if len(with_pivot):
+                lists, documents, impacts = long_blocks[number]
                 block = np.zeros((weights.shape[1], len(ids)))
                 block[lists, documents] = impacts
-                self.hits.offer(with_pivot, ids, weights[with_pivot] @ block + partial.T[with_pivot])
+                scores = partial.take(with_pivot, axis=1).T
+                for some in stretches(np.ones_like(with_pivot), _QUERIES_AT_ONCE):
+                    scores[some] += weights.take(with_pivot[some], axis=0) @ block
+                self.hits.offer(with_pivot, ids, scores)
 
     def _long_lists(self, n_askers: np.ndarray, share_of_documents: np.ndarray) -> np.ndarray:
         share_of_pairs = share_of_documents * n_askers / len(self._queries.ids)
