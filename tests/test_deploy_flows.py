@@ -1,18 +1,38 @@
 """Deployments from configs, from the queue and as releases. The configs and logs are made up for the tests."""
 
 import inspect
+from collections import Counter, defaultdict
 
 import pytest
 
 from lockstep.deploy.from_config import deploy_from_config
+from lockstep.deploy.promote import promote_test_to_prod
 from lockstep.deploy.releases import release_outcomes
 from lockstep.deploy.repository import deploy_repository
+from lockstep.deploy.rollback import deploy_rollback
 from lockstep.deploy.run_queue import deploy_run_queue
+from lockstep.deploy.workspaces import deploy_all_environments
 from lockstep.errors import DeploymentFailed, InputError
 from lockstep.jobs import JOBS
+from lockstep.operators.sync import CHANGES
+from lockstep.sql import sql_for
 from lockstep.storage.versions import Version, VersionedStore
 from lockstep.streaming.trigger import trigger_runs
-from tests.support import FAILED, Stopped, assert_rows, at, change, item, push, run, setting, write_tables
+from tests.support import (
+    COMPLETED,
+    FAILED,
+    Stopped,
+    assert_rows,
+    at,
+    change,
+    item,
+    push,
+    query,
+    read_rows,
+    run,
+    setting,
+    write_tables,
+)
 
 pytest.importorskip("yaml")
 
@@ -185,6 +205,31 @@ def test_no_repository_vanishes_from_a_release(spark, tmp_path):
         assert VersionedStore(spark, f"{tmp_path}/store/{kind}").latest().read("responses").count() == 2
 
 
+def test_the_queue_deploys_the_pushed_repositories_as_a_full_run_would(spark, data_dir):
+    successes, waiting = defaultdict(list), defaultdict(set)
+    for row in read_rows(data_dir, "deploy_runs"):
+        if row["environment"] == "prod" and COMPLETED in (row["log_text"] or "").replace("\r\n", "\n").split("\n"):
+            successes[row["repo_id"]].append(row["started_at"])
+    for row in read_rows(data_dir, "pushes"):
+        if row["branch"] == "main" and all(start < row["pushed_at"] for start in successes[row["repo_id"]]):
+            waiting[row["repo_id"]].add((row["pushed_at"], row["push_id"]))
+    outcomes = defaultdict(lambda: ("no_target", 0, 0))
+    for row in query(data_dir, sql_for(deploy_all_environments)).to_pylist():
+        if row["environment"] == "prod" and row["workspace_id"] is not None:
+            outcomes[row["repo_id"]] = row["status"], row["n_create"] + row["n_update"], row["n_delete"]
+    expected = [(repo_id, max(own)[1], len(own), *outcomes[repo_id]) for repo_id, own in waiting.items()]
+    assert_rows(deploy_run_queue(spark, data_dir).drop("message"), expected)
+
+
+def test_releases_have_one_response_per_step_of_their_sql(spark, data_dir):
+    promoted, restored = (query(data_dir, sql_for(job)).to_pylist() for job in (promote_test_to_prod, deploy_rollback))
+    steps = Counter((row["repo_id"], "promote") for row in promoted if row["action"] in CHANGES)
+    steps.update((row["repo_id"], "rollback") for row in restored)
+    in_production = [row["repo_id"] for row in read_rows(data_dir, "deploy_settings") if row["environment"] == "prod"]
+    expected = [(repo_id, kind, steps[repo_id, kind]) for repo_id in in_production for kind in ("promote", "rollback")]
+    assert_rows(release_outcomes(spark, data_dir).select("repo_id", "kind", "n_responses"), expected)
+
+
 @pytest.mark.parametrize(("name", "option"), jobs_with("environment", "environments", "origin", "destination"))
 def test_a_mistyped_environment_is_an_error(spark, awkward_dir, name, option):
     with pytest.raises(InputError, match="no settings for environment: prdo"):
