@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from lockstep.llm.arrays import bounded_batches, offsets_of, owners, runs, text_sizes
+from lockstep.llm.arrays import bounded_batches, offsets_of, owners, text_sizes
 from lockstep.llm.words import plain_words
 
 SHARD_SCHEMA = """ids array<long>, lengths array<long>, terms array<long>, list_lengths array<int>,

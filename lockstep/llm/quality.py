@@ -19,7 +19,7 @@ MIN_QUALITY = 0.3
 
 _CHUNK_BYTES = 1 << 20
 _N_WEIGHTS = N_FEATURES + N_WORD_SLOTS + 4
-_TRAINING_CHAIN_LINES = 32
+_MAX_TRAINING_CHAIN = 128
 _MAX_STEPS = 60
 
 # Features are scaled by their spread plus this, so that one that hardly varies in the sample is not blown up.
@@ -86,8 +86,10 @@ def train_quality_model(
     """Fit the field to `documents` (doc_id, text) and their `labels` (doc_id, quality: 1 for good, 0 for bad).
 
     It learns from a sample of at most `max_documents` whole texts and `max_bytes`, with an L2 `penalty`. Each
-    line takes the label of its document. The sample is strung together in random order, so that the field also
-    sees how good and bad lines meet. Rows with a null or another label are ignored, and repeats count once.
+    line takes the label of its document. The documents are strung together in random pairs, so that the field
+    sees both how texts begin and end, and how good and bad lines meet. Rows with a null or another label are
+    ignored, and repeats count once.
+
     Unless both labels occur there is nothing to tell apart, and every line scores 0.5.
     """
     if penalty <= 0:
@@ -109,7 +111,7 @@ def train_quality_model(
 
 def _fit(lines: Lines, truth: np.ndarray, penalty: float) -> QualityModel:
     n_words = np.diff(lines.word_offsets)
-    chains = np.append(np.arange(0, len(truth), _TRAINING_CHAIN_LINES), len(truth))
+    chains = np.union1d(lines.offsets[::2], [*range(0, len(truth), _MAX_TRAINING_CHAIN), len(truth)])
     features = in_context(lines, chains)
     means, spreads = np.append(features.mean(axis=0)[:-1], 0), features.std(axis=0) + _MIN_SPREAD
     features = (features - means) / spreads
