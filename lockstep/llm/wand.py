@@ -6,32 +6,42 @@ its terms reach the query's threshold, the k-th best score so far. For a long li
 maximum; a short list has so few postings per block that each is its own bound. The long lists of a block are read
 only for the queries with a pivot in it. Every hit raises the threshold, so later blocks are skipped more often.
 
-Weights and impacts are multiples of 2 ** -18. Their products then add up without rounding, in any order, so that
-copies of a document tie exactly and no bound falls short of a score.
+Weights and impacts are multiples of 2 ** -18. Up to a score of 2 ** 17, their products then add up without
+rounding, in any order, so that copies of a document tie exactly and no bound falls short of a score. A block is
+first scored in single precision, rounded up, and exactly only for the queries whose threshold that reaches.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 
-from lockstep.llm.arrays import ranges, stretches
+from lockstep.llm.arrays import offsets_of, ranges, row_sums, stretches
 from lockstep.llm.postings import Postings
 
 BLOCK_DOCUMENTS = 128
 
 # A list is long if more than this share of all pairs of a query and a document meet in it, or, whatever the
 # queries, if more than that share of the documents are in it.
-_LONG_SHARE_OF_PAIRS = 1 / 250
+_LONG_SHARE_OF_PAIRS = 1 / 150
 _LONG_SHARE_OF_DOCUMENTS = 1 / 8
 
 _MAX_LONG_LISTS = 2048
 
 # So many matches, and the weights of so many queries, fit a processor's cache.
 _MATCHES_AT_ONCE = 1 << 15
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 256
+
+# The queries that mention a term are fetched in rows of this many, which costs little more than fetching one.
+_ROW_WIDTH = 8
 
 _GRID = 2.0**18
 
+# More than single precision can lose in a sum over all long lists.
+_ROUNDING_ALLOWANCE = 1 + _MAX_LONG_LISTS * 2.0**-22
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -60,55 +70,99 @@ class TopHits:
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in the `scores` of some queries (rows) for the documents `ids` (columns)."""
         k, passing = self.scores.shape[1], scores >= self.thresholds()[queries, None]
-        improved = passing.any(axis=1)
-        queries, passing = queries[improved], passing[improved]
         rows, columns = np.nonzero(passing)
         places = k + np.arange(len(rows)) - np.searchsorted(rows, rows)
-        room = ((0, 0), (0, places.max(initial=k) + 1 - k))
-        all_scores, all_ids = np.pad(self.scores[queries], room), np.pad(self.ids[queries], room)
-        all_scores[rows, places], all_ids[rows, places] = scores[improved][passing], ids[columns]
+        all_scores = np.zeros((len(queries), places.max(initial=k) + 1))
+        all_ids = np.zeros_like(all_scores, np.int64)
+        all_scores[:, :k], all_ids[:, :k] = self.scores[queries], self.ids[queries]
+        all_scores[rows, places], all_ids[rows, places] = scores[rows, columns], ids[columns]
         best = np.lexsort([all_ids, -all_scores])[:, :k]
         self.scores[queries] = np.take_along_axis(all_scores, best, axis=1)
         self.ids[queries] = np.take_along_axis(all_ids, best, axis=1)
 
 
+class Mentions:
+    """For each term of a block of queries, the queries that mention it, as often as they do.
+
+    All mentions of a term weigh the same, so adding a posting to the scores takes nothing but their numbers.
+    """
+
+    def __init__(self, queries: Postings):
+        self.counts, self._n_queries = row_sums(queries.frequencies, queries.offsets), len(queries.ids)
+        first_rows = offsets_of(-(-self.counts // _ROW_WIDTH))
+        self._spans = np.stack([first_rows[:-1], np.diff(first_rows)], axis=1).astype(np.int32)
+        # A term's last row is filled up with numbers that no query has.
+        spare = np.arange(self._n_queries, self._n_queries + _ROW_WIDTH)
+        self._rows = np.tile(spare.astype(np.min_scalar_type(spare[-1])), (first_rows[-1], 1))
+        places = ranges(first_rows[:-1] * _ROW_WIDTH, self.counts)
+        self._rows.ravel()[places] = np.repeat(queries.members, queries.frequencies)
+
+    def sum_by_block(
+        self, terms: np.ndarray, documents: np.ndarray, gains: np.ndarray, n_documents: int
+    ) -> Iterator[np.ndarray]:
+        """For each block, what these postings add to the scores, as documents by queries."""
+        order = np.argsort(documents, kind="stable")
+        spans, gains = self._spans.take(terms, axis=0).take(order, axis=0), gains.take(order)
+        offsets = offsets_of(np.bincount(documents, minlength=n_documents))
+        for first in range(0, n_documents, BLOCK_DOCUMENTS):
+            own = offsets[first : first + BLOCK_DOCUMENTS + 1]
+            yield self._sum(*spans[own[0] : own[-1]].T.astype(np.intp), gains[own[0] : own[-1]], own - own[0])
+
+    def _sum(self, first_rows: np.ndarray, n_rows: np.ndarray, gains: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        sums, n_matches = np.empty((len(offsets) - 1, self._n_queries)), n_rows * _ROW_WIDTH
+        first_match = offsets_of(n_matches)[offsets]
+        for some in stretches(np.diff(first_match), _MATCHES_AT_ONCE):
+            postings = slice(offsets[some.start], offsets[some.stop])
+            queries = self._rows.take(ranges(first_rows[postings], n_rows[postings]), axis=0).ravel()
+            shares = np.repeat(gains[postings], n_matches[postings])
+            edges = (first_match[some.start : some.stop + 1] - first_match[some.start]).tolist()
+            for own, (start, stop) in zip(sums[some], pairwise(edges)):
+                own[:] = np.bincount(queries[start:stop], shares[start:stop], len(own))[: len(own)]
+        return sums
+
+
 class BlockMaxWand:
     """A block of queries. Their `hits`, and so their thresholds, carry over from one shard to the next."""
 
     def __init__(self, queries: Postings, idf: np.ndarray, bm25: Bm25, k: int):
-        self._queries, self._bm25, self._n_askers = queries, bm25, np.diff(queries.offsets)
-        self._weights = np.repeat(_on_grid(idf), self._n_askers) * queries.frequencies
+        self._queries, self._mentions, self._idf, self._bm25 = queries, Mentions(queries), _on_grid(idf), bm25
         self.hits = TopHits(len(queries.ids), k)
         self.n_blocks_read = self.n_blocks_skipped = 0
 
     def search(self, shard: Postings) -> None:
         """Bring the hits up to date with the documents of a shard."""
         _, asked, held = np.intersect1d(self._queries.terms, shard.terms, assume_unique=True, return_indices=True)
-        is_long = self._long_lists(self._n_askers[asked], np.diff(shard.offsets)[held] / len(shard.ids))
-        weights, short_terms = self._weight_matrix(asked[is_long]), asked[~is_long]
-        long_blocks, short_blocks = self._blocks(shard, held[is_long]), self._blocks(shard, held[~is_long])
-        block_maxima = np.zeros((len(long_blocks), weights.shape[1]))
-        for maxima, (lists, _, impacts) in zip(block_maxima, long_blocks):
-            np.maximum.at(maxima, lists, impacts)
-
-        for number, bounds in enumerate(block_maxima @ weights.T):
-            ids = shard.ids[number * BLOCK_DOCUMENTS : (number + 1) * BLOCK_DOCUMENTS]
-            lists, documents, impacts = short_blocks[number]
-            partial = self._sum_short_lists(short_terms[lists], documents, impacts, len(ids))
+        is_long = self._long_lists(self._mentions.counts[asked], np.diff(shard.offsets)[held] / len(shard.ids))
+        weights = self._weight_matrix(asked[is_long])
+        rough_weights = (weights * _ROUNDING_ALLOWANCE).astype(np.float32)
+        maxima, long_blocks = self._long_blocks(shard, held[is_long])
+        partial_scores = self._sum_short_lists(shard, asked[~is_long], held[~is_long])
+        block_ids = np.split(shard.ids, range(BLOCK_DOCUMENTS, len(shard.ids), BLOCK_DOCUMENTS))
+
+        for ids, bounds, partial, (cells, impacts) in zip(block_ids, maxima @ weights.T, partial_scores, long_blocks):
             with_pivot = np.flatnonzero(partial.max(axis=0) + bounds >= self.hits.thresholds())
             self.n_blocks_read += len(with_pivot)
             self.n_blocks_skipped += len(weights) - len(with_pivot)
             if len(with_pivot):
-                lists, documents, impacts = long_blocks[number]
-                block = np.zeros((weights.shape[1], len(ids)))
-                block[lists, documents] = impacts
-                scores = partial.take(with_pivot, axis=1).T
-                for some in stretches(np.ones_like(with_pivot), _QUERIES_AT_ONCE):
-                    scores[some] += weights.take(with_pivot[some], axis=0) @ block
-                self.hits.offer(with_pivot, ids, scores)
-
-    def _long_lists(self, n_askers: np.ndarray, share_of_documents: np.ndarray) -> np.ndarray:
-        share_of_pairs = share_of_documents * n_askers / len(self._queries.ids)
+                block = np.zeros((len(ids), weights.shape[1]))
+                block.ravel()[cells] = impacts
+                close = self._within_reach(with_pivot, partial, block.astype(np.float32), rough_weights)
+                self.hits.offer(close, ids, weights[close] @ block.T + partial[:, close].T)
+
+    def _within_reach(
+        self, queries: np.ndarray, partial: np.ndarray, block: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """The queries that may have a hit in a block, by scores in single precision that never fall short."""
+        highest = np.empty(len(queries))
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = queries[start : start + _QUERIES_AT_ONCE]
+            scores = partial.take(some, axis=1)
+            scores += block @ weights.take(some, axis=0).T
+            highest[start : start + len(some)] = scores.max(axis=0)
+        return queries[highest >= self.hits.thresholds()[queries]]
+
+    def _long_lists(self, n_mentions: np.ndarray, share_of_documents: np.ndarray) -> np.ndarray:
+        share_of_pairs = share_of_documents * n_mentions / len(self._queries.ids)
         is_long = (share_of_pairs > _LONG_SHARE_OF_PAIRS) | (share_of_documents > _LONG_SHARE_OF_DOCUMENTS)
         found = np.flatnonzero(is_long)
         is_long[found[np.argsort(-share_of_pairs[found])[_MAX_LONG_LISTS:]]] = False
@@ -116,34 +170,37 @@ class BlockMaxWand:
 
     def _weight_matrix(self, terms: np.ndarray) -> np.ndarray:
         """The weights of some terms, as queries by terms."""
-        counts = self._n_askers[terms]
-        places = ranges(self._queries.offsets[terms], counts)
-        matrix = np.zeros((len(self._queries.ids), len(terms)))
-        matrix[self._queries.members[places], np.repeat(np.arange(len(terms)), counts)] = self._weights[places]
+        matrix, (lists, places) = np.zeros((len(self._queries.ids), len(terms))), _places(self._queries, terms)
+        matrix[self._queries.members[places], lists] = self._queries.frequencies[places]
+        matrix *= self._idf[terms]
         return matrix
 
-    def _blocks(self, shard: Postings, terms: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The postings of some terms, per block and by document: which term, which of its documents, the impact."""
-        counts = np.diff(shard.offsets)[terms]
-        places = ranges(shard.offsets[terms], counts)
-        order = np.argsort(shard.members[places], kind="stable")
-        lists, places = np.repeat(np.arange(len(terms), dtype=np.int32), counts)[order], places[order]
-        documents = shard.members[places].astype(np.int32)
-        impacts = self._bm25.impacts(shard.frequencies[places], shard.lengths[documents])
-        cuts = np.searchsorted(documents, np.arange(BLOCK_DOCUMENTS, len(shard.ids), BLOCK_DOCUMENTS))
-        return list(zip(*(np.split(part, cuts) for part in (lists, documents % BLOCK_DOCUMENTS, impacts))))
-
-    def _sum_short_lists(self, terms: np.ndarray, documents: np.ndarray, impacts: np.ndarray, size: int) -> np.ndarray:
-        """What these postings add to the scores, as documents by queries."""
-        n_queries, counts, starts = len(self._queries.ids), self._n_askers[terms], self._queries.offsets[terms]
-        sums, rows = np.zeros(size * n_queries), documents.astype(np.intp) * n_queries
-        for some in stretches(counts, _MATCHES_AT_ONCE):
-            places = ranges(starts[some], counts[some])
-            cells, products = np.repeat(rows[some], counts[some]), np.repeat(impacts[some], counts[some])
-            cells += self._queries.members.take(places)
-            products *= self._weights.take(places)
-            np.add.at(sums, cells, products)
-        return sums.reshape(size, n_queries)
+    def _read(self, shard: Postings, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The postings of some terms: which of those terms, which document, and the impact."""
+        lists, places = _places(shard, terms)
+        documents = shard.members.take(places)
+        return lists, documents, self._bm25.impacts(shard.frequencies.take(places), shard.lengths.take(documents))
+
+    def _long_blocks(self, shard: Postings, terms: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, ...]]]:
+        """Some lists' maxima, as blocks by terms; and each block's impacts with their cells in documents by terms."""
+        lists, documents, impacts = self._read(shard, terms)
+        blocks, rows = np.divmod(documents, BLOCK_DOCUMENTS)
+        maxima = np.zeros((ceil(len(shard.ids) / BLOCK_DOCUMENTS), len(terms)))
+        np.maximum.at(maxima.ravel(), blocks.astype(np.intp) * len(terms) + lists, impacts)
+        order, cuts = np.argsort(blocks, kind="stable"), np.cumsum(np.bincount(blocks, minlength=len(maxima)))[:-1]
+        cells = rows.astype(np.int32) * len(terms) + lists
+        return maxima, zip(np.split(cells.take(order), cuts), np.split(impacts.take(order), cuts))
+
+    def _sum_short_lists(self, shard: Postings, asked: np.ndarray, held: np.ndarray) -> Iterator[np.ndarray]:
+        lists, documents, impacts = self._read(shard, held)
+        terms = asked.take(lists)
+        return self._mentions.sum_by_block(terms, documents, impacts * self._idf.take(terms), len(shard.ids))
+
+
+def _places(postings: Postings, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each posting of some terms, which of them it belongs to and where it is stored."""
+    counts = np.diff(postings.offsets)[terms]
+    return np.repeat(np.arange(len(terms), dtype=np.int32), counts), ranges(postings.offsets[terms], counts)
 
 
 def _on_grid(values: np.ndarray) -> np.ndarray:

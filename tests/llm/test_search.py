@@ -55,23 +55,42 @@ def test_sharded_hits_equal_brute_force(spark, monkeypatch, tmp_path):
     assert hits_of(index.search(asked, k=7)) == brute_force(corpus, queries, 7)
 
 
-def test_pruning_skips_blocks_and_loses_no_hit():
+def search_one_shard(corpus, queries, k):
     def postings(rows):
         batch = pa.record_batch(dict(zip(("id", "text"), map(list, zip(*rows)))))
         return Postings.from_row(next(invert(MAX_SHARD_BYTES, [batch])).to_struct_array()[0])
 
-    corpus = [(seed, prose(seed, 20 + seed % 60)) for seed in range(4000)]
-    queries = [(n, f"w1 w2 w{300 + n} w{900 + n}") for n in range(30)]
     shard, block = postings(corpus), postings(queries)
     holders = np.diff(shard.offsets)[np.searchsorted(shard.terms, block.terms)]
     idf = np.log1p((len(corpus) - holders + 0.5) / (holders + 0.5))
-    wand = BlockMaxWand(block, idf, Bm25(1.2, 0.75, shard.lengths.mean()), k=2)
+    wand = BlockMaxWand(block, idf, Bm25(1.2, 0.75, shard.lengths.mean()), k)
     wand.search(shard)
-    found = {query: list(zip(ids, scores)) for query, ids, scores in zip(block.ids, wand.hits.ids, wand.hits.scores)}
+    rows = zip(block.ids, wand.hits.ids, wand.hits.scores)
+    return wand, {query: [hit for hit in zip(ids, scores) if hit[1]] for query, ids, scores in rows}
+
+
+def test_pruning_skips_blocks_and_loses_no_hit():
+    corpus = [(seed, prose(seed, 20 + seed % 60)) for seed in range(4000)]
+    queries = [(n, f"w1 w2 w{300 + n} w{900 + n}") for n in range(30)]
+    wand, found = search_one_shard(corpus, queries, 2)
     assert found == brute_force(corpus, queries, 2)
     assert wand.n_blocks_skipped > wand.n_blocks_read
 
 
+def test_rounding_loses_no_tie_in_a_later_block():
+    # Texts with the same most frequent word lie together, so these ids are not met in their order.
+    corpus = [(n, prose(1, 200) + f" filler{n % 7}" * 60) for n in range(700)]
+    queries = [(n, " ".join(prose(1, 200).split()[n:] * (1 + n % 5))) for n in range(100)]
+    _, found = search_one_shard(corpus, queries, 7)
+    assert all([doc_id for doc_id, _ in hits] == list(range(7)) for hits in found.values())
+
+
+def test_a_rare_word_counts_as_often_as_a_query_repeats_it():
+    corpus = [(seed, f"{prose(seed, 10)} rare{seed}") for seed in range(600)]
+    queries = [(n, f"rare{n} " * n + f"rare{n + 1}") for n in (*range(40), 300)]
+    assert search_one_shard(corpus, queries, 3)[1] == brute_force(corpus, queries, 3)
+
+
 @pytest.mark.parametrize("corpus, queries", [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])])
 def test_nothing_to_search_or_to_search_for(spark, corpus, queries):
     index = SearchIndex.build(documents(spark, corpus))
