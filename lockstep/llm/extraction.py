@@ -19,6 +19,9 @@ from lockstep.llm.training import labelled_sample
 # How likely each kind of token is to be main content before any page is seen. Each counts as one observation.
 _PRIORS = {"word": 0.65, "link word": 0.1, "inline": 0.95, "paragraph": 0.85, "container": 0.05, "furniture": 0.2}
 
+# The same for any token outside the element that its page marks as the content.
+_PRIOR_OUTSIDE = 0.01
+
 # A token's kind; whether it lies inside or outside the element that the page marks as its content, if it marks one;
 # and the name and label of its own element. The first two alone serve for what training never saw.
 Feature = tuple[str, ...]
@@ -48,6 +51,8 @@ class ContentModel:
         features = _features(tokens, marked_content(tokens))
         weights = {feature: self.weight(feature) for feature in set(features)}
         start, stop = best_stretch(weights[feature] * size for feature, size in zip(features, _sizes(tokens)))
+        if start == stop:
+            return ""
         while start and not _ends_block(tokens[start - 1]):
             start -= 1
         while stop < len(tokens) and not _ends_block(tokens[stop]):
@@ -57,7 +62,7 @@ class ContentModel:
 
     def weight(self, feature: Feature) -> float:
         """The score of one word or tag."""
-        probability = self.probabilities.get(feature) or self.probabilities.get(feature[:2]) or _PRIORS[feature[0]]
+        probability = self.probabilities.get(feature) or self.probabilities.get(feature[:2]) or _prior(feature)
         return -log(1 - probability) if feature[0].endswith("word") else log(probability)
 
 
@@ -81,7 +86,7 @@ def train_content_model(pages: DataFrame, max_pages: int = 1000, max_bytes: int
                     inside[feature] += size * (content.start <= position < content.stop)
     probabilities = {}
     for feature in sorted(seen, key=len):
-        prior = probabilities.get(feature[:2], _PRIORS[feature[0]])
+        prior = probabilities.get(feature[:2], _prior(feature))
         probabilities[feature] = min((inside[feature] + prior) / (seen[feature] + 1), 1 - 1e-9)
     return ContentModel(probabilities)
 
@@ -98,6 +103,10 @@ def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
     return best
 
 
+def _prior(feature: Feature) -> float:
+    return _PRIOR_OUTSIDE if feature[1] == "outside" else _PRIORS[feature[0]]
+
+
 def _sizes(tokens: Sequence[Token]) -> list[int]:
     return [1 if text is None else len(text.split()) for _, text in tokens]
 

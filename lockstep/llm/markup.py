@@ -1,13 +1,17 @@
 """A web page as a flat sequence of tags and texts, tolerant of broken markup.
 
 Furniture is what the markup itself declares to be no article text: scripts, menus, forms, adverts, comments and
-the like. It stands in the sequence as its outer tags alone.
+the like. It is told by an element's name, by its label, or by its shape, and it stands in the sequence as its
+outer tags alone.
 """
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from operator import sub
+from typing import NamedTuple
 
 # The HTML elements that have no content, that lie within a line of text, and that hold a block of text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -20,6 +24,11 @@ PARAGRAPHS = set(
     tr ul""".split()
 )
 
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+# The tags within a drawing or a list of choices are no part of the page's structure.
+_OPAQUE = {"select", "svg"}
+
 # For an element whose end tag may be left out, the open ones that its start tag ends.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -27,12 +36,21 @@ _ENDED_BY["tr"] = {"td", "th", "tr"}
 # The elements, and the words in a class, id or role, that mark furniture.
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer form menu nav object select svg video".split())
 _FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disclaimer footer gdpr masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr
+    masthead menu menubar modal nav navbar navigation newsletter notice pagination popup promo related replies reply
+    respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+# A name that begins with one of these words tells what an element has or is about, and not what it is.
+_MODIFIERS = set("category has no tag with without".split())
+
+# Outside an article, so many links with no other word among them are a menu.
+_MIN_MENU_LINKS = 3
+
+# A form with a heading, paragraphs and this share of all text is wrapped around the page.
+_WRAPPER_SHARE = 0.9
+
 # The words in a class, id or role that mark the main content.
 _CONTENT_WORDS = set("article content entry main post story".split())
 
@@ -45,10 +63,20 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORD_START = re.compile(r"(?<![&#\w])\w")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
+class _Tally(NamedTuple):
+    """What a stretch of a page holds. `text_size` is the length of its texts that have a word and are no link."""
+
+    text_size: int
+    n_links: int
+    n_headings: int
+    n_paragraphs: int
+
+
 @dataclass(eq=False)
 class Element:
     """An element, with the `label` made of its class, id and role. It holds the tokens from `start` up to `stop`."""
@@ -59,6 +87,7 @@ class Element:
     is_furniture: bool = False
     in_link: bool = False
     in_article: bool = False
+    block_name: str = ""
     start: int = 0
     stop: int = 0
 
@@ -100,18 +129,34 @@ def marked_content(tokens: list[Token]) -> Element | None:
     def within(running: list[int], element: Element) -> int:
         return running[element.stop] - running[element.start]
 
+    def size(block: Element) -> tuple[int, int]:
+        return within(n_words, block), block.start
+
     blocks = [element for element, text in tokens if text is None and element.name not in INLINE]
     articles, mains = ([block for block in blocks if block.name == name] for name in ("article", "main"))
     named = [block for block in blocks if block.name not in PARAGRAPHS and _CONTENT_WORDS & set(block.label.split())]
     for candidates, min_share in ((articles, 0.3), (mains, 0.3), (named, 0.5)):
-        best = max(reversed(candidates), key=lambda block: (within(n_words, block), block.start), default=None)
-        if best and within(n_words, best):
-            has_headline = candidates is not named and within(n_headlines, best)
-            if has_headline or within(n_words, best) >= min_share * n_words[-1]:
-                return best
+        candidates, by_element = [block for block in candidates if within(n_words, block)], candidates is not named
+        headed = [block for block in candidates if by_element and within(n_headlines, block)]
+        best = max(reversed(headed or candidates), key=size, default=None)
+        if best and (headed or within(n_words, best) >= min_share * n_words[-1]):
+            return _with_headline(tokens, best)
     return None
 
 
+def _with_headline(tokens: list[Token], content: Element) -> Element:
+    """The parent of content that begins without a heading, if all that it adds is a headline above. Else `content`."""
+
+    def blocks_with_text(start: int, stop: int) -> Iterator[str]:
+        return (element.block_name for element, text in tokens[start:stop] if text and not text.isspace())
+
+    parent = content.parent
+    if parent.name in ("", "html", "body") or next(blocks_with_text(content.start, content.stop)) in _HEADINGS:
+        return content
+    above, below = set(blocks_with_text(parent.start, content.start)), set(blocks_with_text(content.stop, parent.stop))
+    return parent if above == {"h1"} and not below else content
+
+
 class _Reader:
     """Follows the open elements through a page. Each element gives two tags, even if the page leaves one out."""
 
@@ -119,7 +164,10 @@ class _Reader:
         self.tokens: list[Token] = []
         self.open = [Element("")]
         self.open_blocks = self.open[:]
-        self.n_open = Counter()
+        self.n_open, self.n_seen, self.text_size = Counter(), Counter(), 0
+        self.tallies_at_start: list[_Tally] = []
+        self.forms_with_text: list[tuple[Element, int]] = []
+        self.paragraphs_before_article = 0
 
     def read(self, html: str) -> list[Token]:
         position = 0
@@ -133,32 +181,52 @@ class _Reader:
         self._text(html[position:])
         while len(self.open) > 1:
             self._close()
+        for form, text_size in self.forms_with_text:
+            form.is_furniture = text_size < _WRAPPER_SHARE * self.text_size
         return self.tokens
 
     def _text(self, text: str) -> None:
         if text:
             self.tokens.append((self.open[-1], unescape(_ENDLESS_NUMBER.sub("�", text))))
+            if not self.open[-1].in_link and _WORD_START.search(text):
+                self.text_size += len(text)
 
     def _start_tag(self, name: str, attributes: str) -> None:
+        if self.open[-1].name in _OPAQUE and name not in _OPAQUE:
+            return
         if name not in INLINE and name not in _VOID:
             while self.open_blocks[-1].name == "p" or self.open_blocks[-1].name in _ENDED_BY.get(name, ()):
                 self._close()
-        parent = self.open[-1]
-        words, is_hidden = _read_attributes(attributes) if attributes else ([], False)
-        is_header = (name == "header" or "header" in words) and not parent.in_article
-        is_furniture = is_hidden or is_header or name in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
-        is_page = name in ("html", "body")
-        is_article = name in ("article", "main") or not (is_page or is_furniture or _CONTENT_WORDS.isdisjoint(words))
-        in_link, in_article = parent.in_link or name == "a", parent.in_article or is_article
-        element = Element(name, " ".join(words), parent, is_furniture and not is_page, in_link, in_article)
+        element = self._element(name, attributes)
+        if name == "article" and not self.n_open[name]:
+            self.paragraphs_before_article = self.n_seen["p"]
+        if name not in INLINE:
+            self.open_blocks.append(element)
+            self.tallies_at_start.append(self._tally())
         self.tokens.append((element, None))
         self.open.append(element)
         self.n_open[name] += 1
-        if name not in INLINE:
-            self.open_blocks.append(element)
+        self.n_seen["heading" if name in _HEADINGS else name] += 1
         if name in _VOID or (name == "svg" and attributes.endswith("/")):
             self._close()
 
+    def _element(self, name: str, attributes: str) -> Element:
+        """A new element, as far as its start tag and its place tell what it is."""
+        parent = self.open[-1]
+        words, is_hidden = _read_attributes(name, attributes) if attributes else ([], False)
+        if name in INLINE and (self.n_open["pre"] or self.n_open["code"]):
+            # These are the classes of syntax highlighting, such as that of a comment.
+            words = []
+        # An article that follows the paragraphs of the article around it is a remark on that one.
+        is_remark = name == "article" and self.n_open[name] > 0 and self.n_seen["p"] > self.paragraphs_before_article
+        is_furniture = is_hidden or is_remark or name in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+        is_furniture |= (name == "header" or "header" in words) and not parent.in_article
+        is_page = name in ("html", "body")
+        is_article = name in ("article", "main") or not (is_page or is_furniture or _CONTENT_WORDS.isdisjoint(words))
+        in_link, in_article = parent.in_link or name == "a", parent.in_article or is_article
+        block_name = parent.block_name if name in INLINE else name
+        return Element(name, " ".join(words), parent, is_furniture and not is_page, in_link, in_article, block_name)
+
     def _end_tag(self, name: str) -> None:
         """Close up to the element of that name. An inline one is not closed across a block."""
         while self.n_open[name] and (name not in INLINE or self.open[-1].name in INLINE):
@@ -170,13 +238,28 @@ class _Reader:
         self.n_open[element.name] -= 1
         if element is self.open_blocks[-1]:
             self.open_blocks.pop()
+            self._judge_shape(element, _Tally(*map(sub, self._tally(), self.tallies_at_start.pop())))
         self.tokens.append((element, None))
         return element
 
+    def _tally(self) -> _Tally:
+        return _Tally(self.text_size, self.n_seen["a"], self.n_seen["heading"], self.n_seen["p"])
+
+    def _judge_shape(self, block: Element, held: _Tally) -> None:
+        """Revise a block by what it turned out to hold."""
+        if block.name == "form" and held.n_headings and held.n_paragraphs > 1:
+            self.forms_with_text.append((block, held.text_size))
+        is_menu = held.n_links >= _MIN_MENU_LINKS and not held.text_size and not block.in_article
+        block.is_furniture |= is_menu or (block.name == "header" and not held.n_headings)
+
 
-def _read_attributes(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _read_attributes(tag: str, attributes: str) -> tuple[list[str], bool]:
+    """The words of an element's class, id and role that say what it is, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+    if tag in _HEADINGS and len(_NAME_WORD.findall(values.get("id", ""))) > 1:
+        # Such an id repeats the heading's own words, for links to point at.
+        del values["id"]
+    names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values).split()
+    names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return [word.lower() for word in _NAME_WORD.findall(names)], is_hidden
+    return [word for words in names if _MODIFIERS.isdisjoint(words[:1]) for word in words], is_hidden

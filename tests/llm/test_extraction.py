@@ -44,6 +44,35 @@ def test_unseen_pages_with_and_without_a_mark(model, box):
         assert model.extract(markup) == text
 
 
+TITLE, FIRST, SECOND, RANT = (prose(seed, n_words) for seed, n_words in enumerate((6, 60, 40, 150)))
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+STORY = f"<h1>{TITLE}</h1>{BODY}"
+LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Page {n}</a> &middot;</li>' for n in range(5)) + "</ul>"
+LAYOUTS = {
+    "a wrapper named after its sidebar": f'<div class="has-sidebar"><div>{STORY}</div><aside>{RANT}</aside></div>',
+    "an article named after its topic": f'<article class="post tag-social"><h2>{TITLE}</h2>{BODY}</article>',
+    "a form around the page": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
+    "a wordy form": f"<div>{STORY}</div><form><h2>Write to us</h2><p>{RANT}<p>Name<input></form>",
+    "menus without a name": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}</table>",
+    "a longer article without the headline": f"<article>{STORY}</article><div><article><p>{RANT}</article></div>",
+    "remarks inside the article": f"<article>{STORY}<section><article><p>{RANT}</article></section></article>",
+    "an article wrapped in another": f"<article><article><h2>{TITLE}</h2>{BODY}</article></article>",
+    "a list of comments": f'<div>{STORY}</div><ol class="commentlist"><li>{RANT}</ol>',
+    "a headline above the article": f"<main><h1><b>{TITLE}</b></h1><article>{BODY}</article></main>",
+    "a headline above the content": f'<div><h1>{TITLE}</h1><div class="entry-content">{BODY}</div></div>',
+    "a site name above the article": f"<div><h1>Site</h1><article><h2>{TITLE}</h2>{BODY}</article></div>",
+    "a site header inside the wrapper": f'<div id="main-wrapper"><header>Our motto</header><div>{STORY}</div></div>',
+    "a dialog": f'<div role="dialog"><p>{RANT}</p></div><div>{STORY}</div>',
+    "an icon": f'<article><h1>{TITLE}</h1><svg><title/><path d="M0 0"/></svg>{BODY}</article>',
+    "a list of choices": f"<article><h1>{TITLE}</h1><select><option>a<option>b</select>{BODY}</article>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_layouts_that_training_never_saw(model, layout):
+    assert model.extract(f"<html><body>{LAYOUTS[layout]}</body></html>") == f"{TITLE}\n{FIRST}\n{SECOND}"
+
+
 def test_it_is_the_learned_weights_that_leave_out_an_unnamed_sidebar():
     markup, text = page(1, "div")
     assert ContentModel().extract(markup.replace('blurb">', f'blurb">{prose(1, 9)} ')).startswith(f"{text}\n")
@@ -56,6 +85,11 @@ def test_it_is_the_learned_weights_that_leave_out_an_unnamed_sidebar():
         ('<ARTICLE><script>"</p></article>"</script><!-- <p>no --><P>1 < 2 > 0', "1 < 2 > 0"),
         ("<form><main><p>kept text</p><p hidden>no<p style='display: none'>no<p>more</main></form>", "kept text\nmore"),
         ("<article><header><h1>Head line</h1></header><p>Body</p><footer>Tags</footer></article>", "Head line\nBody"),
+        ('<article><pre><code>x <span class="token comment"># why</span></code></pre></article>', "x # why"),
+        ('<article><p>a<h2 id="related-work">Related work</h2><p>b<h2 id="comments">Comments', "a\nRelated work\nb"),
+        ("<article><p>before <svg><g><path/></g></svg> after</article>", "before after"),
+        ("<article><p>See<ul><li><a>one</a><li><a>two</a><li><a>three</a></ul><p>End.", "See\none\ntwo\nthree\nEnd."),
+        (LINKS, ""),
         ("no markup at all", "no markup at all"),
         ("<p>cut off <a href='x", "cut off"),
         (f"<p>a &#{'9' * 5000};", "a �"),
@@ -63,12 +97,23 @@ def test_it_is_the_learned_weights_that_leave_out_an_unnamed_sidebar():
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("", ""),
     ],
-    ids=range(10),
+    ids=range(15),
 )
 def test_odd_markup(model, markup, text):
     assert model.extract(markup) == text
 
 
+NAMES = "a article b br code div form h1 h2 header li main nav p path select svg td ul".split()
+TAGS = [tag for name in NAMES for tag in (f"<{name}>", f"</{name}>", f"<{name}/>", f'<{name} class="post">')]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(TAGS) | st.none(), max_size=40))
+def test_any_tag_soup_gives_some_of_its_words_in_order(model, parts):
+    numbers = list(map(int, model.extract("".join(part or f" {n} " for n, part in enumerate(parts))).split()))
+    assert numbers == sorted(set(numbers)) and not any(parts[n] for n in numbers)
+
+
 def test_null_repeated_and_long_pages_under_a_model_of_nothing(spark):
     untrained, long_text = train_content_model(table(spark, "html string", [])), prose(1, 100_000)
     pages = table(spark, "html string", [(None,), (None,), (f"<p>{long_text}",)])
