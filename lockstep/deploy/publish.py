@@ -28,7 +28,7 @@ from lockstep.storage.versions import Version, VersionedStore, job_store
 MAX_CALLS_IN_ORDER = 1_000
 
 _CALL = (*DEPLOYMENT, "workspace_id", *ITEM, "action")
-_LAST_WAVE = 2**31 - 1
+_CYCLE_WAVE, _LAST_WAVE = 2**30, 2**31 - 1
 _RESPONSE = pa.schema(
     {
         "repo_id": pa.int64(),
@@ -82,11 +82,21 @@ def withhold(calls: DataFrame, blocked: DataFrame) -> DataFrame:
 
 
 def with_waves(writes: DataFrame) -> DataFrame:
-    """Give each write a `wave` after the writes that it needs. Those in or behind a cycle come last, together."""
+    """Give each write a `wave` after the writes that it needs.
+
+    Those in or between cycles have no such order. They share one late wave, and what needs them comes after it.
+    """
     written = writes.select(F.struct(*WORKSPACE_ITEM).alias("next"))
     waits = lookup(dependency_entries(writes, "workspace_id"), written, ["next"], "left_semi")
-    depths = longest_paths(waits, F.col("node.workspace_id"))
-    waiting = depths.select("node.*", F.coalesce("hops", F.lit(_LAST_WAVE)).alias("wave"))
+    graph, hops = F.col("node.workspace_id"), F.col("hops")
+    depths, n_stuck = materialize_and_measure(longest_paths(waits, graph), F.count_if(hops.isNull()))
+    waiting = depths.where(hops.isNotNull()).select("node.*", hops.alias("wave"))
+    if n_stuck:
+        # Behind a cycle there is no first wave to count from, so waves are counted back from the last.
+        stuck = depths.where(hops.isNull()).select(F.col("node").alias("next"))
+        needed_by = lookup(waits, stuck, ["next"], "left_semi").select("next", "node").toDF("node", "next")
+        wave = F.coalesce(_LAST_WAVE - hops, F.lit(_CYCLE_WAVE))
+        waiting = waiting.unionByName(longest_paths(needed_by, graph).select("node.*", wave.alias("wave")))
     return lookup(writes.select(*_CALL, *CONTENT, "depends_on"), waiting, WORKSPACE_ITEM, "left").fillna(0, ["wave"])
 
 
