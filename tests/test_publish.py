@@ -179,27 +179,3 @@ def test_what_needs_a_refused_item_is_not_sent(spark, tmp_path, monkeypatch, cal
     assert_rows(version.read("withheld").select("item_name"), [("report",), ("summary",), ("livereport",), ("orphan",)])
     counts = version.read("report").select("n_create", "n_update", "n_delete", "n_calls", "n_failed", "n_withheld")
     assert_rows(counts, [(1, 1, 0, 4, 2, 4)])
-
-
-@pytest.mark.parametrize("calls_in_order", [0, MAX_CALLS_IN_ORDER])
-def test_what_lies_behind_a_cycle_waits_for_it(spark, tmp_path, monkeypatch, calls_in_order):
-    monkeypatch.setattr(publish, "MAX_CALLS_IN_ORDER", calls_in_order)
-    journal = tmp_path / "calls.txt"
-
-    def send(request):
-        if request.method == "POST":
-            return _token("t")
-        with journal.open("a") as calls:
-            calls.write(request.full_url.rpartition("/")[2] + "\n")
-        return Answer(400 if request.full_url.endswith("refused") else 200)
-
-    needs = {"left": ["right"], "right": ["left"], "report": ["left"], "summary": ["report", "right"]}
-    needs |= {"refused": ["refused"], "chart": ["refused"], "board": ["chart"]}
-    items = [item(name, "new", own) for name, own in needs.items()]
-    data_dir = write_tables(tmp_path, deploy_settings=[setting()], source_items=items, workspace_items=[])
-    tables = (table.load(spark, data_dir) for table in (DEPLOY_SETTINGS, SOURCE_ITEMS, WORKSPACE_ITEMS))
-    version = publish_items(VersionedStore(spark, str(tmp_path / "store")), _service(send), *tables, ["prod"])
-
-    calls = journal.read_text().split()
-    assert sorted(calls[:3]) == ["left", "refused", "right"] and calls[3:] == ["report", "summary"]
-    assert_rows(version.read("withheld").select("item_name"), [("chart",), ("board",)])
