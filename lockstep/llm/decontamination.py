@@ -10,7 +10,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.errors import InputError
@@ -39,14 +39,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, criteria: LeakCriteri
     letters and digits, regardless of case. They weigh less the more items hold them, so a question's boilerplate
     counts for little. An exact copy is always found. Null and blank texts match nothing; a repeated item counts once.
     """
-    if not 0 <= criteria.radius <= _MAX_RADIUS or criteria.shingle_size < 1:
-        raise InputError(f"radius must be from 0 to {_MAX_RADIUS}, and shingle_size at least 1")
+    distances = criteria.radius, criteria.short_radius, criteria.slack
+    if not all(0 <= n_bits <= _MAX_RADIUS for n_bits in distances) or criteria.shingle_size < 1:
+        raise InputError(f"both radii and slack must be from 0 to {_MAX_RADIUS}, and shingle_size at least 1")
     texts = on_all_cores(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset=["text"])
     items = materialize(in_few_files(items.distinct()))
     weights = _word_weights(items)
-    max_items = MAX_PART_ENTRIES // (WINDOWS_PER_ITEM * HammingIndex.entries_per_fingerprint(criteria.radius))
-    scans = (partial(_scan, part, weights, criteria) for part in _bounded_parts(items, max_items))
+    scans = (partial(_scan, part, weights, criteria) for part in _bounded_parts(items, _index_entries(criteria)))
     return reduce(DataFrame.union, (materialize(texts.mapInArrow(scan, _LEAK_SCHEMA)) for scan in scans))
 
 
@@ -85,17 +85,25 @@ def _item_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield from counts.rename_columns(["word", "n"]).to_batches()
 
 
-def _bounded_parts(items: DataFrame, max_items: int, depth: int = 0) -> Iterator[pa.Table]:
+def _index_entries(criteria: LeakCriteria) -> Column:
+    """How many entries of the Hamming index an item takes at most."""
+    short, other = map(HammingIndex.entries_per_fingerprint, (criteria.short_radius, criteria.radius))
+    n_words = F.regexp_count("text", F.lit(r"[\pL\pN\pM]+"))
+    return F.when(n_words < criteria.short_words, short).otherwise(other) * WINDOWS_PER_ITEM
+
+
+def _bounded_parts(items: DataFrame, entries: Column, depth: int = 0) -> Iterator[pa.Table]:
     """Split the items by hash until each part is counted as within the bounds, and fetch one part at a time."""
-    n_items, n_bytes = items.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    load = max(n_items / max_items, n_bytes / MAX_PART_BYTES)
+    totals = (F.zeroifnull(F.sum(size)) for size in (entries, F.octet_length("text")))
+    n_items, n_entries, n_bytes = items.agg(F.count("*"), *totals).first()
+    load = max(n_entries / MAX_PART_ENTRIES, n_bytes / MAX_PART_BYTES)
     if load <= 1 or n_items == 1:
         yield items.toArrow()
         return
     n_parts = ceil(1.1 * load)
     part_of = F.pmod(F.xxhash64(F.lit(depth), "item_id", "text"), n_parts)
     for part in range(n_parts):
-        yield from _bounded_parts(items.where(part_of == part), max_items, depth + 1)
+        yield from _bounded_parts(items.where(part_of == part), entries, depth + 1)
 
 
 def _scan(

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from lockstep.llm.arrays import owners
+from lockstep.llm.arrays import offsets_of, owners, ranges, runs, stretches
 from lockstep.llm.simhash import MAX_WEIGHT, HammingIndex, SlidingSimHash, word_votes
-from lockstep.llm.words import plain_words, shingle_hashes
+from lockstep.llm.words import mix, plain_words, shingle_hashes
 
 # An item is filed under at most this many of its windows, which together cover it.
 WINDOWS_PER_ITEM = 4
@@ -19,20 +19,28 @@ _SIZE_STEP = 1.25
 # The running sums of this many words fit a processor's cache.
 _WORDS_AT_ONCE = 8192
 
+_PASSAGE_WORDS_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class LeakCriteria:
     """When a passage counts as a benchmark item.
 
-    It is a candidate if the SimHash of a window lies within `radius` bits of one of the item's. It is a leak if
-    the weighted Jaccard similarity of its shingles of `shingle_size` words to the item's reaches `threshold`.
-    An item of fewer than `min_words` words occurs by chance, and is no evidence of a leak.
+    It is a candidate if the SimHash of a window lies within `radius` bits of one of the item's. An edit moves the
+    fingerprint of a few words further, so an item of under `short_words` words has `short_radius` instead. Windows
+    up to `slack` bits beyond are candidates too where the index meets them, which takes no further entries.
+
+    A candidate is a leak if the weighted Jaccard similarity of its shingles of `shingle_size` words to the item's
+    reaches `threshold`. An item of fewer than `min_words` words occurs by chance, and is no evidence of a leak.
     """
 
     radius: int = 8
     shingle_size: int = 3
     threshold: float = 0.6
     min_words: int = 5
+    short_words: int = 25
+    short_radius: int = 11
+    slack: int = 4
 
 
 class LeakScanner:
@@ -42,39 +50,44 @@ class LeakScanner:
         self._common_words, self._criteria = np.append(common_words, ~np.uint64(0)), criteria
         self._weights = np.append(weights, MAX_WEIGHT)
         words = plain_words(items)
-        self._items, self._item_lengths = np.split(words.hashes(), words.offsets[1:-1]), np.diff(words.offsets)
+        hashes, self._item_lengths = words.hashes(), np.diff(words.offsets)
+        holders, shingles, shingle_weights = self._weighted_shingles(hashes, words.offsets)
+        self._item_shingles = np.sort(_tagged(shingles, holders))
+        self._item_weights = np.bincount(holders, shingle_weights, len(items))
+
         entries, fingerprints = [], []
         for item in np.flatnonzero(self._item_lengths >= max(criteria.min_words, 1)):
-            size = window_size(len(self._items[item]))
-            windows = SlidingSimHash(self._votes(self._items[item]), size).windows(size)
+            own = hashes[words.offsets[item] : words.offsets[item + 1]]
+            size = window_size(len(own))
+            windows = SlidingSimHash(self._votes(own), size).windows(size)
             for start in np.unique(np.linspace(0, len(windows) - 1, WINDOWS_PER_ITEM).astype(int)):
                 entries.append((item, size, start))
                 fingerprints.append(windows[start])
         self._entry_items, self._entry_sizes, self._entry_starts = np.array(entries, np.int64).reshape(-1, 3).T
-        self._index = HammingIndex(np.array(fingerprints, np.uint64), criteria.radius)
+        is_short = self._item_lengths[self._entry_items] < criteria.short_words
+        radii = np.where(is_short, criteria.short_radius, criteria.radius)
+        self._index = HammingIndex(np.array(fingerprints, np.uint64), radii, criteria.slack)
 
     def scan(self, texts: pa.Array) -> np.ndarray:
-        """One record for each text and each item in it, with the place and similarity of the best passage."""
+        """One record for each text and each item in it, with the place and similarity of the first best passage."""
         words = plain_words(texts)
-        hashes, best = words.vocabulary_hashes(), {}
-        for text, item, start in sorted(set(self._candidates(self._votes(hashes), words.codes, words.offsets))):
-            codes = words.codes[words.offsets[text] : words.offsets[text + 1]]
-            passage = hashes[codes[max(start, 0) : start + self._item_lengths[item]]]
-            similarity = self.similarity(self._items[item], passage)
-            if similarity >= self._criteria.threshold and similarity > best.get((text, item), [-1])[-1]:
-                best[text, item] = (text, item, max(start, 0), len(passage), similarity)
-        fields = [("text", "i8"), ("item", "i8"), ("start_word", "i8"), ("n_words", "i8"), ("similarity", "f8")]
-        return np.array(list(best.values()), fields)
-
-    def similarity(self, left: np.ndarray, right: np.ndarray) -> float:
-        """The weighted Jaccard similarity of two runs of word hashes. A shingle weighs as much as its words."""
-        if np.array_equal(left, right):
-            return 1.0
-        ours, theirs = self._weighted_shingles(left), self._weighted_shingles(right)
-        return sum(ours[shingle] for shingle in ours.keys() & theirs.keys()) / sum((ours | theirs).values())
-
-    def _candidates(self, votes: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each text and item with close windows, and the word of the text at which the item would then begin."""
+        hashes = words.vocabulary_hashes()
+        candidates = self._candidates(self._votes(hashes), words.codes, words.offsets)
+        text, item, start = np.unique(np.hstack([np.zeros((3, 0), np.int64), *candidates]), axis=1)
+        stop = np.minimum(start + self._item_lengths[item], np.diff(words.offsets)[text])
+        start = np.maximum(start, 0)
+        n_words, similarity = stop - start, np.zeros(len(text))
+        for some in stretches(n_words, _PASSAGE_WORDS_AT_ONCE):
+            codes = words.codes[ranges(words.offsets[text[some]] + start[some], n_words[some])]
+            similarity[some] = self._similarities(item[some], hashes[codes], offsets_of(n_words[some]))
+
+        fields = {"text": text, "item": item, "start_word": start, "n_words": n_words, "similarity": similarity}
+        passages = np.rec.fromarrays(list(fields.values()), names=list(fields))[np.lexsort((-similarity, item, text))]
+        leaks = passages[passages["similarity"] >= self._criteria.threshold]
+        return leaks[runs(leaks["text"] * len(self._item_lengths) + leaks["item"])[:-1]]
+
+    def _candidates(self, votes: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Three rows: texts and items with close windows, and the word of the text at which the item would begin."""
         sizes, text_of = np.unique(self._entry_sizes).tolist(), owners(offsets)
         reach = max(sizes, default=1)
         stride = max(_WORDS_AT_ONCE, reach)
@@ -84,8 +97,17 @@ class LeakScanner:
                 for found, entries in self._index.search(sliding.windows(size)[:stride]):
                     texts = text_of[first + found]
                     valid = (self._entry_sizes[entries] == size) & (first + found + size <= offsets[texts + 1])
-                    starts = first + found - offsets[texts] - self._entry_starts[entries]
-                    yield from zip(*(part[valid].tolist() for part in (texts, self._entry_items[entries], starts)))
+                    if valid.any():
+                        starts = first + found - offsets[texts] - self._entry_starts[entries]
+                        yield np.array([texts, self._entry_items[entries], starts])[:, valid]
+
+    def _similarities(self, items: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The weighted Jaccard similarity of each of `items` to its passage, a row of the ragged word `hashes`."""
+        passages, shingles, weights = self._weighted_shingles(hashes, offsets)
+        wanted = _tagged(shingles, items[passages])
+        in_item = self._item_shingles.take(np.searchsorted(self._item_shingles, wanted), mode="clip") == wanted
+        shared = np.bincount(passages, weights * in_item, len(items))
+        return shared / (np.bincount(passages, weights, len(items)) + self._item_weights[items] - shared)
 
     def _weigh(self, hashes: np.ndarray) -> np.ndarray:
         places = np.searchsorted(self._common_words, hashes)
@@ -94,10 +116,18 @@ class LeakScanner:
     def _votes(self, hashes: np.ndarray) -> np.ndarray:
         return word_votes(hashes, self._weigh(hashes))
 
-    def _weighted_shingles(self, hashes: np.ndarray) -> dict[int, int]:
-        size = min(self._criteria.shingle_size, len(hashes))
-        shingles = shingle_hashes(hashes, np.array([0, len(hashes)]), size)[0]
-        return dict(zip(shingles.tolist(), np.convolve(self._weigh(hashes), np.ones(size, int), "valid").tolist()))
+    def _weighted_shingles(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, hash and weight of the distinct shingles of each row. A shingle weighs as much as its words."""
+        size, running = self._criteria.shingle_size, offsets_of(self._weigh(hashes))
+        shingles, shingle_offsets = shingle_hashes(hashes, offsets, size)
+        rows, starts = owners(shingle_offsets), ranges(offsets[:-1], np.diff(shingle_offsets))
+        weights = running[np.minimum(starts + size, offsets[rows + 1])] - running[starts]
+        distinct = np.unique(_tagged(shingles, rows), return_index=True)[1]
+        return rows[distinct], shingles[distinct], weights[distinct]
+
+
+def _tagged(shingles: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return mix(shingles, rows.astype(np.uint64))
 
 
 def window_size(n_words: int) -> int:

@@ -10,6 +10,7 @@ from lockstep.llm.arrays import ranges, stretches
 MAX_WEIGHT = 7
 
 _BLOCK_EDGES = (0, 21, 42, 64)
+_N_BLOCKS = len(_BLOCK_EDGES) - 1
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -39,25 +40,31 @@ class SlidingSimHash:
 
 
 class HammingIndex:
-    """Finds every stored fingerprint within `radius` bits of a query.
+    """Finds every stored fingerprint that a query comes within `radii` bits of: one radius for all, or one for each.
 
-    The 64 bits are cut into blocks. Two fingerprints within the radius differ in at most radius // blocks bits in
+    The 64 bits are cut into blocks. Two fingerprints within a radius differ in at most radius // blocks bits in
     one block at least. So each is filed, per block, under all values that close to its own.
+
+    The blocks also bring together most pairs just beyond the radius. Those up to `slack` bits beyond it are kept.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius, self._blocks = fingerprints, radius, []
+    def __init__(self, fingerprints: np.ndarray, radii: np.ndarray | int, slack: int = 0):
+        radii = np.broadcast_to(radii, fingerprints.shape)
+        self._fingerprints, self._limits, self._blocks = fingerprints, (radii + slack).astype(np.uint8), []
         for low, high in pairwise(_BLOCK_EDGES):
-            flips, mask = _flips(high - low, radius), (1 << (high - low)) - 1
-            values = ((fingerprints.view(np.int64) >> low & mask).astype(np.int32)[:, None] ^ flips).ravel()
+            flips, mask = _flips(high - low, radii.max(initial=0)), (1 << (high - low)) - 1
+            n_flips = np.searchsorted(np.bitwise_count(flips), radii // _N_BLOCKS, "right")
+            entries = np.repeat(np.arange(len(fingerprints), dtype=np.int32), n_flips)
+            values = (fingerprints.view(np.int64) >> low & mask).astype(np.int32)[entries]
+            values ^= flips[ranges(np.zeros_like(n_flips), n_flips)]
             counts = np.zeros(mask + 2, np.int32)
             np.add.at(counts[1:], values, np.int32(1))
-            entries = (np.argsort(values) // len(flips)).astype(np.int32)
-            self._blocks.append((low, mask, counts[1:] > 0, np.cumsum(counts, dtype=np.int32), entries))
+            offsets = np.cumsum(counts, dtype=np.int32)
+            self._blocks.append((low, mask, counts[1:] > 0, offsets, entries[np.argsort(values)]))
 
     @staticmethod
     def entries_per_fingerprint(radius: int) -> int:
-        """Under how many values the index files each fingerprint."""
+        """Under how many values the index files a fingerprint with this radius."""
         return sum(len(_flips(high - low, radius)) for low, high in pairwise(_BLOCK_EDGES))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -69,11 +76,12 @@ class HammingIndex:
             counts = offsets.take(values[asking] + 1) - starts
             for some in stretches(counts, _PAIRS_AT_ONCE):
                 query, stored = np.repeat(asking[some], counts[some]), entries[ranges(starts[some], counts[some])]
-                close = np.bitwise_count(queries[query] ^ self._fingerprints[stored]) <= self._radius
+                close = np.bitwise_count(queries[query] ^ self._fingerprints.take(stored)) <= self._limits.take(stored)
                 if close.any():
                     yield query[close], stored[close]
 
 
 def _flips(n_bits: int, radius: int) -> np.ndarray:
-    n_flips = range(radius // (len(_BLOCK_EDGES) - 1) + 1)
+    """The ways in which the closest block may differ, those with the fewest bits first."""
+    n_flips = range(radius // _N_BLOCKS + 1)
     return np.array([sum(1 << bit for bit in bits) for n in n_flips for bits in combinations(range(n_bits), n)], "i4")

@@ -31,9 +31,18 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     assert found == set(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)))
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 20, 4000])
-def test_copies_are_found_wherever_they_lie_and_clean_texts_are_left_alone(spark, monkeypatch, part_bytes):
-    monkeypatch.setattr(decontamination, "MAX_PART_BYTES", part_bytes)
+def test_each_fingerprint_keeps_its_own_radius_and_slack_only_adds():
+    draw = np.random.default_rng(0)
+    stored, radii = draw.integers(0, 2**64, 60, np.uint64), np.arange(60) % 12
+    queries = draw.choice(stored, 5000) ^ np.packbits(draw.random((5000, 64)) < draw.random((5000, 1)) / 4).view("u8")
+    found = {pair for pairs in HammingIndex(stored, radii, slack=3).search(queries) for pair in zip(*pairs)}
+    distances = np.bitwise_count(queries[:, None] ^ stored)
+    assert set(zip(*np.nonzero(distances <= radii))) < found <= set(zip(*np.nonzero(distances <= radii + 3)))
+
+
+@pytest.mark.parametrize("bound", [("MAX_PART_BYTES", 1 << 20), ("MAX_PART_BYTES", 4000), ("MAX_PART_ENTRIES", 3e5)])
+def test_copies_are_found_wherever_they_lie_and_clean_texts_are_left_alone(spark, monkeypatch, bound):
+    monkeypatch.setattr(decontamination, *bound)
     items = {n: f"straße {prose(n, n - 1)}" for n in (*range(5, 40), 700)}
     rows = [(n, f"{prose(n + 5000, n * 211)} {text}\n{prose(n + 1000, n % 3 * 40)}") for n, text in items.items()]
     rows += [(1000, items[20].upper().replace(" ", ", ")), (1001, f"{items[30]} {items[31]} {items[30]}")]
@@ -59,6 +68,28 @@ def test_lightly_edited_copies_are_found(spark):
     assert len(leaks) >= 0.95 * len(items)
 
 
+def test_edited_short_items_are_found_with_their_exact_similarity(spark):
+    # All items share their first three words, which therefore weigh the least. The others are in one item each.
+    items = {n: ["which", "of", "these", *(f"i{n}w{place}" for place in range(12 + n % 10))] for n in range(200)}
+    passages = {n: [f"other{n}" if word == words[n % 13] else word for word in words] for n, words in items.items()}
+
+    def similarity(*texts):
+        ours, theirs = (set(zip(words, words[1:], words[2:])) for words in texts)
+        words_of = ([word for shingle in shingles for word in shingle] for shingles in (ours & theirs, ours | theirs))
+        shared, total = (sum(1 if word.isalpha() else MAX_WEIGHT for word in words) for words in words_of)
+        return shared / total
+
+    rows = [(n, f"{prose(n, 30)} {' '.join(words)} {prose(n + 500, 30)}") for n, words in passages.items()]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(n, " ".join(words)) for n, words in items.items()]))
+    found, texts = leaks.collect(), dict(rows)
+    for leak in found:
+        passage = texts[leak.doc_id].split()[leak.start_word :][: leak.n_words]
+        assert leak.doc_id == leak.item_id and leak.similarity >= 0.6
+        assert passage != passages[leak.doc_id] or leak.similarity == similarity(items[leak.item_id], passage)
+    expected = {n for n in items if similarity(items[n], passages[n]) >= 0.6}
+    assert len(expected) > 150 and len(expected - {leak.doc_id for leak in found}) <= 0.02 * len(expected)
+
+
 def test_null_and_repeated_ids_and_empty_tables(spark):
     item = prose(1, 20)
     corpus = documents(spark, [(None, item), (1, item), (1, item), (2, "clean")])
