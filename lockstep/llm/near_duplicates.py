@@ -14,6 +14,7 @@ from lockstep.errors import InputError
 from lockstep.llm import hyperminhash
 from lockstep.llm.arrays import binary_rows, bounded_batches
 from lockstep.llm.components import connected_components
+from lockstep.llm.crowds import thin_out
 from lockstep.llm.tables import in_few_files, on_all_cores
 from lockstep.llm.tiles import TileComparison
 from lockstep.operators.joins import broadcast_if_few, lookup
@@ -26,6 +27,9 @@ from lockstep.storage.scratch import materialize, materialize_and_measure
 BLOCK_SIZE = 256
 _SHINGLES_PER_PLACE = 2048
 
+# With more blocks than this outside a bucket's largest component, thinning it out costs less than comparing them.
+MAX_STRAY_BLOCKS = 4
+
 _CHUNK_BYTES = 1 << 20
 _SKETCH_SCHEMA = "doc_id long, text_hash long, n_shingles long, set_digest binary, registers binary"
 _TEXT_KEY = ["doc_id", "text_hash"]
@@ -55,7 +59,8 @@ def near_duplicate_groups(
     roots = connected_components(_links(_tiles_within_blocks(members), _rooted(sets, None), texts, comparison))
     if any_cut:
         rooted = _rooted(sets, roots)
-        further = _links(_tiles_across_blocks(members, rooted), rooted, texts, comparison)
+        tiles = _tiles_across_blocks(_undecided_members(members, rooted, texts, comparison))
+        further = _links(tiles, rooted, texts, comparison)
         roots = connected_components(roots.unionByName(further))
 
     grouped = salted_lookup(sketches, _rooted(sets, roots).select("set_digest", "component"), ["set_digest"], "left")
@@ -140,19 +145,38 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     return placed.select("set_id", "band", F.xxhash64("bucket", "block").alias("tile"))
 
 
-def _tiles_across_blocks(members: DataFrame, rooted: DataFrame) -> DataFrame:
-    """Tiles in which any two members of a cut bucket meet, unless both lie in its largest component.
-
-    The other members are its strays. The work is strays times members, so a crowd that is linked up costs none.
-    """
-    members = lookup(members.where("n_blocks > 1"), rooted.select("set_id", "component"), ["set_id"])
-    members = materialize(in_few_files(members))
+def _layout(members: DataFrame) -> DataFrame:
+    """For each bucket its largest component, the `core`, and how many blocks that and the other members fill."""
     components = members.groupBy("bucket", "component").agg(F.sum("places").alias("places"))
-    layout = components.groupBy("bucket").agg(
+    return components.groupBy("bucket").agg(
         F.max_by("component", F.struct("places", "component")).alias("core"),
         F.ceil(F.max("places") / BLOCK_SIZE).alias("core_blocks"),
         F.ceil((F.sum("places") - F.max("places")) / BLOCK_SIZE).alias("stray_blocks"),
     )
+
+
+def _undecided_members(members: DataFrame, sets: DataFrame, texts: DataFrame, comparison: TileComparison) -> DataFrame:
+    """The members of cut buckets with their components, but for those in a crowd that can have no further link."""
+    members = lookup(members.where("n_blocks > 1"), sets.select("set_id", "component"), ["set_id"])
+    members = materialize(in_few_files(members))
+    crowded = _layout(members).where(F.col("stray_blocks") > MAX_STRAY_BLOCKS).select("bucket", "core")
+    crowded, n_crowded = materialize_and_measure(in_few_files(crowded), F.count("*"))
+    if not n_crowded:
+        return members
+    crowded = KeySet(crowded, ["bucket"])
+    crowd = crowded.fetch(members)
+    involved = sets.join(crowd, "set_id", "left_semi").select(*_TEXT_KEY, "set_id", "component", "n_shingles")
+    own_texts = KeySet(materialize(in_few_files(involved)), _TEXT_KEY).fetch(texts).distinct()
+    thinned = thin_out(crowd, own_texts, comparison).drop("core")
+    return materialize(in_few_files(crowded.remove_from(members).unionByName(thinned)))
+
+
+def _tiles_across_blocks(members: DataFrame) -> DataFrame:
+    """Tiles in which any two members of a bucket meet, unless both lie in its largest component.
+
+    The other members are its strays. The work is strays times members, so a crowd that is linked up costs none.
+    """
+    layout = _layout(members)
     n_core, n_stray, in_core = F.col("core_blocks"), F.col("stray_blocks"), F.col("component") == F.col("core")
     own = F.when(in_core, n_stray + _block(n_core)).otherwise(_block(n_stray))
     others = F.sequence(F.lit(0), F.when(in_core, n_stray).otherwise(n_stray + n_core) - 1)

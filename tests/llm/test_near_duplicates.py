@@ -1,5 +1,6 @@
 import random
 import re
+from fractions import Fraction
 from itertools import combinations
 
 import duckdb
@@ -9,7 +10,9 @@ import pytest
 
 from lockstep.llm import components, hyperminhash, jobs, near_duplicates
 from lockstep.llm.arrays import offsets_of
+from lockstep.llm.crowds import thin_out
 from lockstep.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from lockstep.llm.tiles import TileComparison
 from lockstep.sql import sql_for
 from tests.llm.corpus import ODD_TEXTS, documents, prose, random_words, table
 
@@ -61,6 +64,31 @@ def test_groups_equal_brute_force(spark, monkeypatch, block_size):
     assert sorted(map(tuple, groups.collect())) == brute_force(texts, 4)
 
 
+def with_passage(name, n_own):
+    """A passage of 80 words that all such texts share, and some words of this one alone."""
+    return " ".join([*(f"common{i}" for i in range(80)), *(f"{name}-{i}" for i in range(n_own))])
+
+
+def test_a_crowd_around_one_passage_equals_brute_force(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIZE", 4)
+    texts = {n: with_passage(n, 11 + n % 30) for n in range(150)}
+    texts |= {150: with_passage(150, 5), 151: f"{texts[29]} more"}
+    groups = near_duplicate_groups(documents(spark, [*texts.items(), *texts.items()]), shingle_size=4)
+    assert sorted(map(tuple, groups.collect())) == sorted(brute_force(texts, 4) * 2)
+
+
+def test_thinning_keeps_just_the_members_that_can_reach_the_threshold(spark):
+    # Two of these texts reach 0.8 if they have at most 20 words of their own together. Sets 0 to 2 are the core.
+    n_own = {0: 5, 1: 6, 2: 12, 3: 14, 4: 15, 5: 16, 6: 60}
+    rows = [(n, n if n > 2 else 0, 80 + own, with_passage(n, own)) for n, own in n_own.items()]
+    texts = table(spark, "set_id long, component long, n_shingles long, text string", rows)
+    buckets = {1: range(7), 2: range(2, 7), 3: range(3)}
+    members = [(bucket, *rows[n][:2], 0) for bucket, numbers in buckets.items() for n in numbers]
+    members = table(spark, "bucket long, set_id long, component long, core long", members)
+    left = thin_out(members, texts, TileComparison(1, Fraction(4, 5), 6)).collect()
+    assert sorted(row[:2] for row in left) == [(1, 0), (1, 1), (1, 3), (1, 4)]
+
+
 def test_sample_groups_equal_their_sql(spark, corpus_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
