document_languages: count n-grams with less CPU

Symptom: Language identification (op10) spent 230 of its 266 CPU seconds per GB in Python.
Evidence: A profile put over 80% of both passes in n-gram counting: a Unicode regex rewrote every text, and all n-grams of a chunk were masked, copied and sorted together.
Fix: Lower-case and classify each distinct character of a chunk once, and sort each text's n-grams in place. Features and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 360 -> 356 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2485 -> 1822 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 211 -> 178 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,8 @@ class LanguageIdentifier:
 
     def logits(self, rows: SparseRows) -> np.ndarray:
         """The calibrated logits of TF-IDF rows."""
-        return SparseRows(self.columns[rows.columns], rows.values, rows.offsets).times(self.weights) / self.temperature
+        columns = self.columns.take(rows.columns)
+        return SparseRows(columns, rows.values, rows.offsets).times(self.weights) / self.temperature
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         rows = tf_idf(texts, self.idf)
@@ -101,20 +103,12 @@ def ngram_counts(texts: pa.Array) -> SparseRows:
 
     Letters are lower-cased, and whatever lies between them or around the text becomes one space.
     """
-    characters, offsets = _letters(texts)
-    numbers = np.arange(len(offsets), dtype=np.uint32) << _FEATURE_BITS
-    text_of = np.repeat(numbers[:-1], np.diff(offsets))
-    hashes, keys = np.zeros(len(characters) + 1, np.uint32), []
-    for reach in range(_MAX_ORDER):
-        hashes = (hashes[:-1] + characters[reach:]) * _MULTIPLIER
-        hashes ^= hashes >> 15
-        own = text_of[: len(hashes)]
-        keys.append((own | (hashes >> (32 - _FEATURE_BITS)))[own == text_of[reach:]])
-    keys = np.sort(np.concatenate(keys))
+    keys, offsets = _ngram_keys(texts)
+    for start, stop in pairwise(offsets.tolist()):
+        keys[start:stop].sort()
     bounds = runs(keys)
-    distinct = keys[bounds[:-1]]
-    counts = np.diff(bounds).astype(np.float32)
-    return SparseRows((distinct % _N_FEATURES).astype(np.int32), counts, np.searchsorted(distinct, numbers))
+    features = keys.take(bounds[:-1]) & (_N_FEATURES - 1)
+    return SparseRows(features.astype(np.int32), np.diff(bounds).astype(np.float32), np.searchsorted(bounds, offsets))
 
 
 def tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:
@@ -125,10 +119,29 @@ def tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:
     return SparseRows(counts.columns, values, counts.offsets)
 
 
+def _ngram_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every n-gram of each text, the text's number and the n-gram's feature, as a ragged array."""
+    characters, offsets = _letters(texts)
+    text_of = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, np.diff(offsets))
+    hashes, keys = np.zeros(len(characters) + 1, np.uint32), []
+    for reach in range(_MAX_ORDER):
+        hashes = (hashes[:-1] + characters[reach:]) * _MULTIPLIER
+        hashes ^= hashes >> 15
+        keys.append((hashes >> (32 - _FEATURE_BITS)) | text_of[: len(hashes)])
+    # An n-gram that starts in the last `reach` characters of a text would run on into the next.
+    within = [
+        own[start : max(start, stop - reach)]
+        for start, stop in pairwise(offsets.tolist())
+        for reach, own in enumerate(keys)
+    ]
+    n_ngrams = np.maximum(np.diff(offsets)[:, None] - np.arange(_MAX_ORDER), 0).sum(axis=1)
+    return np.concatenate(within or keys), offsets_of(n_ngrams)
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.string()).fill_null("")
-    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " ", "")
-    characters, offsets = code_points(pc.replace_substring_regex(padded, r"[^\pL\pM ]+", " "))
+    characters, offsets = code_points(pc.binary_join_element_wise(" ", texts, " ", ""))
+    characters = _folded(characters)
     is_space = characters == ord(" ")
     kept = ~(is_space & np.roll(is_space, 1))
     kept[offsets[:-1]] = True
@@ -136,6 +149,18 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return characters[kept], offsets_of(row_sums(kept, offsets))
 
 
+def _folded(characters: np.ndarray) -> np.ndarray:
+    """Letters and marks in lower case, and a space for all else. Each distinct character is worked out once."""
+    characters = characters.astype(np.intp)
+    occurs = np.zeros(characters.max(initial=0) + 1, bool)
+    occurs[characters] = True
+    alphabet = np.flatnonzero(occurs)
+    lower = pc.utf8_lower(pa.array(map(chr, alphabet.tolist()), pa.string()))
+    folded = np.zeros(len(occurs), np.uint32)
+    folded[alphabet], _ = code_points(pc.if_else(pc.match_substring_regex(lower, r"[\pL\pM]"), lower, " "))
+    return folded.take(characters)
+
+
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of this task's texts each feature occurs; and last, the number of texts."""
     counted = np.zeros(_N_FEATURES + 1, np.int64)

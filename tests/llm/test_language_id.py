@@ -1,7 +1,9 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from lockstep.llm import jobs
@@ -50,6 +52,42 @@ def test_ngrams_stay_within_their_text():
     assert alone.values.sum() == 7 + 6 + 5 + 4
 
 
+def counted_one_by_one(text):
+    if not pc.match_substring_regex(text or "", r"\pL").as_py():
+        return []
+    letters = pc.replace_substring_regex(pc.utf8_lower(f" {text} "), r"[^\pL\pM]+", " ").as_py()
+    counts = Counter()
+    for start in range(len(letters)):
+        hashed = 0
+        for letter in letters[start : start + 4]:
+            hashed = (hashed + ord(letter)) * 0x9E3779B1 % 2**32
+            hashed ^= hashed >> 15
+            counts[hashed >> 14] += 1
+    return sorted(counts.items())
+
+
+def test_ngram_counts_equal_a_plain_count_in_every_script():
+    every_character = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    texts = [*ODD_TEXTS, every_character, "\u0301", "E\u0301", "ΟΔΟΣ", "x", "x", None]
+    rows = ngram_counts(pa.array(texts))
+    pairs = list(zip(rows.columns.tolist(), rows.values.tolist()))
+    found = [pairs[start:stop] for start, stop in zip(rows.offsets, rows.offsets[1:])]
+    assert found == [counted_one_by_one(text) for text in texts]
+    assert ngram_counts(pa.array([None, "", "1"])).offsets.tolist() == [0, 0, 0, 0]
+
+
+def test_each_distinct_character_is_folded_once(monkeypatch):
+    folded, lower = [], pc.utf8_lower
+
+    def recording_lower(texts):
+        folded.extend("".join(texts.to_pylist()))
+        return lower(texts)
+
+    monkeypatch.setattr(pc, "utf8_lower", recording_lower)
+    ngram_counts(pa.array(["Aé, b" * 100] * 3))
+    assert sorted(folded) == sorted("Aé, b")
+
+
 def test_the_l1_penalty_makes_the_model_sparse():
     labels = np.arange(90) % 3
     rows = tf_idf(pa.array(speak(list(SYLLABLES)[n], seed) for seed, n in enumerate(labels)), np.ones(1 << 18, "f"))
