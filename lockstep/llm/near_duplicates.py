@@ -56,11 +56,10 @@ def near_duplicate_groups(
 
     sets = _distinct_sets(sketches)
     members, any_cut = _shared_buckets(sets, width)
-    roots = connected_components(_links(_tiles_within_blocks(members), _rooted(sets, None), texts, comparison))
+    roots = connected_components(_links(_tiles_within_blocks(members), sets, None, texts, comparison))
     if any_cut:
-        rooted = _rooted(sets, roots)
-        tiles = _tiles_across_blocks(_undecided_members(members, rooted, texts, comparison))
-        further = _links(tiles, rooted, texts, comparison)
+        tiles = _tiles_across_blocks(_undecided_members(members, _rooted(sets, roots), texts, comparison))
+        further = _links(tiles, sets, roots, texts, comparison)
         roots = connected_components(roots.unionByName(further))
 
     grouped = salted_lookup(sketches, _rooted(sets, roots).select("set_digest", "component"), ["set_digest"], "left")
@@ -129,6 +128,7 @@ def _shared_buckets(sets: DataFrame, width: int) -> tuple[DataFrame, bool]:
     alike = buckets.where("n_members > 1").groupBy("membership", "leader", "n_blocks")
     first = in_few_files(alike.agg(F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket")))
     first, (n_buckets, n_cut) = materialize_and_measure(first, F.expr("struct(count(*), count_if(n_blocks > 1))"))
+    members = KeySet(first, ["bucket"]).prefilter(members)
     shared = salted_lookup(members, broadcast_if_few(first.drop("membership"), n_buckets), ["band", "bucket"])
     return materialize(in_few_files(shared)), n_cut > 0
 
@@ -185,9 +185,12 @@ def _tiles_across_blocks(members: DataFrame) -> DataFrame:
     return materialize(in_few_files(placed.select("set_id", "band", tile.alias("tile"))))
 
 
-def _links(tiles: DataFrame, sets: DataFrame, texts: DataFrame, comparison: TileComparison) -> DataFrame:
-    """Confirmed links between components. Only the texts of candidates are shuffled."""
-    sketched = lookup(tiles, sets.drop("set_digest"), ["set_id"]).drop("set_id")
+def _links(
+    tiles: DataFrame, sets: DataFrame, roots: DataFrame | None, texts: DataFrame, comparison: TileComparison
+) -> DataFrame:
+    """Confirmed links between components. Only the sketches in tiles and the texts of candidates are shuffled."""
+    in_tiles = KeySet(tiles.select("set_id").distinct()).prefilter(sets.drop("set_digest"))
+    sketched = lookup(tiles, _rooted(in_tiles, roots), ["set_id"]).drop("set_id")
     candidates = materialize(in_few_files(_by_tile(sketched).mapInArrow(comparison.screen, sketched.schema)))
     needed = KeySet(candidates.select("doc_id").distinct()).among(texts).distinct()
     with_texts = _by_tile(lookup(candidates, needed, _TEXT_KEY))

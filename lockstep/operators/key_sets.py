@@ -40,6 +40,10 @@ class KeySet:
         unmatched = self._join(rows, self._keys, "left_anti")
         return unmatched if self._is_small else self._screen(rows, "left_anti").unionByName(unmatched)
 
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set and a few others, without shuffling any. An exact join must follow."""
+        return self._screen(rows, "left_semi")
+
     @cached_property
     def _n_keys(self) -> int:
         return self._keys.count()

@@ -7,14 +7,18 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lockstep.llm import components, hyperminhash, jobs, near_duplicates
 from lockstep.llm.arrays import offsets_of
 from lockstep.llm.crowds import thin_out
 from lockstep.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from lockstep.llm.tiles import TileComparison
+from lockstep.operators import joins, key_sets
+from lockstep.session import overridden
 from lockstep.sql import sql_for
 from tests.llm.corpus import ODD_TEXTS, documents, prose, random_words, table
+from tests.support import assert_rows, shuffle_sizes
 
 
 def smallest_reachable(nodes, links):
@@ -77,6 +81,34 @@ def test_a_crowd_around_one_passage_equals_brute_force(spark, monkeypatch, as_if
     assert sorted(map(tuple, groups.collect())) == sorted(brute_force(texts, 4) * 2)
 
 
+def test_documents_that_share_no_bucket_stay_out_of_the_joins(spark, monkeypatch):
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, *arguments, **options):
+        sizes.extend(shuffle_sizes(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIZE", 3)
+    texts = [*(with_passage(n, 3 * n) for n in range(10)), *(f"alone {n}" for n in range(2000))]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        near_duplicate_groups(documents(spark, enumerate(texts)))
+    # One shuffle merges the exact copies, and one counts the members of all buckets.
+    assert sum(size >= len(texts) * 2 * hyperminhash.N_REGISTERS for size in sizes) == 2
+
+
+@pytest.mark.parametrize("filter_words", [1, 1000])
+def test_odd_rows_keep_their_groups_however_full_the_filters_are(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(key_sets, "MAX_FILTER_WORDS", filter_words)
+    text, near = with_passage("a", 0), with_passage("b", 1)
+    rows = [(1, text), (2, near), (2, near), (None, near), (3, None), (4, " "), (5, "alone"), (5, text)]
+    linked = [(1, 80, 1, True), (2, 81, 1, False), (2, 81, 1, False), (5, 80, 1, False)]
+    alone = [(None, 81, None, True), (3, 0, 3, True), (4, 0, 4, True), (5, 1, 5, True)]
+    assert_rows(near_duplicate_groups(documents(spark, rows), shingle_size=1), linked + alone)
+
+
 def test_thinning_keeps_just_the_members_that_can_reach_the_threshold(spark):
     # Two of these texts reach 0.8 if they have at most 20 words of their own together. Sets 0 to 2 are the core.
     n_own = {0: 5, 1: 6, 2: 12, 3: 14, 4: 15, 5: 16, 6: 60}

@@ -1,5 +1,6 @@
 """Building input tables and comparing results."""
 
+import re
 from collections import Counter
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
@@ -99,6 +100,13 @@ def plan_of(rows):
     return text.getvalue()
 
 
+def shuffle_sizes(rows):
+    """Run a DataFrame, and give the uncompressed bytes of each of its shuffles."""
+    rows.toArrow()
+    stages = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)", plan_of(rows))
+    return [float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in stages]
+
+
 def setting(repo_id=1, environment="prod", **values):
     """A settings row that deploys reports from the whole repository, with both phases on."""
     return {
