@@ -20,17 +20,18 @@ def fold_old_changes(changes: DataFrame, cutoff: Column) -> DataFrame:
     """
     weight = F.coalesce("n_folded", F.lit(1)) if "n_folded" in changes.columns else F.lit(1)
     recent_id = F.when(F.col("changed_at") >= cutoff, F.col("change_id"))
-    # Only narrow rows are made distinct to be counted. Whole ones are reduced before their one shuffle.
-    weights = changes.select(*_BRANCH_ITEM, *CHANGE_ORDER, weight.alias("weight")).distinct()
-    whole = changes.drop("n_folded")
-    stacked = whole.withColumn("is_whole", F.lit(True)).unionByName(weights, allowMissingColumns=True)
+    whole = changes.withColumn("weight", weight).drop("n_folded")
+    # Whole rows are reduced and counted before their one shuffle. A narrow row takes back a change's extra copies.
+    repeated = whole.groupBy(*_BRANCH_ITEM, *CHANGE_ORDER, "weight").count().where(F.col("count") > 1)
+    surplus = repeated.withColumn("weight", F.col("weight") * (1 - F.col("count"))).drop("count")
+    stacked = whole.withColumn("is_whole", F.lit(True)).unionByName(surplus, allowMissingColumns=True)
     kept = latest_per_key(
         stacked.withColumn("recent_id", recent_id),
         [*_BRANCH_ITEM, "recent_id"],
         ["is_whole", *CHANGE_ORDER],
         F.sum("weight").alias("n_folded"),
     )
-    return kept.select(*whole.columns, "n_folded")
+    return kept.select(*whole.drop("weight").columns, "n_folded")
 
 
 def compact_change_log(

@@ -1,6 +1,7 @@
 """Loading run logs and responses, and compacting the change log."""
 
 import json
+import re
 
 from lockstep.functions.times import moment_literal
 from lockstep.history.compaction import compact_change_log, fold_old_changes
@@ -8,7 +9,7 @@ from lockstep.runs.logs import run_log_ingest
 from lockstep.runs.responses import response_ingest
 from lockstep.sources.tables import ITEM_CHANGES
 from lockstep.storage.versions import VersionedStore
-from tests.support import assert_rows, at, read_rows, write_tables
+from tests.support import assert_rows, at, change, plan_of, read_rows, write_tables
 
 
 def _plainly_parsed(body):
@@ -71,3 +72,27 @@ def test_the_compacted_log_keeps_whole_rows_and_can_be_compacted_again(spark, aw
 
     later = moment_literal(at(days=7))
     assert_rows(fold_old_changes(stored, later), fold_old_changes(changes, later))
+
+
+def test_only_repeated_changes_add_a_row_to_the_shuffle_of_whole_ones(spark, tmp_path):
+    changes = [change(n, str(n), "text", at(n)) for n in range(100)]
+    log = ITEM_CHANGES.load(spark, write_tables(tmp_path, item_changes=changes + changes[:3]))
+    folded = fold_old_changes(log, moment_literal(at(50)))
+    assert len(folded.toArrow()) == 100
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=(\d+)", plan_of(folded))
+    assert sorted(map(int, shuffled)) == [100, 103]
+    assert "Broadcast" not in plan_of(folded)
+
+
+def test_folding_counts_copies_once_and_takes_null_for_a_value(spark):
+    schema = """change_id long, item_name string, changed_at timestamp_ntz, n_folded long,
+        repo_id long, branch string, item_type string, definition string"""
+    copies = [(1, "a", at(1), 5)] * 3 + [(2, "a", at(2), None)] * 2 + [(3, "a", at(20), 1)] * 4
+    shared_id = [(4, "b", at(1), 1), (4, "b", at(2), 1), (4, None, at(2), 1)]
+    lacking = [(None, "c", None, 1), (5, "d", None, 1), (None, "d", at(20), 1)] * 2
+    log = spark.createDataFrame([(*row, None, None, None, "text") for row in copies + shared_id + lacking], schema)
+    folded = fold_old_changes(log, moment_literal(at(10)))
+    expected = [(2, "a", 6), (3, "a", 1), (4, "b", 2), (4, None, 1), (None, "c", 1), (None, "d", 2)]
+    found = folded.select("change_id", "item_name", "n_folded", "definition")
+    assert_rows(found, [(*row, "text") for row in expected])
+    assert fold_old_changes(log.limit(0), moment_literal(at(10))).isEmpty()
